@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from routehealth.graph.links import LinkGraph, both_ways, links_among
 from routehealth.operators.joins import skew_join
-from routehealth.operators.ordered import running
+from routehealth.operators.ordered import OrderedRows
 from routehealth.scratch import materialize, measured
 
 # The tolerance spans this many standard errors of the least certain estimate.
@@ -51,7 +51,7 @@ def betweenness(graph: LinkGraph, tolerance: float = 0.02, seed: int = 0) -> Dat
 
 
 def _numbered(nodes: DataFrame) -> DataFrame:
-    return running(nodes, [], ["ip"], sums={"id": F.lit(1)}, exclusive=True)
+    return OrderedRows(nodes, [], ["ip"]).running(sums={"id": F.lit(1)}, exclusive=True)
 
 
 def _uniform(*parts: Column | str) -> Column:

@@ -36,7 +36,6 @@ def write_route_file(
 ) -> DataFrame:
     """Fold a folder of hop logs into route files, one trace per line, and return the routes."""
     hops = alias_home_node(read_hops(spark, hop_logs, packed), home)
-    hops = materialize(hops.select("file_id", "line_no", "level", "ip"))
     routes = materialize(build_routes(assign_route_ids(hops)))
     write_delimited(routes.orderBy("file_id", "route_no"), output, ["topology"])
     return routes

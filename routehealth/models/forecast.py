@@ -5,13 +5,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from routehealth.operators.health import DEFAULT_RULE, HealthRule, SignalTotals
-from routehealth.operators.ordered import over_neighbours
+from routehealth.operators.health import (
+    DEFAULT_RULE,
+    UNITS,
+    HealthRule,
+    by_device,
+    nearby,
+    signal_totals,
+    with_nearby_readings,
+)
 
 # The features describe the means of this many last readings.
 FEATURE_SPANS = (1, 2, 3, 8)
-# The distance from the limits, in signal units, within which risk changes most.
-NEAR_LIMIT = 8.0
+# The distances from the limits, in signal points, over which a feature levels off.
+MARGIN_WIDTHS = (8, 40)
 
 
 def forecast_examples(
@@ -22,34 +29,29 @@ def forecast_examples(
     ``label`` is 1 if any of those later readings is unhealthy. ``features`` say how far the
     recent means are from breaking the rule, and use no later reading.
     """
-
-    def margin(totals: SignalTotals) -> Column:
-        strength = totals.strength_sum.cast("double") / totals.reading_count
-        noise = totals.noise_sum.cast("double") / totals.reading_count
-        return F.least(float(rule.max_strength) - strength, noise - float(rule.min_noise))
-
-    def described(window: WindowSpec) -> dict[str, Column]:
-        now, *later = (
-            rule.status(SignalTotals.over(window, rule.last_n, skip=-ahead))
-            for ahead in range(horizon + 1)
+    totals = {f"ahead_{n}": signal_totals(rule.last_n, back=-n) for n in range(horizon + 1)}
+    now, *later = map(rule.status, totals)
+    totals |= {f"last_{n}": signal_totals(n) for n in FEATURE_SPANS}
+    margins = [
+        F.expr(
+            f"least({rule.max_strength} - last_{n}.strength / last_{n}.readings / {UNITS},"
+            f" last_{n}.noise / last_{n}.readings / {UNITS} - {rule.min_noise})"
         )
-        return {
-            "is_example": (now == 0) & F.isnotnull(F.lead("seq", horizon).over(window)),
-            "label": F.greatest(F.lit(0), *later),
-            **{f"margin_{n}": margin(SignalTotals.over(window, n)) for n in FEATURE_SPANS},
-        }
-
-    # Bounded features keep one absurd signal from steering the fit.
-    features = [
-        F.tanh(F.col(f"margin_{n}") / width)
         for n in FEATURE_SPANS
-        for width in (NEAR_LIMIT, 5 * NEAR_LIMIT)
     ]
+    # Bounded features keep one absurd signal from steering the fit.
+    features = [F.tanh(margin / width) for margin in margins for width in MARGIN_WIDTHS]
     history = max(rule.last_n, *FEATURE_SPANS) - 1
     return (
-        over_neighbours(readings, ["ip"], ["seq"], described, before=history, after=horizon)
-        .where("is_example")
-        .select("seq", "ip", "label", F.array(*features).alias("features"))
+        with_nearby_readings(by_device(readings), before=history, after=horizon)
+        .withColumns(totals)
+        .where((now == 0) & F.isnotnull(nearby("noise", -horizon)))
+        .select(
+            "seq",
+            "ip",
+            F.greatest(F.lit(0), *later).alias("label"),
+            F.array(*features).alias("features"),
+        )
     )
 
 

@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routehealth.functions.times import epoch, seconds, seconds_between
-from routehealth.operators.health import DEFAULT_RULE, HealthRule, flag_readings, health_changes
+from routehealth.operators.health import (
+    DEFAULT_RULE,
+    HealthRule,
+    by_device,
+    flag_readings,
+    health_changes,
+)
 from routehealth.operators.joins import skew_join
-from routehealth.operators.ordered import over_neighbours, running
+from routehealth.operators.ordered import OrderedRows
 from routehealth.schemas import SIGNAL_FIELDS
-from routehealth.scratch import materialize
 
 _NO_END = 2**63 - 1
 
@@ -22,17 +27,18 @@ def health_at_trace_time(
     is carried forward.
     """
     reported = (
-        flag_readings(readings, rule)
+        flag_readings(by_device(readings, "sent_at"), rule)
         .where("sent_at is not null")
         .selectExpr("ip", "sent_at as time", "false as is_hop", "seq as id", "health_status")
     )
     traced = hops.selectExpr(
         "ip", "started_at as time", "true as is_hop", "trace_id as id", "level", "rtt_ms"
     )
-    timeline = materialize(reported.unionByName(traced, allowMissingColumns=True))
+    timeline = reported.unionByName(traced, allowMissingColumns=True)
     reading = F.when(~F.col("is_hop"), F.struct("time", "id", "health_status"))
     return (
-        running(timeline, ["ip"], ["time", "is_hop", "id", "level"], maxima={"latest": reading})
+        OrderedRows(timeline, ["ip"], ["time", "is_hop", "id", "level"])
+        .running(maxima={"latest": reading})
         .where("is_hop")
         .selectExpr(
             "id as trace_id",
@@ -75,19 +81,15 @@ def shared_outages(
     recovering, so those two counts tell how many outages overlap. A flapping hub therefore
     costs no more than the outages of its neighbours.
     """
-    changes = health_changes(flag_readings(readings, rule))
-    changes = materialize(changes.select("ip", "seq", "health_status"))
-    questions = _outage_boundaries(links, changes)
-    timeline = materialize(
-        changes.selectExpr("ip", "seq", "false as is_question").unionByName(
-            questions, allowMissingColumns=True
-        )
-    )
-    answered = running(
-        timeline, ["ip"], ["seq", "is_question"], sums={"changes": F.expr("int(not is_question)")}
+    changed = health_changes(flag_readings(by_device(readings), rule))
+    changes = OrderedRows(changed.select("ip", "seq", "health_status"), ["ip"], ["seq"])
+    timeline = changes.rows.selectExpr("ip", "seq", "false as is_question").unionByName(
+        _outage_boundaries(links, changes), allowMissingColumns=True
     )
     return (
-        answered.where("is_question")
+        OrderedRows(timeline, ["ip"], ["seq", "is_question"])
+        .running(sums={"changes": F.expr("int(not is_question)")})
+        .where("is_question")
         .groupBy("from_ip", "to_ip", "from_asks")
         .agg(
             F.expr("count_if(is_start and changes & 1 = 1)").alias("began_before"),
@@ -103,20 +105,16 @@ def shared_outages(
     )
 
 
-def _outage_boundaries(links: DataFrame, changes: DataFrame) -> DataFrame:
+def _outage_boundaries(links: DataFrame, changes: OrderedRows) -> DataFrame:
     """Address the start and end of each outage of a link's calmer end to its other end."""
-    failures = changes.where("health_status = 1").groupBy("ip").count()
+    failures = changes.rows.where("health_status = 1").groupBy("ip").count()
     for end in ("from", "to"):
         links = skew_join(links, failures.toDF(f"{end}_ip", f"{end}_outages"), f"{end}_ip")
     asking = links.withColumn("from_asks", F.expr("from_outages <= to_outages")).withColumn(
         "ip", F.expr("if(from_asks, from_ip, to_ip)")
     )
-    outages = over_neighbours(
-        changes,
-        ["ip"],
-        ["seq"],
-        lambda window: {"end_seq": F.lead("seq", 1, _NO_END).over(window)},
-        after=1,
+    outages = changes.over_neighbours(
+        lambda window: {"end_seq": F.lead("seq", 1, _NO_END).over(window)}, after=1
     ).where("health_status = 1")
     return skew_join(asking, outages, "ip").selectExpr(
         "from_ip",

@@ -1,48 +1,34 @@
-"""The health rule: a device is unhealthy while its last readings are weak and noisy."""
+"""The health rule: a device is unhealthy while its last readings are weak and noisy.
 
-from __future__ import annotations
+Signals are summed as whole numbers of ten-thousandths. That is exact, so a mean that lies on
+a limit is never tipped over it by floating-point error.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from routehealth.operators.ordered import over_neighbours
+from routehealth.operators.ordered import OrderedRows
+from routehealth.operators.telemetry import to_readings
 from routehealth.schemas import SIGNAL_FIELDS
 
 HEALTHY, UNHEALTHY = 0, 1
 ARRIVAL = ("seq",)
+UNITS = 10_000
 
 
-class SignalTotals(NamedTuple):
-    """The number of a device's recent readings and the exact sums of their signals."""
+def breaks_limits(totals: str, max_strength: object, min_noise: object) -> Column:
+    """Tell whether the struct column ``totals`` has too weak and too noisy means.
 
-    reading_count: Column
-    strength_sum: Column
-    noise_sum: Column
-
-    @classmethod
-    def of(cls, strengths: Sequence[Column], noises: Sequence[Column]) -> SignalTotals:
-        """Total the given signals, of which the absent ones are null."""
-        present = [F.nvl2(strength, F.lit(1), F.lit(0)) for strength in strengths]
-        terms = [present, list(map(F.zeroifnull, strengths)), list(map(F.zeroifnull, noises))]
-        return cls(*[sum(values[1:], values[0]) for values in terms])
-
-    @classmethod
-    def over(cls, window: WindowSpec, last_n: int, skip: int = 0) -> SignalTotals:
-        """Total ``last_n`` readings, of which the newest lies ``skip`` rows back."""
-        return cls.of(*[lagged(name, window, last_n, skip) for name in SIGNAL_FIELDS])
-
-    @classmethod
-    def named(cls, prefix: str = "") -> SignalTotals:
-        """Point to totals that are columns already."""
-        return cls(*[F.col(prefix + name) for name in cls._fields])
-
-    def columns(self, prefix: str = "") -> dict[str, Column]:
-        return {prefix + name: total for name, total in self._asdict().items()}
+    The limits are numbers or names of columns.
+    """
+    return F.expr(
+        f"{totals}.strength < {max_strength} * {UNITS}L * {totals}.readings"
+        f" and {totals}.noise > {min_noise} * {UNITS}L * {totals}.readings"
+    )
 
 
 @dataclass(frozen=True)
@@ -58,22 +44,14 @@ class HealthRule:
         if self.last_n < 1:
             raise ValueError("last_n must be at least 1")
 
-    def status(self, totals: SignalTotals) -> Column:
-        """Return 1 or 0. Sums are compared, so a mean exactly on a limit stays healthy."""
-        weak = totals.strength_sum < totals.reading_count * F.lit(self.max_strength)
-        noisy = totals.noise_sum > totals.reading_count * F.lit(self.min_noise)
-        return (weak & noisy).cast("int")
+    def status(self, totals: str = "totals") -> Column:
+        """Judge the struct column ``totals`` as 1 or 0."""
+        return breaks_limits(totals, Decimal(self.max_strength), Decimal(self.min_noise)).cast("int")
 
 
 DEFAULT_RULE = HealthRule()
 
 
-def lagged(name: str, window: WindowSpec, count: int, skip: int = 0) -> list[Column]:
-    """Return ``count`` consecutive values of a column, oldest first, ending ``skip`` rows back."""
-    steps = reversed(range(skip, skip + count))
-    return [F.lag(name, step).over(window) if step else F.col(name) for step in steps]
-
-
 def is_unknown(status: Column) -> Column:
     """Tell whether a stored health status is missing or neither healthy nor unhealthy."""
     return ~F.coalesce(status.isin(HEALTHY, UNHEALTHY), F.lit(False))
@@ -83,47 +61,91 @@ def unhealthy_addresses(devices: DataFrame) -> DataFrame:
     return devices.where(F.col("health_status") == UNHEALTHY).select("ip")
 
 
-def classify_health(totals: DataFrame, rule: HealthRule = DEFAULT_RULE) -> DataFrame:
-    """Set ``health_status`` from the columns of :class:`SignalTotals`."""
-    return totals.withColumn("health_status", rule.status(SignalTotals.named()))
+def by_device(readings: DataFrame, *also: str) -> OrderedRows:
+    """Put each device's readings in order of arrival, keeping the columns in ``also``."""
+    return OrderedRows(to_readings(readings, *also), ["ip"], ARRIVAL)
+
+
+def nearby(name: str, back: int) -> str:
+    """Name the column that holds ``name`` of the reading ``back`` readings earlier."""
+    return name if back == 0 else f"{name}_{'before' if back > 0 else 'after'}_{abs(back)}"
 
 
-def rolling_signal_avg(
-    readings: DataFrame, last_n: int = DEFAULT_RULE.last_n, order: Sequence[str] = ARRIVAL
+def with_nearby_readings(
+    devices: OrderedRows, before: int, after: int = 0, also: Sequence[str] = ()
 ) -> DataFrame:
-    """Add to each reading the totals and means of its device's last readings up to it.
+    """Add ``strength`` and ``noise`` in whole units, for each reading and for its neighbours.
 
-    ``strengths`` and ``noises`` list those signals as pipe text, oldest first.
+    The neighbours' columns, which include those in ``also``, are named by :func:`nearby`.
     """
+    own = {"strength": _in_units("signal_strength"), "noise": _in_units("signal_noise")}
+    offsets = [back for back in range(-after, before + 1) if back]
 
-    def recent(window: WindowSpec) -> dict[str, Column]:
-        strengths, noises = (lagged(name, window, last_n) for name in SIGNAL_FIELDS)
-        return SignalTotals.of(strengths, noises).columns() | {
-            "strengths": F.concat_ws("|", *strengths),
-            "noises": F.concat_ws("|", *noises),
+    def shifted(window: WindowSpec) -> dict[str, Column]:
+        return {
+            nearby(name, back): F.lag(own.get(name, name), back).over(window)
+            for name in (*own, *also)
+            for back in offsets
         }
 
-    return _with_means(over_neighbours(readings, ["ip"], order, recent, before=last_n - 1))
+    rows = devices.over_neighbours(shifted, before, after) if offsets else devices.rows
+    return rows.withColumns(own)
 
 
-def flag_readings(
-    readings: DataFrame, rule: HealthRule = DEFAULT_RULE, order: Sequence[str] = ARRIVAL
-) -> DataFrame:
-    """Set each reading's ``health_status``, and ``previous_status`` (null for a first one)."""
+def signal_totals(last_n: int, back: int = 0) -> Column:
+    """Total ``last_n`` nearby readings, of which the newest lies ``back`` readings earlier."""
+
+    def total(name: str, term: str) -> str:
+        return " + ".join(term.format(nearby(name, n)) for n in range(back, back + last_n))
+
+    return _totals(
+        total("noise", "int({} is not null)"),
+        total("strength", "coalesce({}, 0)"),
+        total("noise", "coalesce({}, 0)"),
+    )
 
-    def statuses(window: WindowSpec) -> dict[str, Column]:
-        earlier = SignalTotals.over(window, rule.last_n, skip=1)
-        return {
-            "health_status": rule.status(SignalTotals.over(window, rule.last_n)),
-            "previous_status": F.when(earlier.reading_count > 0, rule.status(earlier)),
-        }
 
-    return over_neighbours(readings, ["ip"], order, statuses, before=rule.last_n)
+def classify_health(totalled: DataFrame, rule: HealthRule = DEFAULT_RULE) -> DataFrame:
+    """Set ``health_status`` from the ``totals`` of each row."""
+    return totalled.withColumn("health_status", rule.status())
+
+
+def rolling_signal_avg(devices: OrderedRows, last_n: int = DEFAULT_RULE.last_n) -> DataFrame:
+    """Add to each reading the ``totals`` and means of its device's last readings up to it.
+
+    ``strengths`` and ``noises`` list those signals as pipe text, oldest first.
+    """
+    strengths, noises = (
+        F.concat_ws("|", *[nearby(name, back) for back in reversed(range(last_n))])
+        for name in SIGNAL_FIELDS
+    )
+    return _with_means(
+        with_nearby_readings(devices, last_n - 1, also=SIGNAL_FIELDS).select(
+            *devices.rows.columns,
+            signal_totals(last_n).alias("totals"),
+            strengths.alias("strengths"),
+            noises.alias("noises"),
+        )
+    )
+
+
+def flag_readings(devices: OrderedRows, rule: HealthRule = DEFAULT_RULE) -> DataFrame:
+    """Add each reading's ``health_status``, and ``previous_status`` (null for a first one)."""
+    totals = {"totals": signal_totals(rule.last_n), "earlier": signal_totals(rule.last_n, back=1)}
+    return (
+        with_nearby_readings(devices, rule.last_n)
+        .withColumns(totals)
+        .select(
+            *devices.rows.columns,
+            rule.status().alias("health_status"),
+            F.when(F.expr("earlier.readings > 0"), rule.status("earlier")).alias("previous_status"),
+        )
+    )
 
 
 def health_changes(flagged: DataFrame) -> DataFrame:
     """Keep the flagged readings at which health changes. A device starts out healthy."""
-    return flagged.where(F.col("health_status") != F.coalesce("previous_status", F.lit(HEALTHY)))
+    return flagged.where(f"health_status != coalesce(previous_status, {HEALTHY})")
 
 
 def last_readings(readings: DataFrame, last_n: int, order: Sequence[str] = ARRIVAL) -> DataFrame:
@@ -144,25 +166,34 @@ def latest_device_state(
 
     ``recent`` holds the signals of those readings, oldest first.
     """
-    carried = [name for name in readings.columns if name not in ("ip", "health_status")]
-    aged = F.sort_array(F.collect_list(F.struct("age", *SIGNAL_FIELDS)), asc=False)
-    totals = SignalTotals(F.count("*").cast("int"), *map(F.sum, SIGNAL_FIELDS))
-    devices = (
+    device = Window.partitionBy("ip").orderBy(*map(F.desc, order)).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    strength, noise = (F.sum(_in_units(name)).over(device) for name in SIGNAL_FIELDS)
+    recent = F.collect_list(F.struct("age", *SIGNAL_FIELDS)).over(device)
+    latest = (
         last_readings(readings, rule.last_n, order)
-        .groupBy("ip")
-        .agg(
-            *[F.min_by(name, "age").alias(name) for name in carried],
-            *[total.alias(name) for name, total in totals.columns().items()],
-            aged.alias("recent"),
-        )
+        .withColumns({"recent": F.reverse(recent), "strength": strength, "noise": noise})
+        .where("age = 1")
+        .withColumn("totals", _totals("size(recent)", "strength", "noise"))
+        .drop("age", "strength", "noise")
     )
-    return classify_health(_with_means(devices), rule)
+    return classify_health(_with_means(latest), rule)
 
 
-def _with_means(totals: DataFrame) -> DataFrame:
-    return totals.withColumns(
-        {
-            "avg_strength": F.expr("cast(strength_sum as double) / reading_count"),
-            "avg_noise": F.expr("cast(noise_sum as double) / reading_count"),
-        }
+def _in_units(signal: str) -> Column:
+    # A double holds a signal's twelve digits with room to spare, and is faster than a decimal.
+    return F.expr(f"bigint(rint(double({signal}) * {UNITS}))")
+
+
+def _totals(readings: str, strength: str, noise: str) -> Column:
+    return F.expr(f"struct({readings} as readings, {strength} as strength, {noise} as noise)")
+
+
+def _with_means(totalled: DataFrame) -> DataFrame:
+    return totalled.selectExpr(
+        "*",
+        "totals.readings as reading_count",
+        f"totals.strength / ({UNITS}L * totals.readings) as avg_strength",
+        f"totals.noise / ({UNITS}L * totals.readings) as avg_noise",
     )

@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from routehealth.functions.times import minute_start, seconds_between
-from routehealth.operators.health import DEFAULT_RULE, HealthRule, SignalTotals, flag_readings
-from routehealth.operators.ordered import over_neighbours, running
+from routehealth.operators.health import (
+    DEFAULT_RULE,
+    HealthRule,
+    breaks_limits,
+    by_device,
+    flag_readings,
+    nearby,
+    signal_totals,
+    with_nearby_readings,
+)
+from routehealth.operators.ordered import OrderedRows
 from routehealth.schemas import LOCATION_FIELDS
-from routehealth.scratch import materialize
 
 
 def outage_episodes(readings: DataFrame, rule: HealthRule = DEFAULT_RULE) -> DataFrame:
@@ -18,8 +26,8 @@ def outage_episodes(readings: DataFrame, rule: HealthRule = DEFAULT_RULE) -> Dat
     The reading after the run is its recovery. A duration that late messages would make
     negative is 0.
     """
-    involved = materialize(
-        flag_readings(readings, rule)
+    involved = (
+        flag_readings(by_device(readings, "sent_at"), rule)
         .where("health_status = 1 or previous_status = 1")
         .selectExpr(
             "ip",
@@ -33,7 +41,8 @@ def outage_episodes(readings: DataFrame, rule: HealthRule = DEFAULT_RULE) -> Dat
     down = F.col("down")
     length = seconds_between(F.col("started_at"), F.col("recovered_at")).cast("double")
     return (
-        running(involved, ["ip"], ["seq"], maxima={"start_seq": F.expr("if(opens, seq, null)")})
+        OrderedRows(involved, ["ip"], ["seq"])
+        .running(maxima={"start_seq": F.expr("if(opens, seq, null)")})
         .groupBy("ip", "start_seq")
         .agg(
             F.min_by("sent_at", "seq").alias("started_at"),
@@ -54,9 +63,8 @@ def device_availability(
     A status holds until the device's next message by send time, and ``hold_seconds`` at
     most, so that silence counts as neither healthy nor unhealthy.
     """
-    flagged = materialize(
-        flag_readings(readings, rule).select("ip", "sent_at", "seq", "health_status")
-    )
+    flagged = flag_readings(by_device(readings, "sent_at"), rule)
+    by_time = ["sent_at", "seq"]
 
     def gap(window: WindowSpec) -> dict[str, Column]:
         return {"gap": seconds_between(F.col("sent_at"), F.lead("sent_at").over(window))}
@@ -64,7 +72,8 @@ def device_availability(
     held = F.least(F.zeroifnull("gap"), F.lit(hold_seconds))
     healthy = F.when(F.col("health_status") == 0, held).otherwise(0)
     return (
-        over_neighbours(flagged, ["ip"], ["sent_at", "seq"], gap, after=1)
+        OrderedRows(flagged.select("ip", *by_time, "health_status"), ["ip"], by_time)
+        .over_neighbours(gap, after=1)
         .groupBy("ip")
         .agg(
             F.sum(held).cast("double").alias("observed_seconds"),
@@ -80,7 +89,7 @@ def flapping_devices(
     """Rank the devices of each provider by how often their health has flipped."""
     most_flips = Window.partitionBy("isp").orderBy(F.desc("flips"), "ip")
     return (
-        flag_readings(readings, rule)
+        flag_readings(by_device(readings, "isp"), rule)
         .groupBy("ip")
         .agg(
             F.max_by("isp", "seq").alias("isp"),
@@ -104,10 +113,11 @@ def attribute_history(readings: DataFrame) -> DataFrame:
             "next_seq": F.lead("seq").over(window),
         }
 
-    marked = over_neighbours(readings, ["ip"], ["seq"], changes, before=1, after=1)
-    marked = materialize(marked.select("ip", "seq", "moved_to", "next_seq"))
+    ordered = OrderedRows(readings.select("ip", "seq", *LOCATION_FIELDS), ["ip"], ["seq"])
+    marked = ordered.over_neighbours(changes, before=1, after=1).drop(*LOCATION_FIELDS)
     return (
-        running(marked, ["ip"], ["seq"], sums={"version": F.isnotnull("moved_to").cast("int")})
+        OrderedRows(marked, ["ip"], ["seq"])
+        .running(sums={"version": F.expr("int(moved_to is not null)")})
         .groupBy("ip", F.col("version").cast("int").alias("version"))
         .agg(
             F.max("moved_to").alias("location"),
@@ -126,7 +136,7 @@ def health_timeline(readings: DataFrame, rule: HealthRule = DEFAULT_RULE) -> Dat
     these changes give the timeline without pairing devices with minutes.
     """
     last_of_minute = (
-        flag_readings(readings, rule)
+        flag_readings(by_device(readings, "sent_at"), rule)
         .where("sent_at is not null")
         .groupBy("ip", minute_start(F.col("sent_at")).alias("minute_start"))
         .agg(F.max("seq").alias("seq"), F.max_by("health_status", "seq").alias("health_status"))
@@ -136,7 +146,7 @@ def health_timeline(readings: DataFrame, rule: HealthRule = DEFAULT_RULE) -> Dat
     newest = F.max(F.struct("seq", "health_status"))
     now = newest.over(by_minute)["health_status"]
     before = newest.over(by_minute.rowsBetween(Window.unboundedPreceding, -1))["health_status"]
-    changes = materialize(
+    changes = (
         last_of_minute.select("minute_start", now.alias("now"), before.alias("before"))
         .groupBy("minute_start")
         .agg(
@@ -145,32 +155,29 @@ def health_timeline(readings: DataFrame, rule: HealthRule = DEFAULT_RULE) -> Dat
         )
     )
     totals = {"known_devices": F.col("joined"), "unhealthy_devices": F.col("failed")}
-    return running(changes, [], ["minute_start"], sums=totals).drop("joined", "failed")
+    return OrderedRows(changes, [], ["minute_start"]).running(totals).drop("joined", "failed")
 
 
 def compare_rules(readings: DataFrame, rules: Sequence[HealthRule]) -> DataFrame:
     """Count, in one pass, what each rule would have flagged over the history."""
     lengths = sorted({rule.last_n for rule in rules})
-
-    def totals(window: WindowSpec) -> dict[str, Column]:
-        columns = {"is_last": F.isnull(F.lead("seq").over(window)).cast("int")}
-        for n in lengths:
-            columns |= SignalTotals.over(window, n).columns(f"now_{n}_")
-            columns |= SignalTotals.over(window, n, skip=1).columns(f"before_{n}_")
-        return columns
-
-    def outcome(rule: HealthRule) -> Column:
-        flag = rule.status(SignalTotals.named(f"now_{rule.last_n}_"))
-        previous = rule.status(SignalTotals.named(f"before_{rule.last_n}_"))
-        counted = {
-            "flagged_readings": flag,
-            "alarms": flag * (1 - previous),
-            "unhealthy_devices": flag * F.col("is_last"),
-        }
-        return F.struct(
-            *[F.lit(value).alias(name) for name, value in vars(rule).items()],
-            *[F.zeroifnull(F.sum(value)).alias(name) for name, value in counted.items()],
+    listed = ", ".join(f"({r.last_n}, {r.max_strength}, {r.min_noise})" for r in dict.fromkeys(rules))
+    settings = readings.sparkSession.sql(f"values {listed} as t(last_n, max_strength, min_noise)")
+    totals = {f"totals_{n}_{back}": signal_totals(n, back) for n in lengths for back in (0, 1)}
+    spans = ", ".join(f"({n} as span, totals_{n}_0 as now, totals_{n}_1 as earlier)" for n in lengths)
+    flagged, was_flagged = (
+        breaks_limits(totals, "max_strength", "min_noise") for totals in ("now", "earlier")
+    )
+    counts = (
+        with_nearby_readings(by_device(readings), before=lengths[-1], after=1)
+        .withColumns(totals)
+        .selectExpr(f"{nearby('noise', -1)} is null as is_last", f"inline(array({spans}))")
+        .join(F.broadcast(settings), F.expr("span = last_n") & flagged)
+        .groupBy(*settings.columns)
+        .agg(
+            F.count("*").alias("flagged_readings"),
+            F.count_if(~was_flagged).alias("alarms"),
+            F.count_if("is_last").alias("unhealthy_devices"),
         )
-
-    windowed = over_neighbours(readings, ["ip"], ["seq"], totals, before=lengths[-1], after=1)
-    return windowed.agg(F.array(*map(outcome, rules)).alias("outcomes")).select(F.inline("outcomes"))
+    )
+    return settings.join(counts, settings.columns, "left").fillna(0)

@@ -13,11 +13,8 @@ from routehealth.functions.geo import coordinates, great_circle_km
 from routehealth.functions.text import as_integer, as_milliseconds, pipe_fields, trimmed
 from routehealth.operators.columns import computed_once
 from routehealth.operators.joins import skew_join
-from routehealth.operators.ordered import over_neighbours, running
+from routehealth.operators.ordered import OrderedRows
 from routehealth.schemas import HOP_FIELDS, LOCATION_FIELDS
-from routehealth.scratch import materialize
-
-_FILE, _LINE = ["file_id"], ["line_no"]
 
 
 def parse_levelled_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -60,8 +57,8 @@ def alias_home_node(hops: DataFrame, home: Home = Home()) -> DataFrame:
 
 
 def assign_route_ids(hops: DataFrame) -> DataFrame:
-    """Add ``route_no``, from 1 within each file. Hops before the first level 1 get 0."""
-    numbered = running(hops, _FILE, _LINE, sums={"route_no": F.expr("int(level = 1)")})
+    """Return each hop's ``ip`` and ``route_no``, which is 0 before a file's first level 1."""
+    numbered = _in_file_order(hops, "ip").running(sums={"route_no": F.expr("int(level = 1)")})
     return numbered.withColumn("route_no", F.col("route_no").cast("int"))
 
 
@@ -87,14 +84,16 @@ def link_latency(hops: DataFrame, percentiles: Mapping[str, int]) -> DataFrame:
         }
 
     link = ["from_ip", "to_ip"]
-    delays = materialize(
-        over_neighbours(hops, _FILE, _LINE, step, before=1)
+    counted = (
+        _in_file_order(hops, "ip", "rtt_ms")
+        .over_neighbours(step, before=1)
         .where("level != 1 and from_ip != ip and delay is not null")
         .groupBy("from_ip", F.col("ip").alias("to_ip"), "delay")
         .count()
     )
-    sizes = delays.groupBy(*link).agg(F.sum("count").alias("samples"))
-    ranked = running(delays, link, ["delay"], sums={"reached": F.col("count")})
+    delays = OrderedRows(counted, link, ["delay"])
+    sizes = delays.rows.groupBy(*link).agg(F.sum("count").alias("samples"))
+    ranked = delays.running(sums={"reached": F.col("count")})
     picks = [
         F.expr(f"min(if(100 * reached >= {percent:d} * samples, delay, null))").alias(name)
         for name, percent in percentiles.items()
@@ -117,7 +116,7 @@ def provider_handoffs(hops: DataFrame) -> DataFrame:
     """Count where traces pass from one provider to another, skipping hops without one."""
     provider = F.when(F.col("isp") != "", F.struct("isp", "ip"))
     return (
-        _with_previous_in_trace(hops, provider)
+        _with_previous_in_trace(_in_file_order(hops, "isp", "ip"), provider)
         .where("isp != '' and previous.isp != isp")
         .groupBy(F.col("previous.isp").alias("from_isp"), F.col("isp").alias("to_isp"))
         .agg(
@@ -134,7 +133,7 @@ def geographic_stretch(hops: DataFrame) -> DataFrame:
     located_line = F.when(point.isNotNull(), F.col("line_no"))
     direct = great_circle_km(F.col("first"), F.col("last"))
     return (
-        _with_previous_in_trace(computed_once(hops, point=coordinates()), point)
+        _with_previous_in_trace(_in_file_order(hops, coordinates().alias("point")), point)
         .groupBy("file_id", "route_no")
         .agg(
             F.count(point).cast("int").alias("located_hops"),
@@ -148,12 +147,13 @@ def geographic_stretch(hops: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous_in_trace(hops: DataFrame, value: Column) -> DataFrame:
+def _in_file_order(hops: DataFrame, *columns: Column | str) -> OrderedRows:
+    return OrderedRows(hops.select("file_id", "line_no", "level", *columns), ["file_id"], ["line_no"])
+
+
+def _with_previous_in_trace(hops: OrderedRows, value: Column) -> DataFrame:
     """Add ``route_no`` and ``previous``: the last non-null ``value`` earlier in the trace."""
-    earlier = running(
-        hops,
-        _FILE,
-        _LINE,
+    earlier = hops.running(
         sums={"routes_before": F.expr("int(level = 1)")},
         maxima={
             "start_line": F.expr("if(level = 1, line_no, null)"),

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from routehealth.functions.text import finite
 from routehealth.functions.times import epoch_minute
 from routehealth.operators.columns import computed_once
-from routehealth.operators.ordered import running
+from routehealth.operators.ordered import OrderedRows
 from routehealth.schemas import EQUIPMENT_TYPES
-from routehealth.scratch import materialize
 
 SNR, TX, RX = "equip_stats_snr_val", "equip_stats_tx_val", "equip_stats_rx_val"
 TIME_TEXT = "equip_stats_dtm_gmt"
@@ -132,10 +131,8 @@ def daily_errors(usable: DataFrame) -> DataFrame:
     A counter that falls was restarted, and its new value is what it has counted since.
     Missing and negative values are skipped.
     """
-    counters = materialize(
-        polls(usable, list(COUNTERS.values())).withColumns(
-            {counter: F.expr(f"if({counter} >= 0, {counter}, null)") for counter in COUNTERS.values()}
-        )
+    counters = polls(usable, list(COUNTERS.values())).withColumns(
+        {counter: F.expr(f"if({counter} >= 0, {counter}, null)") for counter in COUNTERS.values()}
     )
     seen = {
         f"last_{counter}": F.when(F.isnotnull(counter), F.struct("polled_at", counter))
@@ -148,7 +145,8 @@ def daily_errors(usable: DataFrame) -> DataFrame:
         totals.append(F.zeroifnull(F.sum(added)).alias(name))
         restarted = restarted | (value < previous)
     return (
-        running(counters, ["equip_addr"], ["polled_at"], maxima=seen, exclusive=True)
+        OrderedRows(counters, ["equip_addr"], ["polled_at"])
+        .running(maxima=seen, exclusive=True)
         .groupBy("equip_addr", F.col("polled_at").cast("date").alias("poll_day"))
         .agg(*totals, F.count_if(restarted).alias("restarts"))
     )

@@ -6,9 +6,6 @@ of the data. Here a large key is cut into consecutive blocks, which are windowed
 The cuts come from *marks*: the sort positions of a small hash sample of the key's rows. A
 row's *rank* is the number of marks at or before it, and every ``MARKS_PER_BLOCK`` ranks form
 a block. The sample only decides where the work is done; it never changes a result.
-
-Rows are ordered ascending with nulls first. The input is read more than once, so it must be
-deterministic, and is best materialized when it is costly.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,6 +13,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from routehealth.scratch import measured
+
 MIN_ROWS_PER_MARK = 64
 MARKS_PER_BLOCK = 64
 BLOCKS_PER_PARTITION = 4
@@ -25,78 +24,111 @@ MAX_BLOCKS = 4096
 _HELPERS = ("_everything", "_marks", "_position", "_rank", "_block")
 
 
-def over_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    before: int = 0,
-    after: int = 0,
-) -> DataFrame:
-    """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
+class OrderedRows:
+    """Rows in ascending ``order``, nulls first, within ``keys`` or else all together.
 
-    Marks are real rows, so two rows that are n rows apart are at most n ranks apart. Lending
-    each row to the blocks within that many ranks gives every row its true neighbours in a
-    single shuffle.
-    """
-    ranked = _rank_large_keys(rows, keys, order)
-    if ranked is None:
-        return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
-    reach = F.sequence(_block_of(f"greatest(_rank - {after}, 0)"), _block_of(f"_rank + {before}"))
-    window = Window.partitionBy(*keys, "_block").orderBy(*order)
-    return (
-        ranked.withColumn("_block", F.explode_outer(reach))
-        .withColumns(dict(columns(window)))
-        .where(F.col("_block") == _block_of("_rank"))
-        .drop(*_HELPERS)
-    )
-
-
-def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
-    exclusive: bool = False,
-) -> DataFrame:
-    """Add running sums and maxima per key, or over all rows if there are no keys.
-
-    Nulls are skipped, and an empty sum is 0. With ``exclusive`` a row sees only the rows
-    before it. The maximum of a struct that begins with the order columns is the latest one,
-    which carries a value forward. Each block starts from the totals of the blocks before it.
+    Making one materializes the rows, so select the needed columns first. ``rows`` reads them
+    back. The order must leave no ties between rows that differ in a windowed value.
     """
-    if not keys:
-        # A literal key would be folded away and leave the joins below without a condition.
-        rows = rows.withColumn("_everything", F.hash(order[0]).bitwiseAND(0))
-        keys = ["_everything"]
-    measures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
-    measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
-
-    ranked = _rank_large_keys(rows, keys, order)
-    if ranked is None:
-        groups, carried = keys, {name: F.lit(None) for name, *_ in measures}
-    else:
-        groups, carried = [*keys, "_block"], {name: F.col(f"_{name}") for name, *_ in measures}
-        blocks = ranked.withColumn("_block", _block_of("_rank"))
-        earlier = _so_far(keys, ["_block"], exclusive=True)
-        starts = (
-            blocks.where(F.col("_marks").isNotNull())
-            .groupBy(*groups)
-            .agg(*[fold(value).alias(f"_{name}") for name, value, fold, _ in measures])
-            .withColumns({f"_{n}": fold(f"_{n}").over(earlier) for n, _, fold, _ in measures})
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._order = list(keys) or ["_everything"], list(order)
+        keyed = rows if keys else rows.withColumn("_everything", F.lit(True))
+        self._keyed, size = measured(keyed, rows=F.count("*"))
+        self._ranked = self._rank_large_keys(size["rows"])
+        self.rows = self._keyed.drop("_everything")
+
+    def over_neighbours(
+        self, columns: Callable[[WindowSpec], dict[str, Column]], before: int = 0, after: int = 0
+    ) -> DataFrame:
+        """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
+
+        Marks are real rows, so two rows that are n rows apart are at most n ranks apart.
+        Lending each row to the blocks within that many ranks gives every row its true
+        neighbours in a single shuffle.
+        """
+        if self._ranked is None:
+            window = Window.partitionBy(*self._keys).orderBy(*self._order)
+            return self._keyed.withColumns(columns(window)).drop(*_HELPERS)
+        window = Window.partitionBy(*self._keys, "_block").orderBy(*self._order)
+        first, last = _block_of(f"greatest(_rank - {after}, 0)"), _block_of(f"_rank + {before}")
+        return (
+            self._ranked.withColumn("_block", F.explode_outer(F.sequence(first, last)))
+            .withColumns(columns(window))
+            .where(F.col("_block") == _block_of("_rank"))
+            .drop(*_HELPERS)
         )
-        rows = blocks.join(F.broadcast(starts), groups, "left")
 
-    window = _so_far(groups, order, exclusive)
-    totals = {
-        name: merge(carried[name], fold(value).over(window))
-        for name, value, fold, merge in measures
-    }
-    return rows.withColumns(totals).drop(*_HELPERS, *[f"_{name}" for name in totals])
+    def running(
+        self,
+        sums: Mapping[str, Column] | None = None,
+        maxima: Mapping[str, Column] | None = None,
+        exclusive: bool = False,
+    ) -> DataFrame:
+        """Add running sums and maxima. Each block starts from the totals of those before it.
+
+        Nulls are skipped, and an empty sum is 0. With ``exclusive`` a row sees only the rows
+        before it. The maximum of a struct that begins with the order columns is the latest
+        one, which carries a value forward.
+        """
+        measures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
+        measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
+        carried = {name: f"_carried_{name}" for name, *_ in measures}
+
+        if self._ranked is None:
+            groups = self._keys
+            rows = self._keyed.withColumns(dict.fromkeys(carried.values(), F.lit(None)))
+        else:
+            groups = [*self._keys, "_block"]
+            blocks = self._ranked.withColumn("_block", _block_of("_rank"))
+            earlier = _so_far(self._keys, ["_block"], exclusive=True)
+            starts = (
+                blocks.where("_marks is not null")
+                .groupBy(*groups)
+                .agg(*[fold(fold(v)).over(earlier).alias(carried[n]) for n, v, fold, _ in measures])
+            )
+            rows = blocks.join(F.broadcast(starts), groups, "left")
+
+        window = _so_far(groups, self._order, exclusive)
+        totals = {
+            name: merge(carried[name], fold(value).over(window))
+            for name, value, fold, merge in measures
+        }
+        return rows.withColumns(totals).drop(*_HELPERS, *carried.values())
+
+    def _rank_large_keys(self, row_count: int) -> DataFrame | None:
+        """Add ``_rank``, which is 0 for all rows of a small key; None if no key is large."""
+        if row_count < 2 * MARKS_PER_BLOCK * MIN_ROWS_PER_MARK:
+            return None
+        spark, position = self._keyed.sparkSession, F.struct(*self._order)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = MARKS_PER_BLOCK * min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS)
+        rows_per_mark = max(row_count // wanted, MIN_ROWS_PER_MARK)
+        is_mark = F.xxhash64(*self._keys, *self._order) <= (2**64 - 1) // rows_per_mark - 2**63
+        marks = (
+            self._keyed.where(is_mark)
+            .groupBy(*self._keys)
+            .agg(F.sort_array(F.collect_set(position)).alias("_marks"))
+            .where(f"size(_marks) >= {2 * MARKS_PER_BLOCK}")
+        )
+        large_keys = marks.toArrow()
+        if not large_keys.num_rows:
+            return None
+
+        marks = F.broadcast(spark.createDataFrame(large_keys, marks.schema))
+        ranked = self._keyed.join(marks, self._keys, "left").select(
+            *self._keyed.columns, "_marks", position.alias("_position"), F.expr("0 as _rank")
+        )
+        # A binary search, unrolled so that it stays within whole-stage code generation.
+        longest = max(len(positions) for positions in large_keys["_marks"])
+        for power in reversed(range(longest.bit_length())):
+            step = 2**power
+            probe = f"_rank + if(get(_marks, _rank + {step - 1}) <= _position, {step}, 0)"
+            ranked = ranked.withColumn("_rank", F.expr(probe))
+        return ranked
 
 
-def _add(first: Column, second: Column) -> Column:
+def _add(first: Column | str, second: Column) -> Column:
     return F.zeroifnull(first) + F.zeroifnull(second)
 
 
@@ -107,39 +139,3 @@ def _so_far(keys: Sequence[str], order: Sequence[str], exclusive: bool) -> Windo
 
 def _block_of(rank: str) -> Column:
     return F.expr(f"({rank}) div {MARKS_PER_BLOCK}")
-
-
-def _rank_large_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame | None:
-    """Add ``_rank``, which is 0 for all rows of a small key; None if no key is large."""
-    spark = rows.sparkSession
-
-    def sample(rate: float) -> DataFrame:
-        return rows.where(F.xxhash64(*keys, *order) < int((2**64 - 1) * min(rate, 0.999)) - 2**63)
-
-    sampled = sample(1 / MIN_ROWS_PER_MARK).count()
-    if sampled < 2 * MARKS_PER_BLOCK:
-        return None
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = MARKS_PER_BLOCK * min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS)
-    marks = (
-        sample(min(wanted / sampled, 1) / MIN_ROWS_PER_MARK)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_marks"))
-        .where(F.size("_marks") >= 2 * MARKS_PER_BLOCK)
-    )
-    large_keys = marks.toArrow()
-    if not large_keys.num_rows:
-        return None
-
-    ranked = rows.join(
-        F.broadcast(spark.createDataFrame(large_keys, marks.schema)), list(keys), "left"
-    ).select(*rows.columns, "_marks", F.struct(*order).alias("_position"), F.lit(0).alias("_rank"))
-    # A binary search, unrolled so that it stays within whole-stage code generation.
-    longest = max(len(positions) for positions in large_keys["_marks"])
-    for power in reversed(range(longest.bit_length())):
-        step = 2**power
-        probe = f"_rank + if(get(_marks, _rank + {step - 1}) <= _position, {step}, 0)"
-        ranked = ranked.withColumn("_rank", F.expr(probe))
-    return ranked

@@ -12,7 +12,7 @@ from routehealth.functions.addresses import hops_of
 from routehealth.functions.geo import coordinates
 from routehealth.operators.health import UNHEALTHY, is_unknown, unhealthy_addresses
 from routehealth.operators.joins import skew_join
-from routehealth.operators.ordered import running
+from routehealth.operators.ordered import OrderedRows
 from routehealth.operators.routes import (
     ENDPOINTS,
     access_routes,
@@ -20,7 +20,6 @@ from routehealth.operators.routes import (
     route_hops,
     route_members,
 )
-from routehealth.scratch import materialize
 
 
 def route_health(
@@ -93,12 +92,10 @@ def fault_impact(routes: DataFrame, devices: DataFrame) -> DataFrame:
             F.count_if("is_sole").alias("sole_fault_routes"),
         )
     )
-    impact = materialize(faults.join(affected, "ip", "left").fillna(0))
     descending = {"by_sole": -F.col("sole_fault_routes"), "by_routes": -F.col("routes")}
-    ranked = running(
-        impact.withColumns(descending), [], [*descending, "ip"], sums={"priority": F.lit(1)}
-    )
-    return ranked.drop(*descending)
+    impact = faults.join(affected, "ip", "left").fillna(0).withColumns(descending)
+    ranking = OrderedRows(impact, [], [*descending, "ip"])
+    return ranking.running(sums={"priority": F.lit(1)}).drop(*descending)
 
 
 def best_clear_routes(routes: DataFrame, devices: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ ON_ERROR = ("keep", "drop", "fail")
 MAX_IP_LENGTH = 15
 
 
+def sender() -> Column:
+    """Return the address that a message's ``payload`` begins with, without parsing the rest."""
+    return F.substring_index("payload", "|", 1)
+
+
 def parse_telemetry(messages: DataFrame, on_error: str = "keep") -> DataFrame:
     """Add the typed fields of each message's ``payload``, with a provisional health of 0.
 
@@ -27,9 +32,7 @@ def parse_telemetry(messages: DataFrame, on_error: str = "keep") -> DataFrame:
         return F.get("_fields", MESSAGE_FIELDS.index(name))
 
     typed = (
-        messages.withColumns(
-            {"_fields": pipe_fields("payload"), "ip": F.substring_index("payload", "|", 1)}
-        )
+        messages.withColumns({"_fields": pipe_fields("payload"), "ip": sender()})
         .withColumns(
             {name: field(name) for name in (*LOCATION_FIELDS, "level")}
             | {name: trimmed(field(name)) for name in SIGNAL_FIELDS}

@@ -12,9 +12,8 @@ from routehealth.functions.addresses import HOME_ADDRESS, home_alias, links_of
 from routehealth.functions.text import as_milliseconds, ascii_lower, pipe_line, trimmed
 from routehealth.operators.columns import computed_once
 from routehealth.operators.locations import enrich_geo
-from routehealth.operators.ordered import over_neighbours
+from routehealth.operators.ordered import OrderedRows
 from routehealth.schemas import HOP_FIELDS
-from routehealth.scratch import materialize
 
 # The parts of an output line: the first text in parentheses, the first response time, and
 # the form of a probe that got no answer.
@@ -116,7 +115,7 @@ def link_sightings(traces: DataFrame, home: str = HOME_ADDRESS) -> DataFrame:
 
 def route_changes(traces: DataFrame) -> DataFrame:
     """Return the traces whose path differs from the collector's previous one to that host."""
-    paths = materialize(
+    paths = (
         traces.where("host is not null and size(hops) > 0")
         .withColumns({"host": ascii_lower("host"), "path": F.col("hops.ip")})
         .select("trace_id", "collector_id", "host", "started_at", "path")
@@ -128,7 +127,8 @@ def route_changes(traces: DataFrame) -> DataFrame:
     agreement = F.zip_with("previous_path", "path", lambda old, new: old.eqNullSafe(new))
     keys, order = ["collector_id", "host"], ["started_at", "trace_id"]
     return (
-        over_neighbours(paths, keys, order, previous, before=1)
+        OrderedRows(paths, keys, order)
+        .over_neighbours(previous, before=1)
         .where("previous_path != path")
         .withColumn("diverges_at", F.array_position(agreement, False).cast("int"))
         .selectExpr(

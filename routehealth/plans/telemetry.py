@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routehealth.models.forecast import forecast_examples, held_out_risks
 from routehealth.operators import correlation, feed, history
-from routehealth.operators.health import HealthRule, classify_health, rolling_signal_avg
+from routehealth.operators.health import HealthRule, by_device, classify_health, rolling_signal_avg
 from routehealth.operators.nodes import parse_node_lines
 from routehealth.operators.routes import LINK, route_hops, route_links
 from routehealth.operators.telemetry import parse_telemetry
@@ -25,7 +25,8 @@ def telemetry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_signal_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's three-reading means and the health they imply."""
-    return classify_health(rolling_signal_avg(inputs.readings(spark, data_dir))).select(
+    rolling = rolling_signal_avg(by_device(inputs.readings(spark, data_dir)))
+    return classify_health(rolling).select(
         "seq", "ip", "reading_count", "avg_strength", "avg_noise", "health_status"
     )
 

@@ -59,7 +59,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate aggregates over them in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]

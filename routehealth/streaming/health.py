@@ -1,28 +1,25 @@
 """Judging devices by their last readings as telemetry arrives."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routehealth.functions.times import epoch, seconds
 from routehealth.jobs.store import open_store
 from routehealth.operators.devices import rollup_depth
 from routehealth.operators.health import (
     DEFAULT_RULE,
     HealthRule,
-    SignalTotals,
     classify_health,
     flag_readings,
-    lagged,
-    last_readings,
     rolling_signal_avg,
 )
-from routehealth.operators.ordered import over_neighbours, running
+from routehealth.operators.idle import flag_since_idle, readings_of_active_devices, with_feed_clock
+from routehealth.operators.ordered import OrderedRows
 from routehealth.operators.telemetry import parse_telemetry, rejected_messages, to_readings
-from routehealth.schemas import DEVICE_FIELDS, LOCATION_FIELDS, SIGNAL_FIELDS
+from routehealth.schemas import DEVICE_FIELDS, LOCATION_FIELDS, MESSAGE_FIELDS, SIGNAL_FIELDS
 from routehealth.scratch import materialize
 from routehealth.sinks.console import PREVIEW_ROWS, preview
 from routehealth.sinks.tables import AppendLog, Table
-from routehealth.streaming.memory import BATCH_ORDER, Batch, DeviceMemory
+from routehealth.streaming.memory import BATCH_ORDER, DeviceMemory
 from routehealth.streaming.runner import (
     EVERY_TEN_SECONDS,
     RunningJob,
@@ -31,7 +28,8 @@ from routehealth.streaming.runner import (
     for_each_batch,
 )
 
-_STATE_FIELDS = ("ip", "avg_strength", "strengths", "avg_noise", "noises", "health_status")
+_PLACE_FIELDS = (*LOCATION_FIELDS, "level")
+_STATE_FIELDS = ("avg_strength", "strengths", "avg_noise", "noises", "health_status")
 
 
 def run_health_monitor(
@@ -49,15 +47,16 @@ def run_health_monitor(
     spark, workspace = messages.sparkSession, f"{location}/monitor"
     devices = open_store(spark, location).devices
     devices.create()
-    memory = DeviceMemory(spark, workspace, rule, carry=[*LOCATION_FIELDS, "level"])
+    memory = DeviceMemory(spark, workspace, rule, carry=_PLACE_FIELDS)
     quarantine = AppendLog(spark, f"{workspace}/quarantine")
 
     def process(batch: DataFrame, label: str) -> None:
         quarantine.append(rejected_messages(batch), label)
-        state = memory.remember(memory.recall(batch, label))
+        _, state = memory.advance(batch, label)
         devices.upsert(state.select(*DEVICE_FIELDS), label)
-        preview(f"{label}: readings", _parsed(batch), preview_rows)
-        preview(f"{label}: state", state.drop(*LOCATION_FIELDS, *SIGNAL_FIELDS), preview_rows)
+        readings = parse_telemetry(batch, "drop").select("seq", *DEVICE_FIELDS)
+        preview(f"{label}: readings", readings, preview_rows)
+        preview(f"{label}: state", state.drop(*_PLACE_FIELDS, *SIGNAL_FIELDS), preview_rows)
 
     return RunningJob(for_each_batch(messages, workspace, process, trigger), devices.read)
 
@@ -72,10 +71,10 @@ def track_device_health(
     memory = DeviceMemory(messages.sparkSession, location, rule)
     log = AppendLog(messages.sparkSession, f"{location}/health")
 
-    def process(arrived: DataFrame, label: str) -> None:
-        batch = memory.recall(arrived, label)
-        log.append(_state_per_reading(batch, rule), label)
-        memory.remember(batch)
+    def process(batch: DataFrame, label: str) -> None:
+        recalled = memory.recall_in_order(batch, label)
+        log.append(_after_new_readings(recalled, rule).select("seq", "ip", *_STATE_FIELDS), label)
+        memory.remember(recalled.rows, label)
 
     return RunningJob(for_each_batch(messages, location, process, trigger), log.read)
 
@@ -91,18 +90,20 @@ def preview_stream(
 
     What was printed is also kept in ``<location>/previews``, with the number of its batch.
     """
-    memory = DeviceMemory(messages.sparkSession, location, rule)
+    memory = DeviceMemory(messages.sparkSession, location, rule, carry=_PLACE_FIELDS)
     log = AppendLog(messages.sparkSession, f"{location}/previews")
 
-    def process(arrived: DataFrame, label: str) -> None:
-        batch = memory.recall(arrived, label)
-        first = _state_per_reading(batch, rule).orderBy("seq").limit(rows)
-        events = _parsed(arrived).drop("health_status").orderBy("seq").limit(rows)
-        number = F.lit(batch_number(label)).cast("bigint").alias("batch_id")
-        shown = log.append(events.join(first, ["seq", "ip"]).select(number, "*"), label).orderBy("seq")
-        preview(f"{label}: readings", shown.select(*events.columns), rows)
-        preview(f"{label}: state", shown.select(*first.columns), rows)
-        memory.remember(batch)
+    def process(batch: DataFrame, label: str) -> None:
+        recalled = materialize(memory.recall(batch, label))
+        first = recalled.where("is_new").orderBy("seq").limit(rows)
+        opening = OrderedRows(first.union(recalled.where("not is_new")), ["ip"], BATCH_ORDER)
+        shown = _after_new_readings(opening, rule).selectExpr(
+            f"{batch_number(label)}L as batch_id", "seq", *MESSAGE_FIELDS, *_STATE_FIELDS
+        )
+        shown = log.append(shown, label).orderBy("seq")
+        preview(f"{label}: readings", shown.select("seq", *MESSAGE_FIELDS), rows)
+        preview(f"{label}: state", shown.select("seq", "ip", *_STATE_FIELDS), rows)
+        memory.remember(recalled, label)
 
     return RunningJob(for_each_batch(messages, location, process, trigger), log.read)
 
@@ -121,21 +122,22 @@ def track_from_stored_devices(
     """
     memory = DeviceMemory(messages.sparkSession, location, rule)
     initial = devices.dropna(subset=list(SIGNAL_FIELDS)).selectExpr(
-        "ip", *SIGNAL_FIELDS, "0L as seq", "false as is_new"
+        "ip", *SIGNAL_FIELDS, "0L as seq", "true as is_new"
     )
     memory.table.create(memory.summarise(initial).selectExpr("*", "0L as flagged_readings"))
 
-    def process(arrived: DataFrame, label: str) -> None:
-        batch = memory.recall(arrived, label)
+    def process(batch: DataFrame, label: str) -> None:
+        recalled = memory.recall_in_order(batch, label)
+        so_far = memory.table.read_matching(recalled.rows, without=label)
         counts = (
-            flag_readings(batch.readings, rule, BATCH_ORDER)
+            flag_readings(recalled, rule)
             .where("is_new")
             .selectExpr("ip", "health_status as flagged_readings")
-            .union(batch.before.select("ip", "flagged_readings"))
+            .union(so_far.select("ip", "flagged_readings"))
             .groupBy("ip")
             .agg(F.sum("flagged_readings").alias("flagged_readings"))
         )
-        memory.table.upsert(memory.summarise(batch.readings).join(counts, "ip"), label)
+        memory.table.upsert(memory.summarise(recalled.rows).join(counts, "ip"), label)
 
     def output() -> DataFrame:
         return memory.table.read().drop("recent", *SIGNAL_FIELDS)
@@ -158,34 +160,19 @@ def track_with_idle_timeout(
     spark = messages.sparkSession
     state = Table(spark, f"{location}/state")
     log = AppendLog(spark, f"{location}/health")
-    patience = seconds(idle_seconds)
-
-    def judged(window: WindowSpec) -> dict[str, Column]:
-        clocks = lagged("clock", window, rule.last_n)
-        awake = [F.lit(True)]
-        for earlier, later in reversed(list(zip(clocks, clocks[1:]))):
-            awake.insert(0, awake[0] & (later - earlier <= patience))
-        totals = SignalTotals.of(
-            *[list(map(F.when, awake, lagged(name, window, rule.last_n))) for name in SIGNAL_FIELDS]
-        )
-        return {"reading_count": totals.reading_count, "health_status": rule.status(totals)}
 
-    def process(arrived: DataFrame, label: str) -> None:
-        readings = to_readings(parse_telemetry(arrived, "drop"), "sent_at")
-        readings = readings.withColumn("is_new", F.lit(True))
+    def process(batch: DataFrame, label: str) -> None:
+        readings = to_readings(parse_telemetry(batch, "drop"), "sent_at")
+        readings = readings.selectExpr("*", "true as is_new")
         if state.exists(without=label):
-            # Remembered readings carry their feed time, and so hand the clock on.
-            readings = readings.unionByName(state.read(without=label).selectExpr("*", "false is_new"))
-        timed = running(materialize(readings, spark), [], BATCH_ORDER, maxima={"time": F.col("sent_at")})
-        timed = materialize(timed.withColumn("clock", F.coalesce("time", epoch())).drop("sent_at"))
-
-        health = over_neighbours(timed, ["ip"], BATCH_ORDER, judged, before=rule.last_n - 1)
-        log.append(health.where("is_new").select("seq", "ip", "reading_count", "health_status"), label)
-
-        now = timed.agg(F.coalesce(F.max("time"), epoch())).scalar()
-        active = timed.where(now - F.col("clock") <= patience).select("ip").distinct()
-        kept = last_readings(timed, rule.last_n, BATCH_ORDER).join(active, "ip")
-        state.replace(kept.selectExpr("seq", "ip", *SIGNAL_FIELDS, "time as sent_at"), label)
+            remembered = state.read(without=label).selectExpr("*", "false as is_new")
+            readings = readings.unionByName(remembered)
+        timed = OrderedRows(with_feed_clock(readings, BATCH_ORDER), ["ip"], BATCH_ORDER)
+        flagged = flag_since_idle(timed, rule, idle_seconds).where("is_new")
+        log.append(flagged.select("seq", "ip", "reading_count", "health_status"), label)
+        # Remembered readings take their clock as send time, and so hand the clock on.
+        kept = readings_of_active_devices(timed.rows, rule.last_n, idle_seconds, BATCH_ORDER)
+        state.replace(kept.selectExpr("seq", "ip", *SIGNAL_FIELDS, "clock as sent_at"), label)
 
     return RunningJob(for_each_batch(messages, location, process, trigger), log.read)
 
@@ -209,11 +196,9 @@ def track_provider_health(
     def counted(state: DataFrame, sign: int) -> DataFrame:
         return state.selectExpr(*by, f"{sign} as devices", f"{sign} * health_status as unhealthy")
 
-    def process(arrived: DataFrame, label: str) -> None:
-        batch = memory.recall(arrived, label)
-        moves = counted(memory.remember(batch), 1)
-        if batch.before is not None:
-            moves = moves.union(counted(batch.before, -1))
+    def process(batch: DataFrame, label: str) -> None:
+        before, after = memory.advance(batch, label)
+        moves = counted(after, 1).union(counted(before, -1))
         totals = moves.rollup(*by).agg(rollup_depth(by), *counts)
         if rollup.exists(without=label):
             totals = totals.unionByName(rollup.read(without=label))
@@ -222,10 +207,5 @@ def track_provider_health(
     return RunningJob(for_each_batch(messages, location, process, trigger), rollup.read)
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    return parse_telemetry(messages, "drop").select("seq", *DEVICE_FIELDS)
-
-
-def _state_per_reading(batch: Batch, rule: HealthRule) -> DataFrame:
-    rolling = rolling_signal_avg(batch.readings, rule.last_n, BATCH_ORDER)
-    return classify_health(rolling, rule).where("is_new").select("seq", *_STATE_FIELDS)
+def _after_new_readings(recalled: OrderedRows, rule: HealthRule) -> DataFrame:
+    return classify_health(rolling_signal_avg(recalled, rule.last_n), rule).where("is_new")

@@ -7,31 +7,20 @@ as a batch job, which split busy addresses and stay in the JVM.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routehealth.operators.health import HealthRule, latest_device_state
-from routehealth.operators.telemetry import parse_telemetry, to_readings
+from routehealth.operators.ordered import OrderedRows
+from routehealth.operators.telemetry import parse_telemetry, sender, to_readings
 from routehealth.schemas import SIGNAL_FIELDS
-from routehealth.scratch import materialize
 from routehealth.sinks.tables import KeyedTable
 
 # Remembered readings precede those of the batch, whatever the sequence numbers say.
 BATCH_ORDER = ("is_new", "seq")
 
 
-class Batch(NamedTuple):
-    """One micro-batch of readings, set in the context of earlier ones."""
-
-    label: str
-    # The state, before this batch, of the devices that report in it. None at the very start.
-    before: DataFrame | None
-    # Those devices' remembered and new readings, told apart by ``is_new``.
-    readings: DataFrame
-
-
 class DeviceMemory:
     """Each device's last readings and health, plus the ``carry`` fields of its last reading."""
 
@@ -42,24 +31,33 @@ class DeviceMemory:
         self._rule = rule
         self._carry = list(carry)
 
-    def recall(self, messages: DataFrame, label: str) -> Batch:
-        """Parse a batch of messages and fetch what is remembered about its devices."""
-        parsed = to_readings(parse_telemetry(messages, "drop"), *self._carry)
-        readings = materialize(parsed.withColumn("is_new", F.lit(True)), self.table.spark)
+    def recall(self, messages: DataFrame, label: str) -> DataFrame:
+        """Return a batch's readings and its devices' remembered ones, told apart by ``is_new``."""
+        readings = to_readings(parse_telemetry(messages, "drop"), *self._carry)
+        readings = readings.selectExpr("*", "true as is_new")
         if not self.table.exists(without=label):
-            return Batch(label, None, readings)
-        before = materialize(self.table.read_matching(readings, without=label))
-        remembered = before.select("ip", F.inline("recent")).selectExpr(
-            "ip", "-age as seq", *SIGNAL_FIELDS, "false as is_new"
+            return readings
+        remembered = (
+            self.table.read_matching(messages.select(sender().alias("ip")), without=label)
+            .select("ip", F.inline("recent"))
+            .selectExpr("ip", "-age as seq", *SIGNAL_FIELDS, "false as is_new")
         )
-        return Batch(label, before, readings.unionByName(remembered, allowMissingColumns=True))
+        return readings.unionByName(remembered, allowMissingColumns=True)
 
-    def summarise(self, readings: DataFrame) -> DataFrame:
-        """Reduce readings to one state row per device."""
-        return latest_device_state(readings, self._rule, BATCH_ORDER).select(
-            "ip", *self._carry, *SIGNAL_FIELDS, "avg_strength", "avg_noise", "health_status", "recent"
-        )
+    def recall_in_order(self, messages: DataFrame, label: str) -> OrderedRows:
+        return OrderedRows(self.recall(messages, label), ["ip"], BATCH_ORDER)
+
+    def summarise(self, recalled: DataFrame) -> DataFrame:
+        """Reduce recalled readings to one state row for each device with a new one."""
+        judged = ["avg_strength", "avg_noise", "health_status", "recent"]
+        latest = latest_device_state(recalled, self._rule, BATCH_ORDER).where("is_new")
+        return latest.select("ip", *self._carry, *SIGNAL_FIELDS, *judged)
 
-    def remember(self, batch: Batch) -> DataFrame:
+    def remember(self, recalled: DataFrame, label: str) -> DataFrame:
         """Store and return the new state of the batch's devices."""
-        return self.table.upsert(self.summarise(batch.readings), batch.label)
+        return self.table.upsert(self.summarise(recalled), label)
+
+    def advance(self, messages: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+        """Take in a batch, and return the state rows of its devices before and after it."""
+        after = self.remember(self.recall(messages, label), label)
+        return self.table.read_matching(after, without=label), after

@@ -15,7 +15,7 @@ from routehealth.operators.route_status import route_health, routes_touching
 from routehealth.operators.routes import attach_routes, route_members
 from routehealth.operators.telemetry import parse_telemetry
 from routehealth.sinks.tables import AppendLog, KeyedTable
-from routehealth.streaming.memory import BATCH_ORDER, DeviceMemory
+from routehealth.streaming.memory import DeviceMemory
 from routehealth.streaming.runner import (
     EVERY_TEN_SECONDS,
     RunningJob,
@@ -57,12 +57,12 @@ def alert_on_routes(
     members = route_members(routes, from_level=2)
     kind = F.when(F.col("health_status") == UNHEALTHY, "raised").otherwise("cleared")
 
-    def process(arrived: DataFrame, label: str) -> None:
-        batch = memory.recall(arrived, label)
-        changes = health_changes(flag_readings(batch.readings, rule, BATCH_ORDER)).where("is_new")
+    def process(batch: DataFrame, label: str) -> None:
+        recalled = memory.recall_in_order(batch, label)
+        changes = health_changes(flag_readings(recalled, rule)).where("is_new")
         alerts = attach_routes(changes.select("seq", "ip", kind.alias("kind")), members)
         log.append(alerts.select("seq", "topology", "ip", "kind", "level"), label)
-        memory.remember(batch)
+        memory.remember(recalled.rows, label)
 
     return RunningJob(for_each_batch(messages, location, process, trigger), log.read)
 
@@ -93,11 +93,9 @@ def track_route_health(
 
     table.create(status(routes, stored))
 
-    def process(arrived: DataFrame, label: str) -> None:
-        batch = memory.recall(arrived, label)
-        changed = memory.remember(batch)
-        if batch.before is not None:
-            changed = changed.join(batch.before, ["ip", "health_status"], "left_anti")
+    def process(batch: DataFrame, label: str) -> None:
+        before, after = memory.advance(batch, label)
+        changed = after.join(before, ["ip", "health_status"], "left_anti")
         live = memory.table.read().selectExpr("ip", "health_status", "true as reporting")
         statuses = live.union(stored.join(live, "ip", "left_anti"))
         fresh = status(routes_touching(routes, changed), statuses)
