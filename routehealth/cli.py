@@ -1,0 +1,256 @@
+"""Network route and device health analytics on Apache Spark."""
+
+import argparse
+import uuid
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from decimal import Decimal
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from routehealth.functions.addresses import HOME_ADDRESS, HOME_LOCATION, Home
+from routehealth.jobs import plant, topology
+from routehealth.jobs.store import open_store
+from routehealth.operators.devices import entered_addresses, lookup_devices
+from routehealth.operators.health import DEFAULT_RULE, HealthRule
+from routehealth.operators.locations import latest_locations
+from routehealth.operators.route_status import routes_through
+from routehealth.operators.routes import parse_routes
+from routehealth.operators.telemetry import encode_messages
+from routehealth.operators.views import count_by
+from routehealth.plans.catalog import reports
+from routehealth.schemas import CAPTURE_SCHEMA, GEO_RESPONSE_SCHEMA, LOCATION_FIELDS, MESSAGE_SCHEMA
+from routehealth.scratch import materialize
+from routehealth.session import build_session
+from routehealth.sinks.messages import publish_to_outbox, publish_to_topic
+from routehealth.sources.database import read_query
+from routehealth.sources.exports import read_equipment_readings
+from routehealth.sources.messages import KAFKA_PREFIX, read_folder_stream, read_message_stream
+from routehealth.streaming.health import run_health_monitor
+from routehealth.streaming.landing import land_hop_logs, land_messages
+from routehealth.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, Trigger
+from routehealth.streaming.traces import deliver_trace_requests
+
+Command = Callable[[SparkSession, Namespace], DataFrame]
+
+ARGUMENTS: dict[str, dict[str, Any]] = {
+    "source": {"help": "folder in which Parquet files of messages arrive, or kafka://BROKERS"},
+    "topics": {"help": "comma-separated topic names"},
+    "store": {"help": "location of the stored tables"},
+    "location": {"help": "folder for the job's tables and checkpoint"},
+    "output": {"help": "folder in which the files are published"},
+    "captures": {"help": "Parquet files of captured traces"},
+    "geo_responses": {"help": "Parquet files of location service answers"},
+    "messages": {"help": "Parquet files of telemetry messages"},
+    "hop_logs": {"help": "folder of hop log files"},
+    "route_files": {"help": "folder of route files"},
+    "records": {"help": "JSON lines of plant devices"},
+    "exports": {"help": "CSV files of modem readings"},
+    "export_name": {"help": "a name that identifies this export"},
+    "destination": {"help": "outbox folder, or kafka://BROKERS/TOPIC"},
+    "addresses": {"nargs": "+", "help": "addresses of interest"},
+    "device_ids": {"nargs": "+", "type": int, "help": "plant devices of interest"},
+    "url": {"help": "JDBC connection address"},
+    "sql": {"help": "the query to run in that database"},
+    "name": {"choices": sorted(reports()), "metavar": "name", "help": "one of: %(choices)s"},
+    "data_dir": {"help": "folder of the Parquet tables"},
+    "--split-by": {"help": "integer column by which to read in parallel"},
+    "--packed": {"action": "store_true", "help": "every line starts with file_id|line_no|"},
+    "--multiline": {"action": "store_true", "help": "quoted values may hold line breaks"},
+    "--home": {"default": HOME_ADDRESS, "help": "address of the home gateway (%(default)s)"},
+    "--home-location": {
+        "nargs": len(LOCATION_FIELDS),
+        "default": HOME_LOCATION,
+        "metavar": tuple(name.upper() for name in LOCATION_FIELDS),
+    },
+    "--every": {"default": EVERY_TEN_SECONDS["processingTime"], "help": "batch interval"},
+    "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
+    "--last-n": {"type": int, "default": DEFAULT_RULE.last_n, "help": "readings to average"},
+    "--max-strength": {"type": Decimal, "default": DEFAULT_RULE.max_strength},
+    "--min-noise": {"type": Decimal, "default": DEFAULT_RULE.min_noise},
+    "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "result rows to print"},
+    "--save": {"metavar": "PATH", "help": "write the whole result to a new Parquet folder"},
+}
+SCHEDULE = ("--every", "--once")
+RULE = ("--last-n", "--max-strength", "--min-noise")
+
+_commands: dict[Command, tuple[str, ...]] = {}
+
+
+def command(*arguments: str) -> Callable[[Command], Command]:
+    """Offer a function as a subcommand that takes the named ``ARGUMENTS``."""
+
+    def register(function: Command) -> Command:
+        _commands[function] = (*arguments, "--show", "--save")
+        return function
+
+    return register
+
+
+@command("source", "topics", "store", *SCHEDULE, *RULE)
+def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep the device table current from the telemetry stream."""
+    messages = read_message_stream(spark, args.source, args.topics)
+    return run_health_monitor(messages, args.store, _rule(args), _trigger(args)).finish()
+
+
+@command("source", "topics", "location", *SCHEDULE)
+def subscribe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Land the raw messages of some topics in a table."""
+    messages = read_message_stream(spark, args.source, args.topics)
+    return land_messages(messages, args.topics, args.location, _trigger(args)).finish()
+
+
+@command("captures", "geo_responses", "location", *SCHEDULE)
+def trace_requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Deliver the located hop lines of each trace as its capture arrives."""
+    captures = read_folder_stream(spark, args.captures, CAPTURE_SCHEMA)
+    responses = spark.read.schema(GEO_RESPONSE_SCHEMA).parquet(args.geo_responses)
+    locations = materialize(latest_locations(responses))
+    return deliver_trace_requests(captures, locations, args.location, _trigger(args)).finish()
+
+
+@command("hop_logs", "location", "--packed", *SCHEDULE)
+def ingest_hops(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append hop logs to a typed table as they land in a folder."""
+    return land_hop_logs(spark, args.hop_logs, args.location, _trigger(args), args.packed).finish()
+
+
+@command("captures", "geo_responses", "output")
+def export_hops(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn captured traces into a hop log."""
+    captures = spark.read.schema(CAPTURE_SCHEMA).parquet(args.captures)
+    responses = spark.read.schema(GEO_RESPONSE_SCHEMA).parquet(args.geo_responses)
+    return topology.export_hop_log(captures, responses, args.output)
+
+
+@command("hop_logs", "output", "--home", "--packed")
+def build_routes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold hop logs into route files."""
+    home = Home(args.home)
+    return topology.write_route_file(spark, args.hop_logs, args.output, home, args.packed)
+
+
+@command("hop_logs", "output", "--home", "--home-location", "--packed")
+def build_nodes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build the node detail files from hop logs."""
+    home = Home(args.home, tuple(args.home_location))
+    return topology.write_node_file(spark, args.hop_logs, args.output, home, args.packed)
+
+
+@command("route_files", "store")
+def load_topology(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Create the stored tables if absent and load route files into the topology table."""
+    return topology.load_topology(spark, args.route_files, args.store)
+
+
+@command("captures", "messages", "store", "--home", *RULE)
+def route_status(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the stored tables from raw inputs and report each route's state."""
+    captures = spark.read.schema(CAPTURE_SCHEMA).parquet(args.captures)
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages)
+    return topology.build_route_status(captures, messages, args.store, Home(args.home), _rule(args))
+
+
+@command("store", "addresses")
+def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the stored rows of some addresses."""
+    return lookup_devices(open_store(spark, args.store).devices.read(), _entered(spark, args))
+
+
+@command("store", "addresses")
+def route_map(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the located hops of every stored route through some addresses."""
+    store = open_store(spark, args.store)
+    routes = parse_routes(store.topology.read())
+    return routes_through(routes, store.devices.read(), _entered(spark, args))
+
+
+@command("store", "destination")
+def publish_devices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the stored devices as telemetry messages."""
+    messages = encode_messages(open_store(spark, args.store).devices.read())
+    if not args.destination.startswith(KAFKA_PREFIX):
+        return publish_to_outbox(messages, args.destination, f"devices-{uuid.uuid4().hex}")
+    brokers, _, topic = args.destination.removeprefix(KAFKA_PREFIX).partition("/")
+    publish_to_topic(messages, brokers, topic)
+    return messages
+
+
+@command("records", "store")
+def load_plant(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load JSON records into the plant table and count its devices by type."""
+    return count_by(plant.load_plant(spark, args.records, args.store), "device_type", "devices")
+
+
+@command("exports", "store", "--multiline")
+def load_equipment(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load modem exports into the typed equipment table."""
+    return plant.load_equipment(spark, args.exports, args.store, args.multiline)
+
+
+@command("exports", "export_name", "store", "--multiline")
+def merge_modems(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a modem export into the table of each modem's latest poll."""
+    readings = materialize(read_equipment_readings(spark, args.exports, args.multiline))
+    return plant.merge_modem_export(readings, args.store, args.export_name)
+
+
+@command("store", "device_ids")
+def plant_walk(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the devices upstream of some plant devices, from the plant and modem tables."""
+    entered = spark.createDataFrame(pa.table({"device_id": args.device_ids}))
+    devices = plant.plant_table(spark, args.store).read()
+    modems = plant.modem_table(spark, args.store).read()
+    return plant.publish_upstream_view(devices, modems, entered)
+
+
+@command("url", "sql", "--split-by")
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the result of a SQL query from a database, as text."""
+    return read_query(spark, args.url, args.sql, args.split_by)
+
+
+@command("name", "data_dir")
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made report over a folder of tables."""
+    return reports()[args.name](spark, args.data_dir)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="routehealth", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for function, arguments in _commands.items():
+        name, summary = function.__name__.replace("_", "-"), function.__doc__
+        subparser = subparsers.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(run=function)
+        for argument in arguments:
+            subparser.add_argument(argument, **ARGUMENTS[argument])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print the start of its result."""
+    args = build_parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    result = args.run(spark, args)
+    if args.save:
+        result.write.parquet(args.save)
+        result = spark.read.parquet(args.save)
+    if args.show:
+        result.show(args.show, truncate=60)
+
+
+def _rule(args: Namespace) -> HealthRule:
+    return HealthRule(args.last_n, args.max_strength, args.min_noise)
+
+
+def _trigger(args: Namespace) -> Trigger:
+    return UNTIL_CAUGHT_UP if args.once else {"processingTime": args.every}
+
+
+def _entered(spark: SparkSession, args: Namespace) -> DataFrame:
+    request = pa.table({"request_id": [0], "ips": [args.addresses]})
+    return entered_addresses(spark.createDataFrame(request)).select("ip")

@@ -24,6 +24,11 @@ def defined_names(folder: Path = SQL_FOLDER) -> list[str]:
 
 
 def definition(name: str, folder: Path = SQL_FOLDER) -> str:
-    """Return a self-contained statement over views named like the tables of a data folder."""
-    terms, body = (path.read_text(encoding="utf-8") for path in (_TERMS, folder / f"{name}.sql"))
-    return Template(f"WITH RECURSIVE\n{terms}SELECT * FROM (\n{body})").substitute(_FRAGMENTS)
+    """Return a report's statement over views named like the tables of a data folder."""
+    return with_terms((folder / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_terms(query: str) -> str:
+    """Make a query that uses the shared terms self-contained."""
+    terms = _TERMS.read_text(encoding="utf-8")
+    return Template(f"WITH RECURSIVE\n{terms}SELECT * FROM (\n{query})").substitute(_FRAGMENTS)

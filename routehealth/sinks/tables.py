@@ -17,6 +17,11 @@ from routehealth.folders import Folder
 from routehealth.sinks.versions import CHANGES, FULL, SUCCESS_MARKER, Versions, save_marked
 
 
+def _consume(rows: DataFrame) -> None:
+    """Evaluate a batch that is stored already. Stateful operators commit only when they run."""
+    rows.write.format("noop").mode("append").save()
+
+
 class _ParquetRows:
     """Rows in Parquet folders, with a schema that is declared, last written or inferred."""
 
@@ -64,6 +69,7 @@ class Table(_ParquetRows):
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         self._schema = self._schema or rows.schema
         if self.has(label):
+            _consume(rows)
             return self._scan(self._versions.path(self._versions.current()[-1]))
         return self._scan(self._versions.add(rows.write.format("parquet"), kind, label))
 
@@ -129,7 +135,9 @@ class AppendLog(_ParquetRows):
         self._schema = self._schema or rows.schema
         attempts = (f"{label}.{attempt}" for attempt in count())
         name = next(n for n in attempts if self._is_complete(n) or not self._folder.holds(n))
-        if not self._is_complete(name):
+        if self._is_complete(name):
+            _consume(rows)
+        else:
             save_marked(rows.write.format("parquet"), self._folder.make(name))
         return self._scan(self._folder.child(name))
 
