@@ -18,9 +18,9 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def epoch_minute(time: Column) -> Column:
-    """Number the clock minute of ``time``."""
-    return F.floor(seconds_between(epoch(), time).cast("double") / 60)
+def time_slot(time: Column, length_seconds: int) -> Column:
+    """Number the consecutive periods of ``length_seconds``, from the start of 1970."""
+    return F.floor(F.floor(seconds_between(epoch(), time)).cast("bigint") / length_seconds)
 
 
 def minute_start(time: Column) -> Column:

@@ -8,9 +8,10 @@ searches meet at the hubs instead of fanning out from them, and so see little of
 """
 
 import math
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routehealth.graph.links import LinkGraph, both_ways, links_among
@@ -20,16 +21,12 @@ from routehealth.scratch import materialize, measured
 
 # The tolerance spans this many standard errors of the least certain estimate.
 STANDARD_ERRORS = 4.5
-# Bounds the table of open searches, which is broadcast.
-MAX_PAIRS = 1_000_000
 
 
 def betweenness(graph: LinkGraph, tolerance: float = 0.02, seed: int = 0) -> DataFrame:
     """Estimate, to within ``tolerance``, the mean share of the shortest paths between two
     other nodes that pass through each node."""
     pairs = math.ceil((STANDARD_ERRORS / 2 / tolerance) ** 2)
-    if pairs > MAX_PAIRS:
-        raise ValueError(f"a tolerance of {tolerance} needs more than {MAX_PAIRS} pairs")
     nodes, size = measured(_numbered(graph.nodes), nodes=F.count("*"))
     total = size["nodes"]
     if total < 3:
@@ -88,65 +85,71 @@ def _inner_nodes(ends: DataFrame, steps: DataFrame, seed: int) -> DataFrame:
     A search keeps a row for each node it has seen from either end. A row of the frontier
     has the number of shortest ``paths`` from its end and one of them, drawn uniformly.
     """
-    seen = materialize(ends.selectExpr("*", "1d as paths", "array(id) as path"))
-    found = None
+    seen = ends.selectExpr("*", "1d as paths", "array(id) as path")
+    found = []
     for depth in count():
         salt = F.lit(f"{seed}.{depth}")
-        searches, progress = measured(_compare_frontiers(seen, salt), open=F.count("extend_forward"))
-        found = searches if found is None else found.union(searches)
+        seen, progress = measured(_compare_frontiers(seen, salt), open=F.count("extending"))
+        found.append(seen.select(F.explode("inner").alias("id")))
         if not progress["open"]:
-            return found.select(F.explode("inner").alias("id"))
+            return reduce(DataFrame.union, found)
+        seen = _extend(seen.where("extending is not null"), steps, salt)
 
-        still_open = searches.where("extend_forward is not null").drop("inner")
-        seen = seen.join(F.broadcast(still_open), "pair")
-        extending = F.expr("forward = extend_forward")
-        reached = skew_join(seen.where(extending).where("paths is not null"), steps, ["forward", "id"])
-        reached = reached.selectExpr(
-            "pair",
-            "forward",
-            "next_id as id",
-            "next_fanout as fanout",
-            "paths",
-            "array_append(path, next_id) as path",
-        )
-        kept = seen.withColumns({n: F.when(~extending, F.col(n)) for n in ("paths", "path")})
-        # A node that was seen before has a row without paths, which keeps it off the frontier.
-        on_frontier = F.count("paths") == F.count("*")
-        path = _weighted_choice(F.col("path"), F.col("paths"), "pair", "path", salt)
-        seen = materialize(
-            reached.unionByName(kept.drop("extend_forward"))
-            .groupBy("pair", "forward", "id")
-            .agg(
-                F.max("fanout").alias("fanout"),
-                F.when(on_frontier, F.sum("paths")).alias("paths"),
-                F.when(on_frontier, path).alias("path"),
-            )
+
+def _extend(seen: DataFrame, steps: DataFrame, salt: Column) -> DataFrame:
+    """Move the frontier of each search's ``extending`` end one link further."""
+    frontier = seen.where("extending and paths is not null")
+    reached = skew_join(frontier, steps, ["forward", "id"]).selectExpr(
+        "pair", "next_id", "forward", "next_fanout", "paths", "array_append(path, next_id)"
+    )
+    kept = seen.selectExpr(
+        "pair",
+        "id",
+        "forward",
+        "fanout",
+        "if(extending, null, paths) as paths",
+        "if(extending, null, path) as path",
+    )
+    # A node that was seen before has a row without paths, which keeps it off the frontier.
+    on_frontier = F.expr("count(paths) = count(*)")
+    path = _weighted_choice(F.col("path"), F.col("paths"), "pair", "path", salt)
+    return (
+        kept.union(reached)
+        .repartition("pair")
+        .groupBy("pair", "id", "forward")
+        .agg(
+            F.max("fanout").alias("fanout"),
+            F.when(on_frontier, F.sum("paths")).alias("paths"),
+            F.when(on_frontier, path).alias("path"),
         )
+    )
 
 
 def _compare_frontiers(seen: DataFrame, salt: Column) -> DataFrame:
-    """Give each search the ``inner`` nodes of its path if its frontiers meet, or else the end
-    to extend. It gets neither if one end has nowhere left to go."""
-    sides = [
-        F.expr(f"max(if({test}, {name}, null)) as {side}_{name}")
-        for side, test in (("source", "forward"), ("target", "not forward"))
-        for name in ("fanout", "paths", "path")
-    ]
-    whole = F.expr("concat(source_path, reverse(slice(target_path, 1, size(target_path) - 1)))")
-    meeting = _weighted_choice(whole, F.expr("source_paths * target_paths"), "pair", "id", salt)
+    """Mark the end of each search that is ``extending`` next.
+
+    Of a search whose frontiers meet, one row remains, with the ``inner`` nodes of its path.
+    Nothing remains of a search with an end that has nowhere left to go.
+    """
+    # Searches are many and drawn at random, so none of them is a large share of the rows.
+    search = Window.partitionBy("pair")
+    by_node = search.orderBy("id", "forward")
+    neighbour = F.lag(F.struct("id", "paths", "path")).over(by_node)
+    through_node = F.expr("if(other.id = id, other.paths * paths, null)")
     return (
-        seen.where("paths is not null")
-        .groupBy("pair", "id")
-        .agg(*sides)
-        .groupBy("pair")
-        .agg(
-            meeting.alias("path"),
-            F.sum("source_fanout").alias("ahead"),
-            F.sum("target_fanout").alias("behind"),
+        seen.withColumn("other", neighbour)
+        .withColumns(
+            {
+                "meeting": _weighted_choice(F.col("id"), through_node, "pair", "id", salt).over(search),
+                "ahead": F.expr("sum(if(forward and paths > 0, fanout, 0))").over(search),
+                "behind": F.expr("sum(if(not forward and paths > 0, fanout, 0))").over(search),
+            }
         )
+        .where("if(meeting is null, ahead > 0 and behind > 0, forward and id = meeting)")
         .selectExpr(
-            "pair",
-            "slice(path, 2, size(path) - 2) as inner",
-            "if(path is null and ahead > 0 and behind > 0, ahead <= behind, null) as extend_forward",
+            *seen.columns,
+            "if(meeting is null, forward = (ahead <= behind), null) as extending",
+            "if(meeting is null, null, array_except(concat(path, other.path),"
+            " array(path[0], other.path[0]))) as inner",
         )
     )

@@ -3,9 +3,10 @@
 A device's *chain* is itself, its next device upstream and so on. It ends at a null or unknown
 next id, or just before a device would repeat.
 
-Everything here rests on pointer doubling. The k-th jump table leads from each device to the
-one 2**k steps upstream, and every distance is one sum of such jumps. Work is thus the number
-of devices times the logarithm of the depth; devices are never paired with all their ancestors.
+Everything here rests on pointer jumping. The first table of moves leads from each device 0, 1,
+2 or 3 steps upstream, the second 0, 4, 8 or 12, and so on, so every distance is exactly one
+sequence of moves. Work is thus the number of devices times the logarithm of the depth, and
+devices are never paired with all their ancestors.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,14 +17,19 @@ from pyspark.sql import functions as F
 from routehealth.operators.joins import skew_join
 from routehealth.scratch import materialize, measured
 
+# How many times farther each table of jumps leads than the one before.
+STRIDE = 4
+
 
 class Hierarchy:
-    """The jump tables of ``devices``, which has one row per ``device_id``."""
+    """The tables of moves through ``devices``, which has one row per ``device_id``."""
 
     def __init__(self, devices: DataFrame):
         self.devices = devices
+        self._moves: list[DataFrame] = []
+        self._on_cycles: DataFrame | None = None
         # Beside its jump, a row describes the part of the chain that the jump passes over.
-        table = devices.selectExpr(
+        self._jumps = devices.selectExpr(
             "device_id",
             "next_device_id as jump",
             "device_id as lowest_id",
@@ -31,18 +37,20 @@ class Hierarchy:
             "0L as depth",
             "next_device_id is null as rooted",
         )
-        self._tables = [table]
-        while True:
-            table, chains = measured(
-                _double(table), open=F.count("jump"), ended=F.count_if("just_ended")
+        while self._on_cycles is None:
+            self._jumps, chains = measured(
+                _lengthen(self._jumps), open=F.count("jump"), ended=F.count_if("just_ended")
             )
-            self._tables.append(table)
-            if not chains["open"] or (not chains["ended"] and _cycles_are_known(table)):
+            self._moves.append(_moves(self._jumps, "stops", STRIDE ** len(self._moves)))
+            if not chains["open"]:
                 break
+            # Chain lengths have no gaps, so once none ends, all the open ones are cyclic.
+            if not chains["ended"]:
+                self._on_cycles = _find_cycles(self._jumps)
 
     def levels(self) -> DataFrame:
         """Tell how each chain ends and, unless it is cyclic, where and after how many steps."""
-        return self._tables[-1].selectExpr(
+        return self._jumps.selectExpr(
             "device_id",
             "case when jump is not null then 'cyclic' when rooted then 'rooted'"
             " else 'dangling' end as status",
@@ -53,17 +61,15 @@ class Hierarchy:
     def chains(self, starts: DataFrame) -> DataFrame:
         """List the chain of each ``device_id`` in ``starts``, with the steps to each device."""
         walks = starts.selectExpr("device_id as start_device_id", "device_id", "0L as steps")
-        for power, table in enumerate(self._tables):
+        for moves in self._moves_around_cycles():
             walks = (
-                skew_join(walks, _stay_or_jump(table), "device_id")
+                skew_join(walks, moves, "device_id")
                 .groupBy("start_device_id", F.col("target").alias("device_id"))
-                .agg(F.expr(f"min(steps + jumped * {2**power}L) as steps"))
+                .agg(F.expr("min(steps + distance) as steps"))
             )
         return skew_join(walks, self.devices, "device_id")
 
-    def roll_up(
-        self, values: DataFrame, folds: Mapping[str, Callable[[str], Column]]
-    ) -> DataFrame:
+    def roll_up(self, values: DataFrame, folds: Mapping[str, Callable[[str], Column]]) -> DataFrame:
         """Fold, for each device, the ``values`` rows of all devices whose chain holds it.
 
         ``folds`` maps columns of ``values`` to ``F.sum``, ``F.min`` or ``F.max``. The result
@@ -71,68 +77,83 @@ class Hierarchy:
         """
         folded = [fold(name).alias(name) for name, fold in folds.items()]
         values = totals = materialize(values.select("device_id", *folds))
-        for table in self._tables:
-            moved = totals.join(_stay_or_jump(table), "device_id")
+        for moves in self._moves:
+            moved = skew_join(totals, moves, "device_id")
             totals = moved.groupBy(F.col("target").alias("device_id")).agg(*folded)
 
-        # Jumps go around a cycle many times. Each of its devices is instead given the values
-        # of everything that leads into the cycle, once.
-        last = self._tables[-1]
-        on_cycles = _landing_places(last).selectExpr("device_id", "lowest_id as cycle")
-        leading_in = values.join(last.select("device_id", "jump"), "device_id")
-        per_cycle = skew_join(leading_in, on_cycles.toDF("jump", "cycle"), "jump").groupBy("cycle")
-        around = skew_join(on_cycles, per_cycle.agg(*folded), "cycle").drop("cycle")
-        totals = totals.join(on_cycles, "device_id", "left_anti").unionByName(around)
+        if (on_cycles := self._on_cycles) is not None:
+            # Moves go around a cycle many times. Each of its devices is instead given the
+            # values of everything that leads into the cycle, once.
+            landed = skew_join(values, self._jumps.select("device_id", "jump"), "device_id")
+            cycles = skew_join(landed, on_cycles.toDF("jump", "cycle"), "jump").groupBy("cycle")
+            around = skew_join(on_cycles, cycles.agg(*folded), "cycle").drop("cycle")
+            totals = totals.join(on_cycles, "device_id", "left_anti").unionByName(around)
         return self.devices.join(totals, "device_id", "left")
 
     def highest(self, marked: DataFrame) -> DataFrame:
         """Keep the rows of ``marked`` whose chain holds no other marked device."""
         above = marked.selectExpr("device_id as target", "device_id as low", "device_id as high")
-        for table in self._tables:
+        for moves in self._moves_around_cycles():
             above = (
-                skew_join(_stay_or_jump(table), above, "target")
+                skew_join(moves, above, "target")
                 .groupBy(F.col("device_id").alias("target"))
                 .agg(F.min("low").alias("low"), F.max("high").alias("high"))
             )
         alone = above.where("low = high").selectExpr("target as device_id")
         return marked.join(alone, "device_id", "left_semi")
 
-
-def _double(table: DataFrame) -> DataFrame:
-    """Follow every jump with the jump from where it lands."""
-    # A finished row looks itself up, which spreads such rows instead of piling them on null.
-    rows = table.withColumn("landing", F.coalesce("jump", "device_id"))
-    there = table.select(F.col("device_id").alias("landing"), F.struct("*").alias("there"))
-    return (
-        skew_join(rows, there, "landing", "left")
-        .withColumn("there", F.expr("if(jump is null, null, there)"))
-        .selectExpr(
-            "device_id",
-            "there.jump",
-            "least(lowest_id, there.lowest_id) as lowest_id",
-            "coalesce(there.top_device_id, top_device_id) as top_device_id",
-            "depth + coalesce(there.depth + 1, 0) as depth",
-            "coalesce(there.rooted, rooted) as rooted",
-            "jump is not null and there.jump is null as just_ended",
-            "there.lowest_id < lowest_id as found_lower",
+    def _moves_around_cycles(self) -> list[DataFrame]:
+        """Add the last jump, which a chain may need to both reach a cycle and go around it."""
+        if self._on_cycles is None:
+            return self._moves
+        last = _moves(self._jumps, "array(device_id, jump)", STRIDE ** len(self._moves))
+        return [*self._moves, last]
+
+
+def _lengthen(jumps: DataFrame) -> DataFrame:
+    """Take ``STRIDE`` jumps in a row, listing in ``stops`` the device at which each begins."""
+    passed = F.struct("jump", "lowest_id", "top_device_id", "depth", "rooted")
+    onward = jumps.select(F.col("device_id").alias("landing"), passed.alias("onward"))
+    rows = jumps.withColumn("stops", F.array("device_id"))
+    for _ in range(STRIDE - 1):
+        # A finished row looks itself up, which spreads such rows instead of piling them on null.
+        rows = rows.withColumn("landing", F.coalesce("jump", "device_id"))
+        rows = (
+            skew_join(rows, onward, "landing", "left")
+            .withColumn("onward", F.expr("if(jump is null, null, onward)"))
+            .selectExpr(
+                "device_id",
+                "array_append(stops, jump) as stops",
+                "onward.jump",
+                "least(lowest_id, onward.lowest_id) as lowest_id",
+                "coalesce(onward.top_device_id, top_device_id) as top_device_id",
+                "depth + coalesce(onward.depth + 1, 0) as depth",
+                "coalesce(onward.rooted, rooted) as rooted",
+                "jump is not null and onward.jump is null as just_ended",
+                "onward.lowest_id < lowest_id as found_lower",
+            )
         )
-    )
+    return rows
 
 
-def _landing_places(table: DataFrame) -> DataFrame:
-    landings = table.where("jump is not null").selectExpr("jump as device_id").distinct()
-    return table.join(landings, "device_id", "left_semi")
+def _moves(jumps: DataFrame, stops: str, spacing: int) -> DataFrame:
+    """Return ``(device_id, target, distance)`` for an array of evenly spaced stops."""
+    return (
+        jumps.selectExpr("device_id", f"posexplode({stops}) as (stop, target)")
+        .where("target is not null")
+        .selectExpr("device_id", "target", f"stop * {spacing}L as distance")
+    )
 
 
-def _cycles_are_known(table: DataFrame) -> bool:
-    """Tell whether all jumps land on cycles, and each cycle agrees on its lowest id.
+def _find_cycles(jumps: DataFrame) -> DataFrame | None:
+    """Return the devices on cycles with their cycle's lowest id; None if jumps are too short.
 
-    The first holds when jumping merely permutes the landing places.
+    All jumps land on cycles once jumping again merely permutes the landing places, and they
+    have gone around those cycles once their last part finds no lower id.
     """
-    verdict = F.expr("count(distinct jump) = count(*) and count_if(found_lower) = 0")
-    return _landing_places(table).agg(verdict).first()[0]
-
-
-def _stay_or_jump(table: DataFrame) -> DataFrame:
-    moves = table.selectExpr("device_id", "posexplode(array(device_id, jump)) as (jumped, target)")
-    return moves.where("target is not null")
+    landings = jumps.selectExpr("jump as device_id").distinct()
+    places = materialize(jumps.join(landings, "device_id", "left_semi").drop("stops"))
+    settled = F.expr("count(distinct jump) = count(*) and count_if(found_lower) = 0")
+    if not places.agg(settled).first()[0]:
+        return None
+    return places.selectExpr("device_id", "lowest_id as cycle")

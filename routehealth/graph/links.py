@@ -9,6 +9,9 @@ from routehealth.operators.joins import skew_join
 from routehealth.operators.routes import route_hops
 from routehealth.scratch import materialize
 
+# Iterations that are planned together. They share one shuffle or broadcast of the links.
+STEPS_PER_WRITE = 5
+
 
 class LinkGraph(NamedTuple):
     """Distinct ``nodes`` (ip) and distinct ``links`` (from_ip, to_ip, weight) between them."""

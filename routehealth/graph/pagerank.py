@@ -3,44 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routehealth.graph.links import LinkGraph
+from routehealth.graph.links import STEPS_PER_WRITE, LinkGraph
 from routehealth.operators.joins import skew_join
-from routehealth.scratch import measured
+from routehealth.scratch import materialize, measured
 
 
 def pagerank(graph: LinkGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Return each node's weighted PageRank ``score`` after a fixed number of iterations.
 
-    A node without outgoing links shares its score equally among all nodes. That mass is
-    measured while an iteration is written, so it costs no pass of its own.
+    Nodes without outgoing links share their scores equally among all nodes. An extra node
+    with a null address, the *pool*, does that for them: it receives a copy of all that they
+    receive, and links to every node. No iteration then has to wait for a global sum.
     """
-    leaving = graph.links.groupBy("from_ip").agg(F.sum("weight").alias("leaving"))
-    shares = skew_join(graph.links, leaving, "from_ip").selectExpr(
-        "from_ip", "to_ip", "weight / leaving as share", "false as is_sink"
+    leaving = graph.links.groupBy(F.col("from_ip").alias("ip")).agg(F.sum("weight").alias("leaving"))
+    nodes, size = measured(graph.nodes.join(leaving, "ip", "left"), nodes=F.count("*"))
+    along_links = skew_join(graph.links, nodes.toDF("from_ip", "leaving"), "from_ip").selectExpr(
+        "from_ip", "to_ip", "weight / leaving as share"
     )
-    # A link to itself, which carries nothing, keeps a node that receives nothing in the result.
-    stays = (
-        graph.nodes.toDF("from_ip")
-        .join(leaving, "from_ip", "left")
-        .selectExpr("from_ip", "from_ip as to_ip", "0d as share", "leaving is null as is_sink")
-    )
-    edges, size = measured(
-        shares.union(stays), nodes=F.expr("count_if(from_ip = to_ip)"), sinks=F.count_if("is_sink")
+    from_pool = nodes.select(F.lit(None), "ip", F.lit(1 / max(size["nodes"], 1)))
+    receivers = F.expr("if(leaving is null, array(to_ip, null), array(to_ip))")
+    edges = materialize(
+        skew_join(along_links.union(from_pool), nodes.toDF("to_ip", "leaving"), "to_ip").select(
+            "from_ip", F.explode(receivers).alias("to_ip"), "share"
+        )
     )
-    nodes = max(size["nodes"], 1)
-    scores = edges.where("from_ip = to_ip").select("from_ip", F.lit(1 / nodes).alias("score"))
-    sunk = size["sinks"] / nodes
 
-    received = damping * F.sum(F.col("score") * F.col("share"))
-    receiver, is_sink = F.col("to_ip").alias("from_ip"), F.max("is_sink").alias("is_sink")
-    in_sinks = F.expr("zeroifnull(sum(if(is_sink, score, 0)))")
-    for _ in range(iterations):
-        everyone = (1 - damping + damping * sunk) / nodes
-        scores, totals = measured(
-            skew_join(edges, scores.select("from_ip", "score"), "from_ip")
-            .groupBy(receiver)
-            .agg((received + everyone).alias("score"), is_sink),
-            sunk=in_sinks,
-        )
-        sunk = totals["sunk"]
-    return scores.selectExpr("from_ip as ip", "score")
+    receiver = F.col("to_ip").alias("from_ip")
+    restart = F.when(F.isnull("from_ip"), 1 - damping).otherwise(0)
+    received = F.sum((damping * F.col("score") + restart) * F.col("share")).alias("score")
+    scores = edges.where("from_ip is null").groupBy(receiver).agg(F.sum("share").alias("score"))
+    for iteration in range(1, iterations + 1):
+        scores = skew_join(scores, edges, "from_ip").groupBy(receiver).agg(received)
+        if iteration % STEPS_PER_WRITE == 0:
+            scores = materialize(scores)
+    return scores.where("from_ip is not null").withColumnRenamed("from_ip", "ip")

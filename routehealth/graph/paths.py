@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routehealth.functions.addresses import HOME_ADDRESS, HOME_NAME
-from routehealth.graph.links import LinkGraph
+from routehealth.graph.links import STEPS_PER_WRITE, LinkGraph
 from routehealth.operators.hop_logs import link_latency
 from routehealth.operators.joins import skew_join
 from routehealth.scratch import materialize, measured
 
-# Steps planned together. They share one shuffle or broadcast of the links and one write.
-STEPS_PER_CHECK = 5
-
 
 def spread_minimum(
     start: DataFrame, links: DataFrame, offer: Column, layers: Sequence[str] = ()
@@ -39,7 +36,7 @@ def spread_minimum(
 
     state = start.selectExpr(*layers, "ip as from_ip", "value", "true as changed")
     while True:
-        for _ in range(STEPS_PER_CHECK):
+        for _ in range(STEPS_PER_WRITE):
             offers = skew_join(state, edges, [*layers, "from_ip"]).where(active)
             state = offers.groupBy(*layers, receiver).agg(*outcome)
         state, progress = measured(state, changes=F.count_if("changed"))

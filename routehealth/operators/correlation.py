@@ -1,9 +1,11 @@
 """Lining up health with other events in time, without pairing every event with every other."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routehealth.functions.times import epoch, seconds, seconds_between
+from routehealth.functions.times import seconds, time_slot
 from routehealth.operators.health import (
     DEFAULT_RULE,
     HealthRule,
@@ -11,9 +13,9 @@ from routehealth.operators.health import (
     flag_readings,
     health_changes,
 )
-from routehealth.operators.joins import skew_join
+from routehealth.operators.joins import many_to_many_join, skew_join
 from routehealth.operators.ordered import OrderedRows
-from routehealth.schemas import SIGNAL_FIELDS
+from routehealth.scratch import materialize
 
 _NO_END = 2**63 - 1
 
@@ -51,12 +53,9 @@ def health_at_trace_time(
     )
 
 
-def time_slot(time: Column, length_seconds: int) -> Column:
-    """Number the consecutive periods of ``length_seconds``."""
-    return F.floor(seconds_between(epoch(), time) / length_seconds).cast("bigint")
-
-
-def readings_near_hops(hops: DataFrame, readings: DataFrame, within_seconds: int) -> DataFrame:
+def readings_near_hops(
+    hops: DataFrame, readings: DataFrame, within_seconds: int, on: Sequence[str] = ("ip",)
+) -> DataFrame:
     """Pair each hop with its device's readings from ``within_seconds`` around its trace's start.
 
     The time slot is part of the join key, so a hop meets only the readings of three slots.
@@ -64,11 +63,8 @@ def readings_near_hops(hops: DataFrame, readings: DataFrame, within_seconds: int
     own = time_slot(F.col("started_at"), within_seconds)
     asking = hops.withColumn("slot", F.explode(F.sequence(own - 1, own + 1)))
     slotted = readings.withColumn("slot", time_slot(F.col("sent_at"), within_seconds))
-    return (
-        skew_join(slotted, asking, ["ip", "slot"])
-        .where(F.abs(F.col("sent_at") - F.col("started_at")) <= seconds(within_seconds))
-        .select("trace_id", "level", "seq", "ip", "rtt_ms", *SIGNAL_FIELDS)
-    )
+    apart = F.abs(F.col("sent_at") - F.col("started_at"))
+    return many_to_many_join(asking, slotted, [*on, "slot"]).where(apart <= seconds(within_seconds))
 
 
 def shared_outages(
@@ -116,7 +112,7 @@ def _outage_boundaries(links: DataFrame, changes: OrderedRows) -> DataFrame:
     outages = changes.over_neighbours(
         lambda window: {"end_seq": F.lead("seq", 1, _NO_END).over(window)}, after=1
     ).where("health_status = 1")
-    return skew_join(asking, outages, "ip").selectExpr(
+    return many_to_many_join(outages, materialize(asking), ["ip"]).selectExpr(
         "from_ip",
         "to_ip",
         "from_asks",

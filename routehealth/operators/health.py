@@ -20,6 +20,11 @@ ARRIVAL = ("seq",)
 UNITS = 10_000
 
 
+def in_units(signal: str) -> Column:
+    """Return a signal in ten-thousandths. A double holds its twelve digits with room to spare."""
+    return F.expr(f"bigint(rint(double({signal}) * {UNITS}))")
+
+
 def breaks_limits(totals: str, max_strength: object, min_noise: object) -> Column:
     """Tell whether the struct column ``totals`` has too weak and too noisy means.
 
@@ -78,7 +83,7 @@ def with_nearby_readings(
 
     The neighbours' columns, which include those in ``also``, are named by :func:`nearby`.
     """
-    own = {"strength": _in_units("signal_strength"), "noise": _in_units("signal_noise")}
+    own = {"strength": in_units("signal_strength"), "noise": in_units("signal_noise")}
     offsets = [back for back in range(-after, before + 1) if back]
 
     def shifted(window: WindowSpec) -> dict[str, Column]:
@@ -169,7 +174,7 @@ def latest_device_state(
     device = Window.partitionBy("ip").orderBy(*map(F.desc, order)).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    strength, noise = (F.sum(_in_units(name)).over(device) for name in SIGNAL_FIELDS)
+    strength, noise = (F.sum(in_units(name)).over(device) for name in SIGNAL_FIELDS)
     recent = F.collect_list(F.struct("age", *SIGNAL_FIELDS)).over(device)
     latest = (
         last_readings(readings, rule.last_n, order)
@@ -181,11 +186,6 @@ def latest_device_state(
     return classify_health(_with_means(latest), rule)
 
 
-def _in_units(signal: str) -> Column:
-    # A double holds a signal's twelve digits with room to spare, and is faster than a decimal.
-    return F.expr(f"bigint(rint(double({signal}) * {UNITS}))")
-
-
 def _totals(readings: str, strength: str, noise: str) -> Column:
     return F.expr(f"struct({readings} as readings, {strength} as strength, {noise} as noise)")
 

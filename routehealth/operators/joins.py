@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About the most partners that a row meets under one join key in a many-to-many join.
+SHARD_ROWS = 500
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -25,3 +28,31 @@ def skew_join(
     matches = [F.equal_null(name, renamed) for name, renamed in keys.items()]
     joined = left.join(right.withColumnsRenamed(keys), reduce(operator.and_, matches), how)
     return joined.drop(*keys.values())
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], keep_unmatched: bool = False
+) -> DataFrame:
+    """Join sides in which the same key may be frequent, so that its matches dwarf its rows.
+
+    Adaptive execution goes by the size of the input and would leave all those matches to one
+    task. So a frequent key's right rows are dealt into shards, and its left rows are sent to
+    each shard. ``right`` is read twice.
+    """
+    frequent = (
+        right.groupBy(*on)
+        .agg(F.ceil(F.count("*") / SHARD_ROWS).alias("_shards"))
+        .where("_shards > 1")
+    )
+    shards = F.coalesce("_shards", F.lit(1))
+    dealt = skew_join(right, frequent, on, "left").select(
+        *right.columns,
+        F.pmod(F.xxhash64(*right.columns), shards).alias("_shard"),
+        F.lit(True).alias("_matched"),
+    )
+    sent = skew_join(left, frequent, on, "left").withColumn(
+        "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
+    )
+    how = "left" if keep_unmatched else "inner"
+    joined = skew_join(sent, dealt.hint("merge"), [*on, "_shard"], how)
+    return joined.where("_matched or _shards is null").drop("_shards", "_shard", "_matched")

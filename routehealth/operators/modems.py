@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routehealth.functions.text import finite
-from routehealth.functions.times import epoch_minute
+from routehealth.functions.times import time_slot
 from routehealth.operators.columns import computed_once
 from routehealth.operators.ordered import OrderedRows
 from routehealth.schemas import EQUIPMENT_TYPES
@@ -155,7 +155,7 @@ def daily_errors(usable: DataFrame) -> DataFrame:
 def signal_trends(usable: DataFrame, min_polls: int = 3, flat_below: float = 1e-6) -> DataFrame:
     """Fit a least-squares line to each modem's SNR, in dB per day."""
     # Whole minutes are exact as doubles, which fractions of days are not.
-    minute = epoch_minute(F.col("polled_at"))
+    minute = time_slot(F.col("polled_at"), 60)
     slope = F.regr_slope(SNR, "minute")
     per_day = slope * _MINUTES_PER_DAY
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from routehealth.functions.addresses import hops_of
 from routehealth.operators.columns import computed_once
-from routehealth.operators.joins import skew_join
+from routehealth.operators.joins import many_to_many_join, skew_join
 from routehealth.scratch import materialize
 
 LINK = ("from_ip", "to_ip")
@@ -78,7 +78,8 @@ def access_routes(routes: DataFrame) -> DataFrame:
 
 def attach_routes(events: DataFrame, members: DataFrame) -> DataFrame:
     """Repeat each event for every route that has its ``ip`` as a member; others stay once."""
-    return skew_join(events, members.select("ip", "topology", "level"), "ip", "left")
+    routes = members.select("ip", "topology", "level")
+    return many_to_many_join(events, routes, ["ip"], keep_unmatched=True)
 
 
 def route_dependence(routes: DataFrame) -> DataFrame:

@@ -11,12 +11,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routehealth.operators.joins import skew_join
+from routehealth.operators.joins import many_to_many_join, skew_join
 from routehealth.scratch import materialize
 
-# The rows of one side that a task matches with as many of the other.
-TILE_ROWS = 1000
-
 
 def similar_routes(routes: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """Return every pair of distinct routes with a Jaccard similarity of at least ``threshold``."""
@@ -26,26 +23,31 @@ def similar_routes(routes: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
     members = routes.select("topology", addresses.alias("addresses")).withColumn(
         "set_id", F.unhex(F.sha2(F.array_join("addresses", "|"), 224))
     )
-    sets = materialize(_rarest_first(members.select("set_id", "addresses").distinct()))
-    members = members.select("set_id", "topology")
+    folded = members.groupBy("set_id", "addresses").agg(F.count("*").alias("copies"))
+    sets = materialize(_rarest_first(folded))
+    near = _verified(_candidates(sets, threshold), sets.drop("copies"), threshold)
+    equal = sets.where("copies > 1").selectExpr("set_id", "set_id", "1d")
 
-    near = _verified(_candidates(sets, threshold), sets, threshold)
-    for side in "ab":
-        near = skew_join(near, members.toDF(f"set_id_{side}", f"topology_{side}"), f"set_id_{side}")
-    equal = _matches(members, "set_id", "topology").withColumn("similarity", F.lit(1.0))
-    pair = ["topology_a", "topology_b"]
+    def side(name: str) -> DataFrame:
+        return members.selectExpr(f"set_id as set_id_{name}", f"topology as topology_{name}")
+
+    pairs = skew_join(near.union(equal), side("a"), "set_id_a")
     return (
-        near.select(*pair, "similarity")
-        .union(equal.select(*pair, "similarity"))
-        .select(F.least(*pair).alias(pair[0]), F.greatest(*pair).alias(pair[1]), "similarity")
+        many_to_many_join(pairs, side("b"), ["set_id_b"])
+        .where("set_id_a != set_id_b or topology_a < topology_b")
+        .selectExpr(
+            "least(topology_a, topology_b) as topology_a",
+            "greatest(topology_a, topology_b) as topology_b",
+            "similarity",
+        )
     )
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    listed = sets.select("set_id", F.explode("addresses").alias("ip"))
+    listed = sets.select("set_id", "copies", F.explode("addresses").alias("ip"))
     counted = skew_join(listed, listed.groupBy("ip").count(), "ip")
     ordered = F.sort_array(F.collect_list(F.struct("count", "ip")))["ip"]
-    return counted.groupBy("set_id").agg(ordered.alias("addresses"))
+    return counted.groupBy("set_id", "copies").agg(ordered.alias("addresses"))
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -63,9 +65,14 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
             "size - place + 1 as best_overlap",
         )
     )
+    a, b = (
+        signatures.toDF("signature", *[f"{name}_{side}" for name in signatures.columns[1:]])
+        for side in "ab"
+    )
     best = F.least("best_overlap_a", "best_overlap_b")
     return (
-        _matches(signatures, "signature", "set_id")
+        many_to_many_join(a, b, ["signature"])
+        .where("set_id_a < set_id_b")
         .where(_qualifies(best, F.col("size_a") + F.col("size_b"), threshold))
         .select("set_id_a", "set_id_b")
         .distinct()
@@ -84,23 +91,3 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 
 def _qualifies(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
-
-
-def _matches(rows: DataFrame, key: str, identity: str) -> DataFrame:
-    """Join rows with equal ``key``, each pair once, suffixing columns with ``_a`` and ``_b``.
-
-    The matches of a frequent key are divided into square tiles, each a join key of its own.
-    """
-    shared = rows.groupBy(key).count().where("count > 1")
-    tiled = skew_join(rows, shared.select(key, F.ceil(F.col("count") / TILE_ROWS).alias("tiles")), key)
-
-    def side(own: str, other: str) -> DataFrame:
-        return tiled.select(
-            key,
-            F.pmod(F.xxhash64(identity), "tiles").alias(f"tile_{own}"),
-            F.explode(F.expr("sequence(0, tiles - 1)")).alias(f"tile_{other}"),
-            *[F.col(name).alias(f"{name}_{own}") for name in rows.columns if name != key],
-        )
-
-    joined = side("a", "b").join(side("b", "a").hint("merge"), [key, "tile_a", "tile_b"])
-    return joined.where(F.col(f"{identity}_a") < F.col(f"{identity}_b"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routehealth.operators.health import UNITS, in_units
 from routehealth.operators.modems import WEAK_SNR, modem_health, snr_polls, usable_readings
 from routehealth.operators.telemetry import parse_telemetry
 from routehealth.scratch import materialize
@@ -22,14 +23,14 @@ def track_signal_windows(
     There is no watermark: a reading revises its windows however late it is.
     """
     table = KeyedTable(messages.sparkSession, f"{location}/windows", ["window_start", "isp"])
-    readings = F.count("*")
     windows = (
         parse_telemetry(messages, "drop")
+        .withColumns({"strength": in_units("signal_strength"), "noise": in_units("signal_noise")})
         .groupBy(F.window("sent_at", length, slide)["start"].alias("window_start"), "isp")
         .agg(
-            readings.alias("readings"),
-            (F.sum("signal_strength").cast("double") / readings).alias("avg_strength"),
-            (F.sum("signal_noise").cast("double") / readings).alias("avg_noise"),
+            F.count("*").alias("readings"),
+            (F.avg("strength") / UNITS).alias("avg_strength"),
+            (F.avg("noise") / UNITS).alias("avg_noise"),
             F.min("signal_strength").alias("min_strength"),
         )
     )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routehealth.functions.addresses import HOME_ADDRESS
-from routehealth.operators.correlation import readings_near_hops, time_slot
+from routehealth.functions.times import time_slot
+from routehealth.operators.correlation import readings_near_hops
 from routehealth.operators.telemetry import parse_telemetry, to_readings
 from routehealth.operators.traces import (
     distinct_traces,
@@ -17,6 +18,7 @@ from routehealth.operators.traces import (
     trace_hops,
     trace_payloads,
 )
+from routehealth.schemas import SIGNAL_FIELDS
 from routehealth.scratch import materialize
 from routehealth.sinks.tables import AppendLog, KeyedTable
 from routehealth.streaming.runner import EVERY_TEN_SECONDS, RunningJob, Trigger, for_each_batch
@@ -85,17 +87,19 @@ def match_slow_hops(
     history = AppendLog(spark, f"{location}/events", events.schema)
     log = AppendLog(spark, f"{location}/matches")
 
-    def match(with_hops: DataFrame, with_readings: DataFrame) -> DataFrame:
-        return readings_near_hops(
-            with_hops.where("trace_id is not null").select(*hops.columns),
-            with_readings.where("seq is not null").select(*readings.columns),
-            within_seconds,
-        )
-
     def process(batch: DataFrame, label: str) -> None:
         new = history.append(batch, label)
         first, last = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
         earlier = history.read(without=label).where(F.col("slot").between(first, last))
-        log.append(match(new, earlier.unionByName(new)).union(match(earlier, new)), label)
+        known = new.selectExpr("*", "true as is_new").union(earlier.selectExpr("*", "false"))
+        # An earlier hop has met the earlier readings already.
+        partners = "explode(if(is_new, array(false, true), array(true))) as is_new"
+        matches = readings_near_hops(
+            known.where("trace_id is not null").selectExpr(*hops.columns, partners),
+            known.where("seq is not null").select(*readings.columns, "is_new"),
+            within_seconds,
+            on=["ip", "is_new"],
+        )
+        log.append(matches.select("trace_id", "level", "seq", "ip", "rtt_ms", *SIGNAL_FIELDS), label)
 
     return RunningJob(for_each_batch(events, location, process, trigger), log.read)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from routehealth.operators import ordered, similarity
+from routehealth.operators import joins, ordered
 from routehealth.session import build_session
 
 pytest.register_assert_rewrite("tests.compare")
@@ -52,4 +52,4 @@ def tiny_blocks(monkeypatch):
     """Make a few dozen rows a large key, so that small inputs take the paths built for skew."""
     monkeypatch.setattr(ordered, "MIN_ROWS_PER_MARK", 2)
     monkeypatch.setattr(ordered, "MARKS_PER_BLOCK", 2)
-    monkeypatch.setattr(similarity, "TILE_ROWS", 3)
+    monkeypatch.setattr(joins, "SHARD_ROWS", 3)
