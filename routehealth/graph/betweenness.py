@@ -9,73 +9,60 @@ searches meet at the hubs instead of fanning out from them, and so see little of
 
 import math
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routehealth.graph.links import LinkGraph, both_ways, links_among
+from routehealth.graph.links import LinkGraph, links_among
 from routehealth.operators.joins import skew_join
 from routehealth.operators.ordered import OrderedRows
 from routehealth.scratch import materialize, measured
 
-# The tolerance spans this many standard errors of the least certain estimate.
-STANDARD_ERRORS = 4.5
+# The tolerance spans this many standard errors of the least certain estimate possible.
+STANDARD_ERRORS = 4
 
 
 def betweenness(graph: LinkGraph, tolerance: float = 0.02, seed: int = 0) -> DataFrame:
-    """Estimate, to within ``tolerance``, the mean share of the shortest paths between two
-    other nodes that pass through each node."""
-    pairs = math.ceil((STANDARD_ERRORS / 2 / tolerance) ** 2)
-    nodes, size = measured(_numbered(graph.nodes), nodes=F.count("*"))
-    total = size["nodes"]
-    if total < 3:
+    """Estimate each node's mean share of the shortest paths between two other nodes."""
+    numbered = OrderedRows(graph.nodes, [], ["ip"]).running({"id": F.lit(1)}, exclusive=True)
+    nodes, size = measured(numbered, nodes=F.count("*"))
+    if size["nodes"] < 3:
         return nodes.select("ip", F.lit(0.0).alias("betweenness"))
 
-    steps = both_ways(links_among(graph.links, nodes).selectExpr("from_id from_ip", "to_id to_ip"))
-    steps = steps.toDF("forward", "id", "next_id")
+    steps = links_among(graph.links, nodes).selectExpr(
+        "stack(2, true, from_id, to_id, false, to_id, from_id) as (forward, id, next_id)"
+    )
     fanouts = materialize(steps.groupBy("forward", "id").agg(F.count("*").alias("fanout")))
     onward = fanouts.toDF("forward", "next_id", "next_fanout")
     steps = materialize(skew_join(steps, onward, ["forward", "next_id"], "left").fillna(0))
 
-    # A node is an end of 2 in ``total`` of the pairs, and those say nothing about it.
-    informative = (total - 2) / total
-    drawn = math.ceil(pairs / informative)
-    ends = _draw_pairs(nodes, total, drawn, seed).join(fanouts, ["forward", "id"], "left").fillna(0)
+    # The pairs of which a node is itself an end say nothing about it.
+    informative = 1 - 2 / size["nodes"]
+    pairs = math.ceil((STANDARD_ERRORS / 2 / tolerance) ** 2 / informative)
+    ends = _draw_pairs(nodes.sparkSession, size["nodes"], pairs, seed)
+    ends = ends.join(fanouts, ["forward", "id"], "left").fillna(0)
     visits = _inner_nodes(ends, steps, seed).groupBy("id").count()
-    share = F.least(F.zeroifnull("count") / (drawn * informative), F.lit(1.0))
+    share = F.least(F.zeroifnull("count") / (pairs * informative), F.lit(1.0))
     return nodes.join(visits, "id", "left").select("ip", share.alias("betweenness"))
 
 
-def _numbered(nodes: DataFrame) -> DataFrame:
-    return OrderedRows(nodes, [], ["ip"]).running(sums={"id": F.lit(1)}, exclusive=True)
-
-
-def _uniform(*parts: Column | str) -> Column:
-    """Return a repeatable draw from the open interval between 0 and 1."""
-    return (F.shiftrightunsigned(F.xxhash64(*parts), 12) + 0.5) / 2**52
-
+def _draw_pairs(spark: SparkSession, nodes: int, pairs: int, seed: int) -> DataFrame:
+    """Draw ordered pairs of different ids, one from each equal slice of all such pairs.
 
-def _weighted_choice(value: Column, weight: Column, *parts: Column | str) -> Column:
-    """Aggregate to one ``value``, drawn in proportion to ``weight``; null weights are skipped."""
-    return F.min_by(value, -F.log(_uniform(*parts)) / weight)
-
-
-def _draw_pairs(nodes: DataFrame, total: int, drawn: int, seed: int) -> DataFrame:
-    """Draw ordered pairs of different ids, one from each equal slice of all such pairs."""
-    place = (F.col("pair") + _uniform("pair", F.lit(seed))) * (total / drawn)
+    A pair has two rows: its source, searched ``forward``, and its target.
+    """
+    place = (F.col("pair") + _uniform(seed, "pair")) * (nodes / pairs)
+    target = f"pmod(source + offset, {nodes})"
     return (
-        nodes.sparkSession.range(drawn)
+        spark.range(pairs)
         .toDF("pair")
-        .select("pair", place.alias("place"))
+        .withColumn("place", place)
         .selectExpr(
             "pair",
-            f"least(floor(place), {total - 1}) as source",
-            f"1 + floor((place - floor(place)) * {total - 1}) as offset",
-        )
-        .selectExpr(
-            "pair", f"stack(2, true, source, false, pmod(source + offset, {total})) as (forward, id)"
+            f"least(floor(place), {nodes - 1}) as source",
+            f"1 + floor((place - floor(place)) * {nodes - 1}) as offset",
         )
+        .selectExpr("pair", f"stack(2, true, source, false, {target}) as (forward, id)")
     )
 
 
@@ -87,16 +74,15 @@ def _inner_nodes(ends: DataFrame, steps: DataFrame, seed: int) -> DataFrame:
     """
     seen = ends.selectExpr("*", "1d as paths", "array(id) as path")
     found = []
-    for depth in count():
-        salt = F.lit(f"{seed}.{depth}")
-        seen, progress = measured(_compare_frontiers(seen, salt), open=F.count("extending"))
-        found.append(seen.select(F.explode("inner").alias("id")))
+    while True:
+        seen, progress = measured(_compare_frontiers(seen, seed), open=F.count("extending"))
+        found.append(seen.selectExpr("explode(inner) as id"))
         if not progress["open"]:
             return reduce(DataFrame.union, found)
-        seen = _extend(seen.where("extending is not null"), steps, salt)
+        seen = _extend(seen.where("extending is not null"), steps, seed)
 
 
-def _extend(seen: DataFrame, steps: DataFrame, salt: Column) -> DataFrame:
+def _extend(seen: DataFrame, steps: DataFrame, seed: int) -> DataFrame:
     """Move the frontier of each search's ``extending`` end one link further."""
     frontier = seen.where("extending and paths is not null")
     reached = skew_join(frontier, steps, ["forward", "id"]).selectExpr(
@@ -112,7 +98,7 @@ def _extend(seen: DataFrame, steps: DataFrame, salt: Column) -> DataFrame:
     )
     # A node that was seen before has a row without paths, which keeps it off the frontier.
     on_frontier = F.expr("count(paths) = count(*)")
-    path = _weighted_choice(F.col("path"), F.col("paths"), "pair", "path", salt)
+    path = _weighted_choice("path", F.col("paths"), seed)
     return (
         kept.union(reached)
         .repartition("pair")
@@ -125,7 +111,7 @@ def _extend(seen: DataFrame, steps: DataFrame, salt: Column) -> DataFrame:
     )
 
 
-def _compare_frontiers(seen: DataFrame, salt: Column) -> DataFrame:
+def _compare_frontiers(seen: DataFrame, seed: int) -> DataFrame:
     """Mark the end of each search that is ``extending`` next.
 
     Of a search whose frontiers meet, one row remains, with the ``inner`` nodes of its path.
@@ -133,23 +119,32 @@ def _compare_frontiers(seen: DataFrame, salt: Column) -> DataFrame:
     """
     # Searches are many and drawn at random, so none of them is a large share of the rows.
     search = Window.partitionBy("pair")
-    by_node = search.orderBy("id", "forward")
-    neighbour = F.lag(F.struct("id", "paths", "path")).over(by_node)
-    through_node = F.expr("if(other.id = id, other.paths * paths, null)")
+    other_end = F.lag(F.struct("id", "paths", "path")).over(search.orderBy("id", "forward"))
+    paths_through = F.expr("if(other.id = id, other.paths * paths, null)")
+    outlook = {
+        "meeting": _weighted_choice("id", paths_through, seed),
+        "ahead": F.expr("sum(if(forward and paths > 0, fanout, 0))"),
+        "behind": F.expr("sum(if(not forward and paths > 0, fanout, 0))"),
+    }
+    inner = "array_except(concat(path, other.path), array(path[0], other.path[0]))"
     return (
-        seen.withColumn("other", neighbour)
-        .withColumns(
-            {
-                "meeting": _weighted_choice(F.col("id"), through_node, "pair", "id", salt).over(search),
-                "ahead": F.expr("sum(if(forward and paths > 0, fanout, 0))").over(search),
-                "behind": F.expr("sum(if(not forward and paths > 0, fanout, 0))").over(search),
-            }
-        )
+        seen.withColumn("other", other_end)
+        .withColumns({name: value.over(search) for name, value in outlook.items()})
         .where("if(meeting is null, ahead > 0 and behind > 0, forward and id = meeting)")
         .selectExpr(
             *seen.columns,
             "if(meeting is null, forward = (ahead <= behind), null) as extending",
-            "if(meeting is null, null, array_except(concat(path, other.path),"
-            " array(path[0], other.path[0]))) as inner",
+            f"if(meeting is null, null, {inner}) as inner",
         )
     )
+
+
+def _uniform(seed: int, *columns: str) -> Column:
+    """Return a draw from the open interval between 0 and 1 that a retried task repeats."""
+    bits = f"shiftrightunsigned(xxhash64({seed:d}, {', '.join(columns)}), 12)"
+    return F.expr(f"({bits} + 0.5d) / {2**52}")
+
+
+def _weighted_choice(column: str, weight: Column, seed: int) -> Column:
+    """Aggregate to one value, drawn in proportion to ``weight``; null weights are skipped."""
+    return F.max_by(column, F.log(_uniform(seed, "pair", column)) / weight)

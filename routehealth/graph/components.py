@@ -62,23 +62,11 @@ def cyclic_groups(graph: LinkGraph) -> DataFrame:
     links = graph.links.select("from_ip", "to_ip")
     settled = graph.nodes.select("ip", F.col("ip").alias("label")).limit(0)
     for iteration in count():
-        rank = F.struct(
-            (-F.least("outgoing", "incoming")).alias("degree"),
-            F.xxhash64("ip", F.lit(iteration)).alias("draw"),
-            "ip",
-        )
-        candidates, found = measured(
-            both_ways(links)
-            .groupBy(F.col("from_ip").alias("ip"))
-            .agg(F.expr("count_if(forward) as outgoing"), F.expr("count_if(not forward) as incoming"))
-            .where("outgoing > 0 and incoming > 0")
-            .select("ip", rank.alias("value")),
-            nodes=F.count("*"),
-        )
+        ranked, found = measured(_rank_transit_nodes(links, iteration), nodes=F.count("*"))
         if not found["nodes"]:
             break
-        links = links_among(links, candidates.select("ip"))
-        start = candidates.withColumn("forward", F.explode(F.lit([False, True])))
+        links = links_among(links, ranked.select("ip"))
+        start = ranked.withColumn("forward", F.explode(F.lit([False, True])))
         answers = (
             spread_minimum(start, both_ways(links), F.col("value"), layers=["forward"])
             .groupBy("ip")
@@ -95,3 +83,15 @@ def cyclic_groups(graph: LinkGraph) -> DataFrame:
         )
     members = graph.nodes.join(settled, "ip", "left").withColumn("label", F.coalesce("label", "ip"))
     return name_groups(members, "group")
+
+
+def _rank_transit_nodes(links: DataFrame, seed: int) -> DataFrame:
+    """Give each node with links both in and out a ``value``, the smallest to the best linked."""
+    rank = f"struct(-degree as degree, xxhash64(ip, {seed:d}) as draw, ip) as value"
+    return (
+        both_ways(links)
+        .groupBy(F.col("from_ip").alias("ip"))
+        .agg(F.expr("least(count_if(forward), count_if(not forward)) as degree"))
+        .where("degree > 0")
+        .selectExpr("ip", rank)
+    )

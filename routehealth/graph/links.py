@@ -41,9 +41,8 @@ def links_among(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def both_ways(links: DataFrame) -> DataFrame:
     """Return each link as it is and reversed, telling which in ``forward``."""
     others = [name for name in links.columns if name not in ("from_ip", "to_ip")]
-    return links.selectExpr(
-        "stack(2, true, from_ip, to_ip, false, to_ip, from_ip) as (forward, from_ip, to_ip)", *others
-    )
+    directions = "stack(2, true, from_ip, to_ip, false, to_ip, from_ip)"
+    return links.selectExpr(f"{directions} as (forward, from_ip, to_ip)", *others)
 
 
 def name_groups(members: DataFrame, kind: str) -> DataFrame:

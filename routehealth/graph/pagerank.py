@@ -15,7 +15,7 @@ def pagerank(graph: LinkGraph, iterations: int = 20, damping: float = 0.85) -> D
     with a null address, the *pool*, does that for them: it receives a copy of all that they
     receive, and links to every node. No iteration then has to wait for a global sum.
     """
-    leaving = graph.links.groupBy(F.col("from_ip").alias("ip")).agg(F.sum("weight").alias("leaving"))
+    leaving = graph.links.groupBy("from_ip").sum("weight").toDF("ip", "leaving")
     nodes, size = measured(graph.nodes.join(leaving, "ip", "left"), nodes=F.count("*"))
     along_links = skew_join(graph.links, nodes.toDF("from_ip", "leaving"), "from_ip").selectExpr(
         "from_ip", "to_ip", "weight / leaving as share"

@@ -47,7 +47,8 @@ def write_node_file(
     """Publish the distinct nodes of a folder of hop logs in first-seen order, and return them."""
     hops = alias_home_node(read_hops(spark, hop_logs, packed), home)
     nodes = materialize(distinct_node_details(hops))
-    write_delimited(nodes.orderBy("first_file_id", "first_line_no"), output, NODE_FIELDS, header=True)
+    as_first_seen = nodes.orderBy("first_file_id", "first_line_no")
+    write_delimited(as_first_seen, output, NODE_FIELDS, header=True)
     return nodes
 
 
@@ -87,4 +88,5 @@ def build_route_status(
     Table(spark, f"{location}/rejected_messages").replace(rejected_messages(messages))
     judged = latest_device_state(parse_telemetry(messages, "drop"), rule)
     devices = store.devices.replace(judged.select(*DEVICE_FIELDS))
-    return route_health(parse_routes(routes), devices, keep=["traces"]).drop("first_unhealthy_level")
+    status = route_health(parse_routes(routes), devices, keep=["traces"])
+    return status.drop("first_unhealthy_level")

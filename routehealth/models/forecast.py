@@ -1,8 +1,13 @@
-"""The risk that a healthy device turns unhealthy within its next readings."""
+"""The risk that a healthy device turns unhealthy within its next readings.
+
+An example is described by its *margins*: how near the means of its last readings come to
+breaking the health rule. Margins are kept coarse, so that equal examples can be counted
+first and the fit costs the same for any length of history.
+"""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routehealth.operators.health import (
@@ -14,11 +19,13 @@ from routehealth.operators.health import (
     signal_totals,
     with_nearby_readings,
 )
+from routehealth.scratch import measured
 
-# The features describe the means of this many last readings.
-FEATURE_SPANS = (1, 2, 3, 8)
-# The distances from the limits, in signal points, over which a feature levels off.
-MARGIN_WIDTHS = (8, 40)
+# Each margin, and the number of last readings that it covers.
+MARGINS = {"margin_1": 1, "margin_2": 2, "margin_3": 3, "margin_8": 8}
+# In signal points: the resolution and range of a margin, and where its two features level off.
+MARGIN_STEP, MARGIN_RANGE = 4, 60
+FEATURE_WIDTHS = (8, 40)
 
 
 def forecast_examples(
@@ -26,44 +33,36 @@ def forecast_examples(
 ) -> DataFrame:
     """Return the healthy readings that have ``horizon`` later ones, as labelled examples.
 
-    ``label`` is 1 if any of those later readings is unhealthy. ``features`` say how far the
-    recent means are from breaking the rule, and use no later reading.
+    ``label`` is 1 if any of those later readings is unhealthy. The margins use none of them.
     """
-    totals = {f"ahead_{n}": signal_totals(rule.last_n, back=-n) for n in range(horizon + 1)}
-    now, *later = map(rule.status, totals)
-    totals |= {f"last_{n}": signal_totals(n) for n in FEATURE_SPANS}
-    margins = [
-        F.expr(
-            f"least({rule.max_strength} - last_{n}.strength / last_{n}.readings / {UNITS},"
-            f" last_{n}.noise / last_{n}.readings / {UNITS} - {rule.min_noise})"
-        )
-        for n in FEATURE_SPANS
-    ]
-    # Bounded features keep one absurd signal from steering the fit.
-    features = [F.tanh(margin / width) for margin in margins for width in MARGIN_WIDTHS]
-    history = max(rule.last_n, *FEATURE_SPANS) - 1
+    ahead = {f"ahead_{n}": signal_totals(rule.last_n, back=-n) for n in range(horizon + 1)}
+    behind = {name: signal_totals(span) for name, span in MARGINS.items()}
+    now, *later = map(rule.status, ahead)
+    history = max(rule.last_n, *MARGINS.values()) - 1
     return (
         with_nearby_readings(by_device(readings), before=history, after=horizon)
-        .withColumns(totals)
+        .withColumns(ahead | behind)
         .where((now == 0) & F.isnotnull(nearby("noise", -horizon)))
         .select(
             "seq",
             "ip",
             F.greatest(F.lit(0), *later).alias("label"),
-            F.array(*features).alias("features"),
+            *[_margin(name, rule).alias(name) for name in MARGINS],
         )
     )
 
 
 def fit_risk(training: DataFrame) -> Column:
-    """Fit a logistic regression and return its probability as an expression of ``features``."""
-    share = training.agg(F.avg("label")).first()[0]
-    if share in (None, 0, 1):
-        return F.lit(share or 0.0)
-    model = LogisticRegression(regParam=1e-4, maxIter=20, tol=1e-4).fit(
-        training.select("label", array_to_vector(F.col("features")).alias("features"))
+    """Fit a logistic regression and return its probability as an expression of the margins."""
+    counted, labels = measured(
+        training.groupBy("label", *MARGINS).count(), low=F.min("label"), high=F.max("label")
     )
-    terms = [F.get("features", i) * float(weight) for i, weight in enumerate(model.coefficients)]
+    if labels["low"] == labels["high"]:
+        return F.lit(float(labels["low"] or 0))
+    features = [F.tanh(F.col(name) / width) for name in MARGINS for width in FEATURE_WIDTHS]
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=20, tol=1e-4)
+    model = regression.fit(counted.withColumn("features", array_to_vector(F.array(*features))))
+    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
@@ -71,3 +70,10 @@ def held_out_risks(examples: DataFrame, held_out: Column) -> DataFrame:
     """Train on the examples that are not ``held_out`` and give the others their ``risk``."""
     risk = fit_risk(examples.where(~held_out))
     return examples.where(held_out).select("seq", "ip", "label", risk.alias("risk"))
+
+
+def _margin(totals: str, rule: HealthRule) -> Column:
+    weakness = F.expr(f"{rule.max_strength} - {totals}.strength / {totals}.readings / {UNITS}")
+    noisiness = F.expr(f"{totals}.noise / {totals}.readings / {UNITS} - {rule.min_noise}")
+    bounded = F.greatest(F.lit(-MARGIN_RANGE), F.least(weakness, noisiness, F.lit(MARGIN_RANGE)))
+    return F.ceil(bounded / MARGIN_STEP) * MARGIN_STEP

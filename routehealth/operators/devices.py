@@ -36,7 +36,11 @@ def health_rollup(devices: DataFrame, by: Sequence[str]) -> DataFrame:
     A missing name counts as the empty one, so that null marks only rolled-up columns.
     """
     status = F.col("health_status")
-    counted = {"devices": F.lit(True), "unhealthy": status == UNHEALTHY, "unknown": is_unknown(status)}
+    counted = {
+        "devices": F.lit(True),
+        "unhealthy": status == UNHEALTHY,
+        "unknown": is_unknown(status),
+    }
     marked = devices.fillna("", list(by)).withColumns(counted).select(*by, *counted)
     # This row counts nothing. It makes Spark report a total for an empty table too.
     nothing = devices.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("devices"))

@@ -38,8 +38,11 @@ def breaks_limits(totals: str, max_strength: object, min_noise: object) -> Colum
 
 @dataclass(frozen=True)
 class HealthRule:
-    """Unhealthy means a mean strength below ``max_strength`` and a mean noise above
-    ``min_noise`` over the last ``last_n`` readings, or over as many as there are."""
+    """When a device counts as unhealthy.
+
+    Its mean strength must be below ``max_strength`` and its mean noise above ``min_noise``,
+    over its last ``last_n`` readings or as many as it has.
+    """
 
     last_n: int = 3
     max_strength: int | Decimal = 25
@@ -48,10 +51,13 @@ class HealthRule:
     def __post_init__(self) -> None:
         if self.last_n < 1:
             raise ValueError("last_n must be at least 1")
+        for limit in (self.max_strength, self.min_noise):
+            if not isinstance(limit, int | Decimal):
+                raise TypeError("a limit must be exact: an int or a Decimal")
 
     def status(self, totals: str = "totals") -> Column:
         """Judge the struct column ``totals`` as 1 or 0."""
-        return breaks_limits(totals, Decimal(self.max_strength), Decimal(self.min_noise)).cast("int")
+        return breaks_limits(totals, self.max_strength, self.min_noise).cast("int")
 
 
 DEFAULT_RULE = HealthRule()
@@ -159,8 +165,7 @@ def last_readings(readings: DataFrame, last_n: int, order: Sequence[str] = ARRIV
     Spark applies the rank limit before the shuffle as well, so a task sends only a few rows
     of even the busiest device.
     """
-    newest_first = Window.partitionBy("ip").orderBy(*map(F.desc, order))
-    aged = readings.withColumn("age", F.row_number().over(newest_first))
+    aged = readings.withColumn("age", F.row_number().over(_newest_first(order)))
     return aged.where(F.col("age") <= last_n)
 
 
@@ -171,9 +176,8 @@ def latest_device_state(
 
     ``recent`` holds the signals of those readings, oldest first.
     """
-    device = Window.partitionBy("ip").orderBy(*map(F.desc, order)).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
+    # By the time this window applies, a device has at most ``last_n`` rows.
+    device = _newest_first(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     strength, noise = (F.sum(in_units(name)).over(device) for name in SIGNAL_FIELDS)
     recent = F.collect_list(F.struct("age", *SIGNAL_FIELDS)).over(device)
     latest = (
@@ -186,6 +190,10 @@ def latest_device_state(
     return classify_health(_with_means(latest), rule)
 
 
+def _newest_first(order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("ip").orderBy(*map(F.desc, order))
+
+
 def _totals(readings: str, strength: str, noise: str) -> Column:
     return F.expr(f"struct({readings} as readings, {strength} as strength, {noise} as noise)")
 

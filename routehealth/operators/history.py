@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from routehealth.functions.text import pipe_fields
 from routehealth.functions.times import minute_start, seconds_between
 from routehealth.operators.health import (
     DEFAULT_RULE,
@@ -103,29 +104,30 @@ def flapping_devices(
 
 
 def attribute_history(readings: DataFrame) -> DataFrame:
-    """Return each version of a device's location fields, valid from ``from_seq`` up to,
-    but excluding, ``to_seq``."""
-    location = F.struct(*LOCATION_FIELDS)
-
-    def changes(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "moved_to": F.when(~location.eqNullSafe(F.lag(location).over(window)), location),
-            "next_seq": F.lead("seq").over(window),
-        }
-
-    ordered = OrderedRows(readings.select("ip", "seq", *LOCATION_FIELDS), ["ip"], ["seq"])
-    marked = ordered.over_neighbours(changes, before=1, after=1).drop(*LOCATION_FIELDS)
+    """Return each version of a device's location, from ``from_seq`` until before ``to_seq``."""
+    # The fields came from pipe text, so one joined column holds them without loss.
+    located = readings.select("ip", "seq", F.concat_ws("|", *LOCATION_FIELDS).alias("location"))
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {"previous": F.lag("location").over(window), "next_seq": F.lead("seq").over(window)}
+
+    moves = (
+        OrderedRows(located, ["ip"], ["seq"])
+        .over_neighbours(neighbours, before=1, after=1)
+        .selectExpr("ip", "seq", "next_seq", "nullif(location, previous) as moved_to")
+    )
+    fields = [F.get("location", place).alias(name) for place, name in enumerate(LOCATION_FIELDS)]
     return (
-        OrderedRows(marked, ["ip"], ["seq"])
+        OrderedRows(moves, ["ip"], ["seq"])
         .running(sums={"version": F.expr("int(moved_to is not null)")})
         .groupBy("ip", F.col("version").cast("int").alias("version"))
         .agg(
-            F.max("moved_to").alias("location"),
+            pipe_fields(F.max("moved_to")).alias("location"),
             F.min("seq").alias("from_seq"),
             F.max_by("next_seq", "seq").alias("to_seq"),
             F.count("*").alias("readings"),
         )
-        .select("ip", "version", "location.*", "from_seq", "to_seq", "readings")
+        .select("ip", "version", *fields, "from_seq", "to_seq", "readings")
     )
 
 
@@ -161,10 +163,12 @@ def health_timeline(readings: DataFrame, rule: HealthRule = DEFAULT_RULE) -> Dat
 def compare_rules(readings: DataFrame, rules: Sequence[HealthRule]) -> DataFrame:
     """Count, in one pass, what each rule would have flagged over the history."""
     lengths = sorted({rule.last_n for rule in rules})
-    listed = ", ".join(f"({r.last_n}, {r.max_strength}, {r.min_noise})" for r in dict.fromkeys(rules))
+    listed = ", ".join(f"({r.last_n}, {r.max_strength}, {r.min_noise})" for r in set(rules))
     settings = readings.sparkSession.sql(f"values {listed} as t(last_n, max_strength, min_noise)")
     totals = {f"totals_{n}_{back}": signal_totals(n, back) for n in lengths for back in (0, 1)}
-    spans = ", ".join(f"({n} as span, totals_{n}_0 as now, totals_{n}_1 as earlier)" for n in lengths)
+    spans = ", ".join(
+        f"struct({n} as span, totals_{n}_0 as now, totals_{n}_1 as earlier)" for n in lengths
+    )
     flagged, was_flagged = (
         breaks_limits(totals, "max_strength", "min_noise") for totals in ("now", "earlier")
     )

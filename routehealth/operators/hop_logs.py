@@ -148,7 +148,8 @@ def geographic_stretch(hops: DataFrame) -> DataFrame:
 
 
 def _in_file_order(hops: DataFrame, *columns: Column | str) -> OrderedRows:
-    return OrderedRows(hops.select("file_id", "line_no", "level", *columns), ["file_id"], ["line_no"])
+    narrowed = hops.select("file_id", "line_no", "level", *columns)
+    return OrderedRows(narrowed, ["file_id"], ["line_no"])
 
 
 def _with_previous_in_trace(hops: OrderedRows, value: Column) -> DataFrame:

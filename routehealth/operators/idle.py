@@ -22,7 +22,8 @@ from routehealth.operators.ordered import OrderedRows
 
 def with_feed_clock(readings: DataFrame, order: Sequence[str]) -> DataFrame:
     """Replace ``sent_at`` by the feed's ``clock`` at each reading."""
-    return OrderedRows(readings, [], order).running(maxima={"clock": F.col("sent_at")}).drop("sent_at")
+    feed = OrderedRows(readings, [], order)
+    return feed.running(maxima={"clock": F.col("sent_at")}).drop("sent_at")
 
 
 def flag_since_idle(devices: OrderedRows, rule: HealthRule, idle_seconds: int) -> DataFrame:

@@ -56,8 +56,10 @@ def unusable_readings(readings: DataFrame) -> DataFrame:
 
 
 def polls(usable: DataFrame, columns: Sequence[str] = POLL_FIELDS) -> DataFrame:
-    """Return ``columns`` of one row per modem and minute: the first by SNR, then by all
-    columns in file order, nulls last."""
+    """Return ``columns`` of one row per modem and minute.
+
+    That row is the first by SNR, then by all columns in file order, with nulls last.
+    """
     return _first_rows(usable, ["equip_addr", "polled_at"], [], columns)
 
 
@@ -67,7 +69,7 @@ def latest_polls(usable: DataFrame, columns: Sequence[str] = POLL_FIELDS) -> Dat
 
 
 def snr_polls(usable: DataFrame) -> DataFrame:
-    """Return the ``snr`` of the polls that have one, which is the lowest of their minute."""
+    """Return the SNR of the polls that have one, which is the lowest of their minute."""
     lowest = usable.groupBy("equip_addr", "polled_at").agg(F.min(SNR).alias(SNR))
     return lowest.where(F.isnotnull(SNR))
 

@@ -3,9 +3,9 @@
 A plain window sends all rows of a key to one task, and one address or file can hold a third
 of the data. Here a large key is cut into consecutive blocks, which are windowed separately.
 
-The cuts come from *marks*: the sort positions of a small hash sample of the key's rows. A
-row's *rank* is the number of marks at or before it, and every ``MARKS_PER_BLOCK`` ranks form
-a block. The sample only decides where the work is done; it never changes a result.
+The cuts come from *marks*: the sort positions of a small hash sample of the key's rows. A new
+block starts at every ``MARKS_PER_BLOCK``-th mark. The sample only decides where the work is
+done; it never changes a result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,10 +18,10 @@ from routehealth.scratch import measured
 MIN_ROWS_PER_MARK = 64
 MARKS_PER_BLOCK = 64
 BLOCKS_PER_PARTITION = 4
-# Bounds what is broadcast to about 260,000 marks, whatever the size of the input.
+# Bounds the marks, which are collected and broadcast, to about 260,000 for any input.
 MAX_BLOCKS = 4096
 
-_HELPERS = ("_everything", "_marks", "_position", "_rank", "_block")
+_HELPERS = ("_everything", "_marks", "_position", "_block", "_window")
 
 
 class OrderedRows:
@@ -35,7 +35,7 @@ class OrderedRows:
         self._keys, self._order = list(keys) or ["_everything"], list(order)
         keyed = rows if keys else rows.withColumn("_everything", F.lit(True))
         self._keyed, size = measured(keyed, rows=F.count("*"))
-        self._ranked = self._rank_large_keys(size["rows"])
+        self._marks, self._most_marks = self._mark_large_keys(size["rows"])
         self.rows = self._keyed.drop("_everything")
 
     def over_neighbours(
@@ -43,19 +43,23 @@ class OrderedRows:
     ) -> DataFrame:
         """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
 
-        Marks are real rows, so two rows that are n rows apart are at most n ranks apart.
-        Lending each row to the blocks within that many ranks gives every row its true
-        neighbours in a single shuffle.
+        Marks are real rows, so the n rows beyond a cut lie within n marks of it. Each block
+        borrows the rows up to there, which gives every row its true neighbours in one shuffle.
         """
-        if self._ranked is None:
+        if self._marks is None:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
             return self._keyed.withColumns(columns(window)).drop(*_HELPERS)
-        window = Window.partitionBy(*self._keys, "_block").orderBy(*self._order)
-        first, last = _block_of(f"greatest(_rank - {after}, 0)"), _block_of(f"_rank + {before}")
+
+        spacing = max(MARKS_PER_BLOCK, before + 1, after)
+        near_end = _has_passed(f"(_block + 1) * {spacing} - {before}")
+        near_start = f"_block > 0 and not {_has_passed(f'_block * {spacing} + {after}')}"
+        windows = f"sequence(_block - int({near_start}), _block + int({near_end}))"
+        window = Window.partitionBy(*self._keys, "_window").orderBy(*self._order)
         return (
-            self._ranked.withColumn("_block", F.explode_outer(F.sequence(first, last)))
+            self._in_blocks(spacing)
+            .selectExpr("*", f"explode_outer({windows}) as _window")
             .withColumns(columns(window))
-            .where(F.col("_block") == _block_of("_rank"))
+            .where("_window = _block")
             .drop(*_HELPERS)
         )
 
@@ -75,18 +79,19 @@ class OrderedRows:
         measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
         carried = {name: f"_carried_{name}" for name, *_ in measures}
 
-        if self._ranked is None:
+        if self._marks is None:
             groups = self._keys
             rows = self._keyed.withColumns(dict.fromkeys(carried.values(), F.lit(None)))
         else:
             groups = [*self._keys, "_block"]
-            blocks = self._ranked.withColumn("_block", _block_of("_rank"))
-            earlier = _so_far(self._keys, ["_block"], exclusive=True)
-            starts = (
-                blocks.where("_marks is not null")
-                .groupBy(*groups)
-                .agg(*[fold(fold(v)).over(earlier).alias(carried[n]) for n, v, fold, _ in measures])
-            )
+            blocks = self._in_blocks(MARKS_PER_BLOCK)
+            earlier_blocks = _so_far(self._keys, ["_block"], exclusive=True)
+            earlier_totals = [
+                fold(fold(value)).over(earlier_blocks).alias(carried[name])
+                for name, value, fold, _ in measures
+            ]
+            # One row for each block of a large key, so about MAX_BLOCKS rows at most.
+            starts = blocks.where("_marks is not null").groupBy(*groups).agg(*earlier_totals)
             rows = blocks.join(F.broadcast(starts), groups, "left")
 
         window = _so_far(groups, self._order, exclusive)
@@ -96,11 +101,11 @@ class OrderedRows:
         }
         return rows.withColumns(totals).drop(*_HELPERS, *carried.values())
 
-    def _rank_large_keys(self, row_count: int) -> DataFrame | None:
-        """Add ``_rank``, which is 0 for all rows of a small key; None if no key is large."""
+    def _mark_large_keys(self, row_count: int) -> tuple[DataFrame | None, int]:
+        """Return the ``_marks`` of each key that fills two blocks, and the most that one has."""
         if row_count < 2 * MARKS_PER_BLOCK * MIN_ROWS_PER_MARK:
-            return None
-        spark, position = self._keyed.sparkSession, F.struct(*self._order)
+            return None, 0
+        spark = self._keyed.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         wanted = MARKS_PER_BLOCK * min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS)
         rows_per_mark = max(row_count // wanted, MIN_ROWS_PER_MARK)
@@ -108,24 +113,33 @@ class OrderedRows:
         marks = (
             self._keyed.where(is_mark)
             .groupBy(*self._keys)
-            .agg(F.sort_array(F.collect_set(position)).alias("_marks"))
+            .agg(F.sort_array(F.collect_set(F.struct(*self._order))).alias("_marks"))
             .where(f"size(_marks) >= {2 * MARKS_PER_BLOCK}")
         )
-        large_keys = marks.toArrow()
-        if not large_keys.num_rows:
-            return None
-
-        marks = F.broadcast(spark.createDataFrame(large_keys, marks.schema))
-        ranked = self._keyed.join(marks, self._keys, "left").select(
-            *self._keyed.columns, "_marks", position.alias("_position"), F.expr("0 as _rank")
+        collected = marks.toArrow()
+        if not collected.num_rows:
+            return None, 0
+        return spark.createDataFrame(collected, marks.schema), max(map(len, collected["_marks"]))
+
+    def _in_blocks(self, spacing: int) -> DataFrame:
+        """Add ``_block``, which rises at every ``spacing``-th mark and is 0 for a small key."""
+        rows = self._keyed.join(F.broadcast(self._marks), self._keys, "left").select(
+            *self._keyed.columns,
+            "_marks",
+            F.struct(*self._order).alias("_position"),
+            F.expr("0 as _block"),
         )
         # A binary search, unrolled so that it stays within whole-stage code generation.
-        longest = max(len(positions) for positions in large_keys["_marks"])
-        for power in reversed(range(longest.bit_length())):
+        for power in reversed(range((self._most_marks // spacing).bit_length())):
             step = 2**power
-            probe = f"_rank + if(get(_marks, _rank + {step - 1}) <= _position, {step}, 0)"
-            ranked = ranked.withColumn("_rank", F.expr(probe))
-        return ranked
+            passed = _has_passed(f"(_block + {step}) * {spacing}")
+            rows = rows.withColumn("_block", F.expr(f"_block + if({passed}, {step}, 0)"))
+        return rows
+
+
+def _has_passed(mark: str) -> str:
+    """Return SQL that tells whether a row lies at or after its key's mark number ``mark``."""
+    return f"coalesce(get(_marks, {mark} - 1) <= _position, false)"
 
 
 def _add(first: Column | str, second: Column) -> Column:
@@ -135,7 +149,3 @@ def _add(first: Column | str, second: Column) -> Column:
 def _so_far(keys: Sequence[str], order: Sequence[str], exclusive: bool) -> WindowSpec:
     window = Window.partitionBy(*keys).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
-
-
-def _block_of(rank: str) -> Column:
-    return F.expr(f"({rank}) div {MARKS_PER_BLOCK}")

@@ -13,18 +13,16 @@ def count_by(rows: DataFrame, key: str, name: str = "count") -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias(name))
 
 
-def count_below(rows: DataFrame, key: str, bound: float = 30, name: str = "count") -> DataFrame:
+def count_below(rows: DataFrame, key: str, bound: float = 30) -> DataFrame:
     """Count the rows per whole value of ``key`` below ``bound``, in ascending order."""
     value = F.col(key)
     below = rows.where((value < bound) & (value > float("-inf")))
-    return count_by(below.select(F.floor(value).alias(key)), key, name).orderBy(key)
+    return count_by(below.select(F.floor(value).alias(key)), key).orderBy(key)
 
 
-def count_matching(
-    rows: DataFrame, key: str, column: str, value: object, name: str = "count"
-) -> DataFrame:
+def count_matching(rows: DataFrame, key: str, column: str, value: object) -> DataFrame:
     """Count the rows per ``key`` whose ``column`` equals ``value``, in ascending order."""
-    return count_by(rows.where(F.col(column) == F.lit(value)), key, name).orderBy(key)
+    return count_by(rows.where(F.col(column) == F.lit(value)), key).orderBy(key)
 
 
 def select_view(

@@ -17,7 +17,7 @@ from routehealth.sources.tables import read_table
 def low_snr_counts(spark: SparkSession, data_dir: str, bound: float = 30) -> DataFrame:
     """The histogram of modem readings whose signal-to-noise ratio is below a bound."""
     readings = read_table(spark, data_dir, "equipment_readings")
-    return count_below(readings.withColumnRenamed(modems.SNR, "snr_db"), "snr_db", bound, "readings")
+    return count_below(readings, modems.SNR, bound).toDF("snr_db", "readings")
 
 
 def model_counts_for_port_type(
@@ -25,7 +25,7 @@ def model_counts_for_port_type(
 ) -> DataFrame:
     """Modem readings per model, for one port type."""
     readings = read_table(spark, data_dir, "equipment_readings")
-    return count_matching(readings, "item_nbr", "port_type", port_type, "readings")
+    return count_matching(readings, "item_nbr", "port_type", port_type).toDF("item_nbr", "readings")
 
 
 def equipment_messages_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,14 +43,19 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_message_stream(spark: SparkSession, source: str, topics: str) -> DataFrame:
+def read_message_stream(
+    spark: SparkSession, source: str, topics: str, **kafka_options: str
+) -> DataFrame:
     """Subscribe to comma-separated topics.
 
     ``source`` is a folder in which Parquet files of messages arrive, or ``kafka://`` and a
-    list of brokers, which needs Spark's Kafka connector.
+    list of brokers. That needs Spark's Kafka connector, which is given the ``kafka_options``.
     """
     if not str(source).startswith(KAFKA_PREFIX):
         return subscribe(read_folder_stream(spark, source, MESSAGE_SCHEMA), topics)
-    reader = spark.readStream.format("kafka").option("subscribe", ",".join(parse_topics(topics)))
-    brokers = source.removeprefix(KAFKA_PREFIX)
-    return from_kafka_records(reader.option("kafka.bootstrap.servers", brokers).load())
+    return from_kafka_records(
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", source.removeprefix(KAFKA_PREFIX))
+        .option("subscribe", ",".join(parse_topics(topics)))
+        .load(**kafka_options)
+    )

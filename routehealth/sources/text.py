@@ -65,7 +65,8 @@ def read_node_details(spark: SparkSession, folder: str, packed: bool = False) ->
 
 def read_routes(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Read headerless route files of varying width, one route per line with a hop."""
-    return parse_routes(read_lines(spark, folder, packed).withColumnRenamed("line_text", "topology"))
+    lines = read_lines(spark, folder, packed)
+    return parse_routes(lines.withColumnRenamed("line_text", "topology"))
 
 
 def read_route_strings(spark: SparkSession, folder: str) -> DataFrame:

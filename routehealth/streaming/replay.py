@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routehealth.scratch import scratch_folder
+from routehealth.scratch import released_afterwards, scratch_folder
 from routehealth.sources.messages import read_folder_stream
 from routehealth.streaming.runner import UNTIL_CAUGHT_UP, RunningJob
 
@@ -19,8 +19,10 @@ class History(NamedTuple):
 
     def slices(self, count: int) -> list[DataFrame]:
         """Cut the rows into ``count`` consecutive slices of about equal size."""
+        if count < 2:
+            return [self.rows]
         fractions = [number / count for number in range(1, count)]
-        cuts = fractions and self.rows.agg(F.percentile_approx(self.arrival, fractions, 1000)).first()[0]
+        cuts = self.rows.agg(F.percentile_approx(self.arrival, fractions, 1000)).first()[0]
         slices, rest = [], self.rows
         for cut in cuts or [0] * len(fractions):
             slices.append(rest.where(self.arrival <= cut))
@@ -42,13 +44,15 @@ def replay(
     of a slice. Without a ``location`` its tables last until the application ends.
     """
     spark = histories[0].rows.sparkSession
-    workspace = scratch_folder(spark, "replay")
-    location = location or f"{workspace}/job"
-    for slices in zip(*[history.slices(batches) for history in histories]):
-        streams = []
-        for number, rows in enumerate(slices):
-            inbox = f"{workspace}/inbox-{number}"
-            rows.write.mode("append").parquet(inbox)
-            streams.append(read_folder_stream(spark, inbox, rows.schema))
-        output = job(*streams, location=location, trigger=UNTIL_CAUGHT_UP, **arguments).finish()
+    location = location or scratch_folder(spark, "replay")
+    with released_afterwards():
+        inboxes = [scratch_folder(spark, "inbox") for _ in histories]
+        streams = [
+            read_folder_stream(spark, inbox, history.rows.schema)
+            for inbox, history in zip(inboxes, histories)
+        ]
+        for slices in zip(*[history.slices(batches) for history in histories]):
+            for inbox, rows in zip(inboxes, slices):
+                rows.write.mode("append").parquet(inbox)
+            output = job(*streams, location=location, trigger=UNTIL_CAUGHT_UP, **arguments).finish()
     return output

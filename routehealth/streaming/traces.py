@@ -23,6 +23,8 @@ from routehealth.scratch import materialize
 from routehealth.sinks.tables import AppendLog, KeyedTable
 from routehealth.streaming.runner import EVERY_TEN_SECONDS, RunningJob, Trigger, for_each_batch
 
+_MATCH_FIELDS = ("trace_id", "level", "seq", "ip", "rtt_ms", *SIGNAL_FIELDS)
+
 
 def deliver_trace_requests(
     captures: DataFrame, locations: DataFrame, location: str, trigger: Trigger = EVERY_TEN_SECONDS
@@ -42,9 +44,10 @@ def deliver_trace_requests(
         delivered.append(trace_payloads(traces.where("host is not null"), locations), label)
 
     def output() -> DataFrame:
-        good = delivered.read().selectExpr("trace_id", "host", "'ok' status", "hop_count", "payload")
-        bad = refused.read().selectExpr("trace_id", "'bad_request' status")
-        return good.unionByName(bad, allowMissingColumns=True)
+        good = delivered.read().withColumn("status", F.lit("ok"))
+        bad = refused.read().withColumn("status", F.lit("bad_request"))
+        both = good.unionByName(bad, allowMissingColumns=True)
+        return both.select("trace_id", "host", "status", "hop_count", "payload")
 
     traces = extract_hops(extract_target_host(distinct_traces(captures)))
     return RunningJob(for_each_batch(traces, location, process, trigger), output)
@@ -80,7 +83,7 @@ def match_slow_hops(
     spark = captures.sparkSession
     hops = trace_hops(captures).where(F.col("rtt_ms") > slow_ms)
     hops = hops.select("trace_id", "level", "ip", "rtt_ms", "started_at")
-    readings = to_readings(parse_telemetry(messages, "drop"), "sent_at").where("sent_at is not null")
+    readings = to_readings(parse_telemetry(messages, "drop"), "sent_at").dropna(subset="sent_at")
     events = hops.unionByName(readings, allowMissingColumns=True).withColumn(
         "slot", time_slot(F.coalesce("started_at", "sent_at"), within_seconds)
     )
@@ -100,6 +103,6 @@ def match_slow_hops(
             within_seconds,
             on=["ip", "is_new"],
         )
-        log.append(matches.select("trace_id", "level", "seq", "ip", "rtt_ms", *SIGNAL_FIELDS), label)
+        log.append(matches.select(*_MATCH_FIELDS), label)
 
     return RunningJob(for_each_batch(events, location, process, trigger), log.read)

@@ -9,22 +9,50 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-# In New York this hour does not exist, as clocks jump from 02:00 to 03:00.
+from routehealth.schemas import EQUIPMENT_TYPES
+
+# In New York the following hour does not exist, as clocks jump from 02:00 to 03:00.
 START = datetime(2025, 3, 9, 1, 55)
+BEFORE_1970 = datetime(1969, 12, 31, 1, 1, 1)
 NAN, INF = float("nan"), float("inf")
 
-ADDRESSES = [
-    *["localhost", "192.168.0.1", "192.168.0.10", " 172.16.0.1", "LOCALHOST", "é", "😀", "～"],
-    *[f"172.16.0.{n}" for n in range(24)],
-]
+ADDRESSES = ["localhost", "192.168.0.1", "192.168.0.10", " 172.16.0.1", "LOCALHOST"]
+ADDRESSES += ["é", "\U0001f600", "～", *[f"172.16.0.{n}" for n in range(24)]]
 CHAIN = [f"172.17.0.{n}" for n in range(14)]
-NAMES = ["", "", "Alpha", "alpha", " Alpha\t", "O'Brien", 'A "B", C;D\\', "é", "é", "null", "😀"]
-DEGREES = ["", "0", "-0.5", "10", " 12.5 ", "-1e1", "90", "-90", "179.99", "-180", "181", "NaN", "5."]
+RING = [f"172.18.0.{n}" for n in range(7)]
+HOSTS = ["a.example", "A.Example", "É", "é"]
+NAMES = ["", "", "Alpha", "alpha", " Alpha\t", "O'Brien", 'A "B", C;D\\', "é", "é", "null"]
+DEGREES = ["", "0", "-0.5", "10", " 12.5 ", "-1e1", "5.", "90", "179.99", "-180", "181", "NaN"]
 SIGNALS = ["25", "65", "24.99995", " 7.5e1 ", ".5", "-0.00005", "+48\r\n", "99999999.9999"]
 NOT_SIGNALS = ["", "NaN", "Infinity", "1f", "4,5", "99999999.99995", "1e8", "٣", ".", "0x10"]
 LEVELS = ["1", "2", "+3", "-4", "007", "2147483647"]
 NOT_LEVELS = ["", "4.0", "level", "2147483648", "1e1", "٣"]
 TIMES = ["1.5 ms", "3 ms", "100 ms", "100.001 ms", "250. ms", ".5 ms", "1.2.5 ms", ". ms"]
+NOT_HOPS = [" 7  * * *", "8*", "\t9 *\r", " * * *", "10", "11 * x", "", "to (a), 64", "5 ms )("]
+JSON_TEXTS = ["35.10", "-0.0", "1E2", "7", '"true"', r'" a\t"', r'"é\""', '""']
+JSON_OTHERS = ["true", "null", "{}", "[1]"]
+ODD_REQUESTS = [
+    None,
+    "",
+    "{}",
+    "null",
+    '"a"',
+    '{"hosts": []}',
+    '{"hosts": {"host": "a"}}',
+    '{"hosts": ["a"]}',
+    '{"hosts": [{"host": 5}]}',
+    '{"hosts": [{"host": true}]}',
+    '{"hosts": [{"host": ""}]}',
+    '{"hosts": [{"host": ["a"]}]}',
+    '{"hosts": [[{"host": "a"}]]}',
+    '{"hosts": [{}, {"host": "a"}]}',
+    '{"hosts": [{"host": "a"}]',
+    '{"hosts": [{"host": "a"}]} trailing',
+    '[{"hosts": [{"host": "a"}]}]',
+    "{'hosts': [{'host': 'a'}]}",
+    r'{"hosts": [{"host": "AÉ\"\n"}, 5]}',
+    ' {"hosts": [{"host": "true"}]}\n',
+]
 
 
 def write_tables(base: Path, target: Path, seed: int = 0) -> None:
@@ -40,8 +68,8 @@ def _mostly(rng, usual, *rare, odds=0.1):
     return rng.choice(rare) if rng.random() < odds else usual
 
 
-def _address(rng):
-    return _mostly(rng, rng.choice(ADDRESSES), "localhost", odds=0.3)
+def _address(rng, *rare):
+    return _mostly(rng, rng.choice([*ADDRESSES, *rare]), "localhost", odds=0.3)
 
 
 def _location(rng):
@@ -52,46 +80,50 @@ def _location(rng):
 
 def _route(rng):
     hops = [_address(rng), *rng.choices(ADDRESSES[8:16], k=rng.choice([0, 1, 2, 5, 9]))]
-    return "|".join(_mostly(rng, hop, "", f"{hop}|", *ADDRESSES, odds=0.1) for hop in hops)
+    return "|".join(_mostly(rng, hop, "", f"{hop}|", *ADDRESSES) for hop in hops)
 
 
-def _fields(rng, fields):
+def _line(rng, *fields):
     padded = [_mostly(rng, field, f" {field}\t", f"{field}\r", odds=0.05) for field in fields]
     return "|".join(_mostly(rng, padded, padded[:-1], [*padded, "extra"], []))
 
 
+def _payload(rng, ip, failing):
+    signals = rng.choice([("10", "90"), ("25", "90"), ("20.5", "65")]) if failing else ("40", "60")
+    fields = [
+        _mostly(rng, ip, "", "a" * 15, "a" * 16, odds=0.02),
+        *_location(rng),
+        _mostly(rng, rng.choice(LEVELS), *NOT_LEVELS, " 4", "4\n", odds=0.04),
+        *[_mostly(rng, signal, *SIGNALS, *NOT_SIGNALS, odds=0.06) for signal in signals],
+    ]
+    text = "|".join(_mostly(rng, fields, [], fields[1:], fields * 2, odds=0.03))
+    return _mostly(rng, text, None, odds=0.01)
+
+
 def _telemetry(rng):
     time, failing = START, dict.fromkeys(ADDRESSES, False)
     for seq in range(-300, 3000, 3):
         time += timedelta(seconds=_mostly(rng, rng.choice([0, 0.25, 2]), 60, 60.000001, odds=0.01))
-        sent_at = _mostly(rng, time, None, time - timedelta(minutes=5), datetime(1969, 12, 31, 1, 1, 1))
+        sent_at = _mostly(rng, time, None, time - timedelta(minutes=5), BEFORE_1970)
         ip = _address(rng)
         failing[ip] ^= rng.random() < 0.25
-        signals = [rng.choice(["10", "25", "20.5"]), rng.choice(["65", "90"])] if failing[ip] else ["40", "60"]
-        fields = [
-            _mostly(rng, ip, "", "a" * 15, "a" * 16, odds=0.02),
-            *_location(rng),
-            _mostly(rng, rng.choice(LEVELS), *NOT_LEVELS, " 4", "4\n", odds=0.04),
-            *[_mostly(rng, signal, *SIGNALS, *NOT_SIGNALS, odds=0.06) for signal in signals],
-        ]
-        payload = _mostly(rng, "|".join(fields), None, "", "|".join(fields[1:]), "|".join(fields * 2), odds=0.04)
         topic = rng.choice(["health_access", "health_core", "Health_core", "health_core "])
-        yield seq, topic, None, None if seq < -290 else sent_at, payload
+        yield seq, topic, None, None if seq < -290 else sent_at, _payload(rng, ip, failing[ip])
 
 
 def _devices(rng):
     for ip in [*ADDRESSES[1:-3], ""]:
-        signals = [rng.choice([None, Decimal("7.5"), Decimal("-0.25"), Decimal(80)]) for _ in "sn"]
-        location = [_mostly(rng, field, None, "\x01a|b\r\n\x00", " ") for field in _location(rng)]
+        signals = rng.choices([None, Decimal("7.5"), Decimal("-0.25"), Decimal(80)], k=2)
+        location = [_mostly(rng, text, None, "\x01a|b\r\n\x00", "\xa0") for text in _location(rng)]
         yield ip, *location, rng.choice([None, -1, 3]), *signals, rng.choice([0, 0, 1, 1, 2, None])
     for ip in CHAIN[3:]:
         yield ip, *[None] * 10, 1
 
 
 def _topology(rng):
-    ring = [f"172.18.0.{n}" for n in range(7)]
-    shapes = ["", "||", "alone", "|".join(["localhost", *CHAIN]), "|".join([*ring, *ring, "x", "y", "x"])]
-    return [(route,) for route in sorted({*shapes, *[_route(rng) for _ in range(90)]})]
+    shapes = [[], ["", "", ""], ["alone"], ["localhost", *CHAIN], [*RING, *RING, "x", "y", "x"]]
+    routes = {*map("|".join, shapes), *[_route(rng) for _ in range(90)]}
+    return [(route,) for route in sorted(routes)]
 
 
 def _route_lines(rng):
@@ -100,84 +132,71 @@ def _route_lines(rng):
 
 
 def _captures(rng):
-    requests = [
-        *[None, "", "{}", "null", '"a"', '{"hosts": []}', '{"hosts": {"host": "a"}}', '{"hosts": ["a"]}'],
-        *['{"hosts": [{"host": 5}]}', '{"hosts": [{"host": true}]}', '{"hosts": [{"host": ""}]}'],
-        *['{"hosts": [{"host": "a"}]} trailing', '[{"hosts": [{"host": "a"}]}]', "{'hosts': [{'host': 'a'}]}"],
-        *['{"hosts": [{"host": "A\\u00c9\\"\\n"}, 5]}', '{"hosts": [{}, {"host": "a"}]}', '{"hosts": [{"host": "a"}]'],
-        *['{"hosts": [{"host": ["a"]}]}', '{"hosts": [[{"host": "a"}]]}', ' {"hosts": [{"host": "true"}]}\n'],
-    ]
-    silences = [" 7  * * *", "8*", "\t9 *\r", " * * *", "10", "11 * x", "", "to a (1.2.3.4), 64 hops", "5 ms )("]
-    for trace_id in range(120):
-        lines = [
-            _mostly(
-                rng,
-                f" {n}  name ({_mostly(rng, _address(rng), '', '(inner')})  {rng.choice(TIMES)}  9 ms (b)",
-                *silences,
-                odds=0.3,
-            )
+    usual_requests = [json.dumps({"hosts": [{"host": host}]}) for host in rng.choices(HOSTS, k=100)]
+    for trace_id, request in enumerate(ODD_REQUESTS + usual_requests):
+        hops = [
+            f" {n}  name ({_address(rng, '', '(inner')})  {rng.choice(TIMES)}  9 ms (other)"
             for n in range(rng.randrange(8))
         ]
-        request = json.dumps({"hosts": [{"host": rng.choice(["a.example", "A.Example", "É", "é"])}]})
+        lines = [_mostly(rng, hop, *NOT_HOPS, odds=0.3) for hop in hops]
         capture = (
             trace_id,
             _mostly(rng, 1, 2, 3),
             _mostly(rng, rng.randrange(-5, 6), None),
             START + timedelta(seconds=30 * rng.randrange(-2, 50)),
-            requests[trace_id] if trace_id < len(requests) else request,
+            request,
             _mostly(rng, rng.choice(["\n", "\r\n"]).join(lines), None),
         )
         yield from [capture] * _mostly(rng, 1, 2, 3)
 
 
 def _geo_responses(rng):
-    values = ["35.10", "-0.0", "1E2", "7", '"true"', '" a\\t"', '"\\u00e9\\""', '""', "true", "null", "{}", "[1]"]
     for _ in range(90):
-        keys = ["country", "region", "city", "lat", "lon", "isp", "org"]
-        pairs = [f'"{key}": {_mostly(rng, rng.choice(values[:8]), *values, odds=0.08)}' for key in keys]
+        pairs = [
+            f'"{key}": {_mostly(rng, rng.choice(JSON_TEXTS), *JSON_OTHERS, odds=0.03)}'
+            for key in ("country", "region", "city", "lat", "lon", "isp", "org")
+        ]
         body = "{" + ", ".join(pairs) + "}"
-        broken = [None, body[:-1], f"[{body}]", f"{body} x", f"{body},{body}", body.replace('"', "'")]
+        broken = [None, body[:-1], f"[{body}]", f"{body} x", f"{body},{{}}", body.replace('"', "'")]
         fetched_at = START + timedelta(days=rng.randrange(2))
         yield rng.choice([*ADDRESSES, ""]), fetched_at, _mostly(rng, body, *broken, odds=0.25)
 
 
 def _hop_log_lines(rng):
-    for line in range(1, 500):
+    for line_no in range(2, 1000, 2):
+        iteration = rng.choice(LEVELS + NOT_LEVELS)
         level = _mostly(rng, rng.choice(["1", "2", "2", "3", "9", "9"]), "01", "+1", *NOT_LEVELS)
         time = _mostly(rng, rng.choice(TIMES), "", "5ms", "-1e1 ms", "1e999 ms", "5  ms")
-        fields = [rng.choice(LEVELS + NOT_LEVELS), level, _mostly(rng, _address(rng), ""), time]
-        yield _mostly(rng, -1, 2, 3, odds=0.3), 2 * line, _fields(rng, [*fields, *_location(rng)])
+        text = _line(rng, iteration, level, _address(rng, ""), time, *_location(rng))
+        yield _mostly(rng, -1, 2, 3, odds=0.3), line_no, text
 
 
 def _node_lines(rng):
-    for line in range(1, 200):
+    for line_no in range(1, 200):
         level = _mostly(rng, rng.choice(LEVELS), *NOT_LEVELS)
-        yield line % 2, line, _fields(rng, [_mostly(rng, _address(rng), ""), *_location(rng), level])
+        yield line_no % 2, line_no, _line(rng, _address(rng, ""), *_location(rng), level)
 
 
 def _equipment(rng):
-    def text():
-        return rng.choice([None, "007", "#", "a\r\nb\r", *NAMES])
-
-    def whole():
-        return rng.choice([None, -1, 0, 3, 7, 2**31 - 1])
-
-    def gauge():
-        return _mostly(rng, rng.choice([-0.5, 20.0, 24.9, 25.0, 25.1, 30.0]), None, NAN, INF, -INF)
-
-    bad_times = [None, "", "02/30/25 10:15", "3/09/25 02:30", "03/09/25 24:00", "03/09/25 02:30\n"]
+    values = {
+        "string": [None, "007", "#", "a\r\nb\r", "BONDED", "bonded", *NAMES],
+        "double": [None, NAN, INF, -INF, *[-0.5, 20.0, 24.9, 25.0, 25.1, 30.0] * 6],
+        "int": [None, -1, 0, 3, 7, 2**31 - 1],
+        "bigint": [None, -1, 0, 3, 7, 2**40],
+    }
+    odd_times = [None, "", "02/30/25 10:15", "3/09/25 02:30", "03/09/25 24:00", "03/09/25 02:30\n"]
+    odd_times += ["02/29/00 00:00", "12/31/99 23:59"]
     for _ in range(300):
         modem = _mostly(rng, rng.randrange(30), 0, odds=0.3)
-        time = f"03/{rng.randrange(8, 11):02}/25 {rng.choice(['00', '02', '23'])}:0{rng.randrange(4)}"
-        row = (
-            _mostly(rng, f"modem {modem}", None, "", " "),
-            *[whole(), text(), text(), whole(), text(), _mostly(rng, modem % 9, None, 99), text(), text()],
-            *[_mostly(rng, 20.0 if modem % 9 < 5 else gauge(), gauge()), gauge(), gauge()],
-            _mostly(rng, time, *bad_times, "02/29/00 00:00", "12/31/99 23:59"),
-            *[text(), text(), whole(), rng.choice([None, "BONDED", "bonded"]), text(), whole(), gauge()],
-            *[whole(), gauge(), gauge(), gauge(), whole()],
-        )
-        yield from [row] * _mostly(rng, 1, 2)
+        time = f"03/{rng.randrange(8, 11):02}/25 {rng.choice([0, 2, 23]):02}:0{rng.randrange(4)}"
+        row = {name: rng.choice(values[kind]) for name, kind in EQUIPMENT_TYPES.items()} | {
+            "equip_addr": _mostly(rng, f"modem {modem}", None, "", " "),
+            "hse_id": _mostly(rng, modem % 9, None, 99),
+            "equip_stats_dtm_gmt": _mostly(rng, time, *odd_times),
+        }
+        if modem % 9 < 5:
+            row["equip_stats_snr_val"] = _mostly(rng, 20.0, *values["double"])
+        yield from [tuple(row.values())] * _mostly(rng, 1, 2)
 
 
 def _plant(rng):
@@ -188,12 +207,13 @@ def _plant(rng):
     leaves = {n: rng.choice(sorted(trunk)) for n in range(100, 130)}
     for device_id, next_id in (trunk | leaves).items():
         kind = rng.choice(["address", "address", "ADDRESS", " address", "", None])
-        yield device_id, next_id, kind, rng.choice([None, *NAMES]), _mostly(rng, None, *range(9), odds=0.2)
+        house = _mostly(rng, None, *range(9), odds=0.2)
+        yield device_id, next_id, kind, rng.choice([None, *NAMES]), house
 
 
 def _poi_requests(rng):
+    typed = [None, "", " \t", "172.16.0.9", " 172.16.0.9\n", " 172.16.0.1", "172.16.0", "LOCALHOST"]
     for request_id, device_id in enumerate([1, 1, 50, 70, 80, 83, -7, 0, 9999, None]):
-        typed = [None, "", " \t", "172.16.0.9", " 172.16.0.9\n", " 172.16.0.1", "172.16.0", "LOCALHOST"]
         yield request_id, START, _mostly(rng, rng.sample(typed, 4), None, [], odds=0.3), device_id
 
 

@@ -26,7 +26,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if actual[name].equals(expected[name]):
             continue
         for row, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _agree(*pair), (actual.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist())
+            assert _agree(*pair), [table.slice(row, 1).to_pylist() for table in (actual, expected)]
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:

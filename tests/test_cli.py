@@ -43,13 +43,14 @@ def test_from_telemetry_and_route_files_to_the_map(spark, run, tmp_path):
         ("a|10.0.0.9", 1, "a", "10.0.0.9", False, None, None, None),
         ("a|10.0.0.9", 2, "10.0.0.9", None, True, 1.5, 2.5, 1),
     ]
-    assert tuples(run("lookup", store, "a", "10.0.0.9"), "ip", "found") == [("10.0.0.9", True), ("a", False)]
+    looked_up = run("lookup", store, "a", "10.0.0.9")
+    assert tuples(looked_up, "ip", "found") == [("10.0.0.9", True), ("a", False)]
     published = run("publish-devices", store, tmp_path / "outbox")
     assert tuples(published) == [("10.0.0.9", payload("10.0.0.9", "1.0000", "99.0000"))]
     assert tuples(run("subscribe", inbox, "other", tmp_path / "raw", "--once"), "seq") == [(1,)]
 
 
-def test_the_file_route_and_the_direct_route_give_the_same_topology(spark, run, data_root, tmp_path):
+def test_text_files_and_a_direct_run_give_the_same_topology(spark, run, data_root, tmp_path):
     captures, answers, feed = (
         data_root / "sf0.001" / f"{name}.parquet"
         for name in ("trace_captures", "geo_responses", "telemetry_messages")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from routehealth.models.forecast import forecast_examples, held_out_risks
+from routehealth.models.forecast import MARGINS, forecast_examples, held_out_risks
 from routehealth.models.latency import expected_latency, fit_latency_model
 from routehealth.models.profiles import PROFILE, anomaly_scores, profile_clusters
 from routehealth.operators.telemetry import parse_telemetry
@@ -39,13 +39,15 @@ def test_distinct_devices_are_within_five_percent(spark, data_dir):
             count(DISTINCT ip) AS devices
         FROM readings WHERE sent_at IS NOT NULL GROUP BY isp, ROLLUP (minute_start)""",
     ).to_pylist()
-    estimates = {row[:3]: row[3] for row in tuples(telemetry.approx_active_devices(spark, data_dir))}
+    result = telemetry.approx_active_devices(spark, data_dir)
+    estimates = {row[:3]: row[3] for row in tuples(result)}
     expected = {(row["isp"], row["minute_start"], row["readings"]): row["devices"] for row in truth}
     assert estimates == pytest.approx(expected, rel=0.05)
 
 
 def test_latency_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
-    sql = "SELECT isp, list(rtt_ms ORDER BY rtt_ms) FROM logged_hops WHERE rtt_ms IS NOT NULL GROUP BY 1"
+    sql = """SELECT isp, list(rtt_ms ORDER BY rtt_ms) FROM logged_hops
+        WHERE rtt_ms IS NOT NULL GROUP BY isp"""
     samples = dict(zip(*exact(data_dir, sql).to_pydict().values()))
     for isp, n, *estimates in tuples(traces.approx_latency_percentiles(spark, data_dir)):
         values = samples.pop(isp)
@@ -72,8 +74,8 @@ def test_forecast_features_ignore_later_readings(spark):
     sent = {"steady": [(50, 50)] * 4, "failing": [(50, 50), (0, 99), (0, 99), (0, 99)]}
     feed = messages(spark, [payload(ip, *signals) for ip in sent for signals in sent[ip]])
     examples = forecast_examples(parse_telemetry(feed, "drop"))
-    failing, steady = tuples(examples, "ip", "label", "features")
-    assert (failing[1], steady[1]) == (1, 0) and failing[2] == steady[2]
+    failing, steady = tuples(examples, "ip", "label", *MARGINS)
+    assert (failing[1], steady[1]) == (1, 0) and failing[2:] == steady[2:]
     assert tuples(held_out_risks(examples, F.col("ip") == "failing"), "risk") == [(0.0,)]
 
 
@@ -88,10 +90,14 @@ def test_expected_latency_beats_the_median_on_held_out_traces(spark, sample_dir)
 
 
 def test_expected_latency_falls_back_to_more_general_contexts(spark):
-    schema = "trace_id int, level int, collector_id int, host string, ip string, country string, rtt_ms double"
-    training = frame(spark, [(0, 1, 1, None, "a", "L", 5.0), (0, 2, 1, None, "b", "M", 9.0), (0, 3, 1, None, "c", "N", 50.0)], schema)
-    unseen = [(1, 1, 1, "h", "c", "", 0.0), (2, 3, 1, "h", "x", "L", 0.0), (3, 3, 2, "h", "x", "", 0.0), (4, 8, 2, "h", "x", "", 0.0)]
-    hops = frame(spark, unseen, schema)
+    def made(*rows):
+        schema = "trace_id int, level int, collector_id int, ip string, country string, rtt_ms int"
+        return frame(spark, rows, schema).withColumn("host", F.col("trace_id").cast("string"))
+
+    training = made((0, 1, 1, "a", "L", 5), (0, 2, 1, "b", "M", 9), (0, 3, 1, "c", "N", 50))
+    hops = made(
+        (1, 1, 1, "c", "", 0), (2, 3, 1, "x", "L", 0), (3, 3, 2, "x", "", 0), (4, 8, 2, "x", "", 0)
+    )
     predicted = expected_latency(hops, fit_latency_model(training))
     assert tuples(predicted, "trace_id", "expected_ms") == [(1, 50), (2, 5), (3, 50), (4, 9)]
     untrained = expected_latency(hops, fit_latency_model(training.limit(0)))
@@ -121,7 +127,8 @@ def test_clusters_are_settled_and_tighter_than_snr_bands(spark, data_dir):
     assert distance == pytest.approx(to_means[np.arange(len(points)), cluster])
     assert np.mean(to_means.argmin(axis=1) == cluster) >= 0.99
     bands = np.array_split(points[np.argsort(points[:, 0], kind="stable")], 4)
-    assert np.sum(distance**2) < 0.9 * sum(np.sum((band - band.mean(axis=0)) ** 2) for band in bands)
+    within_bands = sum(np.sum((band - band.mean(axis=0)) ** 2) for band in bands)
+    assert np.sum(distance**2) < 0.9 * within_bands
 
 
 def test_models_cope_with_identical_modems(spark, awkward_dir):

@@ -117,7 +117,8 @@ def test_a_deep_plant_with_a_long_cycle(spark):
 
 def test_route_similarity_is_exact_at_another_threshold(spark, awkward_dir, tiny_blocks):
     threshold = Fraction(3, 5)
-    sets = {"|".join(path): set(path) for path in read_paths(awkward_dir, "device_topology") if path}
+    paths = read_paths(awkward_dir, "device_topology")
+    sets = {"|".join(path): set(path) for path in paths if path}
     expected = [
         (a, b)
         for a, b in combinations(sorted(sets), 2)

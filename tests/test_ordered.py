@@ -16,8 +16,9 @@ ORDER = ["time", "id"]
 def rows(spark):
     rng = random.Random(1)
     keys = ["hot"] * 6 + ["warm"] * 2 + ["", None]
+    times = [None, *range(9)]
     made = [
-        (rng.choice([*keys, f"rare {n}"]), rng.choice([None, *range(9)]), n, rng.choice([None, -n, n]))
+        (rng.choice([*keys, f"rare {n}"]), rng.choice(times), n, rng.choice([None, -n, n]))
         for n in range(400)
     ]
     return frame(spark, made, "key string, time int, id int, value int")
@@ -48,7 +49,9 @@ def test_running_totals_carry_over_blocks(rows, tiny_blocks, keys, exclusive):
 
 
 def test_a_burst_from_one_key_is_spread_over_small_windows(spark):
-    rows = spark.range(300_000).selectExpr("if(id < 100000, -1, id div 50) as key", "id * id as seq")
+    rows = spark.range(300_000).selectExpr(
+        "if(id < 100000, -1, id div 50) as key", "id * id as seq"
+    )
 
     def size(window):
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -53,7 +53,8 @@ def test_hops_are_numbered_without_a_shuffle(spark, data_dir):
 
 
 def test_polls_read_only_the_columns_that_can_matter(spark, data_dir):
-    assert "site_id" not in executed_plan(latest_polls(inputs.modem_readings(spark, data_dir), [SNR]))
+    polls = latest_polls(inputs.modem_readings(spark, data_dir), [SNR])
+    assert "site_id" not in executed_plan(polls)
 
 
 def test_a_category_filter_reaches_the_scan(spark, data_dir):

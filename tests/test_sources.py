@@ -1,6 +1,7 @@
 """Reading files, databases and topics. The malformed lines are made up."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -24,9 +25,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
-    texts = {name: ["é" * (n % 7) + "\r" * (n % 2) for n in range(size)] for name, size in [("a", 2000), ("b", 3), ("c", 9)]}
-    folder = write_files(tmp_path, **{name: "\n".join(lines) + "\n" for name, lines in texts.items()})
-    read = [(path[-5], number, text) for path, number, text in tuples(read_lines(session, folder))]
+    lines = ["é" * (n % 7) + "\r" * (n % 2) for n in range(2000)]
+    texts = {"a": lines, "b": lines[:3], "c": lines[:9]}
+    folder = write_files(tmp_path, **{name: "\n".join(texts[name]) + "\n" for name in texts})
+    read = [(Path(path).stem, n, text) for path, n, text in tuples(read_lines(session, folder))]
     assert read == [(name, n, text) for name in texts for n, text in enumerate(texts[name], 1)]
 
 
@@ -59,7 +61,8 @@ def test_quoted_files_become_a_typed_view(spark, tmp_path):
 
 
 def test_a_database_query_comes_back_as_text(spark):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = "jdbc:derby:memory:sources;create=true"
     rows = [(1, "\t padded\x01"), (50, None), (None, "x" * 40_000)]
     frame(spark, rows, "ID int, NOTE string").write.jdbc(url, "notes")
@@ -82,22 +85,23 @@ def test_plant_records_are_upserted_or_refused_as_a_whole(spark, tmp_path):
 
 
 def test_equipment_rows_are_loaded_or_quarantined(spark, tmp_path):
-    def line(**values):
+    def line(equip_addr, equip_stats_dtm_gmt, **others):
+        values = {"equip_addr": equip_addr, "equip_stats_dtm_gmt": equip_stats_dtm_gmt, **others}
         return ",".join(values.get(name, "") for name in EQUIPMENT_TYPES)
 
     lines = [
         ",".join(EQUIPMENT_TYPES).upper(),
-        line(equip_addr="007", equip_stats_dtm_gmt="10/26/16 13:03", node='" a,""b"""', if_index="4"),
-        line(equip_addr="008", equip_stats_dtm_gmt="02/30/16 13:03"),
-        line(equip_stats_dtm_gmt="10/26/16 13:03"),
+        line("007", "11/05/24 18:42", node='" a,""b"""', if_index="4"),
+        line("008", "02/30/24 18:42"),
+        line("", "11/05/24 18:42"),
     ]
     exports = write_files(tmp_path / "exports", a="\r\n".join(lines))
     loaded = load_equipment(spark, exports, str(tmp_path))
     assert tuples(loaded, "equip_addr", "polled_at", "node", "if_index") == [
-        ("007", datetime(2016, 10, 26, 13, 3), ' a,"b"', 4)
+        ("007", datetime(2024, 11, 5, 18, 42), ' a,"b"', 4)
     ]
-    rejected = Table(spark, f"{tmp_path}/rejected_equipment").read()
-    assert tuples(rejected, "equip_addr", "error") == [(None, "no address"), ("008", "no valid time")]
+    rejected = Table(spark, f"{tmp_path}/rejected_equipment").read().select("equip_addr", "error")
+    assert tuples(rejected) == [(None, "no address"), ("008", "no valid time")]
 
 
 def test_late_and_repeated_exports_do_not_harm_the_modem_table(spark, tmp_path):

@@ -57,7 +57,8 @@ def test_a_repeated_batch_sees_and_leaves_the_same_table(spark, rows, tmp_path):
         table.upsert(rows((1, batch)), batch)
         assert tuples(table.upsert(rows((1, "again")), batch)) == [(1, batch)]
         assert tuples(table.read()) == [(0, "kept"), (1, batch)]
-        assert tuples(table.read_matching(rows((1, "")), without=batch)) == [(1, str(int(batch) - 1))]
+        before = table.read_matching(rows((1, "")), without=batch)
+        assert tuples(before) == [(1, str(int(batch) - 1))]
 
 
 def test_a_long_run_frees_only_its_own_versions(spark, rows, tmp_path):

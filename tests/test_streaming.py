@@ -1,6 +1,7 @@
 """Streams give the same results whatever their batches, stops and crashes."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,16 +9,17 @@ from pyspark.sql import functions as F
 
 from routehealth.plans import streams
 from routehealth.plans.definitions import definition, with_terms
-from routehealth.schemas import CAPTURE_SCHEMA, MESSAGE_SCHEMA
+from routehealth.schemas import CAPTURE_SCHEMA, DEVICE_SCHEMA, LOCATION_FIELDS, MESSAGE_SCHEMA
 from routehealth.sinks import tables, versions
 from routehealth.sinks.tables import AppendLog, KeyedTable, Table
 from routehealth.sources.messages import read_folder_stream
 from routehealth.streaming import health, traces
 from routehealth.streaming.landing import land_hop_logs
 from routehealth.streaming.replay import History, replay
+from routehealth.streaming.routes import track_route_health
 from routehealth.streaming.runner import UNTIL_CAUGHT_UP
 from tests.compare import assert_same_rows, sql_result
-from tests.helpers import NOON, frame, messages, payload, tuples, write_files
+from tests.helpers import NOON, frame, messages, payload, routes_of, tuples, write_files
 
 GOOD, BAD = (80, 10), (10, 90)
 
@@ -31,10 +33,10 @@ def deliver(spark, tmp_path):
         for number, rows in enumerate(arrivals):
             rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox{number}")
             inboxes.append(read_folder_stream(spark, f"{tmp_path}/inbox{number}", rows.schema))
+        arguments |= {"location": f"{tmp_path}/job", "trigger": UNTIL_CAUGHT_UP}
         for _ in range(5):
-            started = job(*inboxes, location=f"{tmp_path}/job", trigger=UNTIL_CAUGHT_UP, **arguments)
             try:
-                return started.finish()
+                return job(*inboxes, **arguments).finish()
             except StreamingQueryException as error:
                 assert "simulated crash" in str(error)
         pytest.fail("the job does not get past its crashes")
@@ -67,7 +69,8 @@ def test_the_monitor_counts_each_reading_once_through_crashes(spark, deliver, cr
 
     assert len(crashes) == 6
     assert tuples(devices, "ip", "isp", "health_status") == [("a", "Other", 0), ("b", "Net", 1)]
-    assert tuples(AppendLog(spark, f"{tmp_path}/job/monitor/quarantine").read(), "seq") == [(2,), (5,)]
+    quarantine = AppendLog(spark, f"{tmp_path}/job/monitor/quarantine").read()
+    assert tuples(quarantine, "seq") == [(2,), (5,)]
 
 
 def test_a_device_that_moves_leaves_its_group_once(spark, deliver, crashes):
@@ -102,11 +105,34 @@ def test_idle_devices_are_released_and_start_afresh(spark, deliver, tmp_path):
 
     first = [sent(0, "gone", 0), sent(1, "on the limit", 1), sent(2, "fresh", 61)]
     deliver(health.track_with_idle_timeout, frame(spark, first, MESSAGE_SCHEMA))
-    assert tuples(Table(spark, f"{tmp_path}/job/state").read(), "ip") == [("fresh",), ("on the limit",)]
+    state = Table(spark, f"{tmp_path}/job/state").read()
+    assert tuples(state, "ip") == [("fresh",), ("on the limit",)]
 
     second = [sent(3, "gone", 2), sent(4, "on the limit", None)]
     emitted = deliver(health.track_with_idle_timeout, frame(spark, second, MESSAGE_SCHEMA))
-    assert tuples(emitted.where("seq > 2"), "ip", "reading_count") == [("gone", 1), ("on the limit", 2)]
+    assert tuples(emitted.where("seq > 2"), "seq", "reading_count") == [(3, 1), (4, 2)]
+
+
+def stored(spark, *devices):
+    rows = [(ip, *[None] * 8, *map(Decimal, signals), status) for ip, signals, status in devices]
+    return frame(spark, rows, DEVICE_SCHEMA)
+
+
+def test_stored_signals_are_loaded_at_the_first_start_only(spark, deliver):
+    job = health.track_from_stored_devices
+    deliver(job, messages(spark, [payload("a", *BAD)]), devices=stored(spark, ("a", GOOD, 1)))
+    changed = stored(spark, ("a", BAD, 1), ("b", BAD, 1))
+    state = deliver(job, messages(spark, [payload("a", *BAD)] * 2, 1), devices=changed)
+    assert tuples(state) == [("a", 10.0, 90.0, 1, 1)]
+
+
+def test_only_routes_whose_status_changed_are_written(spark, deliver, crashes):
+    static = {"routes": routes_of(spark, "a|b", "a|c"), "devices": stored(spark, ("b", BAD, 1))}
+    deliver(track_route_health, messages(spark, [payload("a", *GOOD)]), **static)
+    later = messages(spark, [payload("a", *GOOD), payload("b", *GOOD)], 1)
+    status = deliver(track_route_health, later, **static)
+    assert tuples(status) == [("a|b", 0, None, 2), ("a|c", 0, None, 1)]
+    assert tuples(spark.read.parquet(crashes[-1]), "topology") == [("a|b",)]
 
 
 def capture(spark, *trace_ids):
@@ -122,6 +148,16 @@ def test_a_capture_delivered_again_is_not_counted_again(spark, deliver, crashes)
     assert tuples(registry) == [("localhost", "b", 2, NOON - timedelta(seconds=9), NOON)]
 
 
+def test_a_delivered_payload_is_never_rewritten(spark, deliver, crashes):
+    def located(name):
+        fields = [F.lit(name).alias(field) for field in LOCATION_FIELDS]
+        return frame(spark, [("b",)], "ip string").select("ip", *fields)
+
+    deliver(traces.deliver_trace_requests, capture(spark, 0), locations=located("old"))
+    result = deliver(traces.deliver_trace_requests, capture(spark, 0, 1), locations=located("new"))
+    assert tuples(result, "trace_id", F.substring("payload", -4, 4)) == [(0, "old\n"), (1, "new\n")]
+
+
 def test_either_side_of_a_match_may_come_late(spark, deliver, crashes):
     deliver(traces.match_slow_hops, capture(spark, 0), messages(spark, [payload("b", *BAD)], 59))
     later = messages(spark, [payload("b", *BAD)] * 2, 60)
@@ -135,8 +171,8 @@ def test_a_landed_file_is_ingested_once(spark, tmp_path):
         return land_hop_logs(spark, folder, str(tmp_path), UNTIL_CAUGHT_UP).finish()
 
     land(a="iteration|level|||||||||\n1|1|a|2 ms|||||||\n")
-    hops = land(b="x|2| b |slow|||||||\n")
-    assert tuples(hops, "ip", "line_no", "iteration", "rtt_ms") == [("a", 2, 1, 2.0), ("b", 1, None, None)]
+    hops = land(b="x|2| b |slow|||||||\n").select("ip", "line_no", "iteration", "rtt_ms")
+    assert tuples(hops) == [("a", 2, 1, 2.0), ("b", 1, None, None)]
 
 
 def test_the_preview_shows_the_true_state_of_ten_readings_per_batch(spark, awkward_dir, capsys):

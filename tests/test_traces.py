@@ -25,7 +25,8 @@ TEXT = """traceroute to a.example (10.0.0.3), 64 hops max
  3  b (192.168.0.10)  3 ms
     c (10.0.0.3)  1.2.5 ms
 """
-ANSWER = '{"country": "L", "region": "R", "city": " C ", "lon": 1.50, "lat": -2, "isp": "I \\"x\\"", "org": ""}'
+ANSWER = r"""{"country": "L", "region": "R", "city": " C ",
+    "lon": 1.50, "lat": -2, "isp": "I \"x\"", "org": ""}"""
 HEADER = "iteration|level|ip_address|response_time|country|region|city|longitude|latitude|isp|org"
 LOGGED = [
     "1|192.168.0.1|1.5 ms|||||||",
@@ -53,7 +54,8 @@ def test_levels_count_the_answering_lines(spark):
 
 
 def test_only_strictly_valid_json_locates_an_address(spark):
-    bodies = [ANSWER.replace("1.50", bad) for bad in ("01", "1.", "+1", "NaN", "1 2", '"\\x"', '"\n"')]
+    values = ["01", "1.", "+1", "NaN", "1 2", '"\\x"', '"\n"']
+    bodies = [ANSWER.replace("1.50", value) for value in values]
     bodies += [ANSWER + tail for tail in ("]", ",", ',{"closing":true}]', "{}", '"')]
     bodies += [ANSWER.replace("{", start) for start in ("{1: 2, ", "{, ", "{/* note */")]
     rows = [(body, NOON, body) for body in [ANSWER, *bodies]]
@@ -77,7 +79,7 @@ def test_every_hop_log_file_has_a_header_and_whole_traces(spark, answers, tmp_pa
 
 
 def test_captures_become_routes_nodes_and_topology(spark, answers, tmp_path):
-    log, routes, nodes, store = (str(tmp_path / name) for name in ("log", "routes", "nodes", "store"))
+    log, routes, nodes, store = (f"{tmp_path}/step{number}" for number in range(4))
     export_hop_log(captures(spark, [1, 2]), answers, log)
     route = "localhost|192.168.0.10|10.0.0.3"
 
@@ -110,6 +112,7 @@ def test_a_full_run_can_be_repeated(spark, tmp_path):
         status = build_route_status(captures(spark, [1, 2, 2]), feed, str(tmp_path))
         assert tuples(status) == [("localhost|192.168.0.10|10.0.0.3", 2, 3, 1, 1, "10.0.0.3")]
     store = open_store(spark, str(tmp_path))
-    assert tuples(store.devices.read(), "ip", "health_status") == [("10.0.0.3", 1), ("localhost", 0)]
+    devices = store.devices.read()
+    assert tuples(devices, "ip", "health_status") == [("10.0.0.3", 1), ("localhost", 0)]
     assert store.topology.read().count() == 1
     assert tuples(Table(spark, f"{tmp_path}/rejected_messages").read(), "payload") == [("garbled",)]
