@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routehealth.graph.hierarchy import Hierarchy
+from routehealth.graph.plant import upstream_walk
 from routehealth.operators.modems import latest_polls, unusable_readings, usable_readings
-from routehealth.operators.plant import upstream_walk
 from routehealth.schemas import PLANT_SCHEMA
 from routehealth.scratch import materialize
 from routehealth.sinks.tables import AppendLog, KeyedTable, Table

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from routehealth.functions.times import minute_start, seconds
 from routehealth.operators.joins import skew_join
+from routehealth.operators.ordered import OrderedRows
 from routehealth.scratch import materialize
 
 # 2**14 registers give the distinct count a standard error of about 0.8%.
@@ -43,6 +44,34 @@ def monitoring_coverage(
     return devices.where("ip != ''").withColumn("status", status)
 
 
+def feed_quality(parsed: DataFrame, late_seconds: int = 60) -> DataFrame:
+    """Count each topic's messages and their defects. ``parsed`` keeps its rejected messages.
+
+    A reading is *resent* if an earlier one of its topic has the same send time and payload,
+    and *late* if that topic has already carried one sent over ``late_seconds`` after it.
+    """
+    messages = parsed.selectExpr(
+        "topic",
+        "seq",
+        "accepted",
+        "if(accepted, sent_at, null) as sent_at",
+        "unhex(sha2(payload, 224)) as digest",
+    )
+    late = F.col("newest") - F.col("sent_at") > seconds(late_seconds)
+    return (
+        OrderedRows(messages, ["topic"], ["seq"])
+        .running(maxima={"newest": F.col("sent_at")})
+        .groupBy("topic")
+        .agg(
+            F.count("*").alias("messages"),
+            F.expr("count_if(not accepted) as rejected"),
+            F.expr("count_if(accepted and sent_at is null) as untimed"),
+            (F.count("sent_at") - F.count_distinct("sent_at", "digest")).alias("resent"),
+            F.count_if(late).alias("late"),
+        )
+    )
+
+
 def active_devices(readings: DataFrame) -> DataFrame:
     """Estimate the distinct devices per provider and minute, and per provider (null minute).
 

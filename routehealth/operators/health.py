@@ -56,7 +56,7 @@ class HealthRule:
                 raise TypeError("a limit must be exact: an int or a Decimal")
 
     def status(self, totals: str = "totals") -> Column:
-        """Judge the struct column ``totals`` as 1 or 0."""
+        """Return the status, 1 or 0, that the struct column ``totals`` implies."""
         return breaks_limits(totals, self.max_strength, self.min_noise).cast("int")
 
 

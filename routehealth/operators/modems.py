@@ -85,7 +85,7 @@ def _first_rows(
 
 
 def modem_health(usable: DataFrame, last_n: int = 3, weak_snr: float = WEAK_SNR) -> DataFrame:
-    """Judge each modem by the mean SNR of its last polls, which are kept in ``recent``."""
+    """Rate each modem by the mean SNR of its last polls, which are kept in ``recent``."""
     newest_first = Window.partitionBy("equip_addr").orderBy(F.desc("polled_at"))
     return (
         snr_polls(usable)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from routehealth.scratch import measured
 
-MIN_ROWS_PER_MARK = 64
+MIN_ROWS_PER_MARK = 8
 MARKS_PER_BLOCK = 64
 BLOCKS_PER_PARTITION = 4
 # Bounds the marks, which are collected and broadcast, to about 260,000 for any input.

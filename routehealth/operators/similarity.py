@@ -51,34 +51,41 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair the sets that share two early addresses and could still overlap enough."""
-    spare = 1 - threshold
-    front = F.expr(f"slice(addresses, 1, size * {spare.numerator} div {spare.denominator} + 2)")
-    signatures = (
-        sets.withColumn("size", F.size("addresses"))
-        .select("*", F.posexplode(front).alias("place", "second"))
-        .withColumn("first", F.explode(F.expr("slice(addresses, 1, place)")))
-        .selectExpr(
-            "xxhash64(first, second) as signature",
-            "set_id",
-            "size",
-            "size - place + 1 as best_overlap",
-        )
-    )
-    a, b = (
-        signatures.toDF("signature", *[f"{name}_{side}" for name in signatures.columns[1:]])
-        for side in "ab"
-    )
+    """Pair the sets that share two early addresses and could still overlap enough.
+
+    Set ``a`` is the smaller one. It can spare fewer addresses, so less of its front counts.
+    """
+    smaller = _signatures(sets, (1 - threshold) / (1 + threshold), "a")
+    larger = _signatures(sets, 1 - threshold, "b")
     best = F.least("best_overlap_a", "best_overlap_b")
     return (
-        many_to_many_join(a, b, ["signature"])
-        .where("set_id_a < set_id_b")
+        many_to_many_join(larger, smaller, ["signature"])
+        .where("size_a < size_b or size_a = size_b and set_id_a < set_id_b")
         .where(_qualifies(best, F.col("size_a") + F.col("size_b"), threshold))
         .select("set_id_a", "set_id_b")
         .distinct()
     )
 
 
+def _signatures(sets: DataFrame, spare: Fraction, side: str) -> DataFrame:
+    """Hash each pair that could be a set's first two shared addresses.
+
+    ``spare`` is the largest part of the set that may be unshared.
+    """
+    front = f"slice(addresses, 1, size * {spare.numerator} div {spare.denominator} + 2)"
+    return (
+        sets.withColumn("size", F.size("addresses"))
+        .selectExpr("*", f"posexplode({front}) as (place, second)")
+        .selectExpr("*", "explode(slice(addresses, 1, place)) as first")
+        .selectExpr(
+            "xxhash64(first, second) as signature",
+            f"set_id as set_id_{side}",
+            f"size as size_{side}",
+            f"size - place + 1 as best_overlap_{side}",
+        )
+    )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     for side in "ab":
         pairs = skew_join(pairs, sets.toDF(f"set_id_{side}", f"addresses_{side}"), f"set_id_{side}")

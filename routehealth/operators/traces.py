@@ -113,6 +113,25 @@ def link_sightings(traces: DataFrame, home: str = HOME_ADDRESS) -> DataFrame:
     )
 
 
+def target_summary(traces: DataFrame) -> DataFrame:
+    """Describe, for each host, the traces that got an answer: how varied and long they are."""
+    return (
+        traces.where("host is not null and size(hops) > 0")
+        .groupBy(ascii_lower("host").alias("host"), F.col("hops.ip").alias("path"))
+        .agg(F.count("*").alias("taken"))
+        .groupBy("host")
+        .agg(
+            F.sum("taken").alias("traces"),
+            F.count("*").alias("paths"),
+            F.expr("count(distinct element_at(path, -1)) as last_hops"),
+            F.expr("min(size(path)) as min_hops"),
+            F.expr("max(size(path)) as max_hops"),
+            F.expr("sum(if(array_distinct(path) = path, 0, taken)) as looping_traces"),
+            F.expr("max(taken) / sum(taken) as top_path_share"),
+        )
+    )
+
+
 def route_changes(traces: DataFrame) -> DataFrame:
     """Return the traces whose path differs from the collector's previous one to that host."""
     paths = (

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routehealth.graph import plant
 from routehealth.graph.hierarchy import Hierarchy
 from routehealth.jobs.plant import publish_upstream_view
 from routehealth.models import profiles
-from routehealth.operators import modems, plant
+from routehealth.operators import modems
 from routehealth.operators.telemetry import encode_messages
 from routehealth.operators.views import count_below, count_matching
 from routehealth.plans import inputs

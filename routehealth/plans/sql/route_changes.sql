@@ -1,13 +1,6 @@
-WITH paths AS (
-    SELECT trace_id, collector_id, t.started_at, list(ip ORDER BY level) AS hops,
-        translate(t.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
-    FROM traces t JOIN trace_hops USING (trace_id)
-    WHERE t.host IS NOT NULL
-    GROUP BY ALL
-),
-changes AS (
+WITH changes AS (
     SELECT *, lag(trace_id) OVER series AS previous_trace_id, lag(hops) OVER series AS earlier
-    FROM paths
+    FROM trace_paths
     WINDOW series AS (PARTITION BY collector_id, host ORDER BY started_at, trace_id)
     QUALIFY earlier <> hops
 )

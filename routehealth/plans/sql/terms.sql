@@ -90,6 +90,13 @@ trace_hops AS (
         WHERE is_hop
     )
 ),
+trace_paths AS (
+    SELECT trace_id, collector_id, t.started_at, list(ip ORDER BY level) AS hops,
+        translate(t.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM traces t JOIN trace_hops USING (trace_id)
+    WHERE t.host IS NOT NULL
+    GROUP BY ALL
+),
 latest_answers AS (
     SELECT ip, fetched_at, if(json_valid(body), body, NULL) AS body
     FROM geo_responses

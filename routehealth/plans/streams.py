@@ -1,4 +1,4 @@
-"""What the streaming jobs hold after the stored history has been replayed through them."""
+"""What the streaming jobs hold after the stored history has been streamed through them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,17 +7,19 @@ from routehealth.jobs.store import open_store
 from routehealth.operators.routes import distinct_routes
 from routehealth.plans import inputs
 from routehealth.scratch import materialize, scratch_folder
-from routehealth.sources.tables import read_table
+from routehealth.sources.tables import read_table, stream_table
 from routehealth.streaming import health, routes, signals, traces
 from routehealth.streaming.landing import land_messages
 from routehealth.streaming.replay import History, replay
+from routehealth.streaming.runner import UNTIL_CAUGHT_UP
 
 
 def topic_subscription_stream(
     spark: SparkSession, data_dir: str, topics: str = "health_access,health_core"
 ) -> DataFrame:
     """The raw messages of a comma-separated list of topics, landed exactly once."""
-    return replay(land_messages, _telemetry(spark, data_dir), topics=topics)
+    messages = stream_table(spark, data_dir, "telemetry_messages")
+    return land_messages(messages, topics, scratch_folder(spark, "raw"), UNTIL_CAUGHT_UP).finish()
 
 
 def device_health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +78,12 @@ def route_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_request_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trace request with the located hop lines that were delivered for it."""
-    locations = materialize(inputs.locations(spark, data_dir))
-    return replay(traces.deliver_trace_requests, _captures(spark, data_dir), locations=locations)
+    return traces.deliver_trace_requests(
+        stream_table(spark, data_dir, "trace_captures"),
+        materialize(inputs.locations(spark, data_dir)),
+        scratch_folder(spark, "deliveries"),
+        UNTIL_CAUGHT_UP,
+    ).finish()
 
 
 def link_registry_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ def telemetry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("seq", "accepted", *DEVICE_FIELDS, "error")
 
 
+def telemetry_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages of each topic are malformed, untimed, resent or late."""
+    return feed.feed_quality(parse_telemetry(read_table(spark, data_dir, "telemetry_messages")))
+
+
 def rolling_signal_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's three-reading means and the health they imply."""
     rolling = rolling_signal_avg(by_device(inputs.readings(spark, data_dir)))

@@ -49,6 +49,11 @@ def trace_last_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_geo(summaries, inputs.locations(spark, data_dir))
 
 
+def trace_target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different paths lead to each host, how long they are and how often they loop."""
+    return traces.target_summary(inputs.traces_with_hosts(spark, data_dir))
+
+
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the route from a collector to a host changed, and where it diverged."""
     return traces.route_changes(inputs.traces_with_hosts(spark, data_dir))

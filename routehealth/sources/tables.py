@@ -4,7 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routehealth.schemas import TABLE_SCHEMAS
 
+# The most file bytes in one micro-batch, where files may be taken in any order.
+MAX_BATCH_BYTES = 2**36
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a table's files where they lie, for a job to which their order does not matter."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    # The braces make the path a pattern, the only way in which a stream accepts a single file.
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)

@@ -12,6 +12,7 @@ from routehealth.operators.hop_logs import parse_hop_lines
 from routehealth.operators.nodes import parse_node_lines
 from routehealth.operators.routes import parse_routes
 from routehealth.sinks.versions import current_files
+from routehealth.sources.tables import MAX_BATCH_BYTES
 
 _SPLIT = ["file_id", "split_start"]
 
@@ -21,9 +22,9 @@ def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_split(spark.read.text(current_files(spark, folder), lineSep="\n"))
 
 
-def read_hop_stream(spark: SparkSession, folder: str, max_batch_bytes: int = 2**36) -> DataFrame:
+def read_hop_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Watch a landing folder for hop logs. :func:`number_lines` numbers each batch."""
-    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return _with_split(reader.text(str(folder), lineSep="\n"))
 
 

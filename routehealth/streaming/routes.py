@@ -16,13 +16,7 @@ from routehealth.operators.routes import attach_routes, route_members
 from routehealth.operators.telemetry import parse_telemetry
 from routehealth.sinks.tables import AppendLog, KeyedTable
 from routehealth.streaming.memory import DeviceMemory
-from routehealth.streaming.runner import (
-    EVERY_TEN_SECONDS,
-    RunningJob,
-    Trigger,
-    append_rows,
-    for_each_batch,
-)
+from routehealth.streaming.runner import EVERY_TEN_SECONDS, RunningJob, Trigger, for_each_batch
 
 
 def tag_readings_with_routes(
@@ -34,11 +28,15 @@ def tag_readings_with_routes(
     backbone device's readings are not multiplied by its routes. Every batch reads it, so it
     is best materialized.
     """
-    readings = parse_telemetry(messages, "drop").select("seq", "ip")
-    tagged = skew_join(readings, dependence, "ip", "left")
-    return append_rows(
-        tagged.fillna(0, ["route_count", "destination_count"]), location, "readings", trigger
-    )
+    log = AppendLog(messages.sparkSession, f"{location}/readings")
+
+    # Joined per batch, because Spark does not split a hot key in a stream-static join.
+    def process(batch: DataFrame, label: str) -> None:
+        readings = parse_telemetry(batch, "drop").select("seq", "ip")
+        tagged = skew_join(readings, dependence, "ip", "left")
+        log.append(tagged.fillna(0, ["route_count", "destination_count"]), label)
+
+    return RunningJob(for_each_batch(messages, location, process, trigger), log.read)
 
 
 def alert_on_routes(

@@ -7,16 +7,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from routehealth.operators.routes import route_dependence
 from routehealth.plans import streams
 from routehealth.plans.definitions import definition, with_terms
 from routehealth.schemas import CAPTURE_SCHEMA, DEVICE_SCHEMA, LOCATION_FIELDS, MESSAGE_SCHEMA
 from routehealth.sinks import tables, versions
 from routehealth.sinks.tables import AppendLog, KeyedTable, Table
 from routehealth.sources.messages import read_folder_stream
+from routehealth.sources.tables import stream_table
 from routehealth.streaming import health, traces
-from routehealth.streaming.landing import land_hop_logs
+from routehealth.streaming.landing import land_hop_logs, land_messages
 from routehealth.streaming.replay import History, replay
-from routehealth.streaming.routes import track_route_health
+from routehealth.streaming.routes import tag_readings_with_routes, track_route_health
 from routehealth.streaming.runner import UNTIL_CAUGHT_UP
 from tests.compare import assert_same_rows, sql_result
 from tests.helpers import NOON, frame, messages, payload, routes_of, tuples, write_files
@@ -165,6 +167,29 @@ def test_either_side_of_a_match_may_come_late(spark, deliver, crashes):
     assert tuples(matches, "trace_id", "seq") == [(0, 59), (0, 60), (1, 59)]
 
 
+def test_a_table_of_many_files_is_landed_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("routehealth.sources.tables.MAX_BATCH_BYTES", 1)
+
+    def land(*seqs):
+        for seq in seqs:
+            sent = messages(spark, [None], seq).coalesce(1)
+            sent.write.mode("append").parquet(f"{tmp_path}/telemetry_messages.parquet")
+        feed = stream_table(spark, str(tmp_path), "telemetry_messages")
+        job = land_messages(feed, "health", f"{tmp_path}/job", UNTIL_CAUGHT_UP)
+        return tuples(job.finish(), "seq"), len(job.query.recentProgress)
+
+    assert land(1, 2) == ([(1,), (2,)], 2)
+    assert land(3) == ([(1,), (2,), (3,)], 1)
+
+
+def test_readings_are_tagged_once_with_what_depends_on_them(spark, deliver, crashes):
+    dependence = route_dependence(routes_of(spark, "a|b|a|c", "x|a|c"))
+    for seq, ip in enumerate(["a", "ab"]):
+        sent = messages(spark, [payload(ip, *GOOD)], seq)
+        tagged = deliver(tag_readings_with_routes, sent, dependence=dependence)
+    assert tuples(tagged) == [(0, "a", 2, 1, 1), (1, "ab", 0, 0, None)]
+
+
 def test_a_landed_file_is_ingested_once(spark, tmp_path):
     def land(**files):
         folder = write_files(tmp_path / "landing", **files)

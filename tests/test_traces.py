@@ -63,6 +63,17 @@ def test_only_strictly_valid_json_locates_an_address(spark):
     assert tuples(located, "ip", "city", "longitude") == [(ANSWER, "C", "1.50")]
 
 
+def test_very_long_texts_are_read_to_their_end(spark):
+    org = 'a"1' * 200_000
+    body = ANSWER.replace('"org": ""', f'"org": {json.dumps(org)}')
+    located = latest_locations(frame(spark, [("a", NOON, body)], GEO_RESPONSE_SCHEMA))
+    assert located.first().org == org
+
+    text = "\n".join(["(" * 500_000, "1" * 500_000, *["(a) 1 ms"] * 50_000])
+    hops = trace_hops(frame(spark, [(1, 1, 1, NOON, None, text)], CAPTURE_SCHEMA))
+    assert hops.count() == 50_000
+
+
 def test_every_hop_log_file_has_a_header_and_whole_traces(spark, answers, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
