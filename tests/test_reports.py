@@ -1,5 +1,7 @@
 """Every report that has an SQL definition returns what that definition does."""
 
+from pathlib import Path
+
 import pytest
 
 from routehealth.plans.catalog import reports
@@ -29,5 +31,7 @@ def test_parameters_are_values_and_never_sql(spark, awkward_dir):
     assert max(row.snr_db for row in counts.collect()) == 24
 
 
-def test_every_report_says_what_it_is_for():
-    assert all(report.__doc__ for report in reports().values())
+def test_every_report_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "reports.md").read_text()
+    for name, report in reports().items():
+        assert f"| `{name}` | {report.__doc__} |" in guide
