@@ -6,7 +6,6 @@ own label, it sees the table just as its first attempt did.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routehealth.folders import Folder
-from routehealth.sinks.versions import CHANGES, FULL, SUCCESS_MARKER, Versions, save_marked
+from routehealth.sinks.versions import (
+    CHANGES,
+    FULL,
+    SUCCESS_MARKER,
+    Versions,
+    save_marked,
+    version_of_row,
+)
 
 
 def _consume(rows: DataFrame) -> None:
@@ -107,16 +113,13 @@ class KeyedTable(Table):
         return self._write(rows, CHANGES if versions else FULL, label)
 
     def _merged(self, without: str | None, keys: DataFrame | None) -> DataFrame:
-        layers = [
-            self._scan(self._versions.path(version)).withColumn("_version", F.lit(version.number))
-            for version in self._versions.current(without)
-        ]
-        if not layers:
-            return self._scan()
-        rows = reduce(DataFrame.unionByName, layers)
+        versions = self._versions.current(without)
+        rows = self._scan(*map(self._versions.path, versions))
+        if len(versions) > 1:
+            rows = rows.withColumn("_version", version_of_row())
         if keys is not None:
             rows = rows.join(keys, self.keys, "left_semi")
-        if len(layers) > 1:
+        if len(versions) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.drop("_version", "_age")

@@ -8,7 +8,8 @@ object stores too. A location takes one writer at a time.
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from routehealth.folders import Folder
 
@@ -25,6 +26,11 @@ class Version(NamedTuple):
     label: str | None
 
 
+def version_of_row() -> Column:
+    """Return the number of the version from whose files a row is being read."""
+    return F.expr("bigint(substring(substring_index(_metadata.file_path, '/', -2), 2, 10))")
+
+
 def save_marked(writer: DataFrameWriter, path: str) -> None:
     """Write into an empty folder, with the success marker even where it is off by default."""
     marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

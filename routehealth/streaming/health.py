@@ -52,7 +52,7 @@ def run_health_monitor(
 
     def process(batch: DataFrame, label: str) -> None:
         quarantine.append(rejected_messages(batch), label)
-        _, state = memory.advance(batch, label)
+        state = memory.remember(memory.recall(batch, label), label)
         devices.upsert(state.select(*DEVICE_FIELDS), label)
         readings = parse_telemetry(batch, "drop").select("seq", *DEVICE_FIELDS)
         preview(f"{label}: readings", readings, preview_rows)

@@ -31,10 +31,14 @@ def land_hop_logs(
     packed: bool = False,
 ) -> RunningJob:
     """Append the typed hops of each log that lands in ``folder`` to ``<location>/hops``."""
-    log = AppendLog(spark, f"{location}/hops")
+
+    def typed(raw: DataFrame) -> DataFrame:
+        return parse_hop_lines(number_lines(raw, packed))
 
     def process(raw: DataFrame, label: str) -> None:
-        log.append(parse_hop_lines(number_lines(raw, packed)), label)
+        log.append(typed(raw), label)
 
-    query = for_each_batch(read_hop_stream(spark, folder), location, process, trigger)
-    return RunningJob(query, log.read)
+    lines = read_hop_stream(spark, folder)
+    schema = typed(spark.createDataFrame([], lines.schema)).schema
+    log = AppendLog(spark, f"{location}/hops", schema)
+    return RunningJob(for_each_batch(lines, location, process, trigger), log.read)

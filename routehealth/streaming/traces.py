@@ -23,6 +23,8 @@ from routehealth.scratch import materialize
 from routehealth.sinks.tables import AppendLog, KeyedTable
 from routehealth.streaming.runner import EVERY_TEN_SECONDS, RunningJob, Trigger, for_each_batch
 
+_PAYLOAD_SCHEMA = "trace_id bigint, host string, hop_count int, payload string"
+_BAD_REQUEST_SCHEMA = "trace_id bigint, request_json string"
 _MATCH_FIELDS = ("trace_id", "level", "seq", "ip", "rtt_ms", *SIGNAL_FIELDS)
 
 
@@ -35,12 +37,12 @@ def deliver_trace_requests(
     lists both kinds with their ``status``.
     """
     spark = captures.sparkSession
-    delivered = AppendLog(spark, f"{location}/payloads")
-    refused = AppendLog(spark, f"{location}/bad_requests")
+    delivered = AppendLog(spark, f"{location}/payloads", _PAYLOAD_SCHEMA)
+    refused = AppendLog(spark, f"{location}/bad_requests", _BAD_REQUEST_SCHEMA)
 
     def process(batch: DataFrame, label: str) -> None:
         traces = materialize(batch, spark)
-        refused.append(traces.where("host is null").drop("host"), label)
+        refused.append(traces.where("host is null").select("trace_id", "request_json"), label)
         delivered.append(trace_payloads(traces.where("host is not null"), locations), label)
 
     def output() -> DataFrame:

@@ -32,6 +32,14 @@ def test_streams_run_every_ten_seconds_by_default():
     assert (args.every, args.once) == ("10 seconds", False)
 
 
+@pytest.mark.parametrize("command", ["monitor", "subscribe", "trace-requests", "ingest-hops"])
+def test_a_stream_to_which_nothing_has_arrived_is_empty(run, data_root, tmp_path, command):
+    answers = data_root / "sf0.001" / "geo_responses.parquet"
+    further = {"trace-requests": [answers], "ingest-hops": []}.get(command, ["health"])
+    inbox = write_files(tmp_path / "inbox")
+    assert run(command, inbox, *further, tmp_path / "job", "--once").isEmpty()
+
+
 def test_from_telemetry_and_route_files_to_the_map(spark, run, tmp_path):
     inbox, store = tmp_path / "inbox", tmp_path / "store"
     feed = messages(spark, [payload("10.0.0.9", 1, 99)])
