@@ -34,6 +34,7 @@ def profile_clusters(usable: DataFrame, clusters: int = 4, seed: int = 0) -> Dat
     )
     kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, predictionCol="cluster")
     assigned = kmeans.fit(points).transform(points)
+    # One row per cluster.
     centres = assigned.groupBy("cluster").agg(F.array(*map(F.avg, PROFILE)).alias("centre"))
     offsets = [F.col(name) - F.get("centre", axis) for axis, name in enumerate(PROFILE)]
     return assigned.join(F.broadcast(centres), "cluster").select(

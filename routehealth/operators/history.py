@@ -134,8 +134,8 @@ def attribute_history(readings: DataFrame) -> DataFrame:
 def health_timeline(readings: DataFrame, rule: HealthRule = DEFAULT_RULE) -> DataFrame:
     """Count the known and the unhealthy devices at the end of every minute with a reading.
 
-    Each device contributes only the minutes in which it changes a count; running totals of
-    these changes give the timeline without pairing devices with minutes.
+    A device contributes only to the minutes in which it reports, by how it changes the counts.
+    Running totals of these changes give the timeline without pairing devices with minutes.
     """
     last_of_minute = (
         flag_readings(by_device(readings, "sent_at"), rule)
@@ -161,7 +161,10 @@ def health_timeline(readings: DataFrame, rule: HealthRule = DEFAULT_RULE) -> Dat
 
 
 def compare_rules(readings: DataFrame, rules: Sequence[HealthRule]) -> DataFrame:
-    """Count, in one pass, what each rule would have flagged over the history."""
+    """Count, in one pass, what each rule would have flagged over the history.
+
+    The rules, one row each, are broadcast and matched with the totals of their length.
+    """
     lengths = sorted({rule.last_n for rule in rules})
     listed = ", ".join(f"({r.last_n}, {r.max_strength}, {r.min_noise})" for r in set(rules))
     settings = readings.sparkSession.sql(f"values {listed} as t(last_n, max_strength, min_noise)")

@@ -63,7 +63,10 @@ def assign_route_ids(hops: DataFrame) -> DataFrame:
 
 
 def build_routes(hops: DataFrame) -> DataFrame:
-    """Join the addresses of each numbered trace in line order, repeats included."""
+    """Join the addresses of each numbered trace in line order, repeats included.
+
+    A group is a single trace, which is one row of the result, and never a whole file.
+    """
     path = F.sort_array(F.collect_list(F.struct("line_no", "ip")))["ip"]
     return hops.groupBy("file_id", "route_no").agg(
         F.array_join(path, "|").alias("topology"), F.count("*").cast("int").alias("hop_count")

@@ -23,6 +23,10 @@ from routehealth.sinks.versions import (
 )
 
 
+class NothingWrittenError(FileNotFoundError):
+    """A table without a declared schema was read before its first write."""
+
+
 def _consume(rows: DataFrame) -> None:
     """Evaluate a batch that is stored already. Stateful operators commit only when they run."""
     rows.write.format("noop").mode("append").save()
@@ -39,7 +43,7 @@ class _ParquetRows:
     def _scan(self, *paths: str) -> DataFrame:
         if self._schema is None:
             if not paths:
-                raise FileNotFoundError(f"nothing has been written to {self.location}")
+                raise NothingWrittenError(f"nothing has been written to {self.location}")
             return self.spark.read.parquet(*paths)
         if not paths:
             return self.spark.createDataFrame([], self._schema).limit(0)

@@ -76,7 +76,8 @@ def track_route_health(
     """Keep the health of the parsed, distinct ``routes`` current in ``<location>/routes``.
 
     Until a device reports, its status is that in ``devices``. A batch looks again only at the
-    routes through a device that changed, and writes only those whose status differs.
+    routes through a device that changed, and writes only those whose status differs. The
+    routes are fixed for a location; to track others, start in a new one.
     """
     memory = DeviceMemory(messages.sparkSession, location, rule)
     table = KeyedTable(messages.sparkSession, f"{location}/routes", ["topology"])

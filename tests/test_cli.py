@@ -2,12 +2,13 @@
 
 import pytest
 
-from routehealth.cli import build_parser, main
+from routehealth.cli import build_parser, commands, main
 from routehealth.jobs.store import open_store
 from routehealth.plans.definitions import definition
+from routehealth.schemas import CAPTURE_SCHEMA
 from routehealth.sources.tables import read_table
 from tests.compare import assert_same_rows, sql_result
-from tests.helpers import messages, payload, tuples, write_files
+from tests.helpers import NOON, frame, messages, payload, tuples, write_files
 
 
 @pytest.fixture
@@ -32,12 +33,37 @@ def test_streams_run_every_ten_seconds_by_default():
     assert (args.every, args.once) == ("10 seconds", False)
 
 
-@pytest.mark.parametrize("command", ["monitor", "subscribe", "trace-requests", "ingest-hops"])
-def test_a_stream_to_which_nothing_has_arrived_is_empty(run, data_root, tmp_path, command):
-    answers = data_root / "sf0.001" / "geo_responses.parquet"
-    further = {"trace-requests": [answers], "ingest-hops": []}.get(command, ["health"])
-    inbox = write_files(tmp_path / "inbox")
-    assert run(command, inbox, *further, tmp_path / "job", "--once").isEmpty()
+def test_a_stream_to_which_nothing_has_arrived_says_so(spark, tmp_path, capsys):
+    main(["ingest-hops", write_files(tmp_path / "inbox"), str(tmp_path / "job"), "--once"])
+    assert "Nothing has arrived" in capsys.readouterr().out
+
+
+@pytest.fixture(scope="module")
+def arrivals(spark, data_root, tmp_path_factory):
+    """A little input for each argument that a streaming command can take."""
+    folder = tmp_path_factory.mktemp("arrivals")
+    capture = (1, 1, 1, NOON, '{"hosts": [{"host": "a.example"}]}', "(a) 1 ms\n(b) 200 ms")
+    tables = {
+        "source": messages(spark, [payload("b", 1, 99)]),
+        "captures": frame(spark, [capture], CAPTURE_SCHEMA),
+        "geo_responses": read_table(spark, data_root / "sf0.001", "geo_responses"),
+        "modem_readings": read_table(spark, data_root / "sf0.001", "equipment_readings"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}")
+    write_files(folder / "hop_logs", a="1|1|a|1 ms|||||||")
+    main(["load-topology", write_files(folder / "route_files", a="a|b"), f"{folder}/store"])
+    main(["rebuild-devices", f"{folder}/source", f"{folder}/store"])
+    return {"topics": "health", **{path.name: path for path in folder.iterdir()}}
+
+
+@pytest.mark.parametrize(
+    "command", [c for c in commands() if "--once" in c.arguments], ids=lambda command: command.name
+)
+def test_a_streaming_command_processes_what_has_arrived(run, arrivals, tmp_path, command):
+    values = {**arrivals, "location": tmp_path}
+    positional = [values[name] for name in command.arguments if not name.startswith("--")]
+    assert not run(command.name, *positional, "--once").isEmpty()
 
 
 def test_from_telemetry_and_route_files_to_the_map(spark, run, tmp_path):
