@@ -34,6 +34,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def digest(text: Column | str) -> Column:
+    """Return 28 bytes that can stand for a text in joins and groupings, without collisions."""
+    return F.unhex(F.sha2(text, 224))
+
+
 def finite(value: Column) -> Column:
     """Turn NaN and the infinities into null."""
     return F.when(F.abs(value) < float("inf"), value)

@@ -58,8 +58,11 @@ class Hierarchy:
             "int(if(jump is null, depth, null)) as depth",
         )
 
-    def chains(self, starts: DataFrame) -> DataFrame:
-        """List the chain of each ``device_id`` in ``starts``, with the steps to each device."""
+    def chains(self, starts: DataFrame, details: DataFrame) -> DataFrame:
+        """List the chain of each ``device_id`` in ``starts``, with the ``steps`` to each device.
+
+        ``details`` has a row for every device, whose columns are added.
+        """
         walks = starts.selectExpr("device_id as start_device_id", "device_id", "0L as steps")
         for moves in self._moves_around_cycles():
             walks = (
@@ -67,7 +70,7 @@ class Hierarchy:
                 .groupBy("start_device_id", F.col("target").alias("device_id"))
                 .agg(F.expr("min(steps + distance) as steps"))
             )
-        return skew_join(walks, self.devices, "device_id")
+        return skew_join(walks, details, "device_id")
 
     def roll_up(self, values: DataFrame, folds: Mapping[str, Callable[[str], Column]]) -> DataFrame:
         """Fold, for each device, the ``values`` rows of all devices whose chain holds it.

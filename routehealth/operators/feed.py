@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routehealth.functions.text import digest
 from routehealth.functions.times import minute_start, seconds
 from routehealth.operators.joins import skew_join
 from routehealth.operators.ordered import OrderedRows
@@ -50,13 +51,8 @@ def feed_quality(parsed: DataFrame, late_seconds: int = 60) -> DataFrame:
     A reading is *resent* if an earlier one of its topic has the same send time and payload,
     and *late* if that topic has already carried one sent over ``late_seconds`` after it.
     """
-    messages = parsed.selectExpr(
-        "topic",
-        "seq",
-        "accepted",
-        "if(accepted, sent_at, null) as sent_at",
-        "unhex(sha2(payload, 224)) as digest",
-    )
+    sent_at = F.expr("if(accepted, sent_at, null) as sent_at")
+    messages = parsed.select("topic", "seq", "accepted", sent_at, digest("payload").alias("digest"))
     late = F.col("newest") - F.col("sent_at") > seconds(late_seconds)
     return (
         OrderedRows(messages, ["topic"], ["seq"])

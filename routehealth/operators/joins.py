@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # About the most partners that a row meets under one join key in a many-to-many join.
-SHARD_ROWS = 500
+SHARD_ROWS = 64
 
 
 def skew_join(
@@ -20,9 +20,11 @@ def skew_join(
     nothing downstream relies on the join's partitioning. A side that was just aggregated by
     the join key, as lookup tables usually are, silently rules that out. Null-safe equality
     partitions by expressions of its own and so meets both conditions. A side that Spark
-    measures to be small is still broadcast. Null keys match each other.
+    measures to be small is still broadcast. Two of these joins in a row on one key would share
+    their partitioning again, so combine their lookup tables first.
 
-    ``how`` is an inner or left join type; the result has the left side's key columns.
+    ``how`` is an inner or left join type. Null keys match each other, and the result has the
+    left side's key columns.
     """
     keys = {name: f"_right_{name}" for name in ([on] if isinstance(on, str) else on)}
     matches = [F.equal_null(name, renamed) for name, renamed in keys.items()]
@@ -37,7 +39,7 @@ def many_to_many_join(
 
     Adaptive execution goes by the size of the input and would leave all those matches to one
     task. So a frequent key's right rows are dealt into shards, and its left rows are sent to
-    each shard. ``right`` is read twice.
+    each shard. A task's output is then a bounded multiple of its input. ``right`` is read twice.
     """
     frequent = (
         right.groupBy(*on)

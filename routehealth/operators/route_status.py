@@ -13,13 +13,7 @@ from routehealth.functions.geo import coordinates
 from routehealth.operators.health import UNHEALTHY, is_unknown, unhealthy_addresses
 from routehealth.operators.joins import skew_join
 from routehealth.operators.ordered import OrderedRows
-from routehealth.operators.routes import (
-    ENDPOINTS,
-    access_routes,
-    parse_routes,
-    route_hops,
-    route_members,
-)
+from routehealth.operators.routes import ENDPOINTS, access_routes, route_hops, route_members
 
 
 def route_health(
@@ -31,35 +25,43 @@ def route_health(
     gives a further count, named ``<column>_devices``.
     """
     status = F.col("health_status")
-    hops = hops_of("topology")
-    statuses = devices.select("ip", "health_status", *count)
-    return (
-        skew_join(route_members(routes), statuses, "ip", "left")
-        .groupBy("topology", *keep)
+    hops = hops_of("route.topology")
+    # Only a route's first hop carries its string through the shuffles.
+    members = route_members(routes).withColumn(
+        "route", F.when(F.col("level") == 1, F.struct("topology", *keep))
+    )
+    counted = (
+        skew_join(members, devices.select("ip", "health_status", *count), "ip", "left")
+        .groupBy("route_id")
         .agg(
-            F.size(hops).alias("hop_count"),
+            F.first("route", ignorenulls=True).alias("route"),
             F.count_if(status == UNHEALTHY).cast("int").alias("unhealthy_devices"),
             F.count_if(is_unknown(status)).cast("int").alias("unknown_devices"),
             F.min(F.when(status == UNHEALTHY, F.col("level"))).alias("first_unhealthy_level"),
             *[F.count_if(name).cast("int").alias(f"{name}_devices") for name in count],
         )
-        .withColumn("first_unhealthy_ip", F.try_element_at(hops, "first_unhealthy_level"))
+    )
+    return counted.select(
+        "route.*",
+        F.size(hops).alias("hop_count"),
+        *counted.drop("route_id", "route").columns,
+        F.try_element_at(hops, "first_unhealthy_level").alias("first_unhealthy_ip"),
     )
 
 
 def routes_touching(routes: DataFrame, addresses: DataFrame) -> DataFrame:
     """Keep the routes that have one of the ``addresses`` as a hop."""
     touched = skew_join(route_members(routes), addresses.select("ip"), "ip", "left_semi")
-    return parse_routes(touched.select("topology").distinct())
+    return routes.join(touched.select("route_id").distinct(), "route_id", "left_semi")
 
 
 def routes_through(routes: DataFrame, devices: DataFrame, addresses: DataFrame) -> DataFrame:
     """Return what a map needs to draw every route that touches one of the ``addresses``."""
     wanted = addresses.select("ip").distinct()
     hops = route_hops(routes_touching(routes, wanted))
-    marked = skew_join(hops, wanted.withColumn("is_poi", F.lit(True)), "ip", "left")
     placed = devices.select("ip", coordinates().alias("point"), "health_status")
-    return skew_join(marked, placed, "ip", "left").selectExpr(
+    details = placed.join(wanted.withColumn("is_poi", F.lit(True)), "ip", "full")
+    return skew_join(hops, details, "ip", "left").selectExpr(
         "topology",
         "level",
         "ip",
@@ -75,7 +77,7 @@ def fault_impact(routes: DataFrame, devices: DataFrame) -> DataFrame:
     """Rank unhealthy devices by the routes that repairing each one alone would restore."""
     faults = unhealthy_addresses(devices)
     # A partition holds the faults of a single route.
-    route = Window.partitionBy("topology")
+    route = Window.partitionBy("route_id")
     affected = (
         skew_join(route_members(routes), faults, "ip", "left_semi")
         .select(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routehealth.functions.addresses import hops_of
+from routehealth.functions.text import digest
 from routehealth.operators.columns import computed_once
 from routehealth.operators.joins import many_to_many_join, skew_join
 from routehealth.scratch import materialize
@@ -18,11 +19,15 @@ ENDPOINTS = ("access_ip", "destination")
 
 
 def parse_routes(lines: DataFrame) -> DataFrame:
-    """Add ``hops``, ``origin`` and ``destination``, dropping the lines without a hop."""
+    """Add ``hops``, ``origin`` and ``destination``, dropping the lines without a hop.
+
+    ``route_id`` is a short stand-in for the route, to be shuffled with each of its hops.
+    """
     return (
         computed_once(lines, hops=hops_of("topology"))
         .where("size(hops) > 0")
         .selectExpr("*", "get(hops, 0) as origin", "try_element_at(hops, -1) as destination")
+        .withColumn("route_id", digest("topology"))
     )
 
 
@@ -34,7 +39,7 @@ def describe_routes(routes: DataFrame) -> DataFrame:
             "distinct_hops": F.size(F.array_distinct("hops")),
             "path": F.array_join("hops", "|"),
         }
-    ).drop("topology", "hops")
+    ).drop("topology", "hops", "route_id")
 
 
 def distinct_routes(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routehealth.functions.text import digest
 from routehealth.operators.joins import many_to_many_join, skew_join
 from routehealth.scratch import materialize
 
@@ -21,7 +22,7 @@ def similar_routes(routes: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
         raise ValueError("the threshold must be above 1/2 and at most 1")
     addresses = F.sort_array(F.array_distinct("hops"))
     members = routes.select("topology", addresses.alias("addresses")).withColumn(
-        "set_id", F.unhex(F.sha2(F.array_join("addresses", "|"), 224))
+        "set_id", digest(F.array_join("addresses", "|"))
     )
     folded = members.groupBy("set_id", "addresses").agg(F.count("*").alias("copies"))
     sets = materialize(_rarest_first(folded))

@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "routehealth-tests",
         {
-            "spark.master": "local[*]",
+            # Each task may be tried twice, as on a cluster that loses an executor.
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with summer time shows any arithmetic that depends on the session's zone.

@@ -111,10 +111,19 @@ def test_a_deep_plant_with_a_long_cycle(spark):
         *[(n, 300 - n) for n, _ in rooted],
         *[(n, n - 999 if n < 1200 else 500) for n, _ in into_cycle],
     ]
-    chain = plant.chains(devices.where("device_id = 1000"))
+    chain = plant.chains(devices.where("device_id = 1000"), devices)
     assert tuples(chain, "steps", "device_id") == list(enumerate(range(1000, 1500)))
 
 
+def test_a_chain_that_takes_a_whole_jump_to_reach_its_cycle_goes_around_it(spark):
+    lasso = [(n, n + 1 if n < 6 else 4) for n in range(7)]
+    devices = frame(spark, lasso, "device_id bigint, next_device_id bigint")
+    plant = Hierarchy(devices)
+    chain = plant.chains(devices.where("device_id = 0"), devices)
+    assert tuples(chain, "steps", "device_id") == [(n, n) for n in range(7)]
+    assert tuples(plant.highest(devices.where("device_id in (0, 6)")), "device_id") == [(6,)]
+
+
 def test_route_similarity_is_exact_at_another_threshold(spark, awkward_dir, tiny_blocks):
     threshold = Fraction(3, 5)
     paths = read_paths(awkward_dir, "device_topology")

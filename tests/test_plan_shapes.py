@@ -1,10 +1,13 @@
 """The physical plans have the properties that the operators rely on at scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from routehealth.operators.health import latest_device_state
-from routehealth.operators.joins import skew_join
+from routehealth.operators.joins import many_to_many_join, skew_join
 from routehealth.operators.modems import SNR, latest_polls
+from routehealth.operators.route_status import route_health, routes_through
+from routehealth.operators.routes import parse_routes
 from routehealth.operators.traces import extract_hops, number_hops
 from routehealth.plans import inputs
 from routehealth.plans.catalog import reports
@@ -23,6 +26,7 @@ def nothing_is_small(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     return session
@@ -37,6 +41,29 @@ def test_hot_key_is_split_when_joined_to_an_aggregate(nothing_is_small, how):
     assert "skew=true" in executed_plan(joined.groupBy("ip").max())
 
 
+def test_the_home_gateway_is_split_in_every_lookup_of_route_hops(nothing_is_small):
+    ids = nothing_is_small.range(0, 60_000, numPartitions=8)
+    routes = parse_routes(ids.selectExpr("concat('localhost|a', id, '|b', id) as topology"))
+    devices = ids.selectExpr(
+        "concat('a', id) as ip", "'0' as longitude", "'0' as latitude", "1 as health_status"
+    )
+    for result, lookups in [
+        (route_health(routes, devices), 1),
+        (routes_through(routes, devices, addresses=devices), 2),
+    ]:
+        assert executed_plan(result).count("skew=true") == lookups
+
+
+def test_the_matches_of_a_key_frequent_on_both_sides_are_spread(nothing_is_small):
+    left = nothing_is_small.range(1001).selectExpr("id div 1000 as key", "id as left_id")
+    right = nothing_is_small.range(10_000).selectExpr("id div 10000 as key", "id as right_id")
+    joined = many_to_many_join(left, right, ["key"], keep_unmatched=True)
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == 1000 * 10_000 + 1
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_a_message_is_split_once(spark, data_dir):
     assert executed_plan(inputs.readings(spark, data_dir)).count("split(") == 1
 

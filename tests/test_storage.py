@@ -5,10 +5,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from routehealth.folders import Folder
-from routehealth.scratch import materialize, released_afterwards, shared_folder
+from routehealth.scratch import materialize, measured, released_afterwards, shared_folder
 from routehealth.sinks.tables import AppendLog, KeyedTable, Table
 from routehealth.sinks.text import write_delimited
 from tests.helpers import frame, published_files, tuples
@@ -113,6 +115,17 @@ def test_scratch_tables_are_shared_and_released(spark, rows):
     assert lasting.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+def test_retried_tasks_write_and_count_their_rows_once(spark):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of an executor")
+
+    flaky = spark.range(0, 30_000, numPartitions=2).mapInArrow(fail_first_attempt, "id bigint")
+    table, size = measured(flaky, rows=F.count("*"))
+    assert table.distinct().count() == table.count() == size["rows"] == 30_000
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
