@@ -104,7 +104,7 @@ def modem_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _telemetry(spark: SparkSession, data_dir: str) -> History:
-    return History(read_table(spark, data_dir, "telemetry_messages"), F.col("seq"))
+    return History(read_table(spark, data_dir, "telemetry_messages").drop("msg_key"), F.col("seq"))
 
 
 def _captures(spark: SparkSession, data_dir: str) -> History:

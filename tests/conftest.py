@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from routehealth.operators import joins, ordered
 from routehealth.session import build_session
+from tests.awkward import write_tables
+from tests.helpers import everything_is_skewed
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -41,16 +42,12 @@ def data_root():
 @pytest.fixture(scope="session")
 def awkward_dir(data_root, tmp_path_factory):
     """The smallest sample tables, with awkward rows added to each."""
-    from tests.awkward import write_tables
-
     folder = tmp_path_factory.mktemp("awkward")
     write_tables(data_root / "sf0.001", folder)
     return str(folder)
 
 
 @pytest.fixture
-def tiny_blocks(monkeypatch):
-    """Make a few dozen rows a large key, so that small inputs take the paths built for skew."""
-    monkeypatch.setattr(ordered, "MIN_ROWS_PER_MARK", 2)
-    monkeypatch.setattr(ordered, "MARKS_PER_BLOCK", 2)
-    monkeypatch.setattr(joins, "SHARD_ROWS", 3)
+def tiny_blocks():
+    with everything_is_skewed():
+        yield

@@ -1,12 +1,15 @@
 """Building small inputs and reading small results."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from routehealth.operators import joins, ordered
 from routehealth.operators.routes import parse_routes
 from routehealth.schemas import MESSAGE_SCHEMA
 from routehealth.sinks.versions import current_files
@@ -14,6 +17,16 @@ from routehealth.sinks.versions import current_files
 NOON = datetime(2025, 1, 1, 12)
 
 
+@contextmanager
+def everything_is_skewed():
+    """Make a few rows a large key, so that small inputs take the paths built for skew."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "MIN_ROWS_PER_MARK", 2)
+        patch.setattr(ordered, "MARKS_PER_BLOCK", 2)
+        patch.setattr(joins, "SHARD_ROWS", 3)
+        yield
+
+
 def frame(spark, rows, schema):
     """Make a DataFrame of tuples."""
     struct = StructType.fromDDL(schema)

@@ -1,5 +1,6 @@
 """Every report that has an SQL definition returns what that definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,13 +8,30 @@ import pytest
 from routehealth.plans.catalog import reports
 from routehealth.plans.definitions import defined_names, definition
 from tests.compare import assert_same_rows, sql_result
+from tests.helpers import everything_is_skewed
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir):
+    """The outcome of each selected report. They run side by side, as each is mostly waiting."""
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.originalname == test_report_matches_its_definition.__name__
+    ]
+
+    def run(name):
+        return reports()[name](spark, awkward_dir).toArrow()
+
+    with everything_is_skewed(), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", defined_names())
-def test_report_matches_its_definition(spark, awkward_dir, tiny_blocks, name):
+def test_report_matches_its_definition(results, awkward_dir, name):
     expected = sql_result(awkward_dir, definition(name))
     assert expected.num_rows
-    assert_same_rows(reports()[name](spark, awkward_dir).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize(
