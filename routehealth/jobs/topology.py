@@ -17,6 +17,7 @@ from routehealth.schemas import DEVICE_FIELDS, HOP_FIELDS, LOCATION_FIELDS, NODE
 from routehealth.scratch import materialize
 from routehealth.sinks.tables import Table
 from routehealth.sinks.text import write_delimited
+from routehealth.sinks.together import together
 from routehealth.sources.text import read_hops, read_route_strings
 
 
@@ -83,10 +84,22 @@ def build_route_status(
     """
     spark = captures.sparkSession
     store = open_store(spark, location)
-    routes = materialize(traced_routes(extract_hops(distinct_traces(captures)), home.address))
-    store.topology.replace(routes.select("topology"))
-    Table(spark, f"{location}/rejected_messages").replace(rejected_messages(messages))
-    judged = latest_device_state(parse_telemetry(messages, "drop"), rule)
-    devices = store.devices.replace(judged.select(*DEVICE_FIELDS))
+    quarantine = Table(spark, f"{location}/rejected_messages")
+
+    def write_topology() -> DataFrame:
+        traced = materialize(traced_routes(extract_hops(distinct_traces(captures)), home.address))
+        store.topology.replace(traced.select("topology"))
+        return traced
+
+    def write_devices() -> DataFrame:
+        latest = latest_device_state(parse_telemetry(messages, "drop"), rule)
+        return store.devices.replace(latest.select(*DEVICE_FIELDS))
+
+    routes, devices, _ = together(
+        spark,
+        write_topology,
+        write_devices,
+        lambda: quarantine.replace(rejected_messages(messages)),
+    )
     status = route_health(parse_routes(routes), devices, keep=["traces"])
     return status.drop("first_unhealthy_level")

@@ -88,6 +88,7 @@ def flapping_devices(
     readings: DataFrame, rule: HealthRule = DEFAULT_RULE, per_isp: int = 10
 ) -> DataFrame:
     """Rank the devices of each provider by how often their health has flipped."""
+    # Spark applies the rank limit before the shuffle too, so a large provider stays small.
     most_flips = Window.partitionBy("isp").orderBy(F.desc("flips"), "ip")
     return (
         flag_readings(by_device(readings, "isp"), rule)

@@ -49,6 +49,7 @@ def readings_of_active_devices(
     timed: DataFrame, last_n: int, idle_seconds: int, order: Sequence[str]
 ) -> DataFrame:
     """Keep the last readings of the devices that are not idle at the latest clock."""
+    # The window below sees at most ``last_n`` rows of a device.
     now = timed.agg(F.max("clock")).scalar()
     return (
         last_readings(timed, last_n, order)

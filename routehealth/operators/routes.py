@@ -82,8 +82,13 @@ def access_routes(routes: DataFrame) -> DataFrame:
 
 
 def attach_routes(events: DataFrame, members: DataFrame) -> DataFrame:
-    """Repeat each event for every route that has its ``ip`` as a member; others stay once."""
-    routes = members.select("ip", "topology", "level")
+    """Repeat each event for every route that has its ``ip`` as a member; others stay once.
+
+    Only the routes of addresses that have an event are shuffled.
+    """
+    events = materialize(events)
+    addresses = events.select("ip").distinct()
+    routes = skew_join(members.select("ip", "topology", "level"), addresses, "ip", "left_semi")
     return many_to_many_join(events, routes, ["ip"], keep_unmatched=True)
 
 

@@ -39,6 +39,7 @@ def number_lines(raw: DataFrame, packed: bool = False) -> DataFrame:
         )
     # The lines of a split get consecutive ids, so one offset per split turns ids into numbers.
     counted = raw.withColumn("id", F.monotonically_increasing_id())
+    # This window sees one row per split, not per line.
     through_split = Window.partitionBy("file_id").orderBy("split_start")
     offsets = (
         counted.groupBy(*_SPLIT)

@@ -19,6 +19,7 @@ from routehealth.schemas import DEVICE_FIELDS, LOCATION_FIELDS, MESSAGE_FIELDS,
 from routehealth.scratch import materialize
 from routehealth.sinks.console import PREVIEW_ROWS, preview
 from routehealth.sinks.tables import AppendLog, Table
+from routehealth.sinks.together import together
 from routehealth.streaming.memory import BATCH_ORDER, DeviceMemory
 from routehealth.streaming.runner import (
     EVERY_TEN_SECONDS,
@@ -50,10 +51,17 @@ def run_health_monitor(
     memory = DeviceMemory(spark, workspace, rule, carry=_PLACE_FIELDS)
     quarantine = AppendLog(spark, f"{workspace}/quarantine")
 
-    def process(batch: DataFrame, label: str) -> None:
-        quarantine.append(rejected_messages(batch), label)
+    def update_devices(batch: DataFrame, label: str) -> DataFrame:
         state = memory.remember(memory.recall(batch, label), label)
         devices.upsert(state.select(*DEVICE_FIELDS), label)
+        return state
+
+    def process(batch: DataFrame, label: str) -> None:
+        state, _ = together(
+            spark,
+            lambda: update_devices(batch, label),
+            lambda: quarantine.append(rejected_messages(batch), label),
+        )
         readings = parse_telemetry(batch, "drop").select("seq", *DEVICE_FIELDS)
         preview(f"{label}: readings", readings, preview_rows)
         preview(f"{label}: state", state.drop(*_PLACE_FIELDS, *SIGNAL_FIELDS), preview_rows)
@@ -73,8 +81,12 @@ def track_device_health(
 
     def process(batch: DataFrame, label: str) -> None:
         recalled = memory.recall_in_order(batch, label)
-        log.append(_after_new_readings(recalled, rule).select("seq", "ip", *_STATE_FIELDS), label)
-        memory.remember(recalled.rows, label)
+        emitted = _after_new_readings(recalled, rule).select("seq", "ip", *_STATE_FIELDS)
+        together(
+            messages.sparkSession,
+            lambda: log.append(emitted, label),
+            lambda: memory.remember(recalled.rows, label),
+        )
 
     return RunningJob(for_each_batch(messages, location, process, trigger), log.read)
 
@@ -169,10 +181,11 @@ def track_with_idle_timeout(
             readings = readings.unionByName(remembered)
         timed = OrderedRows(with_feed_clock(readings, BATCH_ORDER), ["ip"], BATCH_ORDER)
         flagged = flag_since_idle(timed, rule, idle_seconds).where("is_new")
-        log.append(flagged.select("seq", "ip", "reading_count", "health_status"), label)
+        emitted = flagged.select("seq", "ip", "reading_count", "health_status")
+        active = readings_of_active_devices(timed.rows, rule.last_n, idle_seconds, BATCH_ORDER)
         # Remembered readings take their clock as send time, and so hand the clock on.
-        kept = readings_of_active_devices(timed.rows, rule.last_n, idle_seconds, BATCH_ORDER)
-        state.replace(kept.selectExpr("seq", "ip", *SIGNAL_FIELDS, "clock as sent_at"), label)
+        kept = active.selectExpr("seq", "ip", *SIGNAL_FIELDS, "clock as sent_at")
+        together(spark, lambda: log.append(emitted, label), lambda: state.replace(kept, label))
 
     return RunningJob(for_each_batch(messages, location, process, trigger), log.read)
 

@@ -15,6 +15,7 @@ from routehealth.operators.route_status import route_health, routes_touching
 from routehealth.operators.routes import attach_routes, route_members
 from routehealth.operators.telemetry import parse_telemetry
 from routehealth.sinks.tables import AppendLog, KeyedTable
+from routehealth.sinks.together import together
 from routehealth.streaming.memory import DeviceMemory
 from routehealth.streaming.runner import EVERY_TEN_SECONDS, RunningJob, Trigger, for_each_batch
 
@@ -59,8 +60,11 @@ def alert_on_routes(
         recalled = memory.recall_in_order(batch, label)
         changes = health_changes(flag_readings(recalled, rule)).where("is_new")
         alerts = attach_routes(changes.select("seq", "ip", kind.alias("kind")), members)
-        log.append(alerts.select("seq", "topology", "ip", "kind", "level"), label)
-        memory.remember(recalled.rows, label)
+        together(
+            messages.sparkSession,
+            lambda: log.append(alerts.select("seq", "topology", "ip", "kind", "level"), label),
+            lambda: memory.remember(recalled.rows, label),
+        )
 
     return RunningJob(for_each_batch(messages, location, process, trigger), log.read)
 

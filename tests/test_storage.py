@@ -13,6 +13,7 @@ from routehealth.folders import Folder
 from routehealth.scratch import materialize, measured, released_afterwards, shared_folder
 from routehealth.sinks.tables import AppendLog, KeyedTable, Table
 from routehealth.sinks.text import write_delimited
+from routehealth.sinks.together import together
 from tests.helpers import frame, published_files, tuples
 
 SCHEMA = "id int, value string"
@@ -115,6 +116,19 @@ def test_scratch_tables_are_shared_and_released(spark, rows):
     assert lasting.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+def test_writes_side_by_side_share_the_callers_context_and_all_end(spark, rows):
+    def write():
+        group = spark.sparkContext.getLocalProperty("test.group")
+        seen.append((group, Path(urlparse(materialize(rows((1, "a"))).inputFiles()[0]).path)))
+
+    seen = []
+    spark.sparkContext.setLocalProperty("test.group", "ours")
+    with released_afterwards(), pytest.raises(ZeroDivisionError):
+        together(spark, lambda: 1 / 0, write)
+    [(group, scratch_file)] = seen
+    assert group == "ours" and not scratch_file.exists()
+
+
 def test_retried_tasks_write_and_count_their_rows_once(spark):
     def fail_first_attempt(batches):
         yield from batches
