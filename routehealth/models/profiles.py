@@ -19,21 +19,16 @@ def profile_clusters(usable: DataFrame, clusters: int = 4, seed: int = 0) -> Dat
     """
     modems, fleet = measured(
         latest_polls(usable, PROFILE).dropna(),
-        modems=F.count("*"),
         means=F.array(*map(F.avg, PROFILE)),
         spreads=F.array(*map(F.stddev_pop, PROFILE)),
     )
-    if not fleet["modems"]:
-        return modems.selectExpr("equip_addr", "0 as cluster", "0d as distance")
-    scores = [
-        (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, mean, spread in zip(PROFILE, fleet["means"], fleet["spreads"])
-    ]
-    points = modems.withColumns(dict(zip(PROFILE, scores))).withColumn(
-        "features", array_to_vector(F.array(*PROFILE))
+    points = modems.withColumns(
+        {
+            name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
+            for name, mean, spread in zip(PROFILE, fleet["means"], fleet["spreads"])
+        }
     )
-    kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, predictionCol="cluster")
-    assigned = kmeans.fit(points).transform(points)
+    assigned = _assign_clusters(points, clusters, seed)
     # One row per cluster.
     centres = assigned.groupBy("cluster").agg(F.array(*map(F.avg, PROFILE)).alias("centre"))
     offsets = [F.col(name) - F.get("centre", axis) for axis, name in enumerate(PROFILE)]
@@ -68,5 +63,17 @@ def anomaly_scores(usable: DataFrame, ridge: float = 0.001) -> DataFrame:
     return complete.select("equip_addr", "polled_at", _squared_length(whitened).alias("score"))
 
 
+def _assign_clusters(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add ``cluster``. If there are clusters enough, each distinct profile gets its own."""
+    profile = F.array(*PROFILE)
+    distinct = [row[0] for row in points.select(profile).distinct().take(clusters + 1)]
+    if len(distinct) <= clusters:
+        place = F.array_position(F.lit(sorted(distinct)).cast("array<array<double>>"), profile)
+        return points.withColumn("cluster", place.cast("int") - 1)
+    featured = points.withColumn("features", array_to_vector(profile))
+    kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, solver="row")
+    return kmeans.setPredictionCol("cluster").fit(featured).transform(featured)
+
+
 def _squared_length(vector: list[Column]) -> Column:
     return sum(F.pow(component, 2) for component in vector)

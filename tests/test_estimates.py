@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from routehealth.models.forecast import MARGINS, forecast_examples, held_out_risks
 from routehealth.models.latency import expected_latency, fit_latency_model
 from routehealth.models.profiles import PROFILE, anomaly_scores, profile_clusters
+from routehealth.operators.modems import latest_polls
 from routehealth.operators.telemetry import parse_telemetry
 from routehealth.plans import inputs, plant, telemetry, traces
 from routehealth.plans.definitions import with_terms
@@ -131,6 +132,13 @@ def test_clusters_are_settled_and_tighter_than_snr_bands(spark, data_dir):
     assert np.sum(distance**2) < 0.9 * within_bands
 
 
+@pytest.mark.parametrize("modems", [0, 1, 4, 5])
+def test_a_tiny_fleet_has_as_many_clusters_as_it_can(spark, sample_dir, modems):
+    fleet = latest_polls(inputs.modem_readings(spark, sample_dir)).dropna()
+    result = profile_clusters(fleet.orderBy("equip_addr").limit(modems))
+    assert {cluster for cluster, in tuples(result, "cluster")} == set(range(min(modems, 4)))
+
+
 def test_models_cope_with_identical_modems(spark, awkward_dir):
     same = inputs.modem_readings(spark, awkward_dir).withColumns(dict.fromkeys(PROFILE, F.lit(0.1)))
     assert tuples(profile_clusters(same).drop("equip_addr").distinct()) == [(0, 0.0)]
