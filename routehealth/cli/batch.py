@@ -47,10 +47,10 @@ def build_nodes(spark: SparkSession, args: Namespace) -> DataFrame:
     return topology.write_node_file(spark, args.hop_logs, args.output, home, args.packed)
 
 
-@command("route_files", "store")
+@command("route_files", "store", "--packed")
 def load_topology(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the stored tables if absent and load route files into the topology table."""
-    return topology.load_topology(spark, args.route_files, args.store)
+    return topology.load_topology(spark, args.route_files, args.store, args.packed)
 
 
 @command("captures", "messages", "store", "--home", *RULE)

@@ -25,6 +25,15 @@ def pipe_line(*values: Column | str) -> Column:
     return F.array_join(F.array(*[field.cast("string") for field in fields]), "|", "")
 
 
+def escape_breaks(text: Column | str) -> Column:
+    """Percent-encode line feeds, and the percent sign, so that any text fits on one line."""
+    return F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+
+
+def restore_breaks(text: Column | str) -> Column:
+    return F.replace(F.replace(text, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def trimmed(text: Column | str, characters: str = WHITESPACE) -> Column:
     return F.btrim(text, F.lit(characters))
 

@@ -53,13 +53,15 @@ def write_node_file(
     return nodes
 
 
-def load_topology(spark: SparkSession, route_files: str, location: str) -> DataFrame:
+def load_topology(
+    spark: SparkSession, route_files: str, location: str, packed: bool = False
+) -> DataFrame:
     """Add the non-empty lines of route files to the topology table, exactly as written.
 
     Returns the table afterwards, telling which rows are new and how many lines gave each.
     """
     table = create_device_tables(spark, location).topology
-    lines = read_route_strings(spark, route_files).where("topology != ''")
+    lines = read_route_strings(spark, route_files, packed).where("topology != ''")
     loaded = materialize(
         lines.groupBy("topology")
         .count()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routehealth.functions.text import pipe_line
+from routehealth.functions.text import escape_breaks, pipe_line
 from routehealth.sinks.versions import Versions
 
 # Columns that the headers of hop logs and node files call differently.
@@ -40,6 +40,11 @@ def write_delimited(
     return versions.add(rows.select(line).write.format("text").option("maxRecordsPerFile", 0))
 
 
+def pack_lines(lines: DataFrame) -> DataFrame:
+    """Render numbered lines as one text column of ``file_id|line_no|line_text``."""
+    return lines.select(pipe_line("file_id", "line_no", escape_breaks("line_text")).alias("value"))
+
+
 def write_packed_lines(lines: DataFrame, location: str) -> str:
-    """Pack the lines of many small logs into few files, as ``file_id|line_no|line_text``."""
-    return write_delimited(lines, location, ["file_id", "line_no", "line_text"])
+    """Publish the lines of many small logs as a few packed files."""
+    return write_delimited(pack_lines(lines), location, ["value"])

@@ -8,6 +8,7 @@ are read in splits, so no file has to fit one task. A plain file's ``file_id`` i
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routehealth.functions.text import restore_breaks
 from routehealth.operators.hop_logs import parse_hop_lines
 from routehealth.operators.nodes import parse_node_lines
 from routehealth.operators.routes import parse_routes
@@ -32,10 +33,10 @@ def number_lines(raw: DataFrame, packed: bool = False) -> DataFrame:
     """Turn raw lines, straight from their scan, into ``(file_id, line_no, line_text)``."""
     if packed:
         parts = F.split("line_text", r"\|", 3)
-        return raw.select(parts.alias("parts")).selectExpr(
-            "cast(parts[0] as bigint) as file_id",
-            "cast(parts[1] as int) as line_no",
-            "parts[2] as line_text",
+        return raw.select(
+            parts[0].cast("bigint").alias("file_id"),
+            parts[1].cast("int").alias("line_no"),
+            restore_breaks(parts[2]).alias("line_text"),
         )
     # The lines of a split get consecutive ids, so one offset per split turns ids into numbers.
     counted = raw.withColumn("id", F.monotonically_increasing_id())
@@ -71,9 +72,10 @@ def read_routes(spark: SparkSession, folder: str, packed: bool = False) -> DataF
     return parse_routes(lines.withColumnRenamed("line_text", "topology"))
 
 
-def read_route_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """Read plain route files as ``topology`` strings, where positions do not matter."""
-    return read_raw_lines(spark, folder).select(F.col("line_text").alias("topology"))
+def read_route_strings(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Read route files as ``topology`` strings, where their positions do not matter."""
+    lines = read_lines(spark, folder, packed) if packed else read_raw_lines(spark, folder)
+    return lines.select(F.col("line_text").alias("topology"))
 
 
 def _with_split(text: DataFrame) -> DataFrame:

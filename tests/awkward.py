@@ -84,7 +84,7 @@ def _route(rng):
 
 
 def _line(rng, *fields):
-    padded = [_mostly(rng, field, f" {field}\t", f"{field}\r", odds=0.05) for field in fields]
+    padded = [_mostly(rng, field, f" {field}\t", f"\n{field}\r", odds=0.05) for field in fields]
     return "|".join(_mostly(rng, padded, padded[:-1], [*padded, "extra"], []))
 
 
@@ -127,7 +127,8 @@ def _topology(rng):
 
 
 def _route_lines(rng):
-    routes = ["", "|", " ", "a|a|a", "a|b|a|b|a\r", *[_route(rng) for _ in range(60)]]
+    routes = ["", "|", " ", "a|a|a", "a|b|a|b|a\r", "a\nb|%0A%25"] * 2
+    routes += [_route(rng) for _ in range(60)]
     return [(line % 3, line, rng.choice(routes)) for line in range(1, 200)]
 
 
