@@ -10,7 +10,7 @@ searches meet at the hubs instead of fanning out from them, and so see little of
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routehealth.graph.links import LinkGraph, links_among
@@ -51,7 +51,7 @@ def _draw_pairs(spark: SparkSession, nodes: int, pairs: int, seed: int) -> DataF
 
     A pair has two rows: its source, searched ``forward``, and its target.
     """
-    place = (F.col("pair") + _uniform(seed, "pair")) * (nodes / pairs)
+    place = F.expr(f"pair + {_uniform(seed, 'pair')}") * (nodes / pairs)
     target = f"pmod(source + offset, {nodes})"
     return (
         spark.range(pairs)
@@ -97,16 +97,15 @@ def _extend(seen: DataFrame, steps: DataFrame, seed: int) -> DataFrame:
         "if(extending, null, path) as path",
     )
     # A node that was seen before has a row without paths, which keeps it off the frontier.
-    on_frontier = F.expr("count(paths) = count(*)")
-    path = _weighted_choice("path", F.col("paths"), seed)
+    on_frontier = "count(paths) = count(*)"
     return (
         kept.union(reached)
         .repartition("pair")
         .groupBy("pair", "id", "forward")
         .agg(
-            F.max("fanout").alias("fanout"),
-            F.when(on_frontier, F.sum("paths")).alias("paths"),
-            F.when(on_frontier, path).alias("path"),
+            F.expr("max(fanout) as fanout"),
+            F.expr(f"if({on_frontier}, sum(paths), null) as paths"),
+            F.expr(f"if({on_frontier}, {_weighted_choice('path', 'paths', seed)}, null) as path"),
         )
     )
 
@@ -118,18 +117,19 @@ def _compare_frontiers(seen: DataFrame, seed: int) -> DataFrame:
     Nothing remains of a search with an end that has nowhere left to go.
     """
     # Searches are many and drawn at random, so none of them is a large share of the rows.
-    search = Window.partitionBy("pair")
-    other_end = F.lag(F.struct("id", "paths", "path")).over(search.orderBy("id", "forward"))
-    paths_through = F.expr("if(other.id = id, other.paths * paths, null)")
-    outlook = {
-        "meeting": _weighted_choice("id", paths_through, seed),
-        "ahead": F.expr("sum(if(forward and paths > 0, fanout, 0))"),
-        "behind": F.expr("sum(if(not forward and paths > 0, fanout, 0))"),
-    }
+    per_search = "over (partition by pair)"
+    meeting = _weighted_choice("id", "if(other.id = id, other.paths * paths, null)", seed)
     inner = "array_except(concat(path, other.path), array(path[0], other.path[0]))"
     return (
-        seen.withColumn("other", other_end)
-        .withColumns({name: value.over(search) for name, value in outlook.items()})
+        seen.selectExpr(
+            "*", "lag(struct(id, paths, path)) over (partition by pair order by id, forward) other"
+        )
+        .selectExpr(
+            "*",
+            f"{meeting} {per_search} as meeting",
+            f"sum(if(forward and paths > 0, fanout, 0)) {per_search} as ahead",
+            f"sum(if(not forward and paths > 0, fanout, 0)) {per_search} as behind",
+        )
         .where("if(meeting is null, ahead > 0 and behind > 0, forward and id = meeting)")
         .selectExpr(
             *seen.columns,
@@ -139,12 +139,12 @@ def _compare_frontiers(seen: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _uniform(seed: int, *columns: str) -> Column:
-    """Return a draw from the open interval between 0 and 1 that a retried task repeats."""
+def _uniform(seed: int, *columns: str) -> str:
+    """Return SQL for a draw strictly between 0 and 1 that a retried task repeats."""
     bits = f"shiftrightunsigned(xxhash64({seed:d}, {', '.join(columns)}), 12)"
-    return F.expr(f"({bits} + 0.5d) / {2**52}")
+    return f"({bits} + 0.5d) / {2**52}"
 
 
-def _weighted_choice(column: str, weight: Column, seed: int) -> Column:
-    """Aggregate to one value, drawn in proportion to ``weight``; null weights are skipped."""
-    return F.max_by(column, F.log(_uniform(seed, "pair", column)) / weight)
+def _weighted_choice(column: str, weight: str, seed: int) -> str:
+    """Return an SQL aggregate that draws one value in proportion to its non-null ``weight``."""
+    return f"max_by({column}, ln({_uniform(seed, 'pair', column)}) / ({weight}))"
