@@ -10,6 +10,9 @@ from routehealth.scratch import released_afterwards, scratch_folder
 from routehealth.sources.messages import read_folder_stream
 from routehealth.streaming.runner import UNTIL_CAUGHT_UP, RunningJob
 
+# Few tasks write a slice of a sorted table. Small row groups let many tasks read it.
+_ROW_GROUP_BYTES = 2**22
+
 
 class History(NamedTuple):
     """Stored rows and a non-null number that gives their order of arrival."""
@@ -53,6 +56,6 @@ def replay(
         ]
         for slices in zip(*[history.slices(batches) for history in histories]):
             for inbox, rows in zip(inboxes, slices):
-                rows.write.mode("append").parquet(inbox)
+                rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox, "append")
             output = job(*streams, location=location, trigger=UNTIL_CAUGHT_UP, **arguments).finish()
     return output
