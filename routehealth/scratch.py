@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
-from typing import Any
+from contextvars import ContextVar, copy_context
+from functools import partial, wraps
+from typing import Any, ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +16,9 @@ from routehealth.folders import Folder
 SETTING = "spark.checkpoint.dir"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+
+_Arguments = ParamSpec("_Arguments")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,11 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty shared folder that lasts until the application ends."""
-    parent, name = Folder(spark, shared_folder(spark)), f"{purpose}-{uuid.uuid4().hex}"
-    path = parent.make(name, temporary=True)
-    if cleanup := _cleanup.get():
-        cleanup.callback(parent.discard, name)
-    return path
+    return _removable_folder(spark, purpose)[0]
 
 
 @contextmanager
@@ -52,9 +53,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     table, by default the one that wrote it.
     """
     spark = reader or rows.sparkSession
-    path = scratch_folder(spark, "rows")
+    path, remove = _removable_folder(spark, "rows")
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _removers[table] = remove
+    return table
 
 
 def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -62,3 +65,30 @@ def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[st
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+def keeps_only_result(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a job materialize its result and then remove all its other scratch tables."""
+
+    @wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        outside = copy_context()
+        with released_afterwards():
+            return outside.run(materialize, job(*args, **kwargs))
+
+    return run
+
+
+def _removable_folder(spark: SparkSession, purpose: str) -> tuple[str, Callable[[], None]]:
+    parent, name = Folder(spark, shared_folder(spark)), f"{purpose}-{uuid.uuid4().hex}"
+    path, remove = parent.make(name, temporary=True), partial(parent.discard, name)
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove)
+    return path, remove
