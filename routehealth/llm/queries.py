@@ -1,22 +1,46 @@
 """Each corpus operator applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routehealth.llm.bpe import encode_and_decode, read_vocabulary
+from routehealth.llm.decontamination import flag_contaminated
+from routehealth.llm.jaccard import jaccard_join
 from routehealth.llm.languages import fit_languages, identify_languages
+from routehealth.llm.lines import dedup_lines
+from routehealth.llm.pii import find_personal_data
+from routehealth.llm.pii_labelers import BASE_KINDS
 from routehealth.llm.quality import assess_quality, trusted_documents
 from routehealth.llm.sharding import ShardTree, assign_shards
 from routehealth.llm.substrings import dedup_substrings
+from routehealth.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls
 
 FOLDS = 5
 
+CRAWL_RULES = (
+    UrlRule(ALLOW, "org"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return jaccard_join(corpus_table(spark, data_dir, "documents"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document without the lines that occur earlier, exactly or nearly."""
+    return dedup_lines(corpus_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document, trusting those that ``labels`` calls good and not toxic."""
     docs = corpus_table(spark, data_dir, "documents")
@@ -36,6 +60,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's spans as ``kind:start:end``, and count and digest the base ones."""
+    base = F.filter("spans", lambda span: span["base"])
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(parts, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    return find_personal_data(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[counted(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds an item of ``benchmark``, and which."""
+    docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded bytes."""
     coded = encode_and_decode(corpus_table(spark, data_dir, "documents"), read_vocabulary())
@@ -52,6 +101,11 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_substrings(corpus_table(spark, data_dir, "documents"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by ``CRAWL_RULES``, or else by its host's reputation."""
+    return filter_urls(corpus_table(spark, data_dir, "pages"), CRAWL_RULES)
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents to eight shards, in two regions of two racks each.
 
