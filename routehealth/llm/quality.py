@@ -27,15 +27,19 @@ class QualityRule:
     """The limits that a document must meet.
 
     Text that is equally likely under both models scores 0. ``min_score`` lies a little below
-    that, so that a corpus without junk loses nothing to noise. ``pseudo_count`` is added to every
-    bucket, at the scale of the trusted counts, which pulls the weight of a rare n-gram to 0.
+    that, so that a corpus without junk loses nothing to noise.
+
+    The trusted model is smoothed towards the raw one. It keeps the raw probability in a bucket
+    whose count is within ``standard_errors`` of what that predicts; otherwise a small trusted
+    set would condemn all that it happens not to contain. ``pseudo_count`` keeps ratios finite.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     min_score: float = -0.1
     buckets: int = 2**16
-    pseudo_count: float = 2.0
+    standard_errors: float = 2.0
+    pseudo_count: float = 0.5
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -50,10 +54,13 @@ def fit_log_ratios(raw: DataFrame, trusted: DataFrame, rule: QualityRule) -> lis
     if not any(raw_counts):
         return [0.0] * rule.buckets
     scale = sum(trusted_counts) / sum(raw_counts)
-    return [
-        math.log((found + rule.pseudo_count) / (overall * scale + rule.pseudo_count))
-        for found, overall in zip(trusted_counts, raw_counts)
-    ]
+
+    def log_ratio(found: int, expected: float) -> float:
+        if abs(found - expected) <= rule.standard_errors * math.sqrt(expected):
+            return 0.0
+        return math.log((found + rule.pseudo_count) / (expected + rule.pseudo_count))
+
+    return [log_ratio(found, overall * scale) for found, overall in zip(trusted_counts, raw_counts)]
 
 
 def assess_quality(
