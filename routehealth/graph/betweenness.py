@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from routehealth.graph.links import LinkGraph, links_among
 from routehealth.operators.joins import skew_join
 from routehealth.operators.ordered import OrderedRows
-from routehealth.scratch import materialize, measured
+from routehealth.scratch import keeps_only_result, materialize, measured, release
 
 # The tolerance spans this many standard errors of the least certain estimate possible.
 STANDARD_ERRORS = 4
 
 
+@keeps_only_result
 def betweenness(graph: LinkGraph, tolerance: float = 0.02, seed: int = 0) -> DataFrame:
     """Estimate each node's mean share of the shortest paths between two other nodes."""
     numbered = OrderedRows(graph.nodes, [], ["ip"]).running({"id": F.lit(1)}, exclusive=True)
@@ -72,14 +73,18 @@ def _inner_nodes(ends: DataFrame, steps: DataFrame, seed: int) -> DataFrame:
     A search keeps a row for each node it has seen from either end. A row of the frontier
     has the number of shortest ``paths`` from its end and one of them, drawn uniformly.
     """
-    seen = ends.selectExpr("*", "1d as paths", "array(id) as path")
+    seen = materialize(ends.selectExpr("*", "1d as paths", "array(id) as path"))
     found = []
     while True:
-        seen, progress = measured(_compare_frontiers(seen, seed), open=F.count("extending"))
-        found.append(seen.selectExpr("explode(inner) as id"))
+        searches, progress = measured(_compare_frontiers(seen, seed), open=F.count("next_end"))
+        found.append(searches.selectExpr("explode(inner) as id"))
         if not progress["open"]:
             return reduce(DataFrame.union, found)
-        seen = _extend(seen.where("extending is not null"), steps, seed)
+        # One row for each pair, whose number depends on the tolerance alone.
+        going_on = F.broadcast(searches.where("next_end is not null").select("pair", "next_end"))
+        marked = seen.join(going_on, "pair").withColumn("extending", F.expr("forward = next_end"))
+        superseded, seen = seen, materialize(_extend(marked, steps, seed))
+        release(superseded)
 
 
 def _extend(seen: DataFrame, steps: DataFrame, seed: int) -> DataFrame:
@@ -100,7 +105,6 @@ def _extend(seen: DataFrame, steps: DataFrame, seed: int) -> DataFrame:
     on_frontier = "count(paths) = count(*)"
     return (
         kept.union(reached)
-        .repartition("pair")
         .groupBy("pair", "id", "forward")
         .agg(
             F.expr("max(fanout) as fanout"),
@@ -111,30 +115,33 @@ def _extend(seen: DataFrame, steps: DataFrame, seed: int) -> DataFrame:
 
 
 def _compare_frontiers(seen: DataFrame, seed: int) -> DataFrame:
-    """Mark the end of each search that is ``extending`` next.
+    """Return one row for each search, by aggregates, so that a wide frontier spans many tasks.
 
-    Of a search whose frontiers meet, one row remains, with the ``inner`` nodes of its path.
-    Nothing remains of a search with an end that has nowhere left to go.
+    If the frontiers meet, the row has the ``inner`` nodes of the path. Otherwise ``next_end``
+    tells whether to go forward, and is null if an end has nowhere left to go.
     """
-    # Searches are many and drawn at random, so none of them is a large share of the rows.
-    per_search = "over (partition by pair)"
-    meeting = _weighted_choice("id", "if(other.id = id, other.paths * paths, null)", seed)
-    inner = "array_except(concat(path, other.path), array(path[0], other.path[0]))"
+    ends = {"source": "forward", "target": "not forward"}
+    by_end = [
+        F.expr(f"first(if({is_end}, {name}, null), true) as {end}_{name}")
+        for end, is_end in ends.items()
+        for name in ("fanout", "paths", "path")
+    ]
+    inner = "array_except(concat(source_path, target_path), array(source_path[0], target_path[0]))"
+    draw = f"ln({_uniform(seed, 'pair', 'id')}) / (source_paths * target_paths)"
     return (
-        seen.selectExpr(
-            "*", "lag(struct(id, paths, path)) over (partition by pair order by id, forward) other"
-        )
-        .selectExpr(
-            "*",
-            f"{meeting} {per_search} as meeting",
-            f"sum(if(forward and paths > 0, fanout, 0)) {per_search} as ahead",
-            f"sum(if(not forward and paths > 0, fanout, 0)) {per_search} as behind",
+        seen.where("paths is not null")
+        .groupBy("pair", "id")
+        .agg(*by_end)
+        .groupBy("pair")
+        .agg(
+            F.expr(f"max_by({inner}, {draw}) as inner"),
+            F.sum("source_fanout").alias("ahead"),
+            F.sum("target_fanout").alias("behind"),
         )
-        .where("if(meeting is null, ahead > 0 and behind > 0, forward and id = meeting)")
         .selectExpr(
-            *seen.columns,
-            "if(meeting is null, forward = (ahead <= behind), null) as extending",
-            f"if(meeting is null, null, {inner}) as inner",
+            "pair",
+            "inner",
+            "if(inner is null and ahead > 0 and behind > 0, ahead <= behind, null) as next_end",
         )
     )
 

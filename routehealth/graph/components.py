@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from routehealth.graph.links import LinkGraph, both_ways, links_among, name_groups
 from routehealth.graph.paths import spread_minimum
 from routehealth.operators.joins import skew_join
-from routehealth.scratch import materialize, measured
+from routehealth.scratch import keeps_only_result, materialize, measured
 
 
+@keeps_only_result
 def connected_groups(graph: LinkGraph, kind: str = "group") -> DataFrame:
     """Group the nodes that links connect, whatever their direction.
 
@@ -51,6 +52,7 @@ def fault_islands(links: DataFrame, unhealthy: DataFrame) -> DataFrame:
     return connected_groups(LinkGraph(unhealthy, among), "island")
 
 
+@keeps_only_result
 def cyclic_groups(graph: LinkGraph) -> DataFrame:
     """Group the nodes that can reach each other: the strongly connected components.
 

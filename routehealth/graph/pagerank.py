@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from routehealth.graph.links import STEPS_PER_WRITE, LinkGraph
 from routehealth.operators.joins import skew_join
-from routehealth.scratch import materialize, measured
+from routehealth.scratch import materialize, measured, release
 
 
 def pagerank(graph: LinkGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -22,18 +22,23 @@ def pagerank(graph: LinkGraph, iterations: int = 20, damping: float = 0.85) -> D
     )
     from_pool = nodes.select(F.lit(None), "ip", F.lit(1 / max(size["nodes"], 1)))
     receivers = F.expr("if(leaving is null, array(to_ip, null), array(to_ip))")
+    # The pool also hands out the restart term, so it must keep its row when nothing feeds it.
+    pool_stays = nodes.sparkSession.range(1, numPartitions=1).selectExpr("null", "null", "0d")
     edges = materialize(
-        skew_join(along_links.union(from_pool), nodes.toDF("to_ip", "leaving"), "to_ip").select(
-            "from_ip", F.explode(receivers).alias("to_ip"), "share"
-        )
+        skew_join(along_links.union(from_pool), nodes.toDF("to_ip", "leaving"), "to_ip")
+        .select("from_ip", F.explode(receivers).alias("to_ip"), "share")
+        .union(pool_stays)
     )
 
     receiver = F.col("to_ip").alias("from_ip")
     restart = F.when(F.isnull("from_ip"), 1 - damping).otherwise(0)
     received = F.sum((damping * F.col("score") + restart) * F.col("share")).alias("score")
     scores = edges.where("from_ip is null").groupBy(receiver).agg(F.sum("share").alias("score"))
+    written = scores
     for iteration in range(1, iterations + 1):
         scores = skew_join(scores, edges, "from_ip").groupBy(receiver).agg(received)
         if iteration % STEPS_PER_WRITE == 0:
             scores = materialize(scores)
+            release(written)
+            written = scores
     return scores.where("from_ip is not null").withColumnRenamed("from_ip", "ip")

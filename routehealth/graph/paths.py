@@ -9,7 +9,7 @@ from routehealth.functions.addresses import HOME_ADDRESS, HOME_NAME
 from routehealth.graph.links import STEPS_PER_WRITE, LinkGraph
 from routehealth.operators.hop_logs import link_latency
 from routehealth.operators.joins import skew_join
-from routehealth.scratch import materialize, measured
+from routehealth.scratch import materialize, measured, release
 
 
 def spread_minimum(
@@ -36,11 +36,14 @@ def spread_minimum(
 
     state = start.selectExpr(*layers, "ip as from_ip", "value", "true as changed")
     while True:
+        superseded = state
         for _ in range(STEPS_PER_WRITE):
             offers = skew_join(state, edges, [*layers, "from_ip"]).where(active)
             state = offers.groupBy(*layers, receiver).agg(*outcome)
         state, progress = measured(state, changes=F.count_if("changed"))
+        release(superseded)
         if not progress["changes"]:
+            release(edges)
             return state.selectExpr(*layers, "from_ip as ip", "value")
 
 

@@ -5,54 +5,81 @@ node and the moves start again. Modularity discounts links by how busy their end
 the backbone does not pull the whole network into one zone.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routehealth.graph.links import LinkGraph, both_ways, links_among, name_groups
 from routehealth.operators.joins import skew_join
-from routehealth.scratch import materialize, measured
+from routehealth.scratch import keeps_only_result, measured, release
+
+# A smaller change of modularity may be an effect of the order of addition.
+_ROUNDING = 1e-12
 
 
-def network_zones(graph: LinkGraph, levels: int = 3, sweeps: int = 4) -> DataFrame:
+@keeps_only_result
+def network_zones(graph: LinkGraph, tolerance: float = 1e-3) -> DataFrame:
     """Return each node's zone, named by its smallest address, and that zone's size.
 
-    Zones are merged up to ``levels`` times, each time with up to ``sweeps`` sweeps of moves.
+    Nodes move, and zones merge, until all moves that are left promise less than ``tolerance``
+    of modularity together.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     members = graph.nodes.select("ip", F.col("ip").alias("label"))
     links = both_ways(graph.links)
-    for _ in range(levels):
+    while True:
         links, size = measured(
             links.groupBy("from_ip", "to_ip").agg(F.sum("weight").cast("double").alias("weight")),
             weight=F.sum("weight"),
         )
-        zones = _move_nodes(links, size["weight"], sweeps) if size["weight"] else None
+        zones = _move_nodes(links, size["weight"], tolerance) if size["weight"] else None
         if zones is None:
-            break
+            return name_groups(members, "zone")
         members = skew_join(members, zones.toDF("label", "zone"), "label", "left").select(
             "ip", F.coalesce("zone", "label").alias("label")
         )
         links = links_among(links, zones).selectExpr("from_zone from_ip", "to_zone to_ip", "weight")
-    return name_groups(members, "zone")
 
 
-def _move_nodes(links: DataFrame, total_weight: float, sweeps: int) -> DataFrame | None:
-    """Return ``(ip, zone)`` after the sweeps, or None if no node gains by moving."""
-    nodes = materialize(
-        links.groupBy(F.col("from_ip").alias("ip"))
-        .agg(F.sum("weight").alias("degree"))
-        .withColumn("zone", F.col("ip"))
-    )
-    moves: list[int] = []
-    while len(moves) < sweeps and moves[-2:] != [0, 0]:
-        swept = _sweep(links, nodes, total_weight, len(moves))
-        nodes, progress = measured(swept, moves=F.count_if("moved"))
-        moves.append(progress["moves"])
-    return nodes.select("ip", "zone") if any(moves) else None
+def _move_nodes(links: DataFrame, total_weight: float, tolerance: float) -> DataFrame | None:
+    """Return ``(ip, zone)`` once the moves have converged, or None if none raised modularity.
+
+    All nodes move at once, so good moves can spoil each other. A sweep is kept only if it raises
+    modularity; otherwise it is undone, and the next lets half as large a share of the nodes move.
+    """
+
+    def survey(nodes: DataFrame, sweep: int) -> tuple[DataFrame, dict[str, float]]:
+        return measured(
+            _best_moves(links, nodes, total_weight, seed=sweep // 2),
+            modularity=F.sum("contribution") / total_weight,
+            promise=2 * F.sum("promise") / total_weight,
+        )
+
+    degrees = links.groupBy(F.col("from_ip").alias("ip")).agg(F.sum("weight").alias("degree"))
+    nodes, best = survey(degrees.withColumn("zone", F.col("ip")), 0)
+    initial, share = best, 1.0
+    for sweep in count(1):
+        if share * best["promise"] < tolerance:
+            return None if best is initial else nodes.select("ip", "zone")
+        moves = F.shiftrightunsigned(F.xxhash64("ip", F.lit(sweep)), 32) < share * 2**32
+        zone = F.when(moves, F.col("upward" if sweep % 2 else "downward")).otherwise(F.col("zone"))
+        trial, outcome = survey(nodes.select("ip", "degree", zone.alias("zone")), sweep)
+        if outcome["modularity"] > best["modularity"] + _ROUNDING:
+            release(nodes)
+            nodes, best, share = trial, outcome, min(2 * share, 1.0)
+        else:
+            release(trial)
+            share /= 2
+
 
+def _best_moves(links: DataFrame, nodes: DataFrame, total_weight: float, seed: int) -> DataFrame:
+    """Add each node's ``contribution`` to modularity, its best moves, and what they ``promise``.
 
-def _sweep(links: DataFrame, nodes: DataFrame, total_weight: float, number: int) -> DataFrame:
-    """Move all nodes at once. So that two neighbours do not merely trade places, a sweep
-    allows moves in one direction of a random order of the zones, and the next in the other."""
+    So that two neighbours do not merely trade places, a sweep takes either the moves ``upward``
+    in a random order of the zones or those ``downward``. Staying counts as both.
+    """
     neighbours = skew_join(
         links.where("from_ip != to_ip"), nodes.selectExpr("ip as to_ip", "zone as choice"), "to_ip"
     ).selectExpr("from_ip as ip", "choice", "weight")
@@ -65,13 +92,17 @@ def _sweep(links: DataFrame, nodes: DataFrame, total_weight: float, number: int)
     choices = skew_join(skew_join(pull, volumes, "choice"), nodes, "ip")
 
     stays = F.expr("choice = zone")
-    shuffle = F.lit(number // 2)
-    allowed = (F.xxhash64("choice", shuffle) < F.xxhash64("zone", shuffle)) == bool(number % 2)
+    rises = F.xxhash64("choice", F.lit(seed)) > F.xxhash64("zone", F.lit(seed))
     others = F.expr("volume - if(choice = zone, degree, 0)")
     gain = F.col("weight") - F.col("degree") * others / total_weight
-    return (
-        choices.where(stays | allowed)
-        .groupBy("ip", "degree", "zone")
-        .agg(F.max(F.struct(gain, stays, "choice"))["choice"].alias("best"))
-        .selectExpr("ip", "degree", "best as zone", "best != zone as moved")
+    present = F.max(F.when(stays, gain))
+
+    def best(allowed: Column) -> Column:
+        return F.max(F.when(stays | allowed, F.struct(gain, stays, "choice")))["choice"]
+
+    return choices.groupBy("ip", "degree", "zone").agg(
+        present.alias("contribution"),
+        best(rises).alias("upward"),
+        best(~rises).alias("downward"),
+        (F.max(gain) - present).alias("promise"),
     )

@@ -1 +1,4 @@
 """Models fitted to telemetry, traces and modem polls."""
+
+# The iteration limit for MLlib that leaves it to the tolerance to end a fit.
+UNTIL_CONVERGED = 2**31 - 1

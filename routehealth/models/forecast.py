@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routehealth.models import UNTIL_CONVERGED
 from routehealth.operators.health import (
     DEFAULT_RULE,
     UNITS,
@@ -60,7 +61,7 @@ def fit_risk(training: DataFrame) -> Column:
     if labels["low"] == labels["high"]:
         return F.lit(float(labels["low"] or 0))
     features = [F.tanh(F.col(name) / width) for name in MARGINS for width in FEATURE_WIDTHS]
-    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=20, tol=1e-4)
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=UNTIL_CONVERGED)
     model = regression.fit(counted.withColumn("features", array_to_vector(F.array(*features))))
     terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routehealth.models import UNTIL_CONVERGED
 from routehealth.operators.modems import RX, SNR, TX, latest_polls, polls
 from routehealth.scratch import measured
 
@@ -71,8 +72,8 @@ def _assign_clusters(points: DataFrame, clusters: int, seed: int) -> DataFrame:
         place = F.array_position(F.lit(sorted(distinct)).cast("array<array<double>>"), profile)
         return points.withColumn("cluster", place.cast("int") - 1)
     featured = points.withColumn("features", array_to_vector(profile))
-    kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, solver="row")
-    return kmeans.setPredictionCol("cluster").fit(featured).transform(featured)
+    kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=UNTIL_CONVERGED)
+    return kmeans.setSolver("row").setPredictionCol("cluster").fit(featured).transform(featured)
 
 
 def _squared_length(vector: list[Column]) -> Column:

@@ -13,6 +13,7 @@ from routehealth.graph.betweenness import betweenness
 from routehealth.graph.components import connected_groups
 from routehealth.graph.hierarchy import Hierarchy
 from routehealth.graph.links import route_graph
+from routehealth.graph.pagerank import pagerank
 from routehealth.graph.zones import network_zones
 from routehealth.operators.similarity import similar_routes
 from routehealth.plans import network
@@ -66,6 +67,49 @@ def test_betweenness_needs_three_nodes(spark):
     assert tuples(betweenness(route_graph(routes_of(spark, "a|b|a")))) == [("a", 0), ("b", 0)]
 
 
+@pytest.mark.parametrize(
+    "topologies", [["localhost|a|b|a"], ["a|b|c|a"], ["a"], ["a|b|a|b|c", "a|d"]]
+)
+def test_pagerank_equals_a_plain_power_iteration(spark, topologies):
+    paths = [topology.split("|") for topology in topologies]
+    nodes = sorted({hop for path in paths for hop in path})
+    weights = np.zeros((len(nodes), len(nodes)))
+    for start, end in (link for path in paths for link in pairwise(path)):
+        weights[nodes.index(start), nodes.index(end)] += 1
+    weights[weights.sum(axis=1) == 0] = 1
+    scores = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(20):
+        scores = 0.15 / len(nodes) + 0.85 * (scores / weights.sum(axis=1)) @ weights
+    found = dict(tuples(pagerank(route_graph(routes_of(spark, *topologies)))))
+    assert found == pytest.approx(dict(zip(nodes, scores)))
+    assert sum(found.values()) == pytest.approx(1)
+
+
+def sequential_louvain(paths):
+    """Move one node at a time until none gains, merge the zones, and repeat."""
+    zone_of = {hop: hop for path in paths for hop in path}
+    links = [link for path in paths for link in pairwise(path) if link[0] != link[1]]
+    while True:
+        graph = defaultdict(Counter)
+        for start, end in links:
+            graph[zone_of[start]][zone_of[end]] += 1
+            graph[zone_of[end]][zone_of[start]] += 1
+        zone, previous = {node: node for node in graph}, None
+        volume = {node: graph[node].total() for node in graph}
+        while zone != previous:
+            previous = dict(zone)
+            for node, neighbours in graph.items():
+                pull, share = Counter({zone[node]: 1e-9}), neighbours.total() / 2 / len(links)
+                for other, weight in neighbours.items():
+                    pull[zone[other]] += weight * (other != node)
+                volume[zone[node]] -= neighbours.total()
+                zone[node] = max(pull, key=lambda choice: pull[choice] - share * volume[choice])
+                volume[zone[node]] += neighbours.total()
+        if len(set(zone.values())) == len(zone):
+            return zone_of
+        zone_of = {hop: zone.get(node, node) for hop, node in zone_of.items()}
+
+
 def modularity(paths, zone):
     weights = Counter(link for path in paths for link in pairwise(path) if link[0] != link[1])
     total, inside, volume = sum(weights.values()), 0, defaultdict(int)
@@ -85,10 +129,11 @@ def test_zones_recover_meshes_that_share_a_hub(spark):
     assert zones["lonely"] == "lonely"
 
 
-def test_zones_of_the_sample_network_are_modular(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+def test_zones_converge_to_the_modularity_of_a_sequential_run(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
     zones = dict(tuples(network.network_zones(spark, data_dir), "ip", "zone_ip"))
-    assert modularity(read_paths(data_dir, "route_lines"), zones) > 0.55
+    paths = read_paths(data_dir, "route_lines")
+    assert modularity(paths, zones) > modularity(paths, sequential_louvain(paths)) - 0.01
 
 
 def test_a_long_chain_is_one_group(spark):
