@@ -11,6 +11,7 @@ from routehealth.functions.addresses import HOME_ADDRESS, HOME_LOCATION
 from routehealth.operators.health import DEFAULT_RULE, HealthRule
 from routehealth.plans.catalog import reports
 from routehealth.schemas import LOCATION_FIELDS
+from routehealth.sources.messages import EARLIEST
 from routehealth.streaming.runner import EVERY_TEN_SECONDS
 
 ARGUMENTS: dict[str, dict[str, Any]] = {
@@ -24,6 +25,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "messages": {"help": "Parquet files of telemetry messages"},
     "modem_readings": {"help": "folder in which Parquet files of modem readings arrive"},
     "hop_logs": {"help": "folder of hop log files"},
+    "payloads": {"help": "folder to which hop log files are delivered"},
     "route_files": {"help": "folder of route files"},
     "records": {"help": "JSON lines of plant devices"},
     "exports": {"help": "CSV files of modem readings"},
@@ -32,9 +34,10 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "addresses": {"nargs": "+", "help": "addresses of interest"},
     "device_ids": {"nargs": "+", "type": int, "help": "plant devices of interest"},
     "url": {"help": "JDBC connection address"},
-    "sql": {"help": "the query to run in that database"},
+    "sql": {"help": "the query to run"},
     "name": {"choices": sorted(reports()), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder of the Parquet tables"},
+    "--topic": {"default": "modems", "help": "the topic of messages in an outbox (%(default)s)"},
     "--split-by": {"help": "integer column by which to read in parallel"},
     "--packed": {"action": "store_true", "help": "every line starts with file_id|line_no|"},
     "--multiline": {"action": "store_true", "help": "quoted values may hold line breaks"},
@@ -46,6 +49,15 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     },
     "--every": {"default": EVERY_TEN_SECONDS["processingTime"], "help": "batch interval"},
     "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
+    "--start": {"default": EARLIEST, "help": "where a first run begins: a seq, or Kafka offsets"},
+    "--option": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("KEY", "VALUE"),
+        "help": "a further option for the source",
+    },
+    "--batch-limit": {"type": int, "default": 10**8, "help": "the most messages in one batch"},
     "--last-n": {"type": int, "default": DEFAULT_RULE.last_n, "help": "readings to average"},
     "--max-strength": {"type": Decimal, "default": DEFAULT_RULE.max_strength},
     "--min-noise": {"type": Decimal, "default": DEFAULT_RULE.min_noise},

@@ -5,24 +5,34 @@ from argparse import Namespace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routehealth.cli.arguments import RULE, command, health_rule
 from routehealth.functions.addresses import Home
-from routehealth.jobs import plant, topology
-from routehealth.jobs.devices import rebuild_device_table
-from routehealth.jobs.store import open_store
+from routehealth.functions.text import WHITESPACE, pipe_line
+from routehealth.jobs import devices, plant, topology
+from routehealth.jobs.store import open_store, query_store, stored_table
 from routehealth.operators.devices import entered_addresses, lookup_devices
+from routehealth.operators.health import latest_device_state
+from routehealth.operators.history import attribute_history
+from routehealth.operators.locations import latest_locations
 from routehealth.operators.route_status import routes_through
-from routehealth.operators.routes import parse_routes
+from routehealth.operators.routes import link_usage, parse_routes
 from routehealth.operators.telemetry import encode_messages, parse_telemetry
 from routehealth.operators.views import count_by
 from routehealth.plans.catalog import reports
-from routehealth.schemas import CAPTURE_SCHEMA, GEO_RESPONSE_SCHEMA, MESSAGE_SCHEMA
-from routehealth.scratch import materialize
+from routehealth.schemas import (
+    CAPTURE_SCHEMA,
+    EQUIPMENT_TYPES,
+    GEO_RESPONSE_SCHEMA,
+    MALFORMED,
+    MESSAGE_SCHEMA,
+)
 from routehealth.sinks.messages import publish_to_outbox, publish_to_topic
 from routehealth.sources.database import read_query
 from routehealth.sources.exports import read_equipment_readings
 from routehealth.sources.messages import KAFKA_PREFIX
+from routehealth.sources.text import read_route_strings
 
 
 @command("captures", "geo_responses", "output")
@@ -65,15 +75,59 @@ def route_status(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("messages", "store", *RULE)
 def rebuild_devices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the device table by one rebuilt from the whole message history."""
-    readings = parse_telemetry(spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages), "drop")
     table = open_store(spark, args.store).devices
-    return rebuild_device_table(readings, table.location, health_rule(args))
+    return devices.rebuild_device_table(_readings(spark, args), table.location, health_rule(args))
+
+
+@command("messages", "store")
+def upsert_devices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace each reporting device's stored row by its last reading."""
+    table = open_store(spark, args.store).devices
+    devices.upsert_devices(table, _readings(spark, args))
+    return table.read()
+
+
+@command("messages", "store", *RULE)
+def upsert_health(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set only the stored health of each reporting device."""
+    table = open_store(spark, args.store).devices
+    devices.upsert_health(table, latest_device_state(_readings(spark, args), health_rule(args)))
+    return table.read()
+
+
+@command("messages", "store")
+def build_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store each version of every device's location and owner."""
+    history = attribute_history(_readings(spark, args))
+    return stored_table(spark, args.store, "device_history").replace(history)
+
+
+@command("route_files", "store", "--packed")
+def build_links(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the directed links of route files, with their use."""
+    links = link_usage(read_route_strings(spark, args.route_files, args.packed))
+    return stored_table(spark, args.store, "links").replace(links)
+
+
+@command("geo_responses", "store")
+def build_locations(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the latest location of every address."""
+    responses = spark.read.schema(GEO_RESPONSE_SCHEMA).parquet(args.geo_responses)
+    return stored_table(spark, args.store, "locations").replace(latest_locations(responses))
+
+
+@command("store", "sql")
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer a SQL query that names the stored tables."""
+    return query_store(spark, args.store, args.sql)
 
 
 @command("store", "addresses")
 def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch the stored rows of some addresses."""
-    return lookup_devices(open_store(spark, args.store).devices.read(), _entered(spark, args))
+    typed = F.col("ip").isin([address.strip(WHITESPACE) for address in args.addresses])
+    stored = open_store(spark, args.store).devices.read().where(typed)
+    return lookup_devices(stored, _entered(spark, args))
 
 
 @command("store", "addresses")
@@ -88,17 +142,24 @@ def route_map(spark: SparkSession, args: Namespace) -> DataFrame:
 def publish_devices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the stored devices as telemetry messages."""
     messages = encode_messages(open_store(spark, args.store).devices.read())
-    if not args.destination.startswith(KAFKA_PREFIX):
-        return publish_to_outbox(messages, args.destination, f"devices-{uuid.uuid4().hex}")
-    brokers, _, topic = args.destination.removeprefix(KAFKA_PREFIX).partition("/")
-    publish_to_topic(messages, brokers, topic)
-    return messages
+    return _publish(messages, args.destination, "devices")
+
+
+@command("exports", "destination", "--multiline", "--topic")
+def publish_modems(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish modem exports as 25-field messages. A malformed line is passed on as it is."""
+    readings = read_equipment_readings(spark, args.exports, args.multiline)
+    payload = F.coalesce(MALFORMED, pipe_line(*EQUIPMENT_TYPES))
+    messages = encode_messages(readings.withColumn("line", payload), ["line"], key="equip_addr")
+    return _publish(messages.withColumn("topic", F.lit(args.topic)), args.destination, "modems")
 
 
 @command("records", "store")
 def load_plant(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load JSON records into the plant table and count its devices by type."""
-    return count_by(plant.load_plant(spark, args.records, args.store), "device_type", "devices")
+    table = plant.load_plant(spark, args.records, args.store)
+    plant.refresh_plant_lookup(spark, args.store)
+    return count_by(table, "device_type", "devices")
 
 
 @command("exports", "store", "--multiline")
@@ -110,17 +171,17 @@ def load_equipment(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("exports", "export_name", "store", "--multiline")
 def merge_modems(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a modem export into the table of each modem's latest poll."""
-    readings = materialize(read_equipment_readings(spark, args.exports, args.multiline))
-    return plant.merge_modem_export(readings, args.store, args.export_name)
+    readings = read_equipment_readings(spark, args.exports, args.multiline)
+    table = plant.merge_modem_export(readings, args.store, args.export_name)
+    plant.refresh_plant_lookup(spark, args.store)
+    return table
 
 
 @command("store", "device_ids")
 def plant_walk(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the devices upstream of some plant devices, from the plant and modem tables."""
     entered = spark.createDataFrame(pa.table({"device_id": args.device_ids}))
-    devices = plant.plant_table(spark, args.store).read()
-    modems = plant.modem_table(spark, args.store).read()
-    return plant.publish_upstream_view(devices, modems, entered)
+    return plant.publish_upstream_view(plant.stored_upstream_walk(entered, args.store))
 
 
 @command("url", "sql", "--split-by")
@@ -135,6 +196,18 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return reports()[args.name](spark, args.data_dir)
 
 
+def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
+    return parse_telemetry(spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages), "drop")
+
+
+def _publish(messages: DataFrame, destination: str, kind: str) -> DataFrame:
+    if not destination.startswith(KAFKA_PREFIX):
+        return publish_to_outbox(messages, destination, f"{kind}-{uuid.uuid4().hex}")
+    brokers, _, topic = destination.removeprefix(KAFKA_PREFIX).partition("/")
+    publish_to_topic(messages, brokers, topic)
+    return messages
+
+
 def _entered(spark: SparkSession, args: Namespace) -> DataFrame:
     request = pa.table({"request_id": [0], "ips": [args.addresses]})
     return entered_addresses(spark.createDataFrame(request)).select("ip")

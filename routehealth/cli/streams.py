@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from routehealth.cli.arguments import RULE, command, health_rule
+from routehealth.functions.addresses import Home
+from routehealth.jobs.plant import plant_table
 from routehealth.jobs.store import open_store
 from routehealth.operators.locations import latest_locations
 from routehealth.operators.routes import distinct_routes, parse_routes, route_dependence
@@ -14,15 +16,17 @@ from routehealth.scratch import materialize
 from routehealth.sinks.tables import NothingWrittenError
 from routehealth.sources.messages import read_folder_stream, read_message_stream
 from routehealth.sources.text import read_route_strings
-from routehealth.streaming import health, landing, routes, signals, traces
+from routehealth.streaming import health, landing, plant, routes, signals, traces
+from routehealth.streaming.backlog import limited
 from routehealth.streaming.runner import UNTIL_CAUGHT_UP, RunningJob
 
-FEED = ("source", "topics")
+FEED = ("source", "topics", "--start", "--option")
+HEALTH = (*RULE, "--batch-limit")
 SCHEDULE = ("--every", "--once")
 JOB = ("location", *SCHEDULE)
 
 
-@command(*FEED, "store", *SCHEDULE, *RULE)
+@command(*FEED, "store", *SCHEDULE, *HEALTH)
 def monitor(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Keep the device table current from the telemetry stream."""
     return _track(health.run_health_monitor, spark, Namespace(location=args.store, **vars(args)))
@@ -34,13 +38,19 @@ def subscribe(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return _run(landing.land_messages, args, _messages(spark, args), args.topics)
 
 
-@command(*FEED, *JOB, *RULE)
+@command(*FEED, *JOB, *HEALTH)
+def catch_up(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Work off waiting messages in bounded batches, logging the batch and health of each."""
+    return _track(health.catch_up, spark, args)
+
+
+@command(*FEED, *JOB, *HEALTH)
 def preview(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Print the first readings of every batch and the state after each of them."""
     return _track(health.preview_stream, spark, args)
 
 
-@command(*FEED, *JOB, *RULE, "--idle-seconds")
+@command(*FEED, *JOB, *HEALTH, "--idle-seconds")
 def track_health(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Log each device's health after every reading."""
     if args.idle_seconds is None:
@@ -48,24 +58,23 @@ def track_health(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return _track(health.track_with_idle_timeout, spark, args, idle_seconds=args.idle_seconds)
 
 
-@command(*FEED, "store", *JOB, *RULE)
+@command(*FEED, "store", *JOB, *HEALTH)
 def track_stored(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Track each device's health, starting from the signals in the device table."""
     devices = open_store(spark, args.store).devices.read()
     return _track(health.track_from_stored_devices, spark, args, devices=devices)
 
 
-@command(*FEED, *JOB, *RULE)
+@command(*FEED, *JOB, *HEALTH)
 def track_providers(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Keep a roll-up of device health by provider and country."""
     return _track(health.track_provider_health, spark, args)
 
 
-@command(*FEED, "store", *JOB, *RULE)
+@command(*FEED, "store", *JOB, *HEALTH)
 def track_routes(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Keep the health of every stored route current."""
-    # Copies, because a monitor that runs on the same store frees the versions it supersedes.
-    devices, topology = (materialize(table.read()) for table in open_store(spark, args.store))
+    devices, topology = (table.read() for table in open_store(spark, args.store))
     stored = parse_routes(topology)
     return _track(routes.track_route_health, spark, args, routes=stored, devices=devices)
 
@@ -83,6 +92,16 @@ def track_modems(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return _run(signals.track_modem_health, args, readings)
 
 
+@command(*FEED, "store", *SCHEDULE)
+def monitor_plant(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Keep each plant device's share of weak modems current from the modem messages."""
+    devices = plant_table(spark, args.store)
+    if not devices.exists():
+        raise FileNotFoundError(f"load the plant into {args.store} first")
+    messages, at_store = _messages(spark, args), Namespace(location=args.store, **vars(args))
+    return _run(plant.track_plant_health, at_store, messages, materialize(devices.read()))
+
+
 @command(*FEED, "route_files", *JOB)
 def tag_readings(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Log each reading with the routes and destinations that depend on its device."""
@@ -90,20 +109,27 @@ def tag_readings(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return _run(routes.tag_readings_with_routes, args, _messages(spark, args), dependence)
 
 
-@command(*FEED, "route_files", *JOB, *RULE)
+@command(*FEED, "route_files", *JOB, *HEALTH)
 def alert(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Raise and clear alerts, tagged with every route through the device."""
-    return _track(routes.alert_on_routes, spark, args, routes=materialize(_route_map(spark, args)))
+    return _track(routes.alert_on_routes, spark, args, routes=_route_map(spark, args))
 
 
 @command("captures", "geo_responses", *JOB)
 def trace_requests(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Deliver the located hop lines of each trace as its capture arrives."""
-    responses = spark.read.schema(GEO_RESPONSE_SCHEMA).parquet(args.geo_responses)
-    locations = materialize(latest_locations(responses))
+    locations = _locations(spark, args)
     return _run(traces.deliver_trace_requests, args, _captures(spark, args), locations)
 
 
+@command("captures", "geo_responses", "payloads", "store", *SCHEDULE, "--home")
+def discover_routes(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Deliver arriving traces as hop log files and merge their routes into the store."""
+    inputs = _captures(spark, args), _locations(spark, args), args.payloads
+    at_store = Namespace(location=args.store, **vars(args))
+    return _run(traces.discover_routes, at_store, *inputs, home=Home(args.home))
+
+
 @command("captures", *JOB, "--home")
 def register_links(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Register every traced link with its first and last sighting."""
@@ -127,6 +153,8 @@ def _run(
 ) -> DataFrame | None:
     """Run a job to its end and return its output, or None if it has not had a batch yet."""
     trigger = UNTIL_CAUGHT_UP if args.once else {"processingTime": args.every}
+    if "batch_limit" in args:
+        trigger = limited(trigger, args.batch_limit)
     running = job(*inputs, location=args.location, trigger=trigger, **options)
     try:
         return running.finish()
@@ -141,12 +169,17 @@ def _track(
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_message_stream(spark, args.source, args.topics)
+    return read_message_stream(spark, args.source, args.topics, args.start, **dict(args.option))
 
 
 def _captures(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_folder_stream(spark, args.captures, CAPTURE_SCHEMA)
 
 
+def _locations(spark: SparkSession, args: Namespace) -> DataFrame:
+    responses = spark.read.schema(GEO_RESPONSE_SCHEMA).parquet(args.geo_responses)
+    return materialize(latest_locations(responses))
+
+
 def _route_map(spark: SparkSession, args: Namespace) -> DataFrame:
     return distinct_routes(read_route_strings(spark, args.route_files))

@@ -27,6 +27,16 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path_type(self.child(name)))
 
+    def size(self, name: str) -> int:
+        """Return the bytes of a file, or of all files below a subfolder."""
+        return self._files.getContentSummary(self._path_type(self.child(name))).getLength()
+
+    def move(self, name: str, path: str) -> None:
+        """Move an entry to a path of the same file system that does not exist yet."""
+        source, target = self._path_type(self.child(name)), self._path_type(path)
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"cannot move {self.child(name)} to {path}")
+
     def make(self, name: str, temporary: bool = False) -> str:
         """Make a new subfolder. A temporary one disappears when the application ends."""
         if self.holds(name):

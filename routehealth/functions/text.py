@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from routehealth.schemas import SIGNAL_TYPE
 
 WHITESPACE = " \t\r\n\x0b\x0c"
+_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
 
 # Spark's casts also accept padding, "NaN", "1f" and the like, so the form is checked first.
 _DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -26,12 +27,23 @@ def pipe_line(*values: Column | str) -> Column:
 
 
 def escape_breaks(text: Column | str) -> Column:
-    """Percent-encode line feeds, and the percent sign, so that any text fits on one line."""
-    return F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+    """Percent-encode line breaks, and the percent sign, so that any text fits on one line."""
+    for character, code in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(code))
+    return text
 
 
 def restore_breaks(text: Column | str) -> Column:
-    return F.replace(F.replace(text, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+    for character, code in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(code), F.lit(character))
+    return text
+
+
+def blanked(text: Column, characters: str) -> Column:
+    """Write a space for each of ``characters``."""
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return text
 
 
 def trimmed(text: Column | str, characters: str = WHITESPACE) -> Column:

@@ -9,7 +9,7 @@ sequence of moves. Work is thus the number of devices times the logarithm of the
 devices are never paired with all their ancestors.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,14 +63,7 @@ class Hierarchy:
 
         ``details`` has a row for every device, whose columns are added.
         """
-        walks = starts.selectExpr("device_id as start_device_id", "device_id", "0L as steps")
-        for moves in self._moves_around_cycles():
-            walks = (
-                skew_join(walks, moves, "device_id")
-                .groupBy("start_device_id", F.col("target").alias("device_id"))
-                .agg(F.expr("min(steps + distance) as steps"))
-            )
-        return skew_join(walks, details, "device_id")
+        return follow_chains(starts, self.moves_along_chains(), details)
 
     def roll_up(self, values: DataFrame, folds: Mapping[str, Callable[[str], Column]]) -> DataFrame:
         """Fold, for each device, the ``values`` rows of all devices whose chain holds it.
@@ -96,7 +89,7 @@ class Hierarchy:
     def highest(self, marked: DataFrame) -> DataFrame:
         """Keep the rows of ``marked`` whose chain holds no other marked device."""
         above = marked.selectExpr("device_id as target", "device_id as low", "device_id as high")
-        for moves in self._moves_around_cycles():
+        for moves in self.moves_along_chains():
             above = (
                 skew_join(moves, above, "target")
                 .groupBy(F.col("device_id").alias("target"))
@@ -105,14 +98,29 @@ class Hierarchy:
         alone = above.where("low = high").selectExpr("target as device_id")
         return marked.join(alone, "device_id", "left_semi")
 
-    def _moves_around_cycles(self) -> list[DataFrame]:
-        """Add the last jump, which a chain may need to both reach a cycle and go around it."""
+    def moves_along_chains(self) -> list[DataFrame]:
+        """Return the tables of moves that together lead to every device of a chain.
+
+        They include the last jump, which a chain may need to both reach a cycle and go around it.
+        """
         if self._on_cycles is None:
             return self._moves
         last = _moves(self._jumps, "array(device_id, jump)", STRIDE ** len(self._moves))
         return [*self._moves, last]
 
 
+def follow_chains(starts: DataFrame, tables: Sequence[DataFrame], details: DataFrame) -> DataFrame:
+    """Do as ``Hierarchy.chains`` with tables of moves that may have been stored."""
+    walks = starts.selectExpr("device_id as start_device_id", "device_id", "0L as steps")
+    for moves in tables:
+        walks = (
+            skew_join(walks, moves, "device_id")
+            .groupBy("start_device_id", F.col("target").alias("device_id"))
+            .agg(F.expr("min(steps + distance) as steps"))
+        )
+    return skew_join(walks, details, "device_id")
+
+
 def _lengthen(jumps: DataFrame) -> DataFrame:
     """Take ``STRIDE`` jumps in a row, listing in ``stops`` the device at which each begins."""
     passed = F.struct("jump", "lowest_id", "top_device_id", "depth", "rooted")

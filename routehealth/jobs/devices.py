@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from routehealth.operators.health import DEFAULT_RULE, HEALTHY, HealthRule, latest_device_state
 from routehealth.schemas import DEVICE_FIELDS, MESSAGE_FIELDS
+from routehealth.scratch import materialize, released_afterwards
 from routehealth.sinks.tables import KeyedTable, Table
 
 
@@ -16,15 +17,18 @@ def upsert_devices(table: KeyedTable, readings: DataFrame) -> None:
 
 def upsert_health(table: KeyedTable, updates: DataFrame) -> None:
     """Set ``health_status`` by ``ip``. An unknown address gets a row that is otherwise null."""
-    updates = updates.select("ip", "health_status")
-    stored = table.read().drop("health_status")
-    table.upsert(updates.join(stored, "ip", "left").select(*DEVICE_FIELDS))
+    with released_afterwards():
+        updates = materialize(updates.select("ip", "health_status"))
+        stored = table.read_matching(updates).drop("health_status")
+        table.upsert(updates.join(stored, "ip", "left").select(*DEVICE_FIELDS))
 
 
 def rebuild_device_table(
     readings: DataFrame, location: str, rule: HealthRule = DEFAULT_RULE
 ) -> DataFrame:
     """Replace the table at ``location`` by one row per device of the whole history."""
-    counts = readings.groupBy("ip").agg(F.count("*").alias("readings"))
-    latest = latest_device_state(readings, rule).selectExpr(*DEVICE_FIELDS, "seq as last_seq")
-    return Table(readings.sparkSession, location).replace(latest.join(counts, "ip"))
+    with released_afterwards():
+        parsed = materialize(readings.select("seq", *MESSAGE_FIELDS))
+        counts = parsed.groupBy("ip").agg(F.count("*").alias("readings"))
+        latest = latest_device_state(parsed, rule).selectExpr(*DEVICE_FIELDS, "seq as last_seq")
+        return Table(readings.sparkSession, location).replace(latest.join(counts, "ip"))

@@ -1,27 +1,26 @@
 """Loading the cable plant and its modem exports."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routehealth.graph.hierarchy import Hierarchy
-from routehealth.graph.plant import upstream_walk
+from routehealth.graph.plant import served_by, upstream_walk
+from routehealth.jobs.store import stored_table
 from routehealth.operators.modems import latest_polls, unusable_readings, usable_readings
-from routehealth.schemas import PLANT_SCHEMA
-from routehealth.scratch import materialize
+from routehealth.schemas import EQUIPMENT_SCHEMA
+from routehealth.scratch import materialize, released_afterwards
 from routehealth.sinks.tables import AppendLog, KeyedTable, Table
 from routehealth.sources.exports import read_equipment_readings, read_plant_records
 
 
 def plant_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, f"{location}/plant", ["device_id"], PLANT_SCHEMA)
-
-
-def equipment_table(spark: SparkSession, location: str) -> Table:
-    return Table(spark, f"{location}/equipment")
+    return stored_table(spark, location, "plant_devices")
 
 
 def modem_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, f"{location}/modems", ["equip_addr"])
+    return stored_table(spark, location, "modems")
 
 
 def load_plant(spark: SparkSession, records: str, location: str) -> DataFrame:
@@ -46,9 +45,9 @@ def load_equipment(
 
     The other rows go to ``<location>/rejected_equipment`` with their reason.
     """
-    readings = materialize(read_equipment_readings(spark, exports, multiline))
+    readings = read_equipment_readings(spark, exports, multiline)
     Table(spark, f"{location}/rejected_equipment").replace(unusable_readings(readings))
-    return equipment_table(spark, location).replace(usable_readings(readings))
+    return stored_table(spark, location, "equipment").replace(usable_readings(readings))
 
 
 def merge_modem_export(readings: DataFrame, location: str, name: str) -> DataFrame:
@@ -69,9 +68,35 @@ def merge_modem_export(readings: DataFrame, location: str, name: str) -> DataFra
     return table.read()
 
 
-def publish_upstream_view(
-    devices: DataFrame, usable: DataFrame, entered: DataFrame, view: str = "upstream_devices"
-) -> DataFrame:
-    """Offer the devices upstream of each entered ``device_id`` as a view, and return it."""
-    materialize(upstream_walk(Hierarchy(devices), usable, entered)).createOrReplaceTempView(view)
-    return devices.sparkSession.table(view)
+def refresh_plant_lookup(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Return the stored moves through the plant and its roll-up of modems.
+
+    They are computed again only if the plant or modem table has been written since.
+    """
+    devices, modems = plant_table(spark, location), modem_table(spark, location)
+    moves = Table(spark, f"{location}/plant_moves")
+    rollup = stored_table(spark, location, "plant_rollup")
+    label = f"plant-{devices.version()}-modems-{modems.version()}"
+    if not rollup.has(label):
+        no_polls = usable_readings(spark.createDataFrame([], EQUIPMENT_SCHEMA).limit(0))
+        with released_afterwards():
+            plant = Hierarchy(materialize(devices.read()))
+            tables = enumerate(plant.moves_along_chains())
+            numbered = [table.withColumn("table_no", F.lit(number)) for number, table in tables]
+            moves.replace(reduce(DataFrame.union, numbered))
+            rollup.replace(served_by(plant, modems.read() if modems.exists() else no_polls), label)
+    return moves.read(), rollup.read()
+
+
+def stored_upstream_walk(entered: DataFrame, location: str) -> DataFrame:
+    """List the devices upstream of each entered ``device_id`` from the store's lookup tables."""
+    moves, served = refresh_plant_lookup(entered.sparkSession, location)
+    last = moves.select(F.max("table_no")).first()[0] or 0
+    tables = [moves.where(F.col("table_no") == number) for number in range(last + 1)]
+    return upstream_walk(tables, served, entered)
+
+
+def publish_upstream_view(walk: DataFrame, view: str = "upstream_devices") -> DataFrame:
+    """Offer the result of an upstream walk as a view, and return it."""
+    materialize(walk).createOrReplaceTempView(view)
+    return walk.sparkSession.table(view)

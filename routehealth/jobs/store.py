@@ -1,13 +1,41 @@
-"""The two stored tables that the dashboard reads."""
+"""The store: the lasting tables under one location, and SQL over them."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routehealth.schemas import DEVICE_SCHEMA, TOPOLOGY_SCHEMA
+from routehealth.schemas import DEVICE_SCHEMA, PLANT_SCHEMA, TOPOLOGY_SCHEMA
 from routehealth.sinks.tables import KeyedTable
 
 
+class Layout(NamedTuple):
+    """Where a stored table lies. One without keys is only ever replaced as a whole."""
+
+    folder: str
+    keys: tuple[str, ...] = ()
+    schema: str | None = None
+
+
+# The stored tables by their SQL names.
+TABLES = {
+    "device_info": Layout("devices", ("ip",), DEVICE_SCHEMA),
+    "device_topology": Layout("topology", ("topology",), TOPOLOGY_SCHEMA),
+    "device_history": Layout("history"),
+    "route_traces": Layout(
+        "route_traces",
+        ("topology",),
+        f"{TOPOLOGY_SCHEMA}, is_new boolean, traces bigint, located_hops bigint",
+    ),
+    "links": Layout("links"),
+    "locations": Layout("locations"),
+    "plant_devices": Layout("plant", ("device_id",), PLANT_SCHEMA),
+    "plant_health": Layout("plant_health", ("device_id",)),
+    "plant_rollup": Layout("plant_rollup"),
+    "equipment": Layout("equipment"),
+    "modems": Layout("modems", ("equip_addr",)),
+}
+
+
 class Store(NamedTuple):
     """The device table, keyed by address, and the topology table, keyed by the whole route."""
 
@@ -15,12 +43,16 @@ class Store(NamedTuple):
     topology: KeyedTable
 
 
+def stored_table(spark: SparkSession, location: str, name: str) -> KeyedTable:
+    """Open a table of the store at ``location`` by its SQL name."""
+    folder, keys, schema = TABLES[name]
+    return KeyedTable(spark, f"{location}/{folder}", keys, schema)
+
+
 def open_store(spark: SparkSession, location: str) -> Store:
-    """Open the tables at ``location``. One that does not exist yet reads as empty."""
-    return Store(
-        KeyedTable(spark, f"{location}/devices", ["ip"], DEVICE_SCHEMA),
-        KeyedTable(spark, f"{location}/topology", ["topology"], TOPOLOGY_SCHEMA),
-    )
+    """Open the dashboard's two tables. One that does not exist yet reads as empty."""
+    names = ("device_info", "device_topology")
+    return Store(*[stored_table(spark, location, name) for name in names])
 
 
 def create_device_tables(
@@ -34,3 +66,19 @@ def create_device_tables(
     store.devices.create(devices)
     store.topology.create(topology)
     return store
+
+
+def register_views(spark: SparkSession, location: str) -> list[str]:
+    """Offer every table that exists in the store as a view of its present rows; list the names."""
+    tables = {name: stored_table(spark, location, name) for name in TABLES}
+    names = [name for name, table in tables.items() if table.exists()]
+    for name in names:
+        tables[name].read().createOrReplaceTempView(name)
+    return names
+
+
+def query_store(spark: SparkSession, location: str, sql: str) -> DataFrame:
+    """Answer a query that names the store's tables."""
+    if not register_views(spark, location):
+        raise FileNotFoundError(f"there is no store at {location}")
+    return spark.sql(sql)

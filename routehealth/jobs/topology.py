@@ -5,20 +5,35 @@ from pyspark.sql import functions as F
 
 from routehealth.functions.addresses import Home
 from routehealth.jobs.store import create_device_tables, open_store
-from routehealth.operators.health import DEFAULT_RULE, HealthRule, latest_device_state
-from routehealth.operators.hop_logs import alias_home_node, assign_route_ids, build_routes
+from routehealth.operators.health import (
+    DEFAULT_RULE,
+    HealthRule,
+    last_readings_and_rejects,
+    latest_device_state,
+)
+from routehealth.operators.hop_logs import (
+    alias_home_node,
+    assign_route_ids,
+    build_routes,
+    parse_hop_lines,
+)
 from routehealth.operators.locations import enrich_geo, latest_locations
 from routehealth.operators.nodes import distinct_node_details
 from routehealth.operators.route_status import route_health
 from routehealth.operators.routes import parse_routes
-from routehealth.operators.telemetry import parse_telemetry, rejected_messages
 from routehealth.operators.traces import distinct_traces, extract_hops, trace_hops, traced_routes
 from routehealth.schemas import DEVICE_FIELDS, HOP_FIELDS, LOCATION_FIELDS, NODE_FIELDS
 from routehealth.scratch import materialize
 from routehealth.sinks.tables import Table
 from routehealth.sinks.text import write_delimited
 from routehealth.sinks.together import together
-from routehealth.sources.text import read_hops, read_route_strings
+from routehealth.sources.text import (
+    order_lines,
+    read_hops,
+    read_raw_lines,
+    read_route_strings,
+    resolve_positions,
+)
 
 
 def export_hop_log(captures: DataFrame, geo_responses: DataFrame, output: str) -> DataFrame:
@@ -46,8 +61,11 @@ def write_node_file(
     spark: SparkSession, hop_logs: str, output: str, home: Home = Home(), packed: bool = False
 ) -> DataFrame:
     """Publish the distinct nodes of a folder of hop logs in first-seen order, and return them."""
-    hops = alias_home_node(read_hops(spark, hop_logs, packed), home)
-    nodes = materialize(distinct_node_details(hops))
+    raw = read_raw_lines(spark, hop_logs)
+    nodes = distinct_node_details(alias_home_node(parse_hop_lines(order_lines(raw, packed)), home))
+    if not packed:
+        nodes = resolve_positions(nodes, raw, "first_file_id", "first_line_no")
+    nodes = materialize(nodes)
     as_first_seen = nodes.orderBy("first_file_id", "first_line_no")
     write_delimited(as_first_seen, output, NODE_FIELDS, header=True)
     return nodes
@@ -56,14 +74,19 @@ def write_node_file(
 def load_topology(
     spark: SparkSession, route_files: str, location: str, packed: bool = False
 ) -> DataFrame:
-    """Add the non-empty lines of route files to the topology table, exactly as written.
+    """Add the lines of route files to the topology table, as :func:`add_routes` does."""
+    return add_routes(read_route_strings(spark, route_files, packed), location)
+
+
+def add_routes(lines: DataFrame, location: str) -> DataFrame:
+    """Add the non-empty ``topology`` strings to the topology table, exactly as written.
 
     Returns the table afterwards, telling which rows are new and how many lines gave each.
     """
-    table = create_device_tables(spark, location).topology
-    lines = read_route_strings(spark, route_files, packed).where("topology != ''")
+    table = create_device_tables(lines.sparkSession, location).topology
     loaded = materialize(
-        lines.groupBy("topology")
+        lines.where("topology != ''")
+        .groupBy("topology")
         .count()
         .join(table.read().withColumn("stored", F.lit(True)), "topology", "left")
         .selectExpr("topology", "stored is null as is_new", "count as line_count")
@@ -94,14 +117,12 @@ def build_route_status(
         return traced
 
     def write_devices() -> DataFrame:
-        latest = latest_device_state(parse_telemetry(messages, "drop"), rule)
-        return store.devices.replace(latest.select(*DEVICE_FIELDS))
-
-    routes, devices, _ = together(
-        spark,
-        write_topology,
-        write_devices,
-        lambda: quarantine.replace(rejected_messages(messages)),
-    )
+        readings, rejects = last_readings_and_rejects(messages, rule.last_n)
+        latest = latest_device_state(readings, rule).select(*DEVICE_FIELDS)
+        return together(
+            spark, lambda: store.devices.replace(latest), lambda: quarantine.replace(rejects)
+        )[0]
+
+    routes, devices = together(spark, write_topology, write_devices)
     status = route_health(parse_routes(routes), devices, keep=["traces"])
     return status.drop("first_unhealthy_level")

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from routehealth.operators.ordered import OrderedRows
-from routehealth.operators.telemetry import to_readings
-from routehealth.schemas import SIGNAL_FIELDS
+from routehealth.operators.telemetry import parse_telemetry, to_readings
+from routehealth.schemas import DEVICE_FIELDS, SIGNAL_FIELDS
+from routehealth.scratch import materialize
 
 HEALTHY, UNHEALTHY = 0, 1
 ARRIVAL = ("seq",)
@@ -169,6 +170,24 @@ def last_readings(readings: DataFrame, last_n: int, order: Sequence[str] = ARRIV
     return aged.where(F.col("age") <= last_n)
 
 
+def last_readings_and_rejects(messages: DataFrame, last_n: int) -> tuple[DataFrame, DataFrame]:
+    """Parse messages in a single pass that stores only what a device table needs.
+
+    Returns each device's last readings, and the malformed messages with their ``error``.
+    """
+    rejected = F.when(~F.col("accepted"), F.struct(*messages.columns, "error"))
+    # Each rejected message is a group of its own, and so is kept.
+    age = F.rank().over(Window.partitionBy("ip", "rejected.seq").orderBy(F.desc("seq")))
+    kept = materialize(
+        parse_telemetry(messages)
+        .select("seq", *DEVICE_FIELDS, rejected.alias("rejected"))
+        .withColumn("age", age)
+        .where(F.col("age") <= last_n)
+    )
+    readings = kept.where("rejected is null").drop("rejected", "age")
+    return readings, kept.where("rejected is not null").select("rejected.*")
+
+
 def latest_device_state(
     readings: DataFrame, rule: HealthRule = DEFAULT_RULE, order: Sequence[str] = ARRIVAL
 ) -> DataFrame:

@@ -56,20 +56,27 @@ def alias_home_node(hops: DataFrame, home: Home = Home()) -> DataFrame:
     return hops.withColumns({"ip": home_alias(F.col("ip"), home.address), **located})
 
 
-def assign_route_ids(hops: DataFrame) -> DataFrame:
-    """Return each hop's ``ip`` and ``route_no``, which is 0 before a file's first level 1."""
-    numbered = _in_file_order(hops, "ip").running(sums={"route_no": F.expr("int(level = 1)")})
+def assign_route_ids(hops: DataFrame, *also: str) -> DataFrame:
+    """Return each hop's ``ip``, the columns in ``also``, and its ``route_no``.
+
+    That is 0 before a file's first level 1.
+    """
+    starts = {"route_no": F.expr("int(level = 1)")}
+    numbered = _in_file_order(hops, "ip", *also).running(sums=starts)
     return numbered.withColumn("route_no", F.col("route_no").cast("int"))
 
 
-def build_routes(hops: DataFrame) -> DataFrame:
+def build_routes(hops: DataFrame, *measures: Column) -> DataFrame:
     """Join the addresses of each numbered trace in line order, repeats included.
 
-    A group is a single trace, which is one row of the result, and never a whole file.
+    ``measures`` are further aggregates. A trace is one row of the result and so must fit one
+    task. That limits a file without any level 1, which is a single trace.
     """
     path = F.sort_array(F.collect_list(F.struct("line_no", "ip")))["ip"]
     return hops.groupBy("file_id", "route_no").agg(
-        F.array_join(path, "|").alias("topology"), F.count("*").cast("int").alias("hop_count")
+        F.array_join(path, "|").alias("topology"),
+        F.count("*").cast("int").alias("hop_count"),
+        *measures,
     )
 
 

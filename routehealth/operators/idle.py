@@ -6,7 +6,7 @@ Until a reading has a send time, the clock is null and counts as the start of 19
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routehealth.functions.times import epoch, seconds
@@ -18,19 +18,20 @@ from routehealth.operators.health import (
     with_nearby_readings,
 )
 from routehealth.operators.ordered import OrderedRows
+from routehealth.schemas import SIGNAL_FIELDS
 
 
-def with_feed_clock(readings: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Replace ``sent_at`` by the feed's ``clock`` at each reading."""
-    feed = OrderedRows(readings, [], order)
-    return feed.running(maxima={"clock": F.col("sent_at")}).drop("sent_at")
+def with_feed_clock(feed: OrderedRows, start: Column) -> DataFrame:
+    """Replace ``sent_at`` by the feed's ``clock`` at each reading, which was ``start`` before."""
+    timed = feed.running(maxima={"clock": F.col("sent_at")})
+    return timed.withColumn("clock", F.greatest("clock", start)).drop("sent_at")
 
 
 def flag_since_idle(devices: OrderedRows, rule: HealthRule, idle_seconds: int) -> DataFrame:
     """Add ``reading_count`` and ``health_status``, using no reading from before a pause."""
     unbroken, remembered = F.lit(True), {}
     for back in range(1, rule.last_n):
-        unbroken &= _within(nearby("clock", back), nearby("clock", back - 1), idle_seconds)
+        unbroken &= is_within(nearby("clock", back), nearby("clock", back - 1), idle_seconds)
         for signal in ("strength", "noise"):
             remembered[nearby(signal, back)] = F.when(unbroken, F.col(nearby(signal, back)))
     return (
@@ -45,19 +46,15 @@ def flag_since_idle(devices: OrderedRows, rule: HealthRule, idle_seconds: int) -
     )
 
 
-def readings_of_active_devices(
-    timed: DataFrame, last_n: int, idle_seconds: int, order: Sequence[str]
-) -> DataFrame:
-    """Keep the last readings of the devices that are not idle at the latest clock."""
-    # The window below sees at most ``last_n`` rows of a device.
-    now = timed.agg(F.max("clock")).scalar()
+def recent_readings(timed: DataFrame, last_n: int, order: Sequence[str]) -> DataFrame:
+    """Return one row per device, with its ``recent`` readings and when it was ``last_heard``."""
+    reading = F.struct((-F.col("age")).alias("seq"), *SIGNAL_FIELDS, "clock")
     return (
         last_readings(timed, last_n, order)
-        .withColumn("last_heard", F.max("clock").over(Window.partitionBy("ip")))
-        .where(_within("last_heard", now, idle_seconds))
-        .select(*timed.columns)
+        .groupBy("ip")
+        .agg(F.collect_list(reading).alias("recent"), F.max("clock").alias("last_heard"))
     )
 
 
-def _within(earlier: Column | str, later: Column | str, idle_seconds: int) -> Column:
+def is_within(earlier: Column | str, later: Column | str, idle_seconds: int) -> Column:
     return F.coalesce(later, epoch()) - F.coalesce(earlier, epoch()) <= seconds(idle_seconds)

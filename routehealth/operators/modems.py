@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routehealth.functions.text import finite
+from routehealth.functions.text import finite, pipe_fields
 from routehealth.functions.times import time_slot
 from routehealth.operators.columns import computed_once
 from routehealth.operators.ordered import OrderedRows
-from routehealth.schemas import EQUIPMENT_TYPES
+from routehealth.schemas import EQUIPMENT_TYPES, MALFORMED
 
 SNR, TX, RX = "equip_stats_snr_val", "equip_stats_tx_val", "equip_stats_rx_val"
 TIME_TEXT = "equip_stats_dtm_gmt"
@@ -26,15 +26,36 @@ _TIE_ORDER = [SNR, *[name for name in POLL_FIELDS if name != SNR]]
 _MINUTES_PER_DAY = 1440
 
 
+def parse_modem_messages(messages: DataFrame) -> DataFrame:
+    """Turn each ``payload`` of 25 pipe-joined values into a typed row. Empty text becomes null.
+
+    A message with another number of fields or a broken number has its text in ``MALFORMED``.
+    """
+    places = enumerate(EQUIPMENT_TYPES)
+    texts = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in places}
+    typed = {name: text.try_cast(EQUIPMENT_TYPES[name]) for name, text in texts.items()}
+    lost = [texts[name].isNotNull() & F.isnull(name) for name in EQUIPMENT_TYPES]
+    broken = F.greatest(F.size("fields") != len(EQUIPMENT_TYPES), *lost)
+    return (
+        messages.select(F.coalesce("payload", F.lit("")).alias("payload"))
+        .withColumn("fields", pipe_fields("payload"))
+        .withColumns(typed)
+        .select(*EQUIPMENT_TYPES, F.when(broken, F.col("payload")).alias(MALFORMED))
+    )
+
+
 def validate_readings(readings: DataFrame) -> DataFrame:
-    """Add ``polled_at``, and an ``error`` for rows without an address or a real time."""
+    """Add ``polled_at``, and an ``error`` for rows that are malformed or lack address or time."""
     month, day, year, hour, minute = (
         F.substring(TIME_TEXT, start, 2).try_cast("int") for start in (1, 4, 7, 10, 13)
     )
     time = F.try_make_timestamp_ntz(year + 2000, month, day, hour, minute, F.lit(0))
     timed = computed_once(readings, polled_at=F.when(F.col(TIME_TEXT).rlike(_TIME_FORM), time))
-    error = F.when(F.expr("equip_addr is null or equip_addr = ''"), "no address").when(
-        F.isnull("polled_at"), "no valid time"
+    is_malformed = F.isnotnull(MALFORMED) if MALFORMED in readings.columns else F.lit(False)
+    error = (
+        F.when(is_malformed, "malformed")
+        .when(F.expr("equip_addr is null or equip_addr = ''"), "no address")
+        .when(F.isnull("polled_at"), "no valid time")
     )
     return timed.withColumn("error", error)
 

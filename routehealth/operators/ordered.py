@@ -35,7 +35,8 @@ class OrderedRows:
         self._keys, self._order = list(keys) or ["_everything"], list(order)
         keyed = rows if keys else rows.withColumn("_everything", F.lit(True))
         self._keyed, size = measured(keyed, rows=F.count("*"))
-        self._marks, self._most_marks = self._mark_large_keys(size["rows"])
+        self.row_count: int = size["rows"]
+        self._marks, self._most_marks = self._mark_large_keys(self.row_count)
         self.rows = self._keyed.drop("_everything")
 
     def over_neighbours(

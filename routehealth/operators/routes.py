@@ -61,13 +61,7 @@ def route_members(routes: DataFrame, from_level: int = 1) -> DataFrame:
 
     Hops before ``from_level`` are disregarded.
     """
-    skipped = from_level - 1
-    return (
-        routes.withColumn("considered", F.slice("hops", F.lit(from_level), F.size("hops")))
-        .withColumn("ip", F.explode(F.array_distinct("considered")))
-        .withColumn("level", F.expr(f"int(array_position(considered, ip)) + {skipped:d}"))
-        .drop("considered")
-    )
+    return _visits(routes, from_level).where("previous_level is null").drop("previous_level")
 
 
 def route_links(routes: DataFrame) -> DataFrame:
@@ -84,9 +78,8 @@ def access_routes(routes: DataFrame) -> DataFrame:
 def attach_routes(events: DataFrame, members: DataFrame) -> DataFrame:
     """Repeat each event for every route that has its ``ip`` as a member; others stay once.
 
-    Only the routes of addresses that have an event are shuffled.
+    Only the routes of addresses that have an event are shuffled, so ``events`` is read twice.
     """
-    events = materialize(events)
     addresses = events.select("ip").distinct()
     routes = skew_join(members.select("ip", "topology", "level"), addresses, "ip", "left_semi")
     return many_to_many_join(events, routes, ["ip"], keep_unmatched=True)
@@ -126,10 +119,10 @@ def link_usage(lines: DataFrame) -> DataFrame:
 def routing_loops(lines: DataFrame) -> DataFrame:
     """Count the loops: the hops from an address to its next appearance in the same route."""
     looping = distinct_routes(lines).where("size(array_distinct(hops)) < size(hops)")
-    steps_back = F.expr("int(array_position(reverse(slice(hops, 1, level - 1)), ip))")
-    loop = F.expr("array_join(slice(hops, level - loop_length, loop_length + 1), '|')")
+    loop = F.expr("array_join(slice(hops, previous_level, loop_length + 1), '|')")
     return (
-        computed_once(route_hops(looping), loop_length=steps_back)
+        _visits(looping)
+        .withColumn("loop_length", F.expr("level - previous_level"))
         .where("loop_length > 0")
         .groupBy("topology", "lines", loop.alias("loop_path"), "loop_length")
         .agg(F.count("*").alias("per_line"))
@@ -182,3 +175,24 @@ def topology_drift(traced: DataFrame, stored: DataFrame) -> DataFrame:
     )
     one_sided = skew_join(links.where("traced in (0, routes)"), starts, "from_ip")
     return one_sided.select(*LINK, status.alias("status"), "routes")
+
+
+def _visits(routes: DataFrame, from_level: int = 1) -> DataFrame:
+    """Return each hop's ``ip`` and ``level``, and the ``previous_level`` of the same address.
+
+    Sorting a route's hops puts the visits of an address side by side, without a shuffle.
+    """
+    hops = f"slice(hops, {from_level:d}, size(hops))"
+    levels = f"slice(sequence(1, size(hops)), {from_level:d}, size(hops))"
+    visits = f"cast(arrays_zip({hops}, {levels}) as array<struct<ip: string, level: int>>)"
+    before = "get(visits, place - 1)"
+    return (
+        routes.selectExpr("*", f"sort_array({visits}) as visits")
+        .selectExpr("*", "posexplode_outer(visits) as (place, visit)")
+        .where("place is not null")
+        .selectExpr(
+            *routes.columns,
+            "visit.*",
+            f"if({before}.ip = visit.ip, {before}.level, null) as previous_level",
+        )
+    )

@@ -66,11 +66,6 @@ def _rejection_reason() -> Column:
     )
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Return the messages that are not readings, unchanged, with the reason in ``error``."""
-    return parse_telemetry(messages).where("not accepted").select(*messages.columns, "error")
-
-
 def to_readings(telemetry: DataFrame, *also: str) -> DataFrame:
     """Narrow parsed readings to what the health rule needs, plus the columns in ``also``."""
     return telemetry.select("seq", "ip", *SIGNAL_FIELDS, *also)

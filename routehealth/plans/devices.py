@@ -5,18 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from routehealth.jobs.devices import rebuild_device_table, upsert_devices, upsert_health
-from routehealth.jobs.store import open_store
+from routehealth.jobs.store import create_device_tables, open_store, query_store
+from routehealth.jobs.topology import add_routes
 from routehealth.operators import devices
-from routehealth.operators.health import latest_device_state
+from routehealth.operators.health import DEFAULT_RULE, last_readings, latest_device_state
 from routehealth.operators.history import attribute_history
 from routehealth.operators.telemetry import encode_messages
 from routehealth.operators.views import VIEW_ROW_CAP, select_view
 from routehealth.plans import inputs
-from routehealth.scratch import scratch_folder
+from routehealth.schemas import MESSAGE_FIELDS
+from routehealth.scratch import materialize, scratch_folder
 from routehealth.sinks.messages import publish_to_outbox
 from routehealth.sinks.tables import KeyedTable, Table
 from routehealth.sources.tables import read_table
 
+ROUTED_DEVICES_BY_PROVIDER = """
+SELECT isp, health_status, count(DISTINCT device_info.ip) AS devices,
+    count(DISTINCT members.ip) AS routed_devices, count(DISTINCT route_id) AS routes
+FROM device_info LEFT JOIN (
+    SELECT unhex(sha2(topology, 224)) AS route_id,
+        explode(array_distinct(array_remove(split(topology, '[|]'), ''))) AS ip
+    FROM device_topology
+) AS members ON members.ip <=> device_info.ip
+GROUP BY isp, health_status
+"""
+
 
 def device_rows_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device table after every device's last reading has replaced its row."""
@@ -32,6 +45,19 @@ def device_health_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def store_sql_query(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Devices and their routes by provider and health, asked in SQL of an updated store."""
+    location = location or scratch_folder(spark, "store")
+    initial = (read_table(spark, data_dir, name) for name in ("device_info", "device_topology"))
+    table = create_device_tables(spark, location, *initial).devices
+    readings = inputs.readings(spark, data_dir).select("seq", *MESSAGE_FIELDS)
+    recent = materialize(last_readings(readings, DEFAULT_RULE.last_n))
+    upsert_devices(table, recent)
+    upsert_health(table, latest_device_state(recent))
+    add_routes(read_table(spark, data_dir, "route_lines"), location)
+    return query_store(spark, location, ROUTED_DEVICES_BY_PROVIDER)
+
+
 def device_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device's latest state and health, rebuilt from the whole message history."""
     return rebuild_device_table(inputs.readings(spark, data_dir), scratch_folder(spark, "devices"))

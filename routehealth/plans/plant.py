@@ -69,8 +69,10 @@ def plant_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_upstream_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices upstream of each entered one, with their shares of weak modems."""
     entered = read_table(spark, data_dir, "poi_requests").selectExpr("plant_device_id as device_id")
-    devices = read_table(spark, data_dir, "plant_devices")
-    return publish_upstream_view(devices, inputs.modem_readings(spark, data_dir), entered)
+    hierarchy = _hierarchy(spark, data_dir)
+    served = plant.served_by(hierarchy, inputs.modem_readings(spark, data_dir))
+    walk = plant.upstream_walk(hierarchy.moves_along_chains(), served, entered)
+    return publish_upstream_view(walk)
 
 
 def plant_downstream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

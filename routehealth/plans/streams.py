@@ -86,6 +86,19 @@ def trace_request_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     ).finish()
 
 
+def trace_requests_to_topology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topology table after all traces were delivered as hop log files and merged into it."""
+    store, payloads = scratch_folder(spark, "store"), scratch_folder(spark, "payloads")
+    open_store(spark, store).topology.create(read_table(spark, data_dir, "device_topology"))
+    return replay(
+        traces.discover_routes,
+        _captures(spark, data_dir),
+        location=store,
+        locations=materialize(inputs.locations(spark, data_dir)),
+        payloads=payloads,
+    )
+
+
 def link_registry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link that was ever traced, with its first and last sighting."""
     return replay(traces.register_links, _captures(spark, data_dir))

@@ -18,6 +18,8 @@ DEVICE_SCHEMA = (
 )
 TOPOLOGY_SCHEMA = "topology string"
 MESSAGE_SCHEMA = "seq bigint, topic string, msg_key string, sent_at timestamp_ntz, payload string"
+# In a partitioned log, a message is identified by its topic and these two columns.
+LOGGED_MESSAGE_SCHEMA = f"{MESSAGE_SCHEMA}, log_partition int, log_offset bigint"
 CAPTURE_SCHEMA = (
     "trace_id bigint, collector_id bigint, iteration int, started_at timestamp_ntz, "
     "request_json string, trace_text string"
@@ -57,6 +59,8 @@ EQUIPMENT_TYPES = {
     "if_index": "int",
 }
 EQUIPMENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in EQUIPMENT_TYPES.items())
+# The column that holds the text of a modem line or message that does not fit these columns.
+MALFORMED = "malformed_text"
 
 # The Parquet tables of a data folder.
 TABLE_SCHEMAS = {

@@ -6,9 +6,8 @@ own label, it sees the table just as its first attempt did.
 """
 
 from collections.abc import Sequence
-from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +15,11 @@ from routehealth.folders import Folder
 from routehealth.sinks.versions import (
     CHANGES,
     FULL,
+    MERGED,
     SUCCESS_MARKER,
+    Version,
     Versions,
-    save_marked,
+    save_once,
     version_of_row,
 )
 
@@ -60,6 +61,10 @@ class Table(_ParquetRows):
     def exists(self, without: str | None = None) -> bool:
         return bool(self._versions.current(without))
 
+    def version(self) -> int:
+        """Return a number that rises with every write, and is 0 before the first."""
+        return max((version.number for version in self._versions.current()), default=0)
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or holding ``rows``. An existing table is kept as it is."""
         if not self.exists():
@@ -100,24 +105,37 @@ class KeyedTable(Table):
         self._compact_after = compact_after
 
     def read(self, without: str | None = None) -> DataFrame:
-        return self._merged(without, None)
+        """Read the current rows. A filter on the keys reaches the files of every version."""
+        return self._merged(self._versions.current(without))
 
     def read_matching(self, rows: DataFrame, without: str | None = None) -> DataFrame:
         """Read the stored rows whose key occurs in ``rows``."""
-        return self._merged(without, rows.select(*self.keys).distinct())
+        return self._merged(self._versions.current(without), rows.select(*self.keys).distinct())
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, retain: Column | None = None
+    ) -> DataFrame:
         """Insert or replace whole rows, which must be unique by key, and return them as stored.
 
-        Every ``compact_after`` upserts, the table is first rewritten as a single version.
+        Stored rows that fail ``retain`` are dropped whenever the whole table is rewritten.
         """
-        versions = len(self._versions.current())
-        if versions > self._compact_after and not self.has(label):
-            self.replace(self.read())
+        versions = self._versions.current()
+        if len(versions) > self._compact_after and not self.has(label):
+            self._compact(versions, retain)
         return self._write(rows, CHANGES if versions else FULL, label)
 
-    def _merged(self, without: str | None, keys: DataFrame | None) -> DataFrame:
-        versions = self._versions.current(without)
+    def _compact(self, versions: list[Version], retain: Column | None) -> None:
+        """Merge the changes into one version, or into the base once they are half its size.
+
+        Rewriting a large table is thus paid for by the changes that led to it.
+        """
+        base, *changes = versions
+        if 2 * sum(map(self._versions.size, changes)) < self._versions.size(base):
+            self._write(self._merged(changes), MERGED, None)
+        else:
+            self.replace(self.read() if retain is None else self.read().where(retain))
+
+    def _merged(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
         rows = self._scan(*map(self._versions.path, versions))
         if len(versions) > 1:
             rows = rows.withColumn("_version", version_of_row())
@@ -140,12 +158,9 @@ class AppendLog(_ParquetRows):
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add a batch unless it is there already, and return the batch as stored."""
         self._schema = self._schema or rows.schema
-        attempts = (f"{label}.{attempt}" for attempt in count())
-        name = next(n for n in attempts if self._is_complete(n) or not self._folder.holds(n))
-        if self._is_complete(name):
+        name, is_new = save_once(rows.write.format("parquet"), self._folder, label)
+        if not is_new:
             _consume(rows)
-        else:
-            save_marked(rows.write.format("parquet"), self._folder.make(name))
         return self._scan(self._folder.child(name))
 
     def read(self, without: str | None = None) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from routehealth.functions.text import escape_breaks, pipe_line
-from routehealth.sinks.versions import Versions
+from routehealth.folders import Folder
+from routehealth.functions.text import blanked, escape_breaks, pipe_line
+from routehealth.sinks.versions import Versions, save_once
 
 # Columns that the headers of hop logs and node files call differently.
 HEADER_NAMES = {"ip": "ip_address"}
@@ -24,20 +25,32 @@ def write_delimited(
 ) -> str:
     """Publish rows as unquoted pipe text, one file per partition, and return their folder.
 
-    Rows keep their order, and with ``header`` every file starts with the column names. The
-    files become the current version at ``location`` once they are complete. Without
-    ``replace``, an earlier version is an error.
+    Rows keep their order, and with ``header`` every file starts with the column names. A line
+    break within a value is written as a space, so that a row stays one line. The files become
+    the current version at ``location`` once they are complete. Without ``replace``, an earlier
+    version is an error.
     """
     versions = Versions(rows.sparkSession, location)
     if not replace and versions.current():
         raise FileExistsError(location)
-    line = pipe_line(*columns)
-    if header:
-        # The CSV writer has a header option, but cannot be kept from quoting.
-        names = "|".join(HEADER_NAMES.get(name, name) for name in columns)
-        opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
-        line = F.concat_ws("\n", F.when(opens_file, names), line)
-    return versions.add(rows.select(line).write.format("text").option("maxRecordsPerFile", 0))
+    return versions.add(_text_writer(rows, columns, header))
+
+
+def deliver_delimited(rows: DataFrame, folder: str, columns: Sequence[str], label: str) -> str:
+    """Add rows as pipe text files to a folder that others watch, once per ``label``.
+
+    Pipes and line breaks within a value are written as spaces. The files are written aside and
+    then moved in, so a watcher never sees part of one, and none is ever overwritten. Returns a
+    pattern that matches the files of this label.
+    """
+    target, aside = (Folder(rows.sparkSession, path) for path in (folder, f"{folder}/_staged"))
+    safe = rows.select(*[blanked(F.col(name).cast("string"), "|").alias(name) for name in columns])
+    attempt, _ = save_once(_text_writer(safe, columns, header=False), aside, label)
+    staged = Folder(rows.sparkSession, aside.child(attempt))
+    for name in staged.names():
+        if name.startswith("part-"):
+            staged.move(name, target.child(f"{label}-{name}"))
+    return target.child(f"{label}-part-*")
 
 
 def pack_lines(lines: DataFrame) -> DataFrame:
@@ -48,3 +61,13 @@ def pack_lines(lines: DataFrame) -> DataFrame:
 def write_packed_lines(lines: DataFrame, location: str) -> str:
     """Publish the lines of many small logs as a few packed files."""
     return write_delimited(pack_lines(lines), location, ["value"])
+
+
+def _text_writer(rows: DataFrame, columns: Sequence[str], header: bool) -> DataFrameWriter:
+    line = blanked(pipe_line(*columns), "\r\n")
+    if header:
+        # The CSV writer has a header option, but cannot be kept from quoting.
+        names = "|".join(HEADER_NAMES.get(name, name) for name in columns)
+        opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
+        line = F.concat_ws("\n", F.when(opens_file, names), line)
+    return rows.select(line).write.format("text").option("maxRecordsPerFile", 0)

@@ -6,6 +6,7 @@ object stores too. A location takes one writer at a time.
 """
 
 import re
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrameWriter, SparkSession
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from routehealth.folders import Folder
 
 SUCCESS_MARKER = "_SUCCESS"
-FULL, CHANGES = "full", "changes"
+# A version holds the whole table, some changes, or all changes since the last full version.
+FULL, CHANGES, MERGED = "full", "changes", "merged"
 
-_NAME = re.compile(rf"v([0-9]{{10}})\.({FULL}|{CHANGES})(?:\.(.+))?")
+_NAME = re.compile(rf"v([0-9]{{10}})\.({FULL}|{CHANGES}|{MERGED})(?:\.(.+))?")
 
 
 class Version(NamedTuple):
@@ -37,6 +39,19 @@ def save_marked(writer: DataFrameWriter, path: str) -> None:
     marked.mode("append").save(path)
 
 
+def save_once(writer: DataFrameWriter, folder: Folder, label: str) -> tuple[str, bool]:
+    """Write a subfolder for ``label`` unless an earlier attempt has completed one.
+
+    Returns the name of the complete subfolder, and whether this call wrote it.
+    """
+    for name in (f"{label}.{attempt}" for attempt in count()):
+        if folder.holds(f"{name}/{SUCCESS_MARKER}"):
+            return name, False
+        if not folder.holds(name):
+            save_marked(writer, folder.make(name))
+            return name, True
+
+
 class Versions:
     """The versions at one location: full copies, each followed by any number of changes."""
 
@@ -46,6 +61,9 @@ class Versions:
     def path(self, version: Version) -> str:
         return self._folder.child(version.name)
 
+    def size(self, version: Version) -> int:
+        return self._folder.size(version.name)
+
     def current(self, without: str | None = None) -> list[Version]:
         """Return the newest complete full version and the complete changes after it.
 
@@ -53,7 +71,8 @@ class Versions:
         """
         chain: list[Version] = []
         for version in reversed(self._listed()):
-            if without and version.label == without:
+            is_merged = version.kind != FULL and chain and chain[0].kind == MERGED
+            if is_merged or (without and version.label == without):
                 continue
             if self._folder.holds(f"{version.name}/{SUCCESS_MARKER}"):
                 chain.insert(0, version)
@@ -64,17 +83,16 @@ class Versions:
     def add(self, writer: DataFrameWriter, kind: str = FULL, label: str | None = None) -> str:
         """Write the next version and return its path.
 
-        A full version frees what this object wrote before the previous full version, so a
+        A full or merged version frees what this object wrote and had superseded already, so a
         long-running job needs bounded space and readers have one generation to finish.
         """
         listed, superseded = self._listed(), self.current()
         number = listed[-1].number + 1 if listed else 1
         path = self._folder.make(f"v{number:010d}.{kind}" + (f".{label}" if label else ""))
         save_marked(writer, path)
-        if kind == FULL and superseded:
-            for version in listed:
-                if version.number < superseded[0].number:
-                    self._folder.discard(version.name)
+        if kind != CHANGES:
+            for version in set(listed) - set(superseded):
+                self._folder.discard(version.name)
         return path
 
     def _listed(self) -> list[Version]:

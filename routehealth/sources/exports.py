@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routehealth.schemas import EQUIPMENT_SCHEMA, PLANT_SCHEMA
+from routehealth.schemas import EQUIPMENT_SCHEMA, MALFORMED, PLANT_SCHEMA
+from routehealth.scratch import materialize
 
 
 class Field(NamedTuple):
@@ -21,11 +22,20 @@ class Field(NamedTuple):
 def read_equipment_readings(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read modem exports: comma-separated, with a header and quotes doubled inside quotes.
 
-    ``multiline`` allows line breaks within quoted values, at the price of one task per file.
+    A line with a broken number or the wrong number of fields has its text in the further column
+    ``MALFORMED``, which makes the row unusable. ``multiline`` allows line breaks within quoted
+    values, at the price of one task per file.
     """
-    return spark.read.csv(
-        str(path), schema=EQUIPMENT_SCHEMA, header=True, escape='"', multiLine=multiline
+    rows = spark.read.csv(
+        str(path),
+        schema=f"{EQUIPMENT_SCHEMA}, {MALFORMED} string",
+        columnNameOfCorruptRecord=MALFORMED,
+        header=True,
+        escape='"',
+        multiLine=multiline,
     )
+    # Spark checks only the fields that a query selects, so all are read here, and only once.
+    return materialize(rows)
 
 
 def read_plant_records(spark: SparkSession, path: str) -> DataFrame:

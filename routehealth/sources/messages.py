@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from routehealth.schemas import MESSAGE_SCHEMA
+from routehealth.schemas import LOGGED_MESSAGE_SCHEMA
 
 KAFKA_PREFIX = "kafka://"
+EARLIEST = "earliest"
 
 
 def parse_topics(topics: str) -> list[str]:
@@ -27,35 +28,55 @@ def subscribe(messages: DataFrame, topics: str) -> DataFrame:
     return messages.where(F.col("topic").isin(parse_topics(topics)))
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Shape Kafka records as messages.
+def from_kafka_records(records: DataFrame, topics: str) -> DataFrame:
+    """Shape the Kafka records of comma-separated ``topics`` as messages.
 
-    The offset serves as ``seq``, so a device must keep to one partition of one topic, which
-    keying its messages by address ensures.
+    Offsets repeat across topics and partitions, so ``seq`` is a 38-digit number that orders
+    records by their timestamp, then by topic, partition and offset, and so is also unique. It
+    is the order of arrival if the topics' ``message.timestamp.type`` is ``LogAppendTime``.
     """
-    return records.selectExpr(
-        "offset as seq",
+    names = sorted(parse_topics(topics))
+    parts = [
+        (F.greatest(F.unix_millis("timestamp"), F.lit(0)), 13),
+        (F.array_position(F.lit(names), F.col("topic")), 4),
+        (F.col("partition"), 5),
+        (F.col("offset"), 16),
+    ]
+    digits = F.concat(*[F.lpad(part.cast("string"), width, "0") for part, width in parts])
+    return records.withColumn("seq", digits.cast("decimal(38,0)")).selectExpr(
+        "seq",
         "topic",
         "cast(key as string) as msg_key",
         "timestamp_ntz '1970-01-01 00:00:00' + unix_micros(timestamp) * interval 1 microsecond"
         " as sent_at",
         "cast(value as string) as payload",
+        "partition as log_partition",
+        "offset as log_offset",
     )
 
 
+def kafka_options(source: str, topics: str, start: str = EARLIEST) -> dict[str, str]:
+    return {
+        "kafka.bootstrap.servers": source.removeprefix(KAFKA_PREFIX),
+        "subscribe": ",".join(parse_topics(topics)),
+        "startingOffsets": start,
+    }
+
+
 def read_message_stream(
-    spark: SparkSession, source: str, topics: str, **kafka_options: str
+    spark: SparkSession, source: str, topics: str, start: str = EARLIEST, **options: str
 ) -> DataFrame:
-    """Subscribe to comma-separated topics.
+    """Subscribe to comma-separated topics, passing further ``options`` to Spark's reader.
 
-    ``source`` is a folder in which Parquet files of messages arrive, or ``kafka://`` and a
-    list of brokers. That needs Spark's Kafka connector, which is given the ``kafka_options``.
+    ``source`` is a folder in which Parquet files of messages arrive, or ``kafka://`` and a list
+    of brokers, which needs Spark's Kafka connector. A first run begins at ``start``. That is
+    ``earliest`` or, for a folder, a ``seq``; for Kafka it may be any ``startingOffsets``.
     """
-    if not str(source).startswith(KAFKA_PREFIX):
-        return subscribe(read_folder_stream(spark, source, MESSAGE_SCHEMA), topics)
-    return from_kafka_records(
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", source.removeprefix(KAFKA_PREFIX))
-        .option("subscribe", ",".join(parse_topics(topics)))
-        .load(**kafka_options)
-    )
+    if str(source).startswith(KAFKA_PREFIX):
+        reader = spark.readStream.format("kafka").options(**kafka_options(source, topics, start))
+        return from_kafka_records(reader.load(**options), topics)
+    if start != EARLIEST and not start.isdecimal():
+        raise ValueError(f"a folder starts at {EARLIEST} or at a seq, not at {start!r}")
+    reader = spark.readStream.schema(LOGGED_MESSAGE_SCHEMA).options(**options)
+    messages = subscribe(reader.parquet(str(source)), topics)
+    return messages if start == EARLIEST else messages.where(F.col("seq") >= int(start))

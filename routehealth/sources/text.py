@@ -15,8 +15,6 @@ from routehealth.operators.routes import parse_routes
 from routehealth.sinks.versions import current_files
 from routehealth.sources.tables import MAX_BATCH_BYTES
 
-_SPLIT = ["file_id", "split_start"]
-
 
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the lines of a folder's files without numbering them. Only LF ends a line."""
@@ -29,8 +27,12 @@ def read_hop_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _with_split(reader.text(str(folder), lineSep="\n"))
 
 
-def number_lines(raw: DataFrame, packed: bool = False) -> DataFrame:
-    """Turn raw lines, straight from their scan, into ``(file_id, line_no, line_text)``."""
+def order_lines(raw: DataFrame, packed: bool = False) -> DataFrame:
+    """Turn raw lines, straight from their scan, into ``(file_id, line_no, line_text)``.
+
+    For a plain file, ``line_no`` is only a position that sorts in line order, which costs
+    nothing. :func:`resolve_positions` turns it into a number.
+    """
     if packed:
         parts = F.split("line_text", r"\|", 3)
         return raw.select(
@@ -38,27 +40,51 @@ def number_lines(raw: DataFrame, packed: bool = False) -> DataFrame:
             parts[1].cast("int").alias("line_no"),
             restore_breaks(parts[2]).alias("line_text"),
         )
+    position = F.struct("split_start", F.monotonically_increasing_id().alias("id"))
+    return raw.select("file_id", position.alias("line_no"), "line_text")
+
+
+def resolve_positions(
+    rows: DataFrame, raw: DataFrame, file_id: str = "file_id", line_no: str = "line_no"
+) -> DataFrame:
+    """Replace positions in the plain files of ``raw`` by line numbers from 1.
+
+    This counts the lines in a second scan, so it is best left until few rows remain.
+    """
     # The lines of a split get consecutive ids, so one offset per split turns ids into numbers.
-    counted = raw.withColumn("id", F.monotonically_increasing_id())
     # This window sees one row per split, not per line.
-    through_split = Window.partitionBy("file_id").orderBy("split_start")
+    through_split = Window.partitionBy(file_id).orderBy("split_start")
+    offset = F.sum(F.count("*")).over(through_split) - F.max("line_no.id")
     offsets = (
-        counted.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-        .select(*_SPLIT, (F.sum("lines").over(through_split) - F.col("last_id")).alias("offset"))
+        order_lines(raw)
+        .select(F.col("file_id").alias(file_id), "line_no", "line_no.split_start")
+        .groupBy(file_id, "split_start")
+        .agg(offset.alias("offset"))
     )
-    return counted.join(offsets, _SPLIT).selectExpr(
-        "file_id", "cast(id + offset as int) as line_no", "line_text"
+    return (
+        rows.withColumn("split_start", F.col(line_no)["split_start"])
+        .join(offsets, [file_id, "split_start"])
+        .withColumn(line_no, (F.col(line_no)["id"] + F.col("offset")).cast("int"))
+        .select(*rows.columns)
     )
 
 
+def number_lines(raw: DataFrame, packed: bool = False) -> DataFrame:
+    """Return the lines of :func:`order_lines`, numbered from 1 in each file."""
+    lines = order_lines(raw, packed)
+    return lines if packed else resolve_positions(lines, raw)
+
+
 def read_lines(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     return number_lines(read_raw_lines(spark, folder), packed)
 
 
 def read_hops(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
-    """Read hop logs as typed hops, skipping headers and malformed lines."""
-    return parse_hop_lines(read_lines(spark, folder, packed))
+    """Read hop logs as typed hops in one scan, skipping headers and malformed lines.
+
+    ``line_no`` is as :func:`order_lines` gives it.
+    """
+    return parse_hop_lines(order_lines(read_raw_lines(spark, folder), packed))
 
 
 def read_node_details(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
@@ -74,7 +100,7 @@ def read_routes(spark: SparkSession, folder: str, packed: bool = False) -> DataF
 
 def read_route_strings(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Read route files as ``topology`` strings, where their positions do not matter."""
-    lines = read_lines(spark, folder, packed) if packed else read_raw_lines(spark, folder)
+    lines = order_lines(read_raw_lines(spark, folder), packed)
     return lines.select(F.col("line_text").alias("topology"))
 
 

@@ -10,24 +10,20 @@ from routehealth.operators.health import (
     HealthRule,
     classify_health,
     flag_readings,
+    last_readings_and_rejects,
     rolling_signal_avg,
 )
-from routehealth.operators.idle import flag_since_idle, readings_of_active_devices, with_feed_clock
+from routehealth.operators.idle import flag_since_idle, is_within, recent_readings, with_feed_clock
 from routehealth.operators.ordered import OrderedRows
-from routehealth.operators.telemetry import parse_telemetry, rejected_messages, to_readings
+from routehealth.operators.telemetry import parse_telemetry, to_readings
 from routehealth.schemas import DEVICE_FIELDS, LOCATION_FIELDS, MESSAGE_FIELDS, SIGNAL_FIELDS
 from routehealth.scratch import materialize
 from routehealth.sinks.console import PREVIEW_ROWS, preview
-from routehealth.sinks.tables import AppendLog, Table
+from routehealth.sinks.tables import AppendLog, KeyedTable, Table
 from routehealth.sinks.together import together
+from routehealth.streaming.backlog import for_each_feed_batch
 from routehealth.streaming.memory import BATCH_ORDER, DeviceMemory
-from routehealth.streaming.runner import (
-    EVERY_TEN_SECONDS,
-    RunningJob,
-    Trigger,
-    batch_number,
-    for_each_batch,
-)
+from routehealth.streaming.runner import EVERY_TEN_SECONDS, RunningJob, Trigger, batch_number
 
 _PLACE_FIELDS = (*LOCATION_FIELDS, "level")
 _STATE_FIELDS = ("avg_strength", "strengths", "avg_noise", "noises", "health_status")
@@ -51,22 +47,22 @@ def run_health_monitor(
     memory = DeviceMemory(spark, workspace, rule, carry=_PLACE_FIELDS)
     quarantine = AppendLog(spark, f"{workspace}/quarantine")
 
-    def update_devices(batch: DataFrame, label: str) -> DataFrame:
-        state = memory.remember(memory.recall(batch, label), label)
+    def update_devices(readings: DataFrame, label: str) -> DataFrame:
+        state = memory.remember(memory.with_remembered(readings, readings, label), label)
         devices.upsert(state.select(*DEVICE_FIELDS), label)
         return state
 
     def process(batch: DataFrame, label: str) -> None:
+        readings, rejects = last_readings_and_rejects(batch, rule.last_n)
         state, _ = together(
             spark,
-            lambda: update_devices(batch, label),
-            lambda: quarantine.append(rejected_messages(batch), label),
+            lambda: update_devices(readings, label),
+            lambda: quarantine.append(rejects, label),
         )
-        readings = parse_telemetry(batch, "drop").select("seq", *DEVICE_FIELDS)
         preview(f"{label}: readings", readings, preview_rows)
         preview(f"{label}: state", state.drop(*_PLACE_FIELDS, *SIGNAL_FIELDS), preview_rows)
 
-    return RunningJob(for_each_batch(messages, workspace, process, trigger), devices.read)
+    return RunningJob(for_each_feed_batch(messages, workspace, process, trigger), devices.read)
 
 
 def track_device_health(
@@ -88,7 +84,39 @@ def track_device_health(
             lambda: memory.remember(recalled.rows, label),
         )
 
-    return RunningJob(for_each_batch(messages, location, process, trigger), log.read)
+    return RunningJob(for_each_feed_batch(messages, location, process, trigger), log.read)
+
+
+def catch_up(
+    messages: DataFrame,
+    location: str,
+    rule: HealthRule = DEFAULT_RULE,
+    trigger: Trigger = EVERY_TEN_SECONDS,
+) -> RunningJob:
+    """Account in ``<location>/messages`` for every message of a partitioned log.
+
+    A row tells where the message stands in the log, which batch took it, and the health of its
+    device after it, null unless it is a reading. With a ``limited`` trigger, the messages that
+    piled up during an outage are taken in bounded batches, in their order of arrival.
+    """
+    memory = DeviceMemory(messages.sparkSession, location, rule)
+    identity = ("topic", "log_partition", "log_offset", "seq")
+    schema = messages.selectExpr(*identity, "0 as batch_no", "int(null) as health_status").schema
+    log = AppendLog(messages.sparkSession, f"{location}/messages", schema)
+
+    def process(batch: DataFrame, label: str) -> None:
+        recalled = memory.recall_in_order(batch, label)
+        flags = flag_readings(recalled, rule).where("is_new").select("seq", "health_status")
+        accounted = batch.join(flags, "seq", "left").selectExpr(
+            *identity, f"{batch_number(label)} as batch_no", "health_status"
+        )
+        together(
+            messages.sparkSession,
+            lambda: log.append(accounted, label),
+            lambda: memory.remember(recalled.rows, label),
+        )
+
+    return RunningJob(for_each_feed_batch(messages, location, process, trigger), log.read)
 
 
 def preview_stream(
@@ -117,7 +145,7 @@ def preview_stream(
         preview(f"{label}: state", shown.select("seq", "ip", *_STATE_FIELDS), rows)
         memory.remember(recalled, label)
 
-    return RunningJob(for_each_batch(messages, location, process, trigger), log.read)
+    return RunningJob(for_each_feed_batch(messages, location, process, trigger), log.read)
 
 
 def track_from_stored_devices(
@@ -154,7 +182,7 @@ def track_from_stored_devices(
     def output() -> DataFrame:
         return memory.table.read().drop("recent", *SIGNAL_FIELDS)
 
-    return RunningJob(for_each_batch(messages, location, process, trigger), output)
+    return RunningJob(for_each_feed_batch(messages, location, process, trigger), output)
 
 
 def track_with_idle_timeout(
@@ -167,27 +195,43 @@ def track_with_idle_timeout(
     """Append each reading's health to ``<location>/health``, forgetting idle devices.
 
     Time is the feed's own clock, the greatest ``sent_at`` so far, so a replay forgets the
-    same devices at the same readings. That needs ``seq`` to order the whole feed.
+    same devices at the same readings. A batch reads and writes the state of its own devices
+    only; that of idle ones is released when the state table is next rewritten.
     """
     spark = messages.sparkSession
-    state = Table(spark, f"{location}/state")
+    state = KeyedTable(spark, f"{location}/state", ["ip"])
+    clock = Table(spark, f"{location}/clock", "sent_at timestamp_ntz")
     log = AppendLog(spark, f"{location}/health")
 
+    def remember(feed: DataFrame, timed: DataFrame, label: str) -> None:
+        before = clock.read(without=label)
+        latest = feed.select("sent_at").union(before).agg(F.max("sent_at").alias("sent_at"))
+        was_active, is_active = (
+            is_within("last_heard", time.scalar(), idle_seconds)
+            for time in (before, clock.replace(latest, label))
+        )
+        active = recent_readings(timed, rule.last_n, BATCH_ORDER).where(is_active)
+        state.upsert(active, label, retain=was_active)
+
     def process(batch: DataFrame, label: str) -> None:
-        readings = to_readings(parse_telemetry(batch, "drop"), "sent_at")
+        feed = OrderedRows(to_readings(parse_telemetry(batch, "drop"), "sent_at"), [], ["seq"])
+        readings = with_feed_clock(feed, start=clock.read(without=label).scalar())
         readings = readings.selectExpr("*", "true as is_new")
         if state.exists(without=label):
-            remembered = state.read(without=label).selectExpr("*", "false as is_new")
-            readings = readings.unionByName(remembered)
-        timed = OrderedRows(with_feed_clock(readings, BATCH_ORDER), ["ip"], BATCH_ORDER)
+            remembered = state.read_matching(feed.rows, without=label)
+            readings = readings.unionByName(
+                remembered.selectExpr("ip", "inline(recent)", "false as is_new")
+            )
+        timed = OrderedRows(readings, ["ip"], BATCH_ORDER)
         flagged = flag_since_idle(timed, rule, idle_seconds).where("is_new")
         emitted = flagged.select("seq", "ip", "reading_count", "health_status")
-        active = readings_of_active_devices(timed.rows, rule.last_n, idle_seconds, BATCH_ORDER)
-        # Remembered readings take their clock as send time, and so hand the clock on.
-        kept = active.selectExpr("seq", "ip", *SIGNAL_FIELDS, "clock as sent_at")
-        together(spark, lambda: log.append(emitted, label), lambda: state.replace(kept, label))
+        together(
+            spark,
+            lambda: log.append(emitted, label),
+            lambda: remember(feed.rows, timed.rows, label),
+        )
 
-    return RunningJob(for_each_batch(messages, location, process, trigger), log.read)
+    return RunningJob(for_each_feed_batch(messages, location, process, trigger), log.read)
 
 
 def track_provider_health(
@@ -217,7 +261,7 @@ def track_provider_health(
             totals = totals.unionByName(rollup.read(without=label))
         rollup.replace(totals.groupBy("depth", *by).agg(*counts).where("devices > 0"), label)
 
-    return RunningJob(for_each_batch(messages, location, process, trigger), rollup.read)
+    return RunningJob(for_each_feed_batch(messages, location, process, trigger), rollup.read)
 
 
 def _after_new_readings(recalled: OrderedRows, rule: HealthRule) -> DataFrame:

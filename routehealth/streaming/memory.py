@@ -33,12 +33,16 @@ class DeviceMemory:
 
     def recall(self, messages: DataFrame, label: str) -> DataFrame:
         """Return a batch's readings and its devices' remembered ones, told apart by ``is_new``."""
-        readings = to_readings(parse_telemetry(messages, "drop"), *self._carry)
-        readings = readings.selectExpr("*", "true as is_new")
+        senders = messages.select(sender().alias("ip"))
+        return self.with_remembered(parse_telemetry(messages, "drop"), senders, label)
+
+    def with_remembered(self, parsed: DataFrame, devices: DataFrame, label: str) -> DataFrame:
+        """Do as :meth:`recall` for readings that are parsed already and come from ``devices``."""
+        readings = to_readings(parsed, *self._carry).selectExpr("*", "true as is_new")
         if not self.table.exists(without=label):
             return readings
         remembered = (
-            self.table.read_matching(messages.select(sender().alias("ip")), without=label)
+            self.table.read_matching(devices, without=label)
             .select("ip", F.inline("recent"))
             .selectExpr("ip", "-age as seq", *SIGNAL_FIELDS, "false as is_new")
         )

@@ -11,12 +11,15 @@ from routehealth.operators.health import (
     health_changes,
 )
 from routehealth.operators.joins import skew_join
-from routehealth.operators.route_status import route_health, routes_touching
-from routehealth.operators.routes import attach_routes, route_members
+from routehealth.operators.route_status import route_health
+from routehealth.operators.routes import attach_routes, parse_routes
 from routehealth.operators.telemetry import parse_telemetry
+from routehealth.scratch import materialize, measured
 from routehealth.sinks.tables import AppendLog, KeyedTable
 from routehealth.sinks.together import together
+from routehealth.streaming.backlog import for_each_feed_batch
 from routehealth.streaming.memory import DeviceMemory
+from routehealth.streaming.route_index import RouteIndex
 from routehealth.streaming.runner import EVERY_TEN_SECONDS, RunningJob, Trigger, for_each_batch
 
 
@@ -50,23 +53,25 @@ def alert_on_routes(
     """Append to ``<location>/alerts`` every change of health, once per route through the device.
 
     ``routes`` are parsed and distinct. A route's origin is the prober itself and does not count.
+    They are indexed at the first start, and a batch without a change does not read them.
     """
     memory = DeviceMemory(messages.sparkSession, location, rule)
     log = AppendLog(messages.sparkSession, f"{location}/alerts")
-    members = route_members(routes, from_level=2)
+    index = RouteIndex(routes, f"{location}/index", from_level=2)
     kind = F.when(F.col("health_status") == UNHEALTHY, "raised").otherwise("cleared")
 
     def process(batch: DataFrame, label: str) -> None:
         recalled = memory.recall_in_order(batch, label)
         changes = health_changes(flag_readings(recalled, rule)).where("is_new")
-        alerts = attach_routes(changes.select("seq", "ip", kind.alias("kind")), members)
+        changes = materialize(changes.select("seq", "ip", kind.alias("kind")))
+        alerts = attach_routes(changes, index.through(changes))
         together(
             messages.sparkSession,
             lambda: log.append(alerts.select("seq", "topology", "ip", "kind", "level"), label),
             lambda: memory.remember(recalled.rows, label),
         )
 
-    return RunningJob(for_each_batch(messages, location, process, trigger), log.read)
+    return RunningJob(for_each_feed_batch(messages, location, process, trigger), log.read)
 
 
 def track_route_health(
@@ -80,28 +85,38 @@ def track_route_health(
     """Keep the health of the parsed, distinct ``routes`` current in ``<location>/routes``.
 
     Until a device reports, its status is that in ``devices``. A batch looks again only at the
-    routes through a device that changed, and writes only those whose status differs. The
-    routes are fixed for a location; to track others, start in a new one.
+    routes through a device that changed, and writes only those whose status differs. Routes and
+    stored devices are read at the first start; to track others, start in a new location.
     """
-    memory = DeviceMemory(messages.sparkSession, location, rule)
-    table = KeyedTable(messages.sparkSession, f"{location}/routes", ["topology"])
-    stored = devices.where(F.col("health_status") == UNHEALTHY).selectExpr(
-        "ip", "health_status", "false as reporting"
-    )
+    spark = messages.sparkSession
+    memory = DeviceMemory(spark, location, rule)
+    index = RouteIndex(routes, f"{location}/index")
+    table = KeyedTable(spark, f"{location}/routes", ["topology"])
+    stored = KeyedTable(spark, f"{location}/stored_faults", ["ip"])
 
     def status(of_routes: DataFrame, statuses: DataFrame) -> DataFrame:
         return route_health(of_routes, statuses, count=["reporting"]).select(
             "topology", "unhealthy_devices", "first_unhealthy_ip", "reporting_devices"
         )
 
-    table.create(status(routes, stored))
+    faults = devices.where(F.col("health_status") == UNHEALTHY)
+    stored.create(faults.selectExpr("ip", "health_status", "false as reporting"))
+    table.create(status(routes, stored.read()))
 
     def process(batch: DataFrame, label: str) -> None:
         before, after = memory.advance(batch, label)
-        changed = after.join(before, ["ip", "health_status"], "left_anti")
-        live = memory.table.read().selectExpr("ip", "health_status", "true as reporting")
-        statuses = live.union(stored.join(live, "ip", "left_anti"))
-        fresh = status(routes_touching(routes, changed), statuses)
-        table.upsert(skew_join(fresh, table.read(without=label), fresh.columns, "left_anti"), label)
-
-    return RunningJob(for_each_batch(messages, location, process, trigger), table.read)
+        changed, found = measured(
+            after.join(before, ["ip", "health_status"], "left_anti").select("ip"),
+            devices=F.count("*"),
+        )
+        if not found["devices"]:
+            return
+        touched = parse_routes(materialize(index.touched_by(changed)))
+        hops = touched.select(F.explode("hops").alias("ip"))
+        live = memory.table.read_matching(hops).selectExpr("ip", "health_status", "true reporting")
+        silent = stored.read_matching(hops).join(live, "ip", "left_anti")
+        fresh = status(touched, live.union(silent))
+        known = table.read_matching(touched, without=label)
+        table.upsert(skew_join(fresh, known, fresh.columns, "left_anti"), label)
+
+    return RunningJob(for_each_feed_batch(messages, location, process, trigger), table.read)

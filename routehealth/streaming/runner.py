@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from routehealth.scratch import released_afterwards
@@ -13,6 +13,14 @@ Trigger = Mapping[str, Any]
 EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+# No row is ever too late for these streams, so their state only grows. It is kept off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class RunningJob(NamedTuple):
     """A started query and a function that reads what it has stored so far."""
@@ -47,6 +55,7 @@ def for_each_batch(
         with released_afterwards():
             process(batch, f"batch-{batch_id:08d}-{query_id}")
 
+    _keep_state_on_disk(stream.sparkSession)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(labelled)
     return _checkpointed(writer, location, trigger).start()
 
@@ -65,3 +74,10 @@ def append_rows(stream: DataFrame, location: str, name: str, trigger: Trigger) -
 
 def _checkpointed(writer: DataStreamWriter, location: str, trigger: Trigger) -> DataStreamWriter:
     return writer.option("checkpointLocation", f"{location}/checkpoint").trigger(**trigger)
+
+
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Apply the ``STATE_SETTINGS`` for which the user has made no choice."""
+    for name, value in STATE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

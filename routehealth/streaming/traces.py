@@ -3,30 +3,43 @@
 A capture may be delivered again however much later, so the state store keeps every trace id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routehealth.functions.addresses import HOME_ADDRESS
+from routehealth.functions.addresses import HOME_ADDRESS, Home
 from routehealth.functions.times import time_slot
+from routehealth.jobs.store import stored_table
 from routehealth.operators.correlation import readings_near_hops
+from routehealth.operators.hop_logs import alias_home_node, assign_route_ids, build_routes
+from routehealth.operators.joins import skew_join
+from routehealth.operators.locations import enrich_geo
 from routehealth.operators.telemetry import parse_telemetry, to_readings
 from routehealth.operators.traces import (
     distinct_traces,
     extract_hops,
     extract_target_host,
     link_sightings,
+    number_hops,
     trace_hops,
     trace_payloads,
 )
-from routehealth.schemas import SIGNAL_FIELDS
+from routehealth.schemas import HOP_FIELDS, SIGNAL_FIELDS
 from routehealth.scratch import materialize
+from routehealth.sinks.buckets import BucketLog
 from routehealth.sinks.tables import AppendLog, KeyedTable
+from routehealth.sinks.text import deliver_delimited
+from routehealth.sinks.together import together
+from routehealth.sources.text import read_hops
 from routehealth.streaming.runner import EVERY_TEN_SECONDS, RunningJob, Trigger, for_each_batch
 
 _PAYLOAD_SCHEMA = "trace_id bigint, host string, hop_count int, payload string"
 _BAD_REQUEST_SCHEMA = "trace_id bigint, request_json string"
 _MATCH_FIELDS = ("trace_id", "level", "seq", "ip", "rtt_ms", *SIGNAL_FIELDS)
 
+SLOTS_PER_BUCKET = 60
+# Bucket numbers wrap around after years, which bounds their count whatever times senders claim.
+_BUCKETS = 2**16
+
 
 def deliver_trace_requests(
     captures: DataFrame, locations: DataFrame, location: str, trigger: Trigger = EVERY_TEN_SECONDS
@@ -55,6 +68,70 @@ def deliver_trace_requests(
     return RunningJob(for_each_batch(traces, location, process, trigger), output)
 
 
+def discover_routes(
+    captures: DataFrame,
+    locations: DataFrame,
+    payloads: str,
+    location: str,
+    trigger: Trigger = EVERY_TEN_SECONDS,
+    home: Home = Home(),
+) -> RunningJob:
+    """Deliver traces as hop log files to ``payloads``, and merge their routes into a store.
+
+    The routes are built from the delivered files, so the store holds just what any other reader
+    of that folder would find. A request that names no host goes to
+    ``<location>/discovery/bad_requests``. The job's output is the topology table, telling which
+    routes it added, and how many traces and hops with a country gave each.
+    """
+    spark, workspace = captures.sparkSession, f"{location}/discovery"
+    topology = stored_table(spark, location, "device_topology")
+    sightings = stored_table(spark, location, "route_traces")
+    refused = AppendLog(spark, f"{workspace}/bad_requests", _BAD_REQUEST_SCHEMA)
+    topology.create()
+
+    def deliver(traces: DataFrame, label: str) -> str:
+        hops = enrich_geo(number_hops(traces.select("trace_id", "iteration", "hops")), locations)
+        by_trace = hops.repartition("trace_id").sortWithinPartitions("trace_id", "level")
+        return deliver_delimited(by_trace, payloads, HOP_FIELDS, label)
+
+    def merge(files: str, label: str) -> None:
+        logged = read_hops(spark, files).withColumn("located", F.col("country") != "")
+        hops = assign_route_ids(alias_home_node(logged, home), "located")
+        routes = materialize(
+            build_routes(hops, F.count_if("located").alias("located_hops"))
+            .where("topology != ''")
+            .selectExpr("topology", "1L as traces", "located_hops")
+        )
+        stored = topology.read_matching(routes, without=label).selectExpr("*", "false as unknown")
+        counted = sightings.upsert(
+            routes.unionByName(sightings.read_matching(routes, without=label), True)
+            .unionByName(stored, True)
+            .groupBy("topology")
+            .agg(
+                F.coalesce(F.max("is_new"), F.max("unknown"), F.lit(True)).alias("is_new"),
+                *[F.sum(name).alias(name) for name in ("traces", "located_hops")],
+            ),
+            label,
+        )
+        topology.upsert(counted.join(stored, "topology", "left_anti").select("topology"), label)
+
+    def process(batch: DataFrame, label: str) -> None:
+        traces = materialize(batch, spark)
+        bad = traces.where("host is null").select("trace_id", "request_json")
+        together(
+            spark,
+            lambda: refused.append(bad, label),
+            lambda: merge(deliver(traces.where("host is not null"), label), label),
+        )
+
+    def output() -> DataFrame:
+        routes = topology.read().join(sightings.read(), "topology", "left")
+        return routes.fillna({"is_new": False, "traces": 0, "located_hops": 0})
+
+    traces = extract_hops(extract_target_host(distinct_traces(captures)))
+    return RunningJob(for_each_batch(traces, workspace, process, trigger), output)
+
+
 def register_links(
     captures: DataFrame,
     location: str,
@@ -79,8 +156,8 @@ def match_slow_hops(
     """Append to ``<location>/matches`` each slow hop with its device's readings of that time.
 
     Either side may be late without limit, so both are kept in a Parquet log and not in the
-    state store, which could never drop a row. A batch reads back only the span of time slots
-    that it touches.
+    state store, which could never drop a row. The log is laid out by time, and a batch
+    reads back only the periods that it touches.
     """
     spark = captures.sparkSession
     hops = trace_hops(captures).where(F.col("rtt_ms") > slow_ms)
@@ -89,13 +166,17 @@ def match_slow_hops(
     events = hops.unionByName(readings, allowMissingColumns=True).withColumn(
         "slot", time_slot(F.coalesce("started_at", "sent_at"), within_seconds)
     )
-    history = AppendLog(spark, f"{location}/events", events.schema)
+    events = events.withColumn("bucket", _bucket())
+    history = BucketLog(spark, f"{location}/events", events.schema)
     log = AppendLog(spark, f"{location}/matches")
 
     def process(batch: DataFrame, label: str) -> None:
-        new = history.append(batch, label)
-        first, last = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-        earlier = history.read(without=label).where(F.col("slot").between(first, last))
+        new = materialize(batch.dropna(subset="slot"), spark)
+        before, own, after = new.select(*[F.collect_set(_bucket(n)) for n in (-1, 0, 1)]).first()
+        history.append(new, own, label)
+        near = new.selectExpr("ip", "explode(sequence(slot - 1, slot + 1)) as slot").distinct()
+        periods = history.read({*before, *own, *after}, without=label)
+        earlier = skew_join(periods, near, ["ip", "slot"], "left_semi")
         known = new.selectExpr("*", "true as is_new").union(earlier.selectExpr("*", "false"))
         # An earlier hop has met the earlier readings already.
         partners = "explode(if(is_new, array(false, true), array(true))) as is_new"
@@ -108,3 +189,7 @@ def match_slow_hops(
         log.append(matches.select(*_MATCH_FIELDS), label)
 
     return RunningJob(for_each_batch(events, location, process, trigger), log.read)
+
+
+def _bucket(slots_later: int = 0) -> Column:
+    return F.pmod(F.floor((F.col("slot") + slots_later) / SLOTS_PER_BUCKET), F.lit(_BUCKETS))
