@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from routehealth.session import build_session
 from tests.awkward import write_tables
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,3 +54,16 @@ def awkward_dir(data_root, tmp_path_factory):
 def tiny_blocks():
     with everything_is_skewed():
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Collect the optimized plan of every DataFrame that is written."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from routehealth.operators import joins, ordered
 from routehealth.operators.routes import parse_routes
-from routehealth.schemas import MESSAGE_SCHEMA
+from routehealth.schemas import EQUIPMENT_SCHEMA, EQUIPMENT_TYPES, MESSAGE_SCHEMA
 from routehealth.sinks.versions import current_files
 
 NOON = datetime(2025, 1, 1, 12)
@@ -49,6 +49,12 @@ def messages(spark, payloads, first_seq=0, topic="health"):
     return frame(spark, rows, MESSAGE_SCHEMA)
 
 
+def modem_rows(spark, rows, *names):
+    """Make modem export rows of an address, a time and the columns in ``names``."""
+    given = [dict(zip(["equip_addr", "equip_stats_dtm_gmt", *names], row)) for row in rows]
+    return frame(spark, [tuple(map(row.get, EQUIPMENT_TYPES)) for row in given], EQUIPMENT_SCHEMA)
+
+
 def tuples(result, *columns):
     """Return some or all columns as sorted tuples."""
     chosen = result.select(*columns) if columns else result

@@ -1,11 +1,13 @@
 """The command line, from raw files to the dashboard's questions."""
 
+import json
+
 import pytest
 
 from routehealth.cli import build_parser, commands, main
-from routehealth.jobs.store import open_store
+from routehealth.jobs.store import open_store, register_views
 from routehealth.plans.definitions import definition
-from routehealth.schemas import CAPTURE_SCHEMA
+from routehealth.schemas import CAPTURE_SCHEMA, GEO_RESPONSE_SCHEMA
 from routehealth.sources.tables import read_table
 from tests.compare import assert_same_rows, sql_result
 from tests.helpers import NOON, frame, messages, payload, tuples, write_files
@@ -54,6 +56,7 @@ def arrivals(spark, data_root, tmp_path_factory):
     write_files(folder / "hop_logs", a="1|1|a|1 ms|||||||")
     main(["load-topology", write_files(folder / "route_files", a="a|b"), f"{folder}/store"])
     main(["rebuild-devices", f"{folder}/source", f"{folder}/store"])
+    main(["load-plant", write_files(folder / "records", a='{"device_id": 1}'), f"{folder}/store"])
     return {"topics": "health", **{path.name: path for path in folder.iterdir()}}
 
 
@@ -61,7 +64,7 @@ def arrivals(spark, data_root, tmp_path_factory):
     "command", [c for c in commands() if "--once" in c.arguments], ids=lambda command: command.name
 )
 def test_a_streaming_command_processes_what_has_arrived(run, arrivals, tmp_path, command):
-    values = {**arrivals, "location": tmp_path}
+    values = {**arrivals, "location": tmp_path, "payloads": tmp_path}
     positional = [values[name] for name in command.arguments if not name.startswith("--")]
     assert not run(command.name, *positional, "--once").isEmpty()
 
@@ -100,6 +103,26 @@ def test_text_files_and_a_direct_run_give_the_same_topology(spark, run, data_roo
     assert tuples(nodes.where("ip = 'localhost' and level = 1"), "country", "org") == [("a", "g")]
 
 
+def test_a_line_feed_in_a_location_does_not_lose_the_hop(spark, run, arrivals, tmp_path):
+    place = dict.fromkeys(["country", "region", "city", "lon", "lat", "isp", "org"], "x\ny")
+    answers = frame(spark, [("a", NOON, json.dumps(place))], GEO_RESPONSE_SCHEMA)
+    answers.write.parquet(f"{tmp_path}/answers")
+    run("export-hops", arrivals["captures"], tmp_path / "answers", tmp_path / "log")
+    routes = run("build-routes", tmp_path / "log", tmp_path / "routes")
+    assert tuples(routes, "topology") == [("a|b",)]
+
+
+def test_a_later_session_finds_the_stored_tables_by_name(spark, run, arrivals, tmp_path):
+    for command in ("upsert-devices", "upsert-health", "build-history"):
+        run(command, arrivals["source"], tmp_path)
+    run("build-links", arrivals["route_files"], tmp_path)
+    run("build-locations", arrivals["geo_responses"], tmp_path)
+    names = register_views(spark.newSession(), tmp_path)
+    assert names == ["device_info", "device_history", "links", "locations"]
+    question = "SELECT from_ip, health_status FROM device_info JOIN links ON ip = to_ip"
+    assert tuples(run("sql", tmp_path, question)) == [("a", 1)]
+
+
 def test_from_plant_records_and_exports_to_the_upstream_walk(spark, run, data_root, tmp_path):
     data_dir, store = str(data_root / "sf0.001"), tmp_path / "store"
     read_table(spark, data_dir, "plant_devices").write.json(f"{tmp_path}/records")
@@ -111,6 +134,11 @@ def test_from_plant_records_and_exports_to_the_upstream_walk(spark, run, data_ro
     entered = expected["start_device_id"].unique().to_pylist()
     assert_same_rows(run("plant-walk", store, 1, *entered).toArrow(), expected)
     assert spark.table("upstream_devices").count() == expected.num_rows
+    assert len(list((store / "plant_rollup").iterdir())) == 2
+
+    run("publish-modems", tmp_path / "export", tmp_path / "outbox")
+    health = run("monitor-plant", tmp_path / "outbox" / "*", "modems", store, "--once")
+    assert not health.where("weak_modems > 0").isEmpty()
 
 
 def test_a_report_is_printed(spark, data_root, capsys):

@@ -3,6 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from routehealth.cli import build_parser
+from routehealth.jobs.store import create_device_tables
+from routehealth.jobs.topology import write_node_file, write_route_file
 from routehealth.operators.health import latest_device_state
 from routehealth.operators.joins import many_to_many_join, skew_join
 from routehealth.operators.modems import SNR, latest_polls
@@ -12,7 +15,7 @@ from routehealth.operators.traces import extract_hops, number_hops
 from routehealth.plans import inputs
 from routehealth.plans.catalog import reports
 from routehealth.sources.tables import read_table
-from tests.helpers import executed_plan
+from tests.helpers import executed_plan, tuples, write_files
 
 
 @pytest.fixture
@@ -68,6 +71,37 @@ def test_a_message_is_split_once(spark, data_dir):
     assert executed_plan(inputs.readings(spark, data_dir)).count("split(") == 1
 
 
+@pytest.mark.parametrize(
+    "name, batches",
+    [("device_table_rebuild", 1), ("traces_to_route_status", 1), ("device_health_monitor", 2)],
+)
+def test_a_job_parses_the_feed_once(spark, data_dir, written_plans, name, batches):
+    reports()[name](spark, data_dir)
+    assert "".join(written_plans).count("split(payload") == batches
+
+
+def test_plain_hop_logs_are_never_joined_line_by_line(spark, tmp_path, written_plans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    lines = [f"1|{n % 20 + 1}|{n % 30}||||||||" for n in range(40)]
+    logs = write_files(tmp_path / "logs", a="\n".join(["header", *lines]))
+    routes = write_route_file(session, logs, f"{tmp_path}/routes")
+    assert "".join(written_plans).count("] text") == 1
+    assert tuples(routes, "route_no", "topology") == [
+        (route + 1, "|".join(str(n % 30) for n in range(20 * route, 20 * route + 20)))
+        for route in range(2)
+    ]
+    nodes = write_node_file(session, logs, f"{tmp_path}/nodes")
+    assert tuples(nodes, "first_line_no", "ip") == [(n + 2, str(n % 30)) for n in range(40)]
+
+
+def test_a_lookup_reaches_the_files_of_every_version(spark, data_dir, tmp_path):
+    devices = inputs.stored_devices(spark, data_dir)
+    create_device_tables(spark, str(tmp_path), devices).devices.upsert(devices.limit(1))
+    args = build_parser().parse_args(["lookup", str(tmp_path), " localhost "])
+    assert "EqualTo(ip,localhost)" in executed_plan(args.run(spark, args))
+
+
 def test_last_readings_are_chosen_before_the_only_shuffle(spark, data_dir):
     plan = executed_plan(latest_device_state(inputs.readings(spark, data_dir)))
     _, before_shuffle = plan.split("Exchange")

@@ -7,18 +7,20 @@ import pytest
 from pyspark.errors import PySparkException
 
 from routehealth.jobs.plant import load_equipment, load_plant, merge_modem_export, plant_table
+from routehealth.operators.health import latest_device_state
 from routehealth.operators.modems import SNR
 from routehealth.operators.routes import describe_routes
-from routehealth.schemas import EQUIPMENT_TYPES, MESSAGE_SCHEMA
+from routehealth.operators.telemetry import parse_telemetry
+from routehealth.schemas import EQUIPMENT_TYPES, LOGGED_MESSAGE_SCHEMA, MALFORMED
 from routehealth.sinks.messages import kafka_records
 from routehealth.sinks.tables import AppendLog, Table
 from routehealth.sinks.text import write_packed_lines
 from routehealth.sources.database import read_query
 from routehealth.sources.exports import Field, load_delimited
-from routehealth.sources.messages import from_kafka_records, parse_topics
+from routehealth.sources.messages import from_kafka_records, kafka_options, parse_topics
 from routehealth.sources.tables import read_table
 from routehealth.sources.text import read_lines, read_node_details, read_routes
-from tests.helpers import frame, tuples, write_files
+from tests.helpers import frame, payload, tuples, write_files
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
@@ -94,14 +96,21 @@ def test_equipment_rows_are_loaded_or_quarantined(spark, tmp_path):
         line("007", "11/05/24 18:42", node='" a,""b"""', if_index="4"),
         line("008", "02/30/24 18:42"),
         line("", "11/05/24 18:42"),
+        line("009", "11/05/24 18:42", hse_id="12x", **{SNR: "2o.5"}),
+        line("010", "11/05/24 18:42").rstrip(","),
     ]
     exports = write_files(tmp_path / "exports", a="\r\n".join(lines))
     loaded = load_equipment(spark, exports, str(tmp_path))
     assert tuples(loaded, "equip_addr", "polled_at", "node", "if_index") == [
         ("007", datetime(2024, 11, 5, 18, 42), ' a,"b"', 4)
     ]
-    rejected = Table(spark, f"{tmp_path}/rejected_equipment").read().select("equip_addr", "error")
-    assert tuples(rejected) == [(None, "no address"), ("008", "no valid time")]
+    rejected = Table(spark, f"{tmp_path}/rejected_equipment").read()
+    assert tuples(rejected, "equip_addr", "error", MALFORMED) == [
+        (None, "no address", None),
+        ("008", "no valid time", None),
+        ("009", "malformed", lines[-2]),
+        ("010", "malformed", lines[-1]),
+    ]
 
 
 def test_late_and_repeated_exports_do_not_harm_the_modem_table(spark, tmp_path):
@@ -132,9 +141,23 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
         "topic",
         "binary(key) as key",
         "binary(value) as value",
+        "2 as partition",
         "7L as offset",
         "timestamp '2025-03-09 02:30:00.123Z' as timestamp",
     )
-    messages = from_kafka_records(received)
-    assert messages.dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
-    assert tuples(messages) == [(7, "health", "k", datetime(2025, 3, 9, 2, 30, 0, 123000), "é|x")]
+    messages = from_kafka_records(received, "health").drop("seq")
+    assert messages.dtypes == frame(spark, [], LOGGED_MESSAGE_SCHEMA).drop("seq").dtypes
+    sent_at = datetime(2025, 3, 9, 2, 30, 0, 123000)
+    assert tuples(messages) == [("health", "k", sent_at, "é|x", 2, 7)]
+    assert kafka_options("kafka://broker", "a")["startingOffsets"] == "earliest"
+
+
+def test_kafka_records_with_overlapping_offsets_keep_their_identity_and_order(spark):
+    in_order = [("b", 0, 900, 1), ("a", 0, 5, 2), ("a", 0, 6, 2), ("a", 1, 5, 2), ("b", 1, 5, 2)]
+    rows = [(*record, None, payload("d", n, 0)) for n, record in enumerate(in_order)]
+    schema = "topic string, partition int, offset long, ms long, key string, value string"
+    records = frame(spark, rows, schema).selectExpr("*", "timestamp_millis(ms) as timestamp")
+    readings = parse_telemetry(from_kafka_records(records, "b,a"), "drop")
+    assert [strength for _, strength in tuples(readings, "seq", "signal_strength")] == [*range(5)]
+    assert readings.select("seq").distinct().count() == 5
+    assert tuples(latest_device_state(readings), "avg_strength") == [(3.0,)]

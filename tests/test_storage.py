@@ -10,7 +10,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from routehealth.folders import Folder
-from routehealth.scratch import materialize, measured, released_afterwards, shared_folder
+from routehealth.scratch import (
+    keeps_only_result,
+    materialize,
+    measured,
+    release,
+    released_afterwards,
+    shared_folder,
+)
+from routehealth.sinks import versions
+from routehealth.sinks.buckets import BucketLog
 from routehealth.sinks.tables import AppendLog, KeyedTable, Table
 from routehealth.sinks.text import write_delimited
 from routehealth.sinks.together import together
@@ -75,6 +84,49 @@ def test_a_long_run_frees_only_its_own_versions(spark, rows, tmp_path):
     assert len(list(tmp_path.iterdir())) <= 5
 
 
+def test_small_changes_are_merged_without_the_base_even_after_a_crash(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], compact_after=2)
+    table.replace(spark.range(5000).selectExpr("int(id) as id", "md5(string(id)) as value"))
+    for batch in "12":
+        table.upsert(rows((0, batch), (int(batch), "new")), batch)
+
+    def write_without_marker(writer, path):
+        writer.mode("append").save(path)
+        Path(path, versions.SUCCESS_MARKER).unlink()
+        raise RuntimeError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(versions, "save_marked", write_without_marker)
+        table.upsert(rows((0, "lost")), "3")
+    table = KeyedTable(spark, tmp_path, ["id"], compact_after=2)
+    for batch in "345":
+        table.upsert(rows((0, batch), (int(batch), "new")), batch)
+    assert tuples(table.read().where("id <= 5")) == [(0, "5"), *[(n, "new") for n in range(1, 6)]]
+    assert tuples(table.read(without="5").where("id = 0")) == [(0, "4")]
+    assert table.read().count() == 5000
+    assert len(list(tmp_path.glob("*.full"))) == 1
+
+
+def test_a_rewrite_drops_the_rows_that_are_not_to_be_retained(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], compact_after=1)
+    for pair in [(1, "idle"), (2, "active"), (3, "active")]:
+        table.upsert(rows(pair), retain=F.expr("value = 'active'"))
+    assert tuples(table.read(), "id") == [(2,), (3,)]
+
+
+def test_the_files_of_a_bucket_do_not_grow_with_the_log(spark, tmp_path):
+    def batch(number):
+        return frame(spark, [(number, 0), (number, number)], "id int, bucket long").coalesce(1)
+
+    log = BucketLog(spark, str(tmp_path), batch(0).schema, compact_after=3)
+    for number in [*range(1, 22), 21]:
+        log.append(batch(number), [0, number], f"{number:02}")
+    late = log.read([0], without="22")
+    assert tuples(late, "id") == [(number,) for number in range(1, 22)]
+    assert len(late.inputFiles()) <= 3
+    assert len(log.read([20, 21], without="21").inputFiles()) == 1
+
+
 def test_a_log_takes_each_batch_once(spark, rows, failing, tmp_path):
     log = AppendLog(spark, tmp_path)
     log.append(rows((1, "a")), "first")
@@ -116,6 +168,22 @@ def test_scratch_tables_are_shared_and_released(spark, rows):
     assert lasting.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+def test_a_job_keeps_only_its_result_until_that_is_released(spark, rows):
+    def job():
+        inner.append(materialize(rows((1, "a"))))
+        return inner[0].select("id")
+
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    inner = []
+    result = keeps_only_result(job)()
+    release(result.select("id"))
+    assert tuples(result) == [(1,)] and not exists(inner[0])
+    release(result)
+    assert not exists(result)
+
+
 def test_writes_side_by_side_share_the_callers_context_and_all_end(spark, rows):
     def write():
         group = spark.sparkContext.getLocalProperty("test.group")

@@ -7,21 +7,32 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from routehealth.jobs.topology import write_route_file
+from routehealth.operators.modems import SNR
 from routehealth.operators.routes import route_dependence
+from routehealth.operators.telemetry import encode_messages
 from routehealth.plans import streams
 from routehealth.plans.definitions import definition, with_terms
 from routehealth.schemas import CAPTURE_SCHEMA, DEVICE_SCHEMA, LOCATION_FIELDS, MESSAGE_SCHEMA
-from routehealth.sinks import tables, versions
+from routehealth.sinks import versions
+from routehealth.sinks.buckets import BucketLog
 from routehealth.sinks.tables import AppendLog, KeyedTable, Table
 from routehealth.sources.messages import read_folder_stream
 from routehealth.sources.tables import stream_table
 from routehealth.streaming import health, traces
+from routehealth.streaming.backlog import limited
 from routehealth.streaming.landing import land_hop_logs, land_messages
+from routehealth.streaming.plant import track_plant_health
 from routehealth.streaming.replay import History, replay
-from routehealth.streaming.routes import tag_readings_with_routes, track_route_health
+from routehealth.streaming.routes import (
+    alert_on_routes,
+    tag_readings_with_routes,
+    track_route_health,
+)
 from routehealth.streaming.runner import UNTIL_CAUGHT_UP
+from routehealth.streaming.signals import track_signal_windows
 from tests.compare import assert_same_rows, sql_result
-from tests.helpers import NOON, frame, messages, payload, routes_of, tuples, write_files
+from tests.helpers import NOON, frame, messages, modem_rows, payload, routes_of, tuples, write_files
 
 GOOD, BAD = (80, 10), (10, 90)
 
@@ -35,8 +46,8 @@ def deliver(spark, tmp_path):
         for number, rows in enumerate(arrivals):
             rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox{number}")
             inboxes.append(read_folder_stream(spark, f"{tmp_path}/inbox{number}", rows.schema))
-        arguments |= {"location": f"{tmp_path}/job", "trigger": UNTIL_CAUGHT_UP}
-        for _ in range(5):
+        arguments = {"location": f"{tmp_path}/job", "trigger": UNTIL_CAUGHT_UP} | arguments
+        for _ in range(8):
             try:
                 return job(*inboxes, **arguments).finish()
             except StreamingQueryException as error:
@@ -57,8 +68,7 @@ def crashes(monkeypatch):
             written.append(path)
             raise RuntimeError("simulated crash")
 
-    for module in (tables, versions):
-        monkeypatch.setattr(module, "save_marked", save_then_crash)
+    monkeypatch.setattr(versions, "save_marked", save_then_crash)
     return written
 
 
@@ -137,6 +147,60 @@ def test_only_routes_whose_status_changed_are_written(spark, deliver, crashes):
     assert tuples(spark.read.parquet(crashes[-1]), "topology") == [("a|b",)]
 
 
+@pytest.mark.parametrize("job", [track_route_health, alert_on_routes])
+def test_a_batch_without_a_change_reads_no_routes(spark, deliver, written_plans, job):
+    static = {"routes": routes_of(spark, "a|b")}
+    if job is track_route_health:
+        static["devices"] = stored(spark)
+    deliver(job, messages(spark, [payload("b", *BAD)]), **static)
+    assert "route_id" in "".join(written_plans[-4:])
+    written_plans.clear()
+    assert deliver(job, messages(spark, [payload("b", *BAD)], 1), **static).count() == 1
+    assert written_plans and "route_id" not in "".join(written_plans)
+
+
+def test_a_backlog_of_two_topics_is_taken_in_order_through_crashes(spark, deliver, crashes):
+    def logged(*sent):
+        rows = [(topic, 0, offset, seq, text) for seq, topic, offset, text in sent]
+        schema = "topic string, log_partition int, log_offset long, seq long, payload string"
+        return frame(spark, rows, schema)
+
+    good, bad = payload("d", *GOOD), payload("d", *BAD)
+    backlog = logged((30, "a", 0, None), (10, "b", 0, bad), (20, "b", 1, good))
+    accounted = deliver(health.catch_up, backlog, trigger=limited(UNTIL_CAUGHT_UP, 2))
+    assert len(crashes) == 4
+    assert tuples(accounted, "seq", "topic", "log_offset", "batch_no", "health_status") == [
+        (10, "b", 0, 1, 1),
+        (20, "b", 1, 1, 0),
+        (30, "a", 0, 2, None),
+    ]
+
+
+def test_a_late_reading_revises_its_windows_in_state_on_disk(spark, deliver, tmp_path):
+    spans = {"length": "4 seconds", "slide": "2 seconds"}
+    deliver(track_signal_windows, messages(spark, [payload("a", 10, 1)], 2), **spans)
+    windows = deliver(track_signal_windows, messages(spark, [payload("b", 20, 3)], 1), **spans)
+    expected = [(-2, 1, 20, 3, 20), (0, 2, 15, 2, 10), (2, 1, 10, 1, 10)]
+    assert tuples(windows) == [(NOON + timedelta(seconds=s), "Net", *rest) for s, *rest in expected]
+    assert list(tmp_path.glob("job/checkpoint/state/0/*/*.changelog"))
+
+
+def test_a_modem_that_moves_house_leaves_its_old_chain(spark, deliver, crashes, tmp_path):
+    def published(*polls):
+        rows = modem_rows(spark, polls, "hse_id", SNR, "node")
+        return encode_messages(rows, rows.columns, key="equip_addr")
+
+    plant = [(1, None, None), (2, 1, 20), (3, 1, 30)]
+    devices = frame(spark, plant, "device_id long, next_device_id long, hse_id long")
+    first = [("m", "01/02/25 10:00", 20, 26.0), ("piped", "01/02/25 10:00", 20, 1.0, "a|b")]
+    deliver(track_plant_health, published(*first), devices=devices)
+    second = [("m", "01/03/25 10:00", 30, None), ("m", "01/01/25 10:00", 20, 20.0), ("m", "never")]
+    deliver(track_plant_health, published(*second), devices=devices)
+    assert tuples(spark.table("plant_health")) == [(1, 1, 1, 1), (2, 0, 0, 0), (3, 1, 1, 1)]
+    quarantine = AppendLog(spark, f"{tmp_path}/job/plant_monitor/quarantine").read()
+    assert tuples(quarantine, "error") == [("malformed",), ("no valid time",)]
+
+
 def capture(spark, *trace_ids):
     text = "1 a (192.168.0.1) 1 ms\n2 b (b) 200 ms"
     request = '{"hosts": [{"host": "a.example"}]}'
@@ -167,6 +231,38 @@ def test_either_side_of_a_match_may_come_late(spark, deliver, crashes):
     assert tuples(matches, "trace_id", "seq") == [(0, 59), (0, 60), (1, 59)]
 
 
+def test_a_very_late_reading_reads_only_its_own_period(spark, deliver, monkeypatch):
+    def counting_files(log, buckets, without):
+        rows = read(log, buckets, without)
+        files.append(len(rows.inputFiles()))
+        return rows
+
+    def sent(*hours):
+        times = [NOON + timedelta(hours=hour, minutes=-30) for hour in hours]
+        rows = [(seq, "health", None, time, payload("b", *BAD)) for seq, time in zip(hours, times)]
+        return frame(spark, rows, MESSAGE_SCHEMA)
+
+    files, read = [], BucketLog.read
+    monkeypatch.setattr(BucketLog, "read", counting_files)
+    deliver(traces.match_slow_hops, capture(spark, 1800), sent(*range(1, 30)))
+    matches = deliver(traces.match_slow_hops, capture(spark), sent(0, 30))
+    assert tuples(matches, "trace_id", "seq") == [(1800, 0)]
+    assert max(files) == 1
+
+
+def test_discovered_routes_are_those_of_the_delivered_files(spark, deliver, crashes, tmp_path):
+    fields = [F.lit("x|\ny").alias(field) for field in LOCATION_FIELDS]
+    static = {
+        "locations": frame(spark, [("b",)], "ip string").select("ip", *fields),
+        "payloads": f"{tmp_path}/payloads",
+    }
+    deliver(traces.discover_routes, capture(spark, 0), **static)
+    table = deliver(traces.discover_routes, capture(spark, 0, 1), **static)
+    assert tuples(table) == [("localhost|b", True, 2, 2)]
+    routes = write_route_file(spark, static["payloads"], f"{tmp_path}/routes")
+    assert tuples(routes, "topology") == [("localhost|b",)] * 2
+
+
 def test_a_table_of_many_files_is_landed_in_bounded_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("routehealth.sources.tables.MAX_BATCH_BYTES", 1)
 
