@@ -1,19 +1,19 @@
 """Edit similarity of two lines."""
 
-from itertools import zip_longest
 from os.path import commonprefix
 
 
 def are_similar(first: str, second: str, percent: int) -> bool:
-    """Tell whether edits to at most ``100 - percent`` of the longer line's length equate the two."""
+    """Tell whether editing at most ``100 - percent`` of the longer line equates the two."""
     allowed = max(len(first), len(second)) * (100 - percent) // 100
     if abs(len(first) - len(second)) > allowed:
         return False
+    if _cost_of_retyping(first.split(" "), second.split(" ")) <= allowed:
+        return True
     start = len(commonprefix([first, second]))
     first, second = first[start:][::-1], second[start:][::-1]
     end = len(commonprefix([first, second]))
-    first, second = first[end:], second[end:]
-    return _cost_of_retyping(first, second) <= allowed or edit_distance(first, second) <= allowed
+    return edit_distance(first[end:], second[end:]) <= allowed
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -36,9 +36,21 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _cost_of_retyping(first: str, second: str) -> int:
-    """Bound the distance from above by retyping each word that differs from its counterpart."""
-    pairs = zip_longest(first.split(" "), second.split(" "))
-    return sum(
-        max(len(ours or ""), len(theirs or "")) + 1 for ours, theirs in pairs if ours != theirs
-    )
+def _cost_of_retyping(ours: list[str], theirs: list[str]) -> int:
+    """Bound the distance of two lines from above, which settles most similar ones cheaply.
+
+    Where their words part, all up to the next three common words is typed anew.
+    """
+
+    def typed(words: list[str]) -> int:
+        return sum(map(len, words)) + len(words)
+
+    places = {triple: place for place, triple in enumerate(zip(theirs, theirs[1:], theirs[2:]))}
+    cost = our_place = their_place = 0
+    for index, word in enumerate(ours):
+        if index == our_place and their_place < len(theirs) and theirs[their_place] == word:
+            our_place, their_place = index + 1, their_place + 1
+        elif (place := places.get(tuple(ours[index : index + 3]), -1)) >= their_place:
+            cost += max(typed(ours[our_place:index]), typed(theirs[their_place:place]))
+            our_place, their_place = index + 1, place + 1
+    return cost + max(typed(ours[our_place:]), typed(theirs[their_place:]))

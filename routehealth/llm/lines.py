@@ -1,10 +1,14 @@
 """Removal of lines that repeat across a corpus, exactly or nearly.
 
 Lines are normalised: lower case, every digit 0, ASCII punctuation dropped, single spaces. Each
-distinct line gets a SimHash of its distinct words, which is cut into blocks. By the pigeonhole
-principle, fingerprints that differ in fewer bits than there are blocks agree in a whole block.
-Lines that meet in the *bucket* of such a block are linked if their edit similarity is high
-enough, and of each connected group only the first occurrence stays.
+distinct line gets a SimHash, whose bits are majority votes of its distinct words, and which is
+cut into blocks. By the pigeonhole principle, fingerprints that differ in fewer bits than there
+are blocks agree in a whole block. Lines that meet in the *bucket* of such a block are linked if
+their edit similarity is high enough, and of each connected group only the first occurrence stays.
+
+If all words vote on all bits, a few edits flip a bit in nearly every block that is wide enough
+to keep unrelated lines apart. So most blocks are *sparse*: only a few words, chosen by hash, vote
+on them. The flipped bits then gather in some blocks and leave others whole.
 
 Only hashes are shuffled until a line shares a bucket; then its text is fetched.
 """
@@ -22,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routehealth.llm.batches import (
-    Words,
     byte_strings,
     folded,
     hash_all,
@@ -59,18 +62,25 @@ _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 class LineMatching:
     """Lines link if their fingerprints are close and their edit similarity reaches ``percent``.
 
-    Fingerprints are close if they agree in one of their ``blocks`` and in three quarters of all
-    bits. Unrelated lines meet by chance once there are about ``256 ** block_bytes`` of them, so
-    take five bytes beyond a billion distinct lines. A task compares about ``cell_lines`` lines or
-    ``cell_bytes`` of text at a time, which does not change the result.
+    Fingerprints are close if they agree in one block and in three quarters of all bits. All words
+    vote on the ``dense_blocks``, and ``voters`` of them on each of the ``sparse_blocks``.
+    Unrelated lines meet by chance once there are about ``256 ** block_bytes`` of them, so take
+    more bytes and voters beyond a billion distinct lines. A task compares about ``cell_lines``
+    lines or ``cell_bytes`` of text at a time, which does not change the result.
     """
 
     percent: int = 80
-    blocks: int = 8
+    dense_blocks: int = 4
+    sparse_blocks: int = 8
+    voters: int = 7
     block_bytes: int = 4
     cell_lines: int = 1024
     cell_bytes: int = 2**21
 
+    @property
+    def blocks(self) -> int:
+        return self.dense_blocks + self.sparse_blocks
+
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Return ``doc_id``, ``text`` without its repeated lines, ``n_lines`` and ``n_removed``.
@@ -96,40 +106,64 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     )
 
 
-def describe_lines(lines: pa.Array, matching: LineMatching) -> pa.RecordBatch:
-    """Return ``index``, ``normalised``, its hash ``node`` and ``fingerprint`` of worded lines."""
+def describe_lines(lines: pa.Array, matching: LineMatching, spelled: bool = True) -> pa.RecordBatch:
+    """Return ``index``, a hash ``node`` and the ``fingerprint`` of each line that has a word.
+
+    With ``spelled``, its ``normalised`` text follows.
+    """
     words = split_words(folded(lines, _NORMALISED))
     worded = np.flatnonzero(words.counts)
     offsets = offsets_of(words.counts[worded])
-    hashes = hash_all(byte_strings(words.vocabulary))
-    placed = scramble(hashes[words.codes] + ranks_within(words.counts).astype(np.uint64))
-    in_order = words.vocabulary.cast(pa.string()).take(words.codes)
-    return pa.record_batch(
-        {
-            "index": worded,
-            "normalised": pc.binary_join(pa.ListArray.from_arrays(offsets, in_order), " "),
-            "node": np.add.reduceat(placed, offsets[:-1]).view(np.int64),
-            "fingerprint": _simhashes(words, hashes, matching.blocks * matching.block_bytes),
-        }
-    )
-
-
-def _simhashes(words: Words, hashes: np.ndarray, width: int) -> pa.Array:
-    """Return ``width`` bytes for each worded line: the majority bits of its distinct words."""
-    owners, codes = np.divmod(sorted_distinct(words.owners << 32 | words.codes), 2**32)
-    counts = np.bincount(owners, minlength=len(words.counts))[words.counts > 0]
-    # One addition counts eight bits, each in a byte of its own, so runs end after 255 words.
+    hashes = hash_all(byte_strings(words.vocabulary))[words.codes]
+    placed = scramble(hashes + ranks_within(words.counts).astype(np.uint64))
+    columns = {
+        "index": worded,
+        "node": np.add.reduceat(placed, offsets[:-1]).view(np.int64),
+        "fingerprint": _simhashes(hashes, words.counts[worded], matching),
+    }
+    if spelled:
+        in_order = words.vocabulary.cast(pa.string()).take(words.codes)
+        columns["normalised"] = pc.binary_join(pa.ListArray.from_arrays(offsets, in_order), " ")
+    return pa.record_batch(columns)
+
+
+def _simhashes(hashes: np.ndarray, counts: np.ndarray, matching: LineMatching) -> pa.Array:
+    """Return the fingerprints of lines that have ``counts`` of the word ``hashes`` each."""
+    line_keys = np.arange(len(counts), dtype=np.uint64) << 32
+    keys = sorted_distinct(np.repeat(line_keys, counts) | hashes >> 32)
+    starts, words = keys.searchsorted(line_keys), keys << 32
+    distinct = np.diff(starts, append=len(keys))
+    blocks = [_majority(words, distinct, matching.dense_blocks * matching.block_bytes)]
+
+    # Around the circle of hashes, each sparse block has a mark, and the words after it vote.
+    voting = np.minimum(distinct, matching.voters)
+    own_start, own_count = starts.repeat(voting), distinct.repeat(voting)
+    steps = ranks_within(voting)
+    for block in range(matching.sparse_blocks):
+        marks = keys.searchsorted(line_keys + block * 2**32 // matching.sparse_blocks) - starts
+        voters = words[own_start + (marks.repeat(voting) + steps) % own_count]
+        blocks.append(_majority(voters + ((block + 1) << 16), voting, matching.block_bytes))
+
+    kind = pa.binary(matching.blocks * matching.block_bytes)
+    buffers = [None, pa.py_buffer(np.hstack(blocks).tobytes())]
+    return pa.Array.from_buffers(kind, len(counts), buffers).cast(pa.binary())
+
+
+def _majority(voters: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """Let each voter draw ``width`` bytes, and return the majority bits of each run of voters."""
+    # One addition counts eight bits, each in a byte of its own, so a tally ends after 255 voters.
     ranks = ranks_within(counts)
-    runs = np.flatnonzero(ranks % 255 == 0)
-    ones = np.empty((len(runs), width), np.uint64)
+    tallies = np.flatnonzero(ranks % 255 == 0)
+    ones = np.empty((len(tallies), width), np.uint64)
     for byte in range(width):
         if byte % 8 == 0:
-            draws = scramble(hashes + np.uint64(byte))[codes]
-        ones[:, byte] = np.add.reduceat(draws >> byte % 8 & _LOW_BIT_OF_EACH_BYTE, runs)
-    totals = np.add.reduceat(ones.view(np.uint8), np.flatnonzero(ranks[runs] == 0), dtype=np.int32)
-    packed = np.packbits(2 * totals > counts[:, None], axis=1)
-    buffers = [None, pa.py_buffer(packed.tobytes())]
-    return pa.Array.from_buffers(pa.binary(width), len(counts), buffers).cast(pa.binary())
+            draws = scramble(voters + byte)
+        ones[:, byte] = np.add.reduceat(draws >> byte % 8 & _LOW_BIT_OF_EACH_BYTE, tallies)
+    firsts = np.flatnonzero(ranks[tallies] == 0)
+    totals = ones.view(np.uint8)
+    if len(firsts) < len(tallies):
+        totals = np.add.reduceat(totals, firsts, dtype=np.int32)
+    return np.packbits(totals > (counts // 2).astype(totals.dtype)[:, None], axis=1)
 
 
 def _shortened(texts: DataFrame, matching: LineMatching) -> DataFrame:
@@ -167,9 +201,9 @@ def _later_occurrences(texts: DataFrame, matching: LineMatching) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
     )
     firsts = repeated.groupBy("component").agg(F.min("earliest").alias("first"))
-    keepers = lookup_table(skew_join(repeated, firsts, "component").select("node", "first"), F.lit(40))
+    keepers = skew_join(repeated, firsts, "component").select("node", "first")
     return (
-        skew_join(occurrences, keepers, "node")
+        skew_join(occurrences, lookup_table(keepers, payload_bytes=F.lit(40)), "node")
         .where(corpus_position("number") != F.col("first"))
         .groupBy(*ROW_KEY)
         .agg(F.collect_set("number").alias("numbers"))
@@ -181,7 +215,7 @@ def _list_lines(
 ) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, limit=2**20):
         lists = pc.split_pattern(piece["text"].fill_null(""), "\n")
-        lines = describe_lines(lists.flatten(), matching)
+        lines = describe_lines(lists.flatten(), matching, spelled=False)
         owners = pc.list_parent_indices(lists).take(lines["index"])
         numbers = ranks_within(lists.value_lengths().to_numpy())[lines["index"].to_numpy()]
         columns = {name: piece[name].take(owners) for name in ROW_KEY}
@@ -220,7 +254,7 @@ def _bucket_members(distinct: DataFrame, texts: DataFrame, matching: LineMatchin
     lines = materialize(
         skew_join(texts, lookup_table(wanted, 4 * F.size("numbers")), ROW_KEY)
         .select(F.explode(chosen).alias("line"))
-        .mapInArrow(describe, "normalised string, node long, fingerprint binary")
+        .mapInArrow(describe, "node long, fingerprint binary, normalised string")
     )
     return skew_join(_in_buckets(lines, matching), shared, "bucket", "left_semi")
 

@@ -11,7 +11,7 @@ from routehealth.llm.lines import LineMatching, dedup_lines, describe_lines
 from tests.helpers import tuples
 from tests.llm.corpus import documents, edited, prose
 
-SHORT_LINES = st.text("ab é", max_size=14)
+SHORT_LINES = st.text("ab é", max_size=14) | st.lists(st.sampled_from(["a", "bc"])).map(" ".join)
 
 
 def plain_distance(first, second):
@@ -50,7 +50,12 @@ def test_fingerprints_differ_as_much_as_the_lines_do():
     described = describe_lines(pa.array([line, edited(line, 7), prose(1, 50)]), LineMatching())
     same, near, far = map(int.from_bytes, described["fingerprint"].to_pylist())
     assert (same ^ near).bit_count() < 8
-    assert (same ^ far).bit_count() > 96
+    assert (same ^ far).bit_count() > 144
+
+
+def test_nine_in_ten_lines_with_one_changed_word_in_twenty_are_caught():
+    lines = [line for n in range(100) for line in (prose(n, 20), edited(prose(n, 20), n % 20))]
+    assert 100 <= len(first_of_each_group(lines, LineMatching())) <= 110
 
 
 def test_large_buckets_give_the_groups_of_an_all_pairs_search(without_broadcasts):
