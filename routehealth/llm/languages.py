@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routehealth.llm.batches import Words, folded, offsets_of, pieces, raw_bytes, split_words
@@ -22,8 +22,8 @@ from routehealth.llm.rows import keyed_texts
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 BUCKET_BITS = 16
-# Bounds the model, which is collected and broadcast, to 128 MB.
-MAX_LANGUAGES = 512
+# Bounds the model, which is collected and broadcast, to 64 MB.
+MAX_LANGUAGES = 256
 
 # The share of each language's probability that is spread evenly over the buckets.
 SMOOTHING = 0.01
@@ -95,13 +95,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
             lists = pa.ListArray.from_arrays(np.arange(len(shares) + 1) * width, shares.ravel())
             yield pa.record_batch({"doc_id": piece["doc_id"], "score": scores, "shares": lists})
 
+    def largest_first(lang: Column, share: Column) -> Column:
+        return F.struct((-share).alias("order"), lang.alias("lang"), share.alias("share"))
+
     readable = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.languages))
     texts = keyed_texts(docs).select("doc_id", F.when(readable, F.col("text")).alias("text"))
-    named = F.zip_with(
-        F.lit(model.languages).cast("array<string>"),
-        "shares",
-        lambda lang, share: F.struct((-share).alias("order"), lang.alias("lang"), share.alias("share")),
-    )
+    named = F.zip_with(F.lit(model.languages).cast("array<string>"), "shares", largest_first)
     present = F.sort_array(F.filter(named, lambda part: part["share"] > 0))
     mixture = F.transform(present, lambda part: part.dropFields("order"))
     main = F.coalesce(F.get("mixture", 0)["lang"], F.lit(UNDETERMINED))
@@ -201,8 +200,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 counts += np.bincount(buckets, uses[owners], len(counts))
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
-        ngrams = counts[seen].astype(np.int64)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "ngrams": ngrams})
+        columns = [pa.repeat(lang, len(seen)), seen, counts[seen].astype(np.int64)]
+        yield pa.record_batch(columns, names=["lang", "bucket", "ngrams"])
 
 
 def _word_evidence(vocabulary: pa.Array, log_probabilities: np.ndarray) -> np.ndarray:

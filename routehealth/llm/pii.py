@@ -164,8 +164,8 @@ def _classified(docs: DataFrame, threshold: float) -> DataFrame:
     probability = fit_span_model(proposals).probability()
 
     by_finder = Window.partitionBy("row", "finder").orderBy("index")
-    widest_first = Window.partitionBy("row").orderBy("start", F.desc("end"), F.desc("base"), "finder")
-    earlier = widest_first.rowsBetween(Window.unboundedPreceding, -1)
+    in_text = Window.partitionBy("row").orderBy("start", F.desc("end"), F.desc("base"), "finder")
+    earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
     accepted = F.col("base") | (F.col("probability") > threshold)
     reach = F.zeroifnull(F.max(F.when(accepted, F.col("end"))).over(earlier))
     rank = F.get(F.lit([KINDS.index(finder.kind) for finder in FINDERS]), "finder")

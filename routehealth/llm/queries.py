@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routehealth.folders import Folder
 from routehealth.llm.bpe import encode_and_decode, read_vocabulary
 from routehealth.llm.decontamination import flag_contaminated
 from routehealth.llm.jaccard import jaccard_join
@@ -27,8 +28,16 @@ CRAWL_RULES = (
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a data folder.
+
+    A lone file of some megabytes is usually one row group, which a single task would have to
+    work through, so its rows are dealt to all cores.
+    """
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    is_lone_file = len(table.inputFiles()) == 1
+    if is_lone_file and 2**20 < Folder(spark, data_dir).size(f"{name}.parquet") < 2**27:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

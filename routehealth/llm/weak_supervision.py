@@ -36,8 +36,8 @@ def fit_classifier(features: np.ndarray, labels: np.ndarray, counts: np.ndarray)
     """Return the weights of a logistic regression on soft ``labels``, by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
-        return counts @ (np.logaddexp(0, margins) - labels * margins) + RIDGE * weights @ weights / 2
+        margins, penalty = features @ weights, RIDGE * weights @ weights / 2
+        return counts @ (np.logaddexp(0, margins) - labels * margins) + penalty
 
     weights = np.zeros(features.shape[1])
     while True:

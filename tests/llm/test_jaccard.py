@@ -63,10 +63,12 @@ def test_dual_traversal_finds_exactly_the_similar_pairs(seed):
 
 
 def test_unrelated_subtrees_are_pruned_above_their_leaves(monkeypatch):
+    def counting(ours, theirs, left, right, percent):
+        compared.append(len(left))
+        return may_match(ours, theirs, left, right, percent)
+
     compared, may_match = [], signature_tree._may_match
-    monkeypatch.setattr(
-        signature_tree, "_may_match", lambda *args: compared.append(len(args[2])) or may_match(*args)
-    )
+    monkeypatch.setattr(signature_tree, "_may_match", counting)
     tree = build_tree(*tree_input([set(range(n // 2 * 9, n // 2 * 9 + 9)) for n in range(256)]))
     assert len(similar_leaves(tree, tree, 80)[0]) == 128
     assert sum(compared) < 256 * 255 / 2 / 20

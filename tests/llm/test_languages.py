@@ -29,7 +29,7 @@ def model(spark):
 def test_proportions_are_recovered_and_a_stray_word_adds_no_language(spark, model):
     wanted = [{"aa": 700, "bb": 300}, {"cc": 50, "bb": 30, "aa": 20}, {"bb": 99, "cc": 1}]
     texts = [" ".join(speech(*part) for part in parts.items()) for parts in wanted]
-    found = identify_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    found = sorted(identify_languages(documents(spark, enumerate(texts)), model).collect())
     assert [dict(row.mixture) for row in found] == [
         pytest.approx({"aa": 0.7, "bb": 0.3}, abs=0.02),
         pytest.approx({"cc": 0.5, "bb": 0.3, "aa": 0.2}, abs=0.02),

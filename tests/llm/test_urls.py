@@ -57,9 +57,10 @@ def test_reputations_solve_the_pagerank_equations(spark):
     draw, links, seeds = random.Random(0), np.zeros((12, 12)), np.zeros((12, 2))
     edges = {tuple(draw.sample(range(12), 2)) for _ in range(20)}
     links[tuple(zip(*edges))], seeds[:2, 0], seeds[10:, 1] = 1, 1, 0.5
+    seeded = [(host, *seeds[host]) for host in range(12)]
     found = host_reputation(
         frame(spark, list(edges), "source int, target int"),
-        frame(spark, [(n, *seeds[n]) for n in range(12)], "host int, trust double, distrust double"),
+        frame(spark, seeded, "host int, trust double, distrust double"),
     )
     scores = np.zeros((12, 2))
     for host, *both in found.collect():
