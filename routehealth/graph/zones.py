@@ -50,7 +50,7 @@ def _move_nodes(links: DataFrame, total_weight: float, tolerance: float) -> Data
     modularity; otherwise it is undone, and the next lets half as large a share of the nodes move.
     """
 
-    def survey(nodes: DataFrame, sweep: int) -> tuple[DataFrame, dict[str, float]]:
+    def assess(nodes: DataFrame, sweep: int) -> tuple[DataFrame, dict[str, float]]:
         return measured(
             _best_moves(links, nodes, total_weight, seed=sweep // 2),
             modularity=F.sum("contribution") / total_weight,
@@ -58,14 +58,14 @@ def _move_nodes(links: DataFrame, total_weight: float, tolerance: float) -> Data
         )
 
     degrees = links.groupBy(F.col("from_ip").alias("ip")).agg(F.sum("weight").alias("degree"))
-    nodes, best = survey(degrees.withColumn("zone", F.col("ip")), 0)
+    nodes, best = assess(degrees.withColumn("zone", F.col("ip")), 0)
     initial, share = best, 1.0
     for sweep in count(1):
         if share * best["promise"] < tolerance:
             return None if best is initial else nodes.select("ip", "zone")
         moves = F.shiftrightunsigned(F.xxhash64("ip", F.lit(sweep)), 32) < share * 2**32
         zone = F.when(moves, F.col("upward" if sweep % 2 else "downward")).otherwise(F.col("zone"))
-        trial, outcome = survey(nodes.select("ip", "degree", zone.alias("zone")), sweep)
+        trial, outcome = assess(nodes.select("ip", "degree", zone.alias("zone")), sweep)
         if outcome["modularity"] > best["modularity"] + _ROUNDING:
             release(nodes)
             nodes, best, share = trial, outcome, min(2 * share, 1.0)
