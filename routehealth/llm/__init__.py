@@ -1,8 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Unless its docstring says otherwise, an operator reads ``doc_id`` and ``text``, ignores every
-other column whatever its name, and returns one row for each input row. An empty table gives an
-empty result, and a text of any length is read whole.
+Unless its docstring says otherwise, an operator reads an integer ``doc_id`` and a ``text``,
+ignores every other column whatever its name, and returns one row for each input row. An empty
+table gives an empty result, and a text of any length is read whole.
 """
 
 import sys

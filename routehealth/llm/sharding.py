@@ -8,6 +8,8 @@ sibling. So changing one node moves documents only into or out of that node's su
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routehealth.llm.rows import keyed_texts
+from routehealth.llm.words import let
 from routehealth.operators.ordered import OrderedRows
 
 LEVELS = ("region", "rack", "shard")
@@ -71,19 +74,33 @@ class ShardTree:
             raise KeyError(node)
         return ShardTree({**self.weights, node: weight})
 
-    def place(self, key: Column, below: NodePath = ()) -> Column:
-        """Return the struct of ``region``, ``rack`` and ``shard`` that ``key`` descends to."""
-        if len(below) == len(LEVELS):
-            return F.struct(*[F.lit(number).alias(level) for level, number in zip(LEVELS, below)])
-        children = sorted(node for node in self.weights if node[:-1] == below)
-        if len(children) == 1:
-            return self.place(key, children[0])
-        waits = [_waiting_time(key, child) / self.weights[child] for child in children]
-        shortest = F.least(*waits)
-        descents = [
-            F.when(wait == shortest, self.place(key, child)) for wait, child in zip(waits, children)
-        ]
-        return F.coalesce(*descents)
+    def place(self, key: Column) -> Column:
+        """Return the struct of ``region``, ``rack`` and ``shard`` that ``key`` descends to.
+
+        The tree is one constant, so a key draws only for the children along its own way down.
+        """
+
+        def descend(children: Column, depth: int) -> Column:
+            waits = F.transform(children, lambda node: _waiting_time(key, node))
+            first = let(waits, lambda drawn: F.array_position(drawn, F.array_min(drawn)))
+            winner = F.element_at(children, first.cast("int"))
+            if depth == len(LEVELS):
+                return winner["below"]
+            return let(winner["below"], lambda below: descend(below, depth + 1))
+
+        kind = f"struct<{', '.join(f'{level}: int' for level in LEVELS)}>"
+        for _ in LEVELS:
+            kind = f"array<struct<path: string, weight: double, below: {kind}>>"
+        return descend(F.from_json(F.lit(json.dumps(self._nested())), kind), 1)
+
+    def _nested(self) -> list[dict]:
+        """List the regions. Below a node are its children, and below a shard is its place."""
+        children: dict[NodePath, list[dict]] = defaultdict(list)
+        for node, weight in sorted(self.weights.items()):
+            below = dict(zip(LEVELS, node)) if len(node) == len(LEVELS) else children[node]
+            path = "/".join(map(str, node))
+            children[node[:-1]].append({"path": path, "weight": weight, "below": below})
+        return children[()]
 
 
 def assign_shards(docs: DataFrame, tree: ShardTree) -> DataFrame:
@@ -124,6 +141,6 @@ def _lineage(leaf: NodePath) -> list[NodePath]:
     return [leaf[:depth] for depth in range(1, len(LEVELS) + 1)]
 
 
-def _waiting_time(key: Column, node: NodePath) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit("/".join(map(str, node))), key), 12)
-    return -F.ln((bits + 0.5) / 2.0**52)
+def _waiting_time(key: Column, node: Column) -> Column:
+    bits = F.shiftrightunsigned(F.xxhash64(node["path"], key), 12)
+    return -F.ln((bits + 0.5) / 2.0**52) / node["weight"]

@@ -46,6 +46,12 @@ def test_a_reweighed_rack_takes_rows_only_from_its_siblings(spark):
     assert {(old[:2], new[:2]) for old, new in counts if old != new} == {((1, 2), (1, 3))}
 
 
+def test_a_tree_of_thousands_of_shards(spark):
+    loads = placements(spark, ShardTree.even(8, 16, 16))
+    assert len(loads) == 2048
+    assert max(loads.values()) < 2.5 * KEYS / 2048
+
+
 def test_malformed_trees_are_refused():
     for shards in ({}, {(0, 0, 0): 0}, {(0, 0, 0): 1, (0, 1, 0): 1}):
         with pytest.raises(ValueError):
