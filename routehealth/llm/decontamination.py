@@ -11,6 +11,7 @@ skipped before it is fingerprinted. This loses nothing, and it is what makes win
 item length at every position affordable. Everything runs as Spark expressions and joins.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -81,11 +82,8 @@ def find_leaks(
     places = _promising_windows(
         _with_shingles(computed_once(texts, hashes=hashes), widths), items, search
     )
-    windows = (
-        _with_shingles(computed_once(skew_join(texts, places, ROW_KEY), hashes=hashes), widths)
-        .select(*ROW_KEY, F.inline(_windows_at(F.col("places"))))
-    )
-    windows = computed_once(windows, fingerprint=simhash(F.col("window")))
+    suspects = computed_once(skew_join(texts, places, ROW_KEY), hashes=hashes)
+    windows = _fingerprinted_windows(_with_shingles(suspects, widths))
     candidates = skew_join(_within_radius(windows, items, search), _weighted(items), "content")
     return (
         computed_once(candidates, similarity=_weighted_jaccard(F.col("window"), F.col("weighted")))
@@ -128,12 +126,21 @@ def drop_contaminated(
 
 def simhash(hashes: Column) -> Column:
     """Return the 64 bits that more than half of ``hashes`` have set."""
+    return _majority(_ones_by_bit(hashes), F.size(hashes))
+
+
+def _ones_by_bit(hashes: Column) -> Column:
+    def ones(bit: Column) -> Column:
+        return F.size(F.filter(hashes, lambda value: F.getbit(value, bit) == 1))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(63)), ones)
 
-    def with_bit(fingerprint: Column, bit: Column) -> Column:
-        ones = F.size(F.filter(hashes, lambda value: F.getbit(value, bit) == 1))
-        return F.shiftleft(fingerprint, 1).bitwiseOR((2 * ones > F.size(hashes)).cast("long"))
 
-    return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), with_bit)
+def _majority(ones_by_bit: Column, voters: Column) -> Column:
+    def with_bit(fingerprint: Column, ones: Column) -> Column:
+        return F.shiftleft(fingerprint, 1).bitwiseOR((2 * ones > voters).cast("long"))
+
+    return F.aggregate(F.reverse(ones_by_bit), F.lit(0).cast("long"), with_bit)
 
 
 def _with_shingles(rows: DataFrame, widths: range | list[int]) -> DataFrame:
@@ -157,28 +164,54 @@ def _promising_windows(shingled: DataFrame, items: DataFrame, search: LeakSearch
         earliest = F.greatest(last_needed - length + 1, F.get(hits, index - 1) + 1, F.lit(0))
         return F.when(last_needed - hit < length, F.sequence(earliest, hit)).otherwise(F.array())
 
-    starts = F.explode(F.flatten(F.transform(hits, starts_with_first_hit)))
-    places = (
+    starts = F.flatten(F.transform(hits, starts_with_first_hit))
+    by_length = (
         skew_join(placed, known, "shingle")
         .groupBy(*ROW_KEY, "width", "length")
         .agg(F.sort_array(F.collect_set("at")).alias("hits"))
-        .select(*ROW_KEY, "width", "length", starts.alias("start"))
+    )
+    places = (
+        computed_once(by_length, starts=starts)
+        .where("size(starts) > 0")
         .groupBy(*ROW_KEY)
-        .agg(F.collect_list(F.struct("width", "length", "start")).alias("places"))
+        .agg(F.collect_list(F.struct("width", "length", "starts")).alias("places"))
     )
-    return lookup_table(places, 40 * F.size("places"))
-
+    return lookup_table(places, 64 * F.size("places") + 4 * F.size(F.flatten("places.starts")))
 
-def _windows_at(places: Column) -> Column:
-    shingles = F.col("shingles")
 
-    def fits(place: Column) -> Column:
-        inside = place["start"] + place["length"] <= F.size(shingles)
-        return (place["width"] == F.col("width")) & (inside | (place["start"] == 0))
+def _fingerprinted_windows(suspects: DataFrame) -> DataFrame:
+    """Return each ``window`` at the ``places`` of a text, with its ``fingerprint``.
 
-    return F.transform(
-        F.filter(places, fits),
-        lambda at: at.withField("window", F.slice(shingles, at["start"] + 1, at["length"])),
+    A window that follows another takes over its counts, less one shingle and plus one.
+    """
+    shingles, length = F.col("shingles"), F.col("length")
+    starts = F.filter("starts", lambda start: (start + length <= F.size(shingles)) | (start == 0))
+
+    def state(start: Column, ones: Column, fingerprints: Column) -> Column:
+        return F.struct(start.alias("start"), ones.alias("ones"), fingerprints.alias("found"))
+
+    def slide(last: Column, start: Column) -> Column:
+        entering, leaving = shingles[start + length - 1], shingles[start - 1]
+        moved = F.transform(
+            last["ones"], lambda ones, bit: ones + F.getbit(entering, bit) - F.getbit(leaving, bit)
+        )
+        afresh = let(F.slice(shingles, start + 1, length), _ones_by_bit)
+        voters = F.least(length, F.size(shingles))
+        return let(
+            F.when(start == last["start"] + 1, moved).otherwise(afresh),
+            lambda ones: state(start, ones, F.array_append(last["found"], _majority(ones, voters))),
+        )
+
+    nothing = state(F.lit(-2), F.array().cast("array<int>"), F.array().cast("array<long>"))
+    fingerprints = F.aggregate(starts, nothing, slide)["found"]
+    windows = F.inline(F.arrays_zip(starts, fingerprints)).alias("start", "fingerprint")
+    return (
+        suspects.select(*ROW_KEY, "width", "shingles", F.explode("places").alias("place"))
+        .where("place.width = width")
+        .select(*ROW_KEY, "shingles", "place.*")
+        .select(*ROW_KEY, "shingles", "width", "length", windows)
+        .withColumn("window", F.slice(shingles, F.col("start") + 1, length))
+        .drop("shingles")
     )
 
 
@@ -203,25 +236,35 @@ def _within_radius(windows: DataFrame, items: DataFrame, search: LeakSearch) ->
 
 
 def _weighted(items: DataFrame) -> DataFrame:
-    """Return ``item_id``, ``content`` and the item's distinct shingles as ``weighted``."""
+    """Return ``item_id``, ``content`` and, as ``weighted``, the item's shingles of each weight."""
     held = items.select("content", F.explode("shingles").alias("shingle")).distinct()
     weights = held.groupBy("shingle").agg((1 / (1 + F.ln(F.count("*")))).alias("weight"))
     contents = (
         skew_join(held, weights, "shingle")
+        .groupBy("content", "weight")
+        .agg(F.collect_list("shingle").alias("shingles"))
         .groupBy("content")
-        .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("weighted"))
+        .agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("weighted"))
     )
     named = skew_join(items.select("content", "item_id").distinct(), contents, "content")
-    return lookup_table(named, 32 * F.size("weighted"))
+    payload_bytes = 48 * F.size("weighted") + 8 * F.size(F.flatten("weighted.shingles"))
+    return lookup_table(named, payload_bytes)
 
 
 def _weighted_jaccard(window: Column, weighted: Column) -> Column:
-    def total(entries: Column) -> Column:
-        return F.aggregate(entries, F.lit(0.0), lambda so_far, entry: so_far + entry["weight"])
-
-    common = F.filter(weighted, lambda entry: F.array_contains(window, entry["shingle"]))
-    foreign = let(
-        weighted["shingle"],
-        lambda own: F.size(F.filter(window, lambda shingle: ~F.array_contains(own, shingle))),
-    )
-    return total(common) / (total(weighted) + foreign)
+    def total(counted: Callable[[Column], Column]) -> Column:
+        def add(so_far: Column, alike: Column) -> Column:
+            return so_far + alike["weight"] * F.size(counted(alike["shingles"]))
+
+        return F.aggregate(weighted, F.lit(0.0), add)
+
+    def occurrences(foreign: Column) -> Column:
+        repeats = let(
+            F.sort_array(window),
+            lambda ordered: F.filter(ordered, lambda one, at: one == F.get(ordered, at - 1)),
+        )
+        again = F.filter(repeats, lambda one: F.array_contains(foreign, one))
+        return F.size(foreign) + F.size(again)
+
+    outside = let(F.array_except(window, F.flatten(weighted["shingles"])), occurrences)
+    return total(lambda own: F.array_intersect(window, own)) / (total(lambda own: own) + outside)

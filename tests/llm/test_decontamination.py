@@ -74,6 +74,13 @@ def test_odd_documents_and_items(spark):
     ]
 
 
+def test_an_item_of_thousands_of_words(spark):
+    item = prose(1, 3000)
+    docs = documents(spark, [(1, f"{prose(2, 1000)} {edited(item, 5, 2000)} {prose(3, 1000)}")])
+    flagged = flag_contaminated(docs, benchmark(spark, [(7, item), (8, prose(4, 60_000))]))
+    assert tuples(flagged) == [(1, True, [7], pytest.approx(2986 / 3006))]
+
+
 def test_empty_tables(spark):
     one = [(1, prose(1))]
     assert flag_contaminated(documents(spark, []), benchmark(spark, one)).isEmpty()
