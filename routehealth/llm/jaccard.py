@@ -69,6 +69,7 @@ class Similarity:
 
 # The text bytes whose shingles meet in one group of the screen.
 _SCREEN_GROUP_BYTES = 2**25
+_TALLY = "doc_id long, text_key long, n_shingles long, private long"
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -175,17 +176,16 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     tallies = (
         texts.mapInArrow(
             partial(_deal_shingles, similarity=similarity, groups=groups),
-            "group long, keys array<int>, owners array<long>,"
-            " rows array<struct<doc_id: long, text_key: long, n_shingles: long>>",
+            f"group long, keys array<int>, owners array<long>, rows array<struct<{_TALLY}>>",
         )
         .groupBy("group")
-        .applyInArrow(_count_private, "doc_id long, private long, text_key long, n_shingles long")
+        .applyInArrow(_withdraw_shared, _TALLY)
         .groupBy("doc_id")
         .agg(
             F.count("n_shingles").alias("rows"),
             F.max("text_key").alias("text_key"),
             F.max("n_shingles").alias("n_shingles"),
-            F.sum(F.zeroifnull("private")).alias("private"),
+            F.sum("private").alias("private"),
         )
     )
     size = F.col("n_shingles")
@@ -199,7 +199,8 @@ def _deal_shingles(
 ) -> Iterator[pa.RecordBatch]:
     """Deal a piece's shingles to groups by hash, each once, with its owner if it has only one.
 
-    The rows' own sizes travel along, spread evenly, which saves a second pass over the texts.
+    Each row's tally travels along, which saves a second pass over the texts. It counts as
+    ``private`` all that the row owns, for the groups to correct.
     """
     highest = np.uint64((2**64 - 1) * min(2 * (100 - similarity.percent), 100) // 100)
 
@@ -215,10 +216,13 @@ def _deal_shingles(
         hashes, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         owner = np.zeros(len(hashes), np.int64)
         owner[codes] = owners
-        sole_owner = piece["doc_id"].take(pa.array(owner, mask=np.bincount(codes) > 1))
+        is_shared = np.bincount(codes) > 1
+        sole_owner = piece["doc_id"].take(pa.array(owner, mask=is_shared))
         targets = ((hashes >> 32) % groups).astype(np.int64)
         sizes = pa.array([len(shingles) for shingles in sets], pa.int64())
-        rows = piece.select(ROW_KEY).append_column("n_shingles", sizes).to_struct_array()
+        owned = pa.array(np.bincount(owner[~is_shared], minlength=len(sets)))
+        rows = piece.select(ROW_KEY).append_column("n_shingles", sizes)
+        rows = rows.append_column("private", owned).to_struct_array()
         row_targets = (piece["text_key"].to_numpy() % groups + np.arange(len(sets))) % groups
         batch = pa.record_batch(
             {
@@ -231,14 +235,15 @@ def _deal_shingles(
         yield batch.filter(np.bincount(np.append(targets, row_targets), minlength=groups) > 0)
 
 
-def _count_private(group: pa.Table) -> pa.Table:
+def _withdraw_shared(group: pa.Table) -> pa.Table:
+    """Pass the tallies on, and take one from the owner of each shingle that came more than once."""
     keys, owners, rows = (
         group[name].combine_chunks().flatten() for name in ("keys", "owners", "rows")
     )
     codes = keys.dictionary_encode().indices.to_numpy()
-    counted = owners.filter(np.bincount(codes)[codes] == 1).drop_null().value_counts()
-    private = pa.table(counted.flatten(), names=["doc_id", "private"])
-    return pa.concat_tables([private, pa.Table.from_struct_array(rows)], promote_options="default")
+    losers = owners.filter(np.bincount(codes)[codes] > 1).drop_null()
+    losses = pa.table({"doc_id": losers, "private": np.full(len(losers), -1)})
+    return pa.concat_tables([pa.Table.from_struct_array(rows), losses], promote_options="default")
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -324,7 +329,8 @@ def _traverse_forest(members: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.collect_list("sets").alias("blocks"))
         .select("blocks")
         .mapInArrow(
-            partial(_link_blocks, percent=similarity.percent), "node long, other long, partners long"
+            partial(_link_blocks, percent=similarity.percent),
+            "node long, other long, partners long",
         )
     )
 
