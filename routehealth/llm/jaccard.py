@@ -4,7 +4,7 @@ One tree over a whole corpus would prune nothing, because a bitmap that combines
 unrelated documents has every bit set. So the join grows a forest of small trees:
 
 1. A *screen* counts the shingles that no other document has. Enough of them prove that a
-   document has no partner, which settles most of a corpus at four bytes a shingle.
+   document has no partner, which settles most of a corpus from short, packed hashes.
 2. The other documents are reduced to distinct sets, so that copies cost nothing more.
 3. Sets that resemble each other are packed into *blocks* of bounded size. The root of a block
    is a sparse bitmap of its sets' rarest shingles, their *prefixes*, with a range of sizes.
@@ -12,6 +12,8 @@ unrelated documents has every bit set. So the join grows a forest of small trees
 4. A task takes a pair of blocks and traverses their two trees together. It returns a count and
    one edge for each set, never the pairs.
 
+Counting the links among n different near copies takes (n / block size)² pairs of blocks. If only
+the components are wanted, blocks known to be connected are not paired, and the work is linear.
 Shingles are compared by 64-bit hashes.
 """
 
@@ -47,7 +49,7 @@ from routehealth.llm.rows import (
 )
 from routehealth.llm.signature_tree import build_tree, similar_leaves, token_bitmaps
 from routehealth.operators.joins import many_to_many_join, skew_join
-from routehealth.scratch import keeps_only_result, materialize
+from routehealth.scratch import keeps_only_result, materialize, measured
 
 
 @dataclass(frozen=True)
@@ -66,26 +68,34 @@ class Similarity:
     def least_overlap(self, size: Column) -> Column:
         return F.floor((size * self.percent + 99) / 100)
 
+    def blocks_filled(self) -> Column:
+        """Return an aggregate of how many blocks some sets fill."""
+        return F.sum(F.greatest(F.col("size") / self.block_shingles, F.lit(1 / self.block_sets)))
+
 
 # The text bytes whose shingles meet in one group of the screen.
 _SCREEN_GROUP_BYTES = 2**25
 _TALLY = "doc_id long, text_key long, n_shingles long, private long"
 
 
-def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Link all similar documents; return ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``.
 
     Words are split at ASCII white space, with A to Z lower-cased. A text of fewer words than a
     shingle has its whole sequence as one. ``component_id`` is the smallest id that links lead to,
     the document's own included, and ``n_links`` counts the other rows that it is similar to.
+    Without ``count_links`` that column is left out.
 
     A null or blank text has no shingles and no links. Repeated rows are copies of each other.
     Rows are linked by their texts alone, whatever their ids, and ``component_id`` is null only if
     all ids in the component are.
     """
-    return _linked_rows(docs, similarity).select(
+    joined = _linked_rows(docs, similarity, count_links).select(
         "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -94,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that agree in id and text, any one stays. Texts without words all stay.
     """
     contested = (
-        _linked_rows(docs, similarity)
+        _linked_rows(docs, similarity, count_links=False)
         .where("n_links > 0")
         .groupBy(*ROW_KEY, (F.col("first") == corpus_position()).alias("is_first"))
         .count()
@@ -123,8 +133,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 @keeps_only_result
-def _linked_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return the row key, ``n_shingles``, ``n_links`` and the component's ``first`` position."""
+def _linked_rows(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Return the row key, ``n_shingles``, ``n_links`` and the component's ``first`` position.
+
+    Without ``count_links``, ``n_links`` only tells whether there are any.
+    """
     texts = keyed_texts(docs)
     screened = materialize(_screen(texts, similarity))
     unsettled = lookup_table(screened.where("not alone").select("doc_id"))
@@ -144,7 +157,8 @@ def _linked_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = materialize(_traverse_forest(materialize(_blocks(sets, similarity)), similarity))
+    members = materialize(_with_prefixes(sets, similarity))
+    links = materialize(_find_links(members, similarity, count_links))
 
     degrees = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = connected_components(links).join(degrees, "node")
@@ -261,12 +275,12 @@ def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
         )
 
 
-def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each set that may have a partner its shared ``shingles``, ``prefix`` and ``block``.
+def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each set that may have a partner its shared ``shingles``, ``prefix`` and ``anchor``.
 
     Shingles are ordered by the magnitude of their frequency, then by hash. Near copies thus have
     nearly the same prefix, and most of them the same first shingle of its last magnitude, the
-    *anchor*. The sets of one anchor are dealt into as many blocks as they fill.
+    anchor.
     """
     postings = sets.select("node", "size", "copies", F.explode("shingles").alias("shingle"))
     frequencies = (
@@ -276,7 +290,7 @@ def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     prefix_length = F.size("ranked") - similarity.least_overlap(F.col("size")).cast("int") + 1
     last = F.get("ranked", prefix_length - 1)["magnitude"]
-    members = materialize(
+    return (
         skew_join(postings, frequencies, "shingle")
         .groupBy("node", "size", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("magnitude", "shingle"))).alias("ranked"))
@@ -290,38 +304,71 @@ def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
             F.filter("ranked", lambda one: one["magnitude"] == last)[0]["shingle"].alias("anchor"),
         )
     )
-    load = F.greatest(F.col("size") / similarity.block_shingles, F.lit(1 / similarity.block_sets))
-    parts = members.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("parts")).where("parts > 1")
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts"))
-    return skew_join(members, parts, "anchor", "left").withColumn("block", block)
 
 
-def _traverse_forest(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return for each pair of blocks each linked ``node``, its ``partners`` and one ``other``."""
-    roots = (
-        members.select("block", "size", F.explode("prefix").alias("bit"))
-        .groupBy("bit", "block")
+def _find_links(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Return rows of a linked ``node``, a number of its ``partners`` and one ``other`` node."""
+    unlabelled = members.withColumn("label", F.lit(None).cast("long"))
+    blocks, found = measured(_in_blocks(unlabelled, similarity), crowded=F.count("parts"))
+    if count_links or not found["crowded"]:
+        roots = _roots(blocks)
+        return _traverse(_pair_roots(roots, roots, similarity), blocks, similarity)
+
+    # Each block of a crowded anchor meets the first, which connects most of their sets. Large
+    # components then get blocks of their own, with a label, and equal labels need not meet.
+    crowded = blocks.where("parts > 1")
+    spokes = crowded.select("block", _block(F.lit(0)).alias("other_block"))
+    early = materialize(_traverse(spokes, crowded, similarity))
+    known = members.join(connected_components(early), "node", "left")
+    large = known.groupBy("component").agg(similarity.blocks_filled().alias("filled"))
+    labels = large.where("filled >= 1").selectExpr("component", "component as label")
+    blocks = materialize(_in_blocks(skew_join(known, labels, "component", "left"), similarity))
+
+    roots = materialize(_roots(blocks))
+    main = roots.groupBy("bit").agg(F.mode("label", deterministic=True).alias("main"))
+    strays = skew_join(roots, main, "bit").where("label is null or label != main")
+    return early.union(_traverse(_pair_roots(strays, roots, similarity), blocks, similarity))
+
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("anchor", part.cast("long"), F.isnull("label"), "label")
+
+
+def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal the sets of each anchor and label into as many blocks, or ``parts``, as they fill."""
+    group = ["anchor", "label"]
+    parts = members.groupBy(*group).agg(F.ceil(similarity.blocks_filled()).alias("parts"))
+    dealt = skew_join(members, parts.where("parts > 1"), group, "left")
+    return dealt.withColumn("block", _block(F.pmod(F.xxhash64("node"), "parts")))
+
+
+def _roots(blocks: DataFrame) -> DataFrame:
+    """Return each set ``bit`` of each block's root, with the sizes of the sets that have it."""
+    return (
+        blocks.select("block", "label", "size", F.explode("prefix").alias("bit"))
+        .groupBy("bit", "block", "label")
         .agg(F.min("size").alias("low"), F.max("size").alias("high"), F.count("*").alias("sets"))
     )
-    other_roots = roots.toDF("bit", "other_block", "other_low", "other_high", "other_sets")
-    sizes_fit = 100 * F.least("high", "other_high") >= similarity.percent * F.greatest(
-        "low", "other_low"
-    )
-    pairs = (
-        many_to_many_join(roots, other_roots, ["bit"])
-        .where("block < other_block or block = other_block and sets > 1")
-        .where(sizes_fit)
-        .selectExpr("block", "nullif(other_block, block) as other_block")
-        .distinct()
+
+
+def _pair_roots(some: DataFrame, others: DataFrame, similarity: Similarity) -> DataFrame:
+    others = others.toDF("bit", *[f"other_{name}" for name in others.columns[1:]])
+    most_common, least_union = F.least("high", "other_high"), F.greatest("low", "other_low")
+    return (
+        many_to_many_join(some, others, ["bit"])
+        .where("(block != other_block or sets > 1) and (label = other_label) is not true")
+        .where(100 * most_common >= similarity.percent * least_union)
     )
+
+
+def _traverse(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Join the sets of each distinct pair of ``block`` and ``other_block`` in one task."""
+    pair = F.array_distinct(F.sort_array(F.array("block", "other_block"))).alias("pair")
     contents = members.groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("size", "node", "copies", "shingles"))).alias("sets")
     )
-    loaded = skew_join(
-        pairs.select(F.struct("*").alias("pair"), F.explode(F.array("*")).alias("block")).dropna(),
-        contents,
-        "block",
-    )
+    wanted = pairs.select(pair).distinct().withColumn("block", F.explode("pair"))
+    loaded = skew_join(wanted, contents, "block")
     return (
         # A count of its own keeps Spark from merging tasks, whose bytes understate their work.
         loaded.repartition(shuffle_partitions(members), "pair")

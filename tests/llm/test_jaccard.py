@@ -83,8 +83,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert labels[[40, 100, 45, 200]].tolist() == [0, 50, 45, 200]
 
 
-@pytest.mark.parametrize("width, percent", [(5, 80), (2, 45)])
-def test_join_equals_brute_force_when_groups_span_many_blocks(without_broadcasts, width, percent):
+@pytest.mark.parametrize("width, percent, counted", [(5, 80, True), (5, 80, False), (2, 45, True)])
+def test_join_equals_brute_force_over_many_blocks(without_broadcasts, width, percent, counted):
     draw, base, passage = random.Random(1), prose(0, 120), prose(1, 40)
     texts = [edited(base, *draw.sample(range(120), draw.randint(0, 3))) for _ in range(70)]
     texts += [f"{passage} {prose(n, draw.randint(1, 12))}" for n in range(10, 50)]
@@ -93,8 +93,8 @@ def test_join_equals_brute_force_when_groups_span_many_blocks(without_broadcasts
     texts += [prose(n) for n in range(100, 120)]
     draw.shuffle(texts)
     docs = documents(without_broadcasts, enumerate(texts))
-    joined = jaccard_join(docs, Similarity(width, percent, block_sets=6))
-    assert tuples(joined) == brute_force(texts, width, percent)
+    joined = jaccard_join(docs, Similarity(width, percent, block_sets=6), count_links=counted)
+    assert tuples(joined) == [row[: 3 + counted] for row in brute_force(texts, width, percent)]
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
