@@ -2,18 +2,28 @@
 
 from os.path import commonprefix
 
+# So many common words in a row bring two lines that have parted back in step.
+_ANCHOR_WORDS = 4
+
 
 def are_similar(first: str, second: str, percent: int) -> bool:
-    """Tell whether editing at most ``100 - percent`` of the longer line equates the two."""
+    """Tell whether editing at most ``100 - percent`` of the longer line equates the two.
+
+    Two upper bounds settle most similar lines early: retyping the gaps between the stretches
+    that they share, and editing only those gaps.
+    """
     allowed = max(len(first), len(second)) * (100 - percent) // 100
     if abs(len(first) - len(second)) > allowed:
         return False
-    if _cost_of_retyping(first.split(" "), second.split(" ")) <= allowed:
+    first, second = _without_common_ends(first, second)
+    if max(len(first), len(second)) <= allowed:
         return True
-    start = len(commonprefix([first, second]))
-    first, second = first[start:][::-1], second[start:][::-1]
-    end = len(commonprefix([first, second]))
-    return edit_distance(first[end:], second[end:]) <= allowed
+    gaps = _gaps(first.split(" "), second.split(" "))
+    return (
+        sum(max(len(ours), len(theirs)) for ours, theirs in gaps) <= allowed
+        or (len(gaps) > 1 and sum(edit_distance(*gap) for gap in gaps) <= allowed)
+        or edit_distance(first, second) <= allowed
+    )
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -29,28 +39,30 @@ def edit_distance(first: str, second: str) -> int:
     rises, falls = everywhere, 0
     for character in second:
         matches = places.get(character, 0) | falls
-        level = (((matches & rises) + rises) ^ rises) | matches
-        gains = (falls | ~(level | rises)) << 1 | 1
+        level = ((((matches & rises) + rises) ^ rises) | matches) & everywhere
+        gains = (falls | (everywhere ^ (level | rises))) << 1 | 1
         losses = (level & rises) << 1
-        rises, falls = (losses | ~(level | gains)) & everywhere, gains & level & everywhere
+        rises, falls = (losses | (everywhere ^ (level | gains))) & everywhere, gains & level
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _cost_of_retyping(ours: list[str], theirs: list[str]) -> int:
-    """Bound the distance of two lines from above, which settles most similar ones cheaply.
-
-    Where their words part, all up to the next three common words is typed anew.
-    """
+def _without_common_ends(first: str, second: str) -> tuple[str, str]:
+    for _ in range(2):
+        common = len(commonprefix([first, second]))
+        first, second = first[common:][::-1], second[common:][::-1]
+    return first, second
 
-    def typed(words: list[str]) -> int:
-        return sum(map(len, words)) + len(words)
 
-    places = {triple: place for place, triple in enumerate(zip(theirs, theirs[1:], theirs[2:]))}
-    cost = our_place = their_place = 0
+def _gaps(ours: list[str], theirs: list[str]) -> list[tuple[str, str]]:
+    """Align two lists of words greedily, and return the pairs of stretches that differ."""
+    anchors = zip(*[theirs[skipped:] for skipped in range(_ANCHOR_WORDS)])
+    places = {anchor: place for place, anchor in enumerate(anchors)}
+    gaps, our_place, their_place = [], 0, 0
     for index, word in enumerate(ours):
         if index == our_place and their_place < len(theirs) and theirs[their_place] == word:
             our_place, their_place = index + 1, their_place + 1
-        elif (place := places.get(tuple(ours[index : index + 3]), -1)) >= their_place:
-            cost += max(typed(ours[our_place:index]), typed(theirs[their_place:place]))
+        elif (place := places.get(tuple(ours[index : index + _ANCHOR_WORDS]), -1)) >= their_place:
+            gaps.append((ours[our_place:index], theirs[their_place:place]))
             our_place, their_place = index + 1, place + 1
-    return cost + max(typed(ours[our_place:]), typed(theirs[their_place:]))
+    gaps.append((ours[our_place:], theirs[their_place:]))
+    return [(" ".join([*one, ""]), " ".join([*other, ""])) for one, other in gaps]

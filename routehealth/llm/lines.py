@@ -17,7 +17,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,6 @@ from routehealth.llm.batches import (
     offsets_of,
     pieces,
     ranks_within,
-    raw_bytes,
     scramble,
     sorted_distinct,
     split_words,
@@ -314,16 +313,15 @@ def _link_cells(rows: DataFrame, matching: LineMatching) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            probes, labels, fingerprints, texts = batch["lines"].flatten().flatten()
-            probes, labels = probes.to_numpy(zero_copy_only=False), labels.to_numpy()
-            blocks = raw_bytes(fingerprints)[0].reshape(-1, matching.blocks, matching.block_bytes)
+            fields = batch["lines"].flatten().flatten()
+            columns = [field.to_numpy(zero_copy_only=False).tolist() for field in fields]
             offsets = offsets_of(batch["lines"].value_lengths().to_numpy()).tolist()
-            merged = labels.copy()
-            for block, bounds in zip(batch["block"].to_pylist(), pairwise(offsets)):
-                cell = slice(*bounds)
-                lines = texts[cell].to_pylist()
-                _merge_labels(merged[cell], probes[cell], blocks[cell], lines, block, matching)
-            yield pa.record_batch({"node": labels, "other": merged}).filter(labels != merged)
+            merged = []
+            for block, (start, end) in zip(batch["block"].to_pylist(), pairwise(offsets)):
+                cell = [values[start:end] for values in columns]
+                merged += _merged_labels(*cell, block, matching)
+            edges = pa.record_batch({"node": fields[1], "other": pa.array(merged, pa.int64())})
+            yield edges.filter(pc.not_equal(*edges.columns))
 
     return (
         rows.repartition(shuffle_partitions(rows), "bucket", "cell", "visit")
@@ -334,26 +332,33 @@ def _link_cells(rows: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _merge_labels(
-    labels: np.ndarray,
-    probes: np.ndarray,
-    fingerprints: np.ndarray,
+def _merged_labels(
+    probes: list[bool],
+    labels: list[int],
+    fingerprints: list[bytes],
     lines: list[str],
     block: int,
     matching: LineMatching,
-) -> None:
+) -> list[int]:
     """Compare each probing line with those before it, and give linked lines their lowest label.
 
     Lines that have one label already are not compared, nor those that an earlier block unites.
     """
-    most_bits = 8 * fingerprints[0].size // 4
-    for line in np.flatnonzero(probes[1:]) + 1:
-        differences = np.bitwise_count(fingerprints[:line] ^ fingerprints[line]).sum(axis=2)
-        distances = differences.sum(axis=1)
-        close = np.flatnonzero((distances <= most_bits) & differences[:, :block].all(axis=1))
-        close = close[np.argsort(distances[close])]
-        while len(close := close[labels[close] != labels[line]]):
-            if are_similar(lines[line], lines[close[0]], matching.percent):
-                lower, higher = sorted((labels[line], labels[close[0]]))
-                labels[labels == higher] = lower
-            close = close[1:]
+    size, most_bits = matching.block_bytes, 8 * len(fingerprints[0]) // 4
+    bits = [int.from_bytes(fingerprint, "big") for fingerprint in fingerprints]
+    earlier_blocks = [
+        {(start, fingerprint[start : start + size]) for start in range(0, block * size, size)}
+        for fingerprint in fingerprints
+    ]
+    for line in compress(range(len(lines)), probes):
+        distances = [
+            ((bits[line] ^ bits[other]).bit_count(), other)
+            for other in range(line)
+            if earlier_blocks[line].isdisjoint(earlier_blocks[other])
+        ]
+        for distance, other in sorted(distances):
+            is_open = distance <= most_bits and labels[line] != labels[other]
+            if is_open and are_similar(lines[line], lines[other], matching.percent):
+                lower, higher = sorted((labels[line], labels[other]))
+                labels = [lower if label == higher else label for label in labels]
+    return labels
