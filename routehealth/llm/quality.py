@@ -114,28 +114,32 @@ def _judge(texts: DataFrame, log_ratios: Sequence[float], rule: QualityRule) ->
     listed = ",".join(f"{ratio:.4f}" for ratio in log_ratios)
     weights = F.split(F.lit(listed), ",").cast("array<double>")
 
-    def mean_weight(ngrams: Column) -> Column:
-        total = F.aggregate(
+    def weight_of(ngrams: str) -> Column:
+        return F.aggregate(
             ngrams, F.lit(0.0), lambda total, ngram: total + weights[_bucket(ngram, rule.buckets)]
         )
-        return total / F.greatest(F.size(ngrams), F.lit(1))
 
+    ngram_count = F.size("singles") + F.size("pairs")
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.size(words_of(F.col("text"), SYMBOL)),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": let(widen(F.col("pairs"), 2, REPEAT_WINDOW), _words_in_repeats),
     }
     rows = computed_once(texts, words=words_of(F.col("text")))
-    rows = computed_once(rows, singles=word_hashes(F.col("words")))
-    rows = computed_once(rows, pairs=widen(F.col("singles"), 1, 2))
     rows = computed_once(
         rows,
-        score=let(F.concat("singles", "pairs"), mean_weight),
+        singles=word_hashes(F.col("words")),
         **{name: count.cast("long") for name, count in counts.items()},
     )
+    rows = computed_once(rows, pairs=widen(F.col("singles"), 1, 2))
+    rows = computed_once(
+        rows,
+        windows=widen(F.col("pairs"), 2, REPEAT_WINDOW),
+        score=(weight_of("singles") + weight_of("pairs")) / F.greatest(ngram_count, F.lit(1)),
+    )
+    rows = rows.withColumn("n_repeat_words", _words_in_repeats(F.col("windows")).cast("long"))
     failed = (F.col("n_words") < rule.min_words) | (
         100 * F.col("n_repeat_words") > rule.max_repeat_percent * F.col("n_words")
     )

@@ -32,8 +32,7 @@ def widen(hashes: Column, width: int, to_width: int) -> Column:
     step = min(width, to_width - width)
 
     def paired(runs: Column) -> Column:
-        count = F.greatest(F.size(runs) - step, F.lit(0))
-        heads, tails = F.slice(runs, 1, count), F.slice(runs, step + 1, count)
-        return F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail))
+        tails = F.slice(runs, step + 1, F.size(runs))
+        return F.transform(tails, lambda tail, start: F.xxhash64(runs[start], tail))
 
     return widen(let(hashes, paired), width + step, to_width)
