@@ -14,6 +14,7 @@ import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,22 @@ from routehealth.llm.rows import keyed_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+# The letters and digits that were added after Unicode 16. To tiktoken they are unassigned and so
+# split like symbols, while the regex package knows them.
+LATE_CHARACTERS = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+
 ID_BYTES = 4
 # About the most memory that a task spends on remembering merged pre-tokens.
 MAX_CACHE_BYTES = 2**26
@@ -140,6 +157,9 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         matches = [self._split(text or "", concurrent=False) for text in texts.to_pylist()]
+        has_late = pc.match_substring_regex(texts, LATE_CHARACTERS)
+        for row in pc.indices_nonzero(has_late).to_pylist():
+            matches[row] = self._split_late_as_symbols(texts[row].as_py())
         split = pa.array(matches, pa.list_(pa.binary()))
         encoded = split.flatten().dictionary_encode()
         ids = self._resolve(encoded.dictionary).take(encoded.indices)
@@ -150,6 +170,11 @@ class Codec:
         tokens = self._tokens.take(data.view("<u4"))
         return pc.binary_join(pa.ListArray.from_arrays(offsets // ID_BYTES, tokens), b"")
 
+    def _split_late_as_symbols(self, text: str) -> list[str]:
+        stand_in = regex.sub(LATE_CHARACTERS, "\N{REPLACEMENT CHARACTER}", text)
+        cuts = accumulate(map(len, self._split(stand_in)), initial=0)
+        return [text[start:end] for start, end in pairwise(cuts)]
+
     def _resolve(self, distinct: pa.Array) -> pa.Array:
         """Return the packed ids of each pre-token."""
         pretokens = byte_strings(distinct)

@@ -1,9 +1,11 @@
 import hashlib
 import struct
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,6 +53,14 @@ def test_any_text_is_encoded_as_tiktoken_does_and_comes_back(codec, expected_ids
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_and_digit_splits_as_in_tiktoken(codec, expected_ids):
+    # A symbol takes the apostrophe with it, while a letter or digit leaves it to the "s".
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    probes = [f"{character}'s" for character in regex.findall(r"[\p{L}\p{N}\s]", everything)]
+    texts = ["".join(probes[start::300]) for start in range(300)]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_a_full_cache_changes_nothing(codec, expected_ids, monkeypatch):
     monkeypatch.setattr(bpe, "MAX_CACHE_BYTES", 0)
     for text in (prose(1), prose(1), prose(2)):
