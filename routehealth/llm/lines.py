@@ -36,6 +36,7 @@ from routehealth.llm.batches import (
     sorted_distinct,
     split_words,
 )
+from routehealth.llm.block_join import shared_blocks
 from routehealth.llm.components import connected_components
 from routehealth.llm.edit_distance import are_similar
 from routehealth.llm.rows import (
@@ -55,6 +56,7 @@ _NORMALISED = bytes.maketrans(
     (string.punctuation + string.digits).encode(), b" " * len(string.punctuation) + b"0" * 10
 )
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+_PIECE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -188,12 +190,14 @@ def _later_occurrences(texts: DataFrame, matching: LineMatching) -> DataFrame:
             "doc_id long, text_key long, number int, node long, fingerprint binary",
         )
     )
-    distinct = materialize(
-        occurrences.groupBy("node", "fingerprint").agg(
-            F.min(corpus_position("number")).alias("earliest"), F.count("*").alias("uses")
-        )
+    distinct, found = measured(
+        occurrences.groupBy("node", "fingerprint")
+        .agg(F.min(corpus_position("number")).alias("earliest"), F.count("*").alias("uses"))
+        .withColumn("serial", F.monotonically_increasing_id()),
+        lines=F.count("*"),
     )
-    groups = _similar_groups(_bucket_members(distinct, texts, matching), matching)
+    sharing = distinct.join(shared_blocks(distinct, found["lines"], matching.blocks), "serial")
+    groups = _similar_groups(_bucket_members(sharing, texts, matching), matching)
     repeated = (
         skew_join(distinct, lookup_table(groups), "node", "left")
         .where("uses > 1 or component is not null")
@@ -212,7 +216,7 @@ def _later_occurrences(texts: DataFrame, matching: LineMatching) -> DataFrame:
 def _list_lines(
     batches: Iterator[pa.RecordBatch], matching: LineMatching
 ) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, limit=2**20):
+    for piece in pieces(batches, limit=_PIECE_BYTES):
         lists = pc.split_pattern(piece["text"].fill_null(""), "\n")
         lines = describe_lines(lists.flatten(), matching, spelled=False)
         owners = pc.list_parent_indices(lists).take(lines["index"])
@@ -222,40 +226,38 @@ def _list_lines(
         yield pa.record_batch(columns | {name: lines[name] for name in ("node", "fingerprint")})
 
 
-def _in_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    size = matching.block_bytes
-    buckets = [
-        F.xxhash64(F.lit(block), F.substring("fingerprint", block * size + 1, size))
-        for block in range(matching.blocks)
-    ]
-    return lines.select("*", F.posexplode(F.array(*buckets)).alias("block", "bucket"))
-
-
-def _bucket_members(distinct: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Return each line, with its ``normalised`` text, once for every bucket that it shares."""
-    shared = lookup_table(
-        _in_buckets(distinct, matching).groupBy("bucket").count().where("count > 1").drop("count")
-    )
-    wanted = (
-        skew_join(_in_buckets(distinct, matching), shared, "bucket", "left_semi")
-        .select("earliest.*")
+def _bucket_members(sharing: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Return each line, with its ``normalised`` text, once for each of its shared ``blocks``."""
+    places = (
+        sharing.select("earliest.*", "blocks")
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set("number").alias("numbers"))
-    )
-    chosen = let(
-        F.split("text", "\n"), lambda lines: F.transform("numbers", lambda number: lines[number])
+        .agg(F.collect_list(F.struct("number", "blocks")).alias("places"))
     )
 
+    def chosen(lines: Column) -> Column:
+        def fetched(place: Column) -> Column:
+            return F.struct(lines[place["number"]].alias("line"), place["blocks"].alias("blocks"))
+
+        return F.transform("places", fetched)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "line"):
-            yield describe_lines(piece["line"], matching).drop_columns("index")
+        for piece in pieces(batches, "line", _PIECE_BYTES):
+            described = describe_lines(piece["line"], matching)
+            yield described.drop_columns("index").append_column("blocks", piece["blocks"])
 
     lines = materialize(
-        skew_join(texts, lookup_table(wanted, 4 * F.size("numbers")), ROW_KEY)
-        .select(F.explode(chosen).alias("line"))
-        .mapInArrow(describe, "node long, fingerprint binary, normalised string")
+        skew_join(texts, lookup_table(places, 32 * F.size("places")), ROW_KEY)
+        .select(F.inline(let(F.split("text", "\n"), chosen)))
+        .mapInArrow(describe, "node long, fingerprint binary, normalised string, blocks long")
+        .withColumn("serial", F.monotonically_increasing_id())
+    )
+    block, size = F.col("block"), matching.block_bytes
+    return (
+        lines.withColumn("block", F.explode(F.lit(list(range(matching.blocks)))))
+        .where(F.getbit("blocks", block) == 1)
+        .withColumn("bucket", F.xxhash64(block, F.substring("fingerprint", block * size + 1, size)))
+        .drop("blocks")
     )
-    return skew_join(_in_buckets(lines, matching), shared, "bucket", "left_semi")
 
 
 def _similar_groups(members: DataFrame, matching: LineMatching) -> DataFrame:
@@ -269,7 +271,7 @@ def _similar_groups(members: DataFrame, matching: LineMatching) -> DataFrame:
     cells_needed = F.ceil(F.sum(F.greatest(text_load, F.lit(1 / matching.cell_lines))))
 
     def own(cells: str) -> Column:
-        return F.pmod(F.xxhash64("node", "bucket"), cells)
+        return F.pmod(F.xxhash64("serial", "bucket"), cells)
 
     def every(cells: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(cells) - 1))
@@ -324,8 +326,11 @@ def _link_cells(rows: DataFrame, matching: LineMatching) -> DataFrame:
             yield edges.filter(pc.not_equal(*edges.columns))
 
     return (
-        rows.repartition(shuffle_partitions(rows), "bucket", "cell", "visit")
-        .groupBy("bucket", "cell", "visit", "block")
+        # As a key of its own, a constant visit would drop out of the grouping and force a second
+        # shuffle of the lines.
+        rows.withColumn("meeting", F.xxhash64("bucket", "cell", "visit"))
+        .repartition(shuffle_partitions(rows), "meeting")
+        .groupBy("meeting", "bucket", "block")
         .agg(F.sort_array(F.collect_list(line)).alias("lines"))
         .select("block", "lines")
         .mapInArrow(link, "node long, other long")
