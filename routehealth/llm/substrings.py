@@ -32,7 +32,9 @@ _NEVER = np.uint32(2**32 - 1)
 class Chunking:
     """A cut beats every place within ``radius`` bytes, so chunks average about twice that.
 
-    Text too uniform to have such places is cut about every ``max_bytes``.
+    In periodic text, such as one word said again and again, the best place recurs in every
+    period, and the text is cut there after equally many periods. A stretch without any best place
+    is cut about every ``max_bytes``.
     """
 
     radius: int = 20
@@ -132,7 +134,8 @@ def find_cuts(data: np.ndarray, offsets: np.ndarray, chunking: Chunking) -> np.n
     priority[~is_text | _continues_character(spaced)] = _NEVER
     lowest = _sliding_minimum(priority, radius)
     own = priority[radius:-radius]
-    is_cut = (own < lowest[: -radius - 1]) & (own < lowest[radius + 1 :])
+    is_cut = (own <= lowest[: -radius - 1]) & (own <= lowest[radius + 1 :]) & (own != _NEVER)
+    is_cut[_surplus_ties(np.flatnonzero(is_cut), radius)] = False
     cuts = np.union1d(np.flatnonzero(is_cut[is_text[radius:-radius]]), offsets)
 
     parts = -(-np.diff(cuts) // chunking.max_bytes)
@@ -142,6 +145,13 @@ def find_cuts(data: np.ndarray, offsets: np.ndarray, chunking: Chunking) -> np.n
     return np.append(starts, len(data))
 
 
+def _surplus_ties(places: np.ndarray, radius: int) -> np.ndarray:
+    """Return the tied places to pass over, so that a chunk spans periods beyond ``radius``."""
+    periods = np.diff(places, prepend=-radius - 1)
+    run_lengths = np.diff(np.flatnonzero(periods > radius), append=len(places))
+    return places[ranks_within(run_lengths) % (radius // periods + 1) > 0]
+
+
 def _continues_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 == 0x80
 

@@ -1,7 +1,9 @@
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -62,6 +64,15 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(set(before) - set(after)) <= 5
 
 
+@pytest.mark.parametrize("period", ["z", "a ", "der ", "😀", "again and "])
+def test_periodic_text_falls_into_the_same_chunks_wherever_it_starts(period):
+    texts = [f"{prose(n, n)} {(period * (200 + n))[n:]} {prose(n, 3)}" for n in range(12)]
+    usual = [Counter(chunks_of(text)).most_common(1)[0] for text in texts]
+    (chunk,) = {chunk for chunk, _ in usual}
+    assert Chunking.radius < len(chunk.encode()) <= 2 * Chunking.radius
+    assert all(uses * len(chunk) > 120 * len(period) for _, uses in usual)
+
+
 def test_shared_passages_go_at_any_offset_and_short_phrases_stay(without_broadcasts):
     passages, phrase = [prose(n, 51) for n in range(100)], prose(999, 10)
     texts = [f"{prose(200 + n, n % 17)} {passages[n % 100]} {prose(500 + n)}" for n in range(200)]
