@@ -4,8 +4,8 @@ A plain window sends all rows of a key to one task, and one address or file can
 of the data. Here a large key is cut into consecutive blocks, which are windowed separately.
 
 The cuts come from *marks*: the sort positions of a small hash sample of the key's rows. A new
-block starts at every ``MARKS_PER_BLOCK``-th mark. The sample only decides where the work is
-done; it never changes a result.
+block starts at every ``MARKS_PER_BLOCK``-th mark, or sooner on a very large cluster. The sample
+only decides where the work is done; it never changes a result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,8 +18,10 @@ from routehealth.scratch import measured
 MIN_ROWS_PER_MARK = 8
 MARKS_PER_BLOCK = 64
 BLOCKS_PER_PARTITION = 4
-# Bounds the marks, which are collected and broadcast, to about 260,000 for any input.
-MAX_BLOCKS = 4096
+# Bounds the marks, which are collected and broadcast, for any input. Where they do not suffice
+# for all partitions, blocks get fewer marks each and so vary more in size.
+MAX_MARKS = 2**19
+FEWEST_MARKS_PER_BLOCK = 4
 
 _HELPERS = ("_everything", "_marks", "_position", "_block", "_window")
 
@@ -36,7 +38,9 @@ class OrderedRows:
         keyed = rows if keys else rows.withColumn("_everything", F.lit(True))
         self._keyed, size = measured(keyed, rows=F.count("*"))
         self.row_count: int = size["rows"]
-        self._marks, self._most_marks = self._mark_large_keys(self.row_count)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted_marks, self._spacing = plan_marks(partitions)
+        self._marks, self._most_marks = self._mark_large_keys(self.row_count, wanted_marks)
         self.rows = self._keyed.drop("_everything")
 
     def over_neighbours(
@@ -51,7 +55,7 @@ class OrderedRows:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
             return self._keyed.withColumns(columns(window)).drop(*_HELPERS)
 
-        spacing = max(MARKS_PER_BLOCK, before + 1, after)
+        spacing = max(self._spacing, before + 1, after)
         near_end = _has_passed(f"(_block + 1) * {spacing} - {before}")
         near_start = f"_block > 0 and not {_has_passed(f'_block * {spacing} + {after}')}"
         windows = f"sequence(_block - int({near_start}), _block + int({near_end}))"
@@ -85,13 +89,13 @@ class OrderedRows:
             rows = self._keyed.withColumns(dict.fromkeys(carried.values(), F.lit(None)))
         else:
             groups = [*self._keys, "_block"]
-            blocks = self._in_blocks(MARKS_PER_BLOCK)
+            blocks = self._in_blocks(self._spacing)
             earlier_blocks = _so_far(self._keys, ["_block"], exclusive=True)
             earlier_totals = [
                 fold(fold(value)).over(earlier_blocks).alias(carried[name])
                 for name, value, fold, _ in measures
             ]
-            # One row for each block of a large key, so about MAX_BLOCKS rows at most.
+            # One row for each block of a large key, so fewer than there are marks.
             starts = blocks.where("_marks is not null").groupBy(*groups).agg(*earlier_totals)
             rows = blocks.join(F.broadcast(starts), groups, "left")
 
@@ -102,20 +106,18 @@ class OrderedRows:
         }
         return rows.withColumns(totals).drop(*_HELPERS, *carried.values())
 
-    def _mark_large_keys(self, row_count: int) -> tuple[DataFrame | None, int]:
+    def _mark_large_keys(self, row_count: int, wanted: int) -> tuple[DataFrame | None, int]:
         """Return the ``_marks`` of each key that fills two blocks, and the most that one has."""
         if row_count < 2 * MARKS_PER_BLOCK * MIN_ROWS_PER_MARK:
             return None, 0
         spark = self._keyed.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        wanted = MARKS_PER_BLOCK * min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS)
         rows_per_mark = max(row_count // wanted, MIN_ROWS_PER_MARK)
         is_mark = F.xxhash64(*self._keys, *self._order) <= (2**64 - 1) // rows_per_mark - 2**63
         marks = (
             self._keyed.where(is_mark)
             .groupBy(*self._keys)
             .agg(F.sort_array(F.collect_set(F.struct(*self._order))).alias("_marks"))
-            .where(f"size(_marks) >= {2 * MARKS_PER_BLOCK}")
+            .where(f"size(_marks) >= {2 * self._spacing}")
         )
         collected = marks.toArrow()
         if not collected.num_rows:
@@ -138,6 +140,13 @@ class OrderedRows:
         return rows
 
 
+def plan_marks(partitions: int) -> tuple[int, int]:
+    """Return how many marks to draw for so many shuffle partitions, and how many make a block."""
+    blocks = BLOCKS_PER_PARTITION * partitions
+    spacing = min(MARKS_PER_BLOCK, max(MAX_MARKS // blocks, FEWEST_MARKS_PER_BLOCK))
+    return min(blocks * spacing, MAX_MARKS), spacing
+
+
 def _has_passed(mark: str) -> str:
     """Return SQL that tells whether a row lies at or after its key's mark number ``mark``."""
     return f"coalesce(get(_marks, {mark} - 1) <= _position, false)"

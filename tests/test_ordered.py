@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from routehealth.operators.ordered import OrderedRows
+from routehealth.operators import ordered
+from routehealth.operators.ordered import OrderedRows, plan_marks
 from tests.helpers import frame, tuples
 
 ORDER = ["time", "id"]
@@ -61,3 +62,25 @@ def test_a_burst_from_one_key_is_spread_over_small_windows(spark):
     total, largest = sized.agg(F.count("*"), F.max("window_rows")).first()
     assert total == 300_000
     assert largest < 20_000
+
+
+@pytest.mark.parametrize("partitions", [1, 8, 2_000, 30_000, 100_000])
+def test_an_unsplit_key_is_under_two_average_tasks_on_any_cluster(partitions):
+    marks, spacing = plan_marks(partitions)
+    assert marks <= ordered.MAX_MARKS
+    assert 2 * spacing / marks < 2 / partitions
+
+
+def test_scarce_marks_still_split_a_key_and_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_MARKS", 128)
+    rows = spark.range(30_000).selectExpr("id div 10000 as key", "id % 10000 as seq")
+    split = OrderedRows(rows, ["key"], ["seq"])
+
+    def place(window):
+        return {"in_window": F.row_number().over(window), "previous": F.lag("seq").over(window)}
+
+    found = split.over_neighbours(place, before=1).collect()
+    assert len(found) == 30_000
+    assert max(row.in_window for row in found) < 5_000
+    assert all(row.previous == (row.seq - 1 if row.seq else None) for row in found)
+    assert split.running({"earlier": F.lit(1)}, exclusive=True).where("earlier != seq").isEmpty()
