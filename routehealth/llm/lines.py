@@ -10,7 +10,11 @@ If all words vote on all bits, a few edits flip a bit in nearly every block that
 to keep unrelated lines apart. So most blocks are *sparse*: only a few words, chosen by hash, vote
 on them. The flipped bits then gather in some blocks and leave others whole.
 
-Only hashes are shuffled until a line shares a bucket; then its text is fetched.
+In a line of few words, or one without spaces, a single edit still reaches nearly every block.
+Such lines are also matched by their characters: short ones by an exact join, and longer ones by
+a second fingerprint of character n-grams.
+
+Of all other lines, only hashes are shuffled until one shares a bucket; then its text is fetched.
 """
 
 import string
@@ -47,6 +51,7 @@ from routehealth.llm.rows import (
     shuffle_partitions,
     whole_row,
 )
+from routehealth.llm.spelling import gram_fingerprints, short_line_edges
 from routehealth.llm.words import let
 from routehealth.operators.columns import computed_once
 from routehealth.operators.joins import skew_join
@@ -57,6 +62,7 @@ _NORMALISED = bytes.maketrans(
 )
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _PIECE_BYTES = 2**20
+_GRAM_PIECE_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -68,6 +74,10 @@ class LineMatching:
     Unrelated lines meet by chance once there are about ``256 ** block_bytes`` of them, so take
     more bytes and voters beyond a billion distinct lines. A task compares about ``cell_lines``
     lines or ``cell_bytes`` of text at a time, which does not change the result.
+
+    A line of at most ``short_chars`` links to every similar line, whatever their fingerprints.
+    Longer lines of at most ``few_words`` distinct words are also close if they agree in one of
+    ``gram_blocks``, of which there can be 64.
     """
 
     percent: int = 80
@@ -77,6 +87,9 @@ class LineMatching:
     block_bytes: int = 4
     cell_lines: int = 1024
     cell_bytes: int = 2**21
+    short_chars: int = 32
+    few_words: int = 24
+    gram_blocks: int = 48
 
     @property
     def blocks(self) -> int:
@@ -110,26 +123,37 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 def describe_lines(lines: pa.Array, matching: LineMatching, spelled: bool = True) -> pa.RecordBatch:
     """Return ``index``, a hash ``node`` and the ``fingerprint`` of each line that has a word.
 
-    With ``spelled``, its ``normalised`` text follows.
+    Its ``normalised`` text follows. Without ``spelled``, that is null unless the line is also
+    matched by its characters.
     """
     words = split_words(folded(lines, _NORMALISED))
     worded = np.flatnonzero(words.counts)
-    offsets = offsets_of(words.counts[worded])
+    counts = words.counts[worded]
+    offsets = offsets_of(counts)
     hashes = hash_all(byte_strings(words.vocabulary))[words.codes]
     placed = scramble(hashes + ranks_within(words.counts).astype(np.uint64))
-    columns = {
-        "index": worded,
-        "node": np.add.reduceat(placed, offsets[:-1]).view(np.int64),
-        "fingerprint": _simhashes(hashes, words.counts[worded], matching),
-    }
-    if spelled:
-        in_order = words.vocabulary.cast(pa.string()).take(words.codes)
-        columns["normalised"] = pc.binary_join(pa.ListArray.from_arrays(offsets, in_order), " ")
-    return pa.record_batch(columns)
-
-
-def _simhashes(hashes: np.ndarray, counts: np.ndarray, matching: LineMatching) -> pa.Array:
-    """Return the fingerprints of lines that have ``counts`` of the word ``hashes`` each."""
+    fingerprints, distinct = _simhashes(hashes, counts, matching)
+
+    spaced = pc.utf8_length(words.vocabulary).to_numpy() + 1
+    lengths = np.add.reduceat(spaced[words.codes], offsets[:-1]) - 1
+    near_short = lengths * matching.percent <= 100 * matching.short_chars
+    wanted = spelled | near_short | (distinct <= matching.few_words)
+    in_order = words.vocabulary.cast(pa.string()).take(words.codes[wanted.repeat(counts)])
+    lists = pa.ListArray.from_arrays(offsets_of(counts * wanted), in_order, mask=pa.array(~wanted))
+    return pa.record_batch(
+        {
+            "index": worded,
+            "node": np.add.reduceat(placed, offsets[:-1]).view(np.int64),
+            "fingerprint": fingerprints,
+            "normalised": pc.binary_join(lists, " "),
+        }
+    )
+
+
+def _simhashes(
+    hashes: np.ndarray, counts: np.ndarray, matching: LineMatching
+) -> tuple[pa.Array, np.ndarray]:
+    """Fingerprint lines of ``counts`` word ``hashes`` each, and count their distinct words."""
     line_keys = np.arange(len(counts), dtype=np.uint64) << 32
     keys = sorted_distinct(np.repeat(line_keys, counts) | hashes >> 32)
     starts, words = keys.searchsorted(line_keys), keys << 32
@@ -147,7 +171,7 @@ def _simhashes(hashes: np.ndarray, counts: np.ndarray, matching: LineMatching) -
 
     kind = pa.binary(matching.blocks * matching.block_bytes)
     buffers = [None, pa.py_buffer(np.hstack(blocks).tobytes())]
-    return pa.Array.from_buffers(kind, len(counts), buffers).cast(pa.binary())
+    return pa.Array.from_buffers(kind, len(counts), buffers).cast(pa.binary()), distinct
 
 
 def _majority(voters: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
@@ -187,17 +211,23 @@ def _later_occurrences(texts: DataFrame, matching: LineMatching) -> DataFrame:
     occurrences = materialize(
         texts.mapInArrow(
             partial(_list_lines, matching=matching),
-            "doc_id long, text_key long, number int, node long, fingerprint binary",
+            "doc_id long, text_key long, number int, node long, fingerprint binary, "
+            "normalised string",
         )
     )
     distinct, found = measured(
-        occurrences.groupBy("node", "fingerprint")
+        occurrences.groupBy("node", "fingerprint", "normalised")
         .agg(F.min(corpus_position("number")).alias("earliest"), F.count("*").alias("uses"))
         .withColumn("serial", F.monotonically_increasing_id()),
         lines=F.count("*"),
+        spelled=F.count("normalised"),
     )
     sharing = distinct.join(shared_blocks(distinct, found["lines"], matching.blocks), "serial")
-    groups = _similar_groups(_bucket_members(sharing, texts, matching), matching)
+    members = _bucket_members(sharing, texts, matching).unionByName(
+        _gram_bucket_members(distinct, found["spelled"], matching)
+    )
+    short_edges = short_line_edges(distinct, matching.percent, matching.short_chars)
+    groups = _similar_groups(members, short_edges, matching)
     repeated = (
         skew_join(distinct, lookup_table(groups), "node", "left")
         .where("uses > 1 or component is not null")
@@ -223,7 +253,8 @@ def _list_lines(
         numbers = ranks_within(lists.value_lengths().to_numpy())[lines["index"].to_numpy()]
         columns = {name: piece[name].take(owners) for name in ROW_KEY}
         columns["number"] = numbers.astype(np.int32)
-        yield pa.record_batch(columns | {name: lines[name] for name in ("node", "fingerprint")})
+        columns |= {name: lines[name] for name in ("node", "fingerprint", "normalised")}
+        yield pa.record_batch(columns)
 
 
 def _bucket_members(sharing: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
@@ -251,17 +282,44 @@ def _bucket_members(sharing: DataFrame, texts: DataFrame, matching: LineMatching
         .mapInArrow(describe, "node long, fingerprint binary, normalised string, blocks long")
         .withColumn("serial", F.monotonically_increasing_id())
     )
+    return _in_buckets(lines, matching, by_words=True)
+
+
+def _gram_bucket_members(distinct: DataFrame, count: int, matching: LineMatching) -> DataFrame:
+    """Return each longer line of few words once for each block of n-grams that it shares."""
+
+    def fingerprinted(rows: DataFrame) -> DataFrame:
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in pieces(batches, "normalised", _GRAM_PIECE_BYTES):
+                lines = piece["normalised"]
+                prints = gram_fingerprints(lines, matching.gram_blocks, matching.block_bytes)
+                yield piece.append_column("fingerprint", prints)
+
+        return rows.mapInArrow(describe, f"{rows.schema.toDDL()}, fingerprint binary")
+
+    lines = distinct.where(F.length("normalised") > matching.short_chars)
+    prints = fingerprinted(lines.select("serial", "normalised"))
+    sharing = lines.join(shared_blocks(prints, count, matching.gram_blocks), "serial")
+    members = materialize(fingerprinted(sharing.select("serial", "node", "normalised", "blocks")))
+    return _in_buckets(members, matching, by_words=False)
+
+
+def _in_buckets(lines: DataFrame, matching: LineMatching, by_words: bool) -> DataFrame:
+    """Repeat each line for each ``block`` in its mask of ``blocks``, and name its ``bucket``."""
     block, size = F.col("block"), matching.block_bytes
+    numbers = list(range(matching.blocks if by_words else matching.gram_blocks))
+    value = F.substring("fingerprint", block * size + 1, size)
     return (
-        lines.withColumn("block", F.explode(F.lit(list(range(matching.blocks)))))
+        lines.withColumn("block", F.explode(F.lit(numbers)))
         .where(F.getbit("blocks", block) == 1)
-        .withColumn("bucket", F.xxhash64(block, F.substring("fingerprint", block * size + 1, size)))
+        .withColumn("by_words", F.lit(by_words))
+        .withColumn("bucket", F.xxhash64("by_words", block, value))
         .drop("blocks")
     )
 
 
-def _similar_groups(members: DataFrame, matching: LineMatching) -> DataFrame:
-    """Return ``node`` and ``component`` of all linked lines.
+def _similar_groups(members: DataFrame, edges: DataFrame, matching: LineMatching) -> DataFrame:
+    """Return ``node`` and ``component`` of all lines that are linked in a bucket or by ``edges``.
 
     A large bucket is dealt into cells, which are linked on their own first. That leaves nearly
     all its lines in one component, whose lines need not meet again. Only the *strays* outside it
@@ -283,7 +341,7 @@ def _similar_groups(members: DataFrame, matching: LineMatching) -> DataFrame:
     dealt = skew_join(members, large, "bucket", "left").withColumns(
         {"cell": own("cells"), "visit": F.lit(0), "probes": F.lit(True), "label": F.col("node")}
     )
-    groups = connected_components(_link_cells(dealt, matching))
+    groups = connected_components(_link_cells(dealt, matching).union(edges))
     if not found["buckets"]:
         return groups
 
@@ -319,9 +377,10 @@ def _link_cells(rows: DataFrame, matching: LineMatching) -> DataFrame:
             columns = [field.to_numpy(zero_copy_only=False).tolist() for field in fields]
             offsets = offsets_of(batch["lines"].value_lengths().to_numpy()).tolist()
             merged = []
-            for block, (start, end) in zip(batch["block"].to_pylist(), pairwise(offsets)):
+            kinds = zip(batch["block"].to_pylist(), batch["by_words"].to_pylist())
+            for (block, by_words), (start, end) in zip(kinds, pairwise(offsets)):
                 cell = [values[start:end] for values in columns]
-                merged += _merged_labels(*cell, block, matching)
+                merged += _merged_labels(*cell, block, by_words, matching)
             edges = pa.record_batch({"node": fields[1], "other": pa.array(merged, pa.int64())})
             yield edges.filter(pc.not_equal(*edges.columns))
 
@@ -330,9 +389,9 @@ def _link_cells(rows: DataFrame, matching: LineMatching) -> DataFrame:
         # shuffle of the lines.
         rows.withColumn("meeting", F.xxhash64("bucket", "cell", "visit"))
         .repartition(shuffle_partitions(rows), "meeting")
-        .groupBy("meeting", "bucket", "block")
+        .groupBy("meeting", "bucket", "block", "by_words")
         .agg(F.sort_array(F.collect_list(line)).alias("lines"))
-        .select("block", "lines")
+        .select("block", "by_words", "lines")
         .mapInArrow(link, "node long, other long")
     )
 
@@ -343,13 +402,15 @@ def _merged_labels(
     fingerprints: list[bytes],
     lines: list[str],
     block: int,
+    by_words: bool,
     matching: LineMatching,
 ) -> list[int]:
     """Compare each probing line with those before it, and give linked lines their lowest label.
 
     Lines that have one label already are not compared, nor those that an earlier block unites.
     """
-    size, most_bits = matching.block_bytes, 8 * len(fingerprints[0]) // 4
+    size, all_bits = matching.block_bytes, 8 * len(fingerprints[0])
+    most_bits = all_bits // 4 if by_words else all_bits
     bits = [int.from_bytes(fingerprint, "big") for fingerprint in fingerprints]
     earlier_blocks = [
         {(start, fingerprint[start : start + size]) for start in range(0, block * size, size)}

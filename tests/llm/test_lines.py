@@ -37,6 +37,29 @@ def first_of_each_group(lines, matching):
     return set(groups)
 
 
+def first_by_edits_alone(lines):
+    """Compare all pairs of normalised lines without any fingerprint, and return those that stay."""
+    groups = list(range(len(lines)))
+    for one, other in combinations(range(len(lines)), 2):
+        if are_similar(lines[one], lines[other], 80):
+            low, high = sorted((groups[one], groups[other]))
+            groups = [low if group == high else group for group in groups]
+    return set(groups)
+
+
+def staying_lines(spark, lines):
+    result = dedup_lines(documents(spark, enumerate(lines)))
+    return {row.doc_id for row in result.where("n_removed = 0").collect()}
+
+
+def mistyped(draw, line, edits, letters):
+    """Insert, replace or delete letters. The typos are made up for the tests."""
+    for _ in range(edits):
+        at, (added, dropped) = draw.randrange(len(line)), draw.choice([(1, 0), (1, 1), (0, 1)])
+        line = line[:at] + draw.choice(letters) * added + line[at + dropped :]
+    return " ".join(line.split())
+
+
 @given(SHORT_LINES, SHORT_LINES, st.integers(0, 100))
 def test_edit_similarity_equals_the_full_table(first, second, percent):
     distance = plain_distance(first, second)
@@ -77,6 +100,26 @@ def test_large_buckets_give_the_groups_of_an_all_pairs_search(without_broadcasts
     ]
 
 
+def test_short_lines_give_the_groups_of_edit_distance_alone(without_broadcasts):
+    draw, letters, lines = random.Random(3), "abcdeéñ語文𐐨", []
+    for length in [*range(3, 33)] * 8:
+        line = " ".join(("a" + "".join(draw.choices(letters + "  ", k=length - 2)) + "b").split())
+        lines += [line, mistyped(draw, line, length // 5 + draw.randint(0, 1), letters)]
+    lines += ["w" * 16 + "x" * 16, "wwwwy" * 4 + "xxxxz" * 4]
+    staying = first_by_edits_alone(lines)
+    assert 200 < len(staying) < 400
+    assert staying_lines(without_broadcasts, lines) == staying
+
+
+def test_typos_in_longer_lines_of_few_words_or_without_spaces(spark):
+    draw, ideographs = random.Random(4), [chr(0x4E00 + n) for n in range(500)]
+    lines = [prose(n, 7 + n % 6) for n in range(36)]
+    lines += ["".join(draw.choices(ideographs, k=length)) for length in range(33, 700, 29)]
+    copies = [mistyped(draw, line, 1 + len(line) // 40, "xyz") for line in lines]
+    assert first_by_edits_alone(lines + copies) == set(range(len(lines)))
+    assert staying_lines(spark, lines + copies) == set(range(len(lines)))
+
+
 def test_normalisation_order_and_odd_rows(spark):
     long = prose(5, 40_000)
     rows = [
