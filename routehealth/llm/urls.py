@@ -42,8 +42,9 @@ class UrlRule:
 class Propagation:
     """How reputation spreads, and how much distrust blocks a host.
 
-    A host passes on the share ``damping`` of what it receives, until less than ``tolerance`` of
-    the seeds' weight is still moving. It is blocked if its distrust exceeds its trust and reaches
+    A host passes on the share ``damping`` of what it receives, until the weight that is still
+    moving sums to ``tolerance`` at most. No score is then further than that from its limit,
+    however many seeds there are. A host is blocked if its distrust exceeds its trust and reaches
     ``min_distrust``, where a seed starts with 1 at most.
     """
 
@@ -116,8 +117,8 @@ def host_reputation(
 
     start = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) as (trusted, mass)")
     wave, moving = measured(start.where("mass > 0"), mass=F.sum("mass"))
-    waves, negligible = [wave], propagation.tolerance * (moving["mass"] or 0)
-    while (moving["mass"] or 0) > negligible:
+    waves = [wave]
+    while (moving["mass"] or 0) > propagation.tolerance:
         passed_on = (
             skew_join(flows, wave, ["trusted", "host"])
             .groupBy(F.col("receiver").alias("host"), "trusted")

@@ -53,6 +53,14 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert {row.host for row in blocked} == {"spam.test", "farm.test", "far.test", "tied.test"}
 
 
+def test_unrelated_seeds_do_not_end_the_propagation(spark):
+    links = {"spam.test": "", "farm.test": "<a href=//spam.test>"}
+    links |= {"far.test": "<a href=//farm.test>"} | {f"a{n}.org": "" for n in range(500)}
+    rows = [(n, f"http://{host}/", html) for n, (host, html) in enumerate(links.items())]
+    judged = filter_urls(pages(spark, rows), [UrlRule(ALLOW, "org"), UrlRule(BLOCK, "spam.test")])
+    assert tuples(judged.where("host = 'far.test'"), "verdict", "distrust") == [(BLOCK, 0.125)]
+
+
 def test_reputations_solve_the_pagerank_equations(spark):
     draw, links, seeds = random.Random(0), np.zeros((12, 12)), np.zeros((12, 2))
     edges = {tuple(draw.sample(range(12), 2)) for _ in range(20)}
