@@ -33,13 +33,13 @@ class LeakSearch:
     """A window matches an item if their ``width``-word shingles are ``percent`` similar.
 
     The search is complete for fingerprints within ``radius`` bits. At 80 percent they differ in
-    about 10, so the default finds 97% of such windows, and all verbatim ones. ``blocks`` must
-    divide 64.
+    about 10, so by calculation the default misses about one such window in 100,000 if its
+    shingles are distinct and weigh alike, and no verbatim one. ``blocks`` must divide 64.
     """
 
     width: int = 5
     percent: int = 80
-    radius: int = 15
+    radius: int = 23
     blocks: int = 8
 
     def block(self, fingerprint: Column, number: int) -> Column:

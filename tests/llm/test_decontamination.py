@@ -59,6 +59,13 @@ def test_all_similar_windows_within_the_radius_are_found(without_broadcasts, rad
     assert tuples(found, *columns) == expected
 
 
+def test_the_default_radius_reaches_items_that_are_barely_similar(spark):
+    items = [prose(n, 50) for n in range(300)]
+    docs = documents(spark, enumerate(edited(item, 25) for item in items))
+    flagged = flag_contaminated(docs, benchmark(spark, enumerate(items)))
+    assert tuples(flagged) == [(n, True, [n], pytest.approx(41 / 51)) for n in range(300)]
+
+
 def test_odd_documents_and_items(spark):
     item, unnamed = prose(1, 40), prose(2, 30)
     items = [(1, item), (2, item), (2, item), (3, None), (4, "?"), (5, "Tiny one"), (None, unnamed)]
