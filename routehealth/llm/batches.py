@@ -26,11 +26,18 @@ def pieces(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that a piece holds at most ``limit`` bytes and one more row."""
     for batch in batches:
-        if batch.num_rows:
-            sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-            numbers = np.cumsum(sizes + 1, dtype=np.int64) // limit
-            cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), batch.num_rows]
-            yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        yield from pieces_by_size(batch, sizes, limit)
+
+
+def pieces_by_size(
+    batch: pa.RecordBatch, sizes: np.ndarray, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Do as :func:`pieces` for one batch whose rows have these ``sizes``."""
+    if batch.num_rows:
+        numbers = np.cumsum(sizes + 1, dtype=np.int64) // limit
+        cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), batch.num_rows]
+        yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ from os.path import commonprefix
 
 # So many common words in a row bring two lines that have parted back in step.
 _ANCHOR_WORDS = 4
+_STEP_COLUMNS = 32
 
 
 def are_similar(first: str, second: str, percent: int) -> bool:
@@ -21,24 +22,36 @@ def are_similar(first: str, second: str, percent: int) -> bool:
     gaps = _gaps(first.split(" "), second.split(" "))
     return (
         sum(max(len(ours), len(theirs)) for ours, theirs in gaps) <= allowed
-        or (len(gaps) > 1 and sum(edit_distance(*gap) for gap in gaps) <= allowed)
-        or edit_distance(first, second) <= allowed
+        or (len(gaps) > 1 and sum(edit_distance(*gap, allowed) for gap in gaps) <= allowed)
+        or edit_distance(first, second, allowed) <= allowed
     )
 
 
-def edit_distance(first: str, second: str) -> int:
+def edit_distance(first: str, second: str, limit: int | None = None) -> int:
     """Return the Levenshtein distance by Myers's bit-parallel method (1999).
 
     A column of the distance table is held as two integers, whose bits mark the cells that are
-    one more and one less than the cell above.
+    one more and one less than the cell above. A distance beyond ``limit`` may come back as any
+    number beyond it, since values never fall along the diagonal that ends in the last cell.
     """
+    if not second:
+        return len(first)
     places: dict[str, int] = {}
     for index, character in enumerate(first):
         places[character] = places.get(character, 0) | 1 << index
-    everywhere = (1 << len(first)) - 1
-    rises, falls = everywhere, 0
-    for character in second:
-        matches = places.get(character, 0) | falls
+    if limit is None:
+        limit = len(first) + len(second)
+    everywhere = rises = falls = 0
+    for column, character in enumerate(second):
+        if column % _STEP_COLUMNS == 0:
+            # Rows further down are too far from the main diagonal to matter yet.
+            reached = (1 << min(column + _STEP_COLUMNS + limit, len(first))) - 1
+            everywhere, rises = reached, rises | (reached ^ everywhere)
+            above = (1 << max(column + len(first) - len(second), 0)) - 1
+            least = column + (rises & above).bit_count() - (falls & above).bit_count()
+            if least > limit:
+                return least
+        matches = (places.get(character, 0) & everywhere) | falls
         level = ((((matches & rises) + rises) ^ rises) | matches) & everywhere
         gains = (falls | (everywhere ^ (level | rises))) << 1 | 1
         losses = (level & rises) << 1

@@ -21,7 +21,6 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +34,16 @@ from routehealth.llm.batches import (
     hash_all,
     offsets_of,
     pieces,
+    pieces_by_size,
     ranks_within,
+    raw_bytes,
     scramble,
     sorted_distinct,
     split_words,
 )
 from routehealth.llm.block_join import shared_blocks
-from routehealth.llm.components import connected_components
-from routehealth.llm.edit_distance import are_similar
+from routehealth.llm.components import connected_components, lowest_connected
+from routehealth.llm.edit_bands import PackedLines
 from routehealth.llm.rows import (
     ROW_KEY,
     corpus_position,
@@ -63,6 +64,9 @@ _NORMALISED = bytes.maketrans(
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _PIECE_BYTES = 2**20
 _GRAM_PIECE_BYTES = 2**17
+_CELL_PIECE_BYTES = 3 * 2**20
+_STEP_PAIRS = 2**16
+_LINE_FIELDS = ("probes", "label", "fingerprint", "normalised")
 
 
 @dataclass(frozen=True)
@@ -369,20 +373,17 @@ def _similar_groups(members: DataFrame, edges: DataFrame, matching: LineMatching
 
 def _link_cells(rows: DataFrame, matching: LineMatching) -> DataFrame:
     """Return edges that connect the labels of similar lines in each cell."""
-    line = F.struct("probes", "label", "fingerprint", "normalised")
+    line = F.struct(*_LINE_FIELDS)
+    size = F.octet_length("fingerprint") + F.octet_length("normalised")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fields = batch["lines"].flatten().flatten()
-            columns = [field.to_numpy(zero_copy_only=False).tolist() for field in fields]
-            offsets = offsets_of(batch["lines"].value_lengths().to_numpy()).tolist()
-            merged = []
-            kinds = zip(batch["block"].to_pylist(), batch["by_words"].to_pylist())
-            for (block, by_words), (start, end) in zip(kinds, pairwise(offsets)):
-                cell = [values[start:end] for values in columns]
-                merged += _merged_labels(*cell, block, by_words, matching)
-            edges = pa.record_batch({"node": fields[1], "other": pa.array(merged, pa.int64())})
-            yield edges.filter(pc.not_equal(*edges.columns))
+            # Lines are compared side by side, so those of like length are taken together.
+            order = pc.sort_indices(pc.divide(batch["bytes"], batch["lines"].value_lengths()))
+            for by_words in (True, False):
+                cells = batch.take(order.filter(pc.equal(batch["by_words"].take(order), by_words)))
+                for piece in pieces_by_size(cells, cells["bytes"].to_numpy(), _CELL_PIECE_BYTES):
+                    yield _merged_labels(piece, by_words, matching)
 
     return (
         # As a key of its own, a constant visit would drop out of the grouping and force a second
@@ -390,41 +391,64 @@ def _link_cells(rows: DataFrame, matching: LineMatching) -> DataFrame:
         rows.withColumn("meeting", F.xxhash64("bucket", "cell", "visit"))
         .repartition(shuffle_partitions(rows), "meeting")
         .groupBy("meeting", "bucket", "block", "by_words")
-        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
-        .select("block", "by_words", "lines")
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"), F.sum(size).alias("bytes"))
+        .select("block", "by_words", "lines", "bytes")
         .mapInArrow(link, "node long, other long")
     )
 
 
-def _merged_labels(
-    probes: list[bool],
-    labels: list[int],
-    fingerprints: list[bytes],
-    lines: list[str],
-    block: int,
-    by_words: bool,
-    matching: LineMatching,
-) -> list[int]:
-    """Compare each probing line with those before it, and give linked lines their lowest label.
+def _merged_labels(cells: pa.RecordBatch, by_words: bool, matching: LineMatching) -> pa.RecordBatch:
+    """Compare each probing line with those before it in its cell, and link labels to their lowest.
 
     Lines that have one label already are not compared, nor those that an earlier block unites.
+    All cells advance together, from neighbouring lines to ever more distant ones.
     """
-    size, all_bits = matching.block_bytes, 8 * len(fingerprints[0])
-    most_bits = all_bits // 4 if by_words else all_bits
-    bits = [int.from_bytes(fingerprint, "big") for fingerprint in fingerprints]
-    earlier_blocks = [
-        {(start, fingerprint[start : start + size]) for start in range(0, block * size, size)}
-        for fingerprint in fingerprints
-    ]
-    for line in compress(range(len(lines)), probes):
-        distances = [
-            ((bits[line] ^ bits[other]).bit_count(), other)
-            for other in range(line)
-            if earlier_blocks[line].isdisjoint(earlier_blocks[other])
-        ]
-        for distance, other in sorted(distances):
-            is_open = distance <= most_bits and labels[line] != labels[other]
-            if is_open and are_similar(lines[line], lines[other], matching.percent):
-                lower, higher = sorted((labels[line], labels[other]))
-                labels = [lower if label == higher else label for label in labels]
-    return labels
+    probes, labels, fingerprints, texts = map(cells["lines"].flatten().field, _LINE_FIELDS)
+    sizes = cells["lines"].value_lengths().to_numpy()
+    lines, ranks = PackedLines(texts, matching.percent), ranks_within(sizes)
+    prints = raw_bytes(fingerprints)[0].reshape(len(texts), -1)
+    blocks = prints.view(np.uint32 if matching.block_bytes == 4 else f"S{matching.block_bytes}")
+    own_blocks = cells["block"].to_numpy().repeat(sizes)
+    bits = np.pad(prints, [(0, 0), (0, -prints.shape[1] % 8)]).view(np.uint64)
+    most_bits = 8 * prints.shape[1] // (4 if by_words else 1)
+    names, nodes = np.unique(labels.to_numpy(), return_inverse=True)
+
+    lowest, waiting, waiting_pairs = np.arange(len(names)), [], 0
+    probing = np.flatnonzero(probes.to_numpy(zero_copy_only=False))
+    for apart in range(1, largest := sizes.max()):
+        probing = probing[ranks[probing] >= apart]
+        ends = probing[lowest[nodes[probing]] != lowest[nodes[probing - apart]]]
+        ends = ends[lines.have_near_lengths(ends, ends - apart)]
+        first_shared = (blocks.take(ends, 0) == blocks.take(ends - apart, 0)).argmax(axis=1)
+        ends = ends[first_shared >= own_blocks[ends]]
+        flipped = np.bitwise_count(bits.take(ends, 0) ^ bits.take(ends - apart, 0))
+        distances = flipped.sum(axis=1, dtype=np.int64)
+        waiting.append(np.stack([ends, ends - apart, distances])[:, distances <= most_bits])
+        waiting_pairs += waiting[-1].shape[1]
+        if waiting_pairs >= _STEP_PAIRS or apart == largest - 1:
+            lowest = _link_similar(lines, nodes, lowest, *np.hstack(waiting))
+            waiting, waiting_pairs = [], 0
+    edges = pa.record_batch({"node": names, "other": names[lowest]})
+    return edges.filter(pc.not_equal(*edges.columns))
+
+
+def _link_similar(
+    lines: PackedLines,
+    nodes: np.ndarray,
+    lowest: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    distances: np.ndarray,
+) -> np.ndarray:
+    """Return the ``lowest`` connected node of each, once the similar pairs of lines are linked.
+
+    A line tries its closest partner first, after which near copies need not try the others.
+    """
+    order = np.argsort(left << 32 | distances)
+    left, right, turns = left[order], right[order], ranks_within(np.bincount(left))
+    for is_due in (turns == 0, turns > 0):
+        ours, theirs = lowest[nodes[left]], lowest[nodes[right]]
+        pairs = np.flatnonzero(is_due & (ours != theirs))
+        pairs = pairs[lines.are_similar(left[pairs], right[pairs])]
+        lowest = lowest_connected(len(lowest), ours[pairs], theirs[pairs])[lowest]
+    return lowest

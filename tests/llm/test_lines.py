@@ -3,11 +3,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from routehealth.llm import edit_bands
 from routehealth.llm.edit_distance import are_similar, edit_distance
-from routehealth.llm.lines import LineMatching, dedup_lines, describe_lines
+from routehealth.llm.lines import LineMatching, _merged_labels, dedup_lines, describe_lines
 from tests.helpers import tuples
 from tests.llm.corpus import documents, edited, prose
 
@@ -68,6 +70,48 @@ def test_edit_similarity_equals_the_full_table(first, second, percent):
     assert are_similar(first, second, percent) == expected
 
 
+@pytest.mark.parametrize("percent", [50, 80, 95])
+@pytest.mark.parametrize("alphabet", [2, 20, 300])
+def test_pairs_compared_at_once_get_the_verdicts_of_edit_distance(monkeypatch, alphabet, percent):
+    draw, lines = random.Random(alphabet), []
+    letters = ["a", "𐐨", *(chr(0x4E00 + n) for n in range(alphabet - 2))]
+    for length in [*range(8, 400, 5), *range(400, 3000, 130)]:
+        line = "".join(draw.choices(letters, k=length))
+        allowed = length * (100 - percent) // 100
+        moved = allowed // 2 + draw.randint(0, 1)
+        lines += [line, mistyped(draw, line, draw.randint(allowed, allowed * 3 // 2), letters)]
+        lines += [line, line[moved:] + "x" * moved, "x" * moved + line[: length - moved], line]
+        lines += [line[allowed + draw.randint(0, 1) :], line]
+    expected = [
+        100 * edit_distance(*pair) <= (100 - percent) * max(map(len, pair))
+        for pair in zip(lines[::2], lines[1::2])
+    ]
+    assert 100 < sum(expected) < 350
+    packed, left = edit_bands.PackedLines(pa.array(lines), percent), np.arange(0, len(lines), 2)
+    for fewest in (edit_bands.FEWEST_PAIRS, 1, len(lines)):
+        monkeypatch.setattr(edit_bands, "FEWEST_PAIRS", fewest)
+        assert packed.are_similar(left, left + 1).tolist() == expected
+
+
+def test_a_bucket_of_unrelated_lines_is_not_compared_pair_by_pair(monkeypatch):
+    compared = []
+
+    def recording(*pair):
+        compared.append(pair)
+        return are_similar(*pair)
+
+    monkeypatch.setattr(edit_bands, "are_similar", recording)
+    lines = [f"{prose(n, 12)} one common phrase" for n in range(600)]
+    lines += [edited(line, 3) for line in lines[:5]]
+    cell = [
+        {"probes": True, "label": label, "fingerprint": b"same", "normalised": line}
+        for label, line in enumerate(lines)
+    ]
+    edges = _merged_labels(pa.record_batch({"block": [0], "lines": [cell]}), False, LineMatching())
+    assert edges.to_pylist() == [{"node": 600 + n, "other": n} for n in range(5)]
+    assert len(compared) < len(lines)
+
+
 def test_fingerprints_differ_as_much_as_the_lines_do():
     line = prose(0, 2000)
     described = describe_lines(pa.array([line, edited(line, 7), prose(1, 50)]), LineMatching())
