@@ -8,7 +8,7 @@ Addresses always match as whole values.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routehealth.functions.addresses import hops_of
+from routehealth.functions.addresses import hops_of, links_of
 from routehealth.functions.text import digest
 from routehealth.operators.columns import computed_once
 from routehealth.operators.joins import many_to_many_join, skew_join
@@ -70,6 +70,14 @@ def route_links(routes: DataFrame) -> DataFrame:
     return steps.where("from_ip != to_ip")
 
 
+def distinct_links(routes: DataFrame, *also: str) -> DataFrame:
+    """Return each link once for every parsed route that has it, with the columns in ``also``.
+
+    Repeats are dropped within the route's own row, so no task holds a route once for each link.
+    """
+    return routes.select(*also, F.inline(links_of(F.col("hops"))))
+
+
 def access_routes(routes: DataFrame) -> DataFrame:
     """Keep the routes of three hops or more, and add their second hop as ``access_ip``."""
     return routes.where("size(hops) >= 3").withColumn("access_ip", F.get("hops", 1))
@@ -100,14 +108,16 @@ def route_dependence(routes: DataFrame) -> DataFrame:
 
 def link_usage(lines: DataFrame) -> DataFrame:
     """Return each link with how often it is used and its share of what leaves its start."""
+    routes = distinct_routes(lines)
+    held = distinct_links(routes).withColumn("is_held", F.lit(True))
     links = materialize(
-        route_links(distinct_routes(lines))
-        .groupBy("topology", *LINK)
-        .agg(F.sum("lines").alias("traversals"), F.min("level").alias("level"))
+        route_links(routes)
+        .select(*LINK, "lines", "level")
+        .unionByName(held, allowMissingColumns=True)
         .groupBy(*LINK)
         .agg(
-            F.sum("traversals").alias("traversals"),
-            F.count("*").alias("routes"),
+            F.sum("lines").alias("traversals"),
+            F.count("is_held").alias("routes"),
             F.min("level").alias("min_level"),
         )
     )
@@ -161,9 +171,7 @@ def topology_drift(traced: DataFrame, stored: DataFrame) -> DataFrame:
         stored.selectExpr("topology", "false as is_traced")
     )
     links = materialize(
-        route_links(parse_routes(sides.distinct()))
-        .select("topology", "is_traced", *LINK)
-        .distinct()
+        distinct_links(parse_routes(sides.distinct()), "is_traced")
         .groupBy(*LINK)
         .agg(F.count_if("is_traced").alias("traced"), F.count("*").alias("routes"))
     )

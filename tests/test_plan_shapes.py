@@ -10,12 +10,12 @@ from routehealth.operators.health import latest_device_state
 from routehealth.operators.joins import many_to_many_join, skew_join
 from routehealth.operators.modems import SNR, latest_polls
 from routehealth.operators.route_status import route_health, routes_through
-from routehealth.operators.routes import parse_routes
+from routehealth.operators.routes import link_usage, parse_routes, topology_drift
 from routehealth.operators.traces import extract_hops, number_hops
 from routehealth.plans import inputs
 from routehealth.plans.catalog import reports
 from routehealth.sources.tables import read_table
-from tests.helpers import executed_plan, tuples, write_files
+from tests.helpers import executed_plan, frame, tuples, write_files
 
 
 @pytest.fixture
@@ -67,6 +67,20 @@ def test_the_matches_of_a_key_frequent_on_both_sides_are_spread(nothing_is_small
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_links_are_counted_without_a_copy_of_their_route_each(spark, written_plans):
+    traced = frame(spark, [("a|b|a||b",), ("a|b|a||b",), ("a|a|b|c",), ("|",)], "topology string")
+    stored = frame(spark, [("b|c|d|c|d",), ("a|c",), (None,)], "topology string")
+    assert tuples(topology_drift(traced, stored)) == [
+        *[("a", "b", "new", 2), ("a", "c", "bypassed", 1), ("b", "a", "new", 1)],
+        *[("c", "d", "not_seen", 1), ("d", "c", "not_seen", 1)],
+    ]
+    usage = tuples(link_usage(traced), "from_ip", "to_ip", "traversals", "routes", "min_level")
+    assert usage == [("a", "b", 5, 2, 1), ("b", "a", 2, 1, 2), ("b", "c", 1, 1, 3)]
+    groupings = [step for step in "".join(written_plans).splitlines() if "Aggregate" in step]
+    assert groupings
+    assert not [step for step in groupings if "topology" in step and "from_ip" in step]
+
+
 def test_a_message_is_split_once(spark, data_dir):
     assert executed_plan(inputs.readings(spark, data_dir)).count("split(") == 1
 
