@@ -7,8 +7,7 @@ very many fingerprints from gathering in one task.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,12 @@ from routehealth.llm.rows import shuffle_partitions
 GROUP_KEYS = 2**20
 
 
-def shared_blocks(fingerprints: DataFrame, count: int, blocks: int) -> DataFrame:
+def shared_blocks(
+    fingerprints: DataFrame,
+    count: int,
+    blocks: int,
+    fingerprinted: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+) -> DataFrame:
     """Return the ``serial`` of each fingerprint that shares a bucket, and a bit mask of ``blocks``.
 
     ``fingerprints`` has ``count`` rows of a unique ``serial`` from 0 up and a binary
@@ -30,14 +34,20 @@ def shared_blocks(fingerprints: DataFrame, count: int, blocks: int) -> DataFrame
     block both have the first such block in their masks. A later bucket with the very same members
     brings no new pair and may be left out. Blocks of over four bytes are compared by hash, so a
     mask may name a block too many.
+
+    Rows without a fingerprint get it from ``fingerprinted``, batch by batch. A step of its own
+    would give every task a second Python process, and both would keep their memory afterwards.
     """
     groups = math.ceil(max(2 * shuffle_partitions(fingerprints) / blocks, count / GROUP_KEYS))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if fingerprinted:
+            batches = map(fingerprinted, filter(len, batches))
+        return _deal_blocks(batches, blocks, groups)
+
+    rows = fingerprints if fingerprinted else fingerprints.select("serial", "fingerprint")
     return (
-        fingerprints.select("serial", "fingerprint")
-        .mapInArrow(
-            partial(_deal_blocks, blocks=blocks, groups=groups),
-            "block int, group long, keys array<int>, owners array<long>",
-        )
+        rows.mapInArrow(deal, "block int, group long, keys array<int>, owners array<long>")
         .groupBy("block", "group")
         .applyInArrow(_list_members, "serial long, block int, company long")
         .repartition("serial")

@@ -292,19 +292,22 @@ def _bucket_members(sharing: DataFrame, texts: DataFrame, matching: LineMatching
 def _gram_bucket_members(distinct: DataFrame, count: int, matching: LineMatching) -> DataFrame:
     """Return each longer line of few words once for each block of n-grams that it shares."""
 
-    def fingerprinted(rows: DataFrame) -> DataFrame:
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece in pieces(batches, "normalised", _GRAM_PIECE_BYTES):
-                lines = piece["normalised"]
-                prints = gram_fingerprints(lines, matching.gram_blocks, matching.block_bytes)
-                yield piece.append_column("fingerprint", prints)
-
-        return rows.mapInArrow(describe, f"{rows.schema.toDDL()}, fingerprint binary")
+    def fingerprinted(batch: pa.RecordBatch) -> pa.RecordBatch:
+        prints = [
+            gram_fingerprints(piece["normalised"], matching.gram_blocks, matching.block_bytes)
+            for piece in pieces([batch], "normalised", _GRAM_PIECE_BYTES)
+        ]
+        return batch.append_column("fingerprint", pa.concat_arrays(prints))
 
     lines = distinct.where(F.length("normalised") > matching.short_chars)
-    prints = fingerprinted(lines.select("serial", "normalised"))
-    sharing = lines.join(shared_blocks(prints, count, matching.gram_blocks), "serial")
-    members = materialize(fingerprinted(sharing.select("serial", "node", "normalised", "blocks")))
+    texts = lines.select("serial", "normalised")
+    sharing = lines.join(shared_blocks(texts, count, matching.gram_blocks, fingerprinted), "serial")
+    members = materialize(
+        sharing.select("serial", "node", "normalised", "blocks").mapInArrow(
+            lambda batches: map(fingerprinted, filter(len, batches)),
+            "serial long, node long, normalised string, blocks long, fingerprint binary",
+        )
+    )
     return _in_buckets(members, matching, by_words=False)
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -164,6 +165,14 @@ def test_typos_in_longer_lines_of_few_words_or_without_spaces(spark):
     assert staying_lines(spark, lines + copies) == set(range(len(lines)))
 
 
+def test_no_task_needs_two_python_processes(spark, written_plans):
+    assert staying_lines(spark, [prose(0, 12), prose(1, 12)]) == {0, 1}
+    steps = re.findall(r"^[ :+-]*(\w+)", "".join(written_plans), re.MULTILINE)
+    chain = " ".join(step for step in steps if step not in ("Project", "Filter"))
+    assert "MapInArrow" in chain
+    assert "MapInArrow MapInArrow" not in chain
+
+
 def test_normalisation_order_and_odd_rows(spark):
     long = prose(5, 40_000)
     rows = [
