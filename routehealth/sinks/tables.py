@@ -150,15 +150,23 @@ class KeyedTable(Table):
 class AppendLog(_ParquetRows):
     """A table that only grows, by one folder for each labelled batch."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str | None = None,
+        **write_options: str,
+    ):
         super().__init__(spark, location, schema)
+        self._write_options = write_options
         self._folder = Folder(spark, location)
         self._complete: set[str] = set()
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add a batch unless it is there already, and return the batch as stored."""
         self._schema = self._schema or rows.schema
-        name, is_new = save_once(rows.write.format("parquet"), self._folder, label)
+        writer = rows.write.format("parquet").options(**self._write_options)
+        name, is_new = save_once(writer, self._folder, label)
         if not is_new:
             _consume(rows)
         return self._scan(self._folder.child(name))

@@ -22,6 +22,11 @@ from routehealth.streaming.memory import DeviceMemory
 from routehealth.streaming.route_index import RouteIndex
 from routehealth.streaming.runner import EVERY_TEN_SECONDS, RunningJob, Trigger, for_each_batch
 
+# A device with so many alerts in one batch is flapping.
+FLAPPING_ALERTS = 128
+# Readers divide their work by bytes and files, and repeated routes take up hardly any bytes.
+_ALERT_FILES = {"compression": "zstd", "maxRecordsPerFile": "500000"}
+
 
 def tag_readings_with_routes(
     messages: DataFrame, dependence: DataFrame, location: str, trigger: Trigger = EVERY_TEN_SECONDS
@@ -54,26 +59,43 @@ def alert_on_routes(
 
     ``routes`` are parsed and distinct. A route's origin is the prober itself and does not count.
     They are indexed at the first start, and a batch without a change does not read them.
+
+    A flapping device repeats each of its routes with every alert. The rows of such devices get
+    files of their own, where a route is stored once. Among the many routes of all other devices,
+    they would overflow Parquet's dictionary and be spelled out in every row.
     """
     memory = DeviceMemory(messages.sparkSession, location, rule)
-    log = AppendLog(messages.sparkSession, f"{location}/alerts")
+    log = AppendLog(messages.sparkSession, f"{location}/alerts", **_ALERT_FILES)
     index = RouteIndex(routes, f"{location}/index", from_level=2)
     kind = F.when(F.col("health_status") == UNHEALTHY, "raised").otherwise("cleared")
 
+    def append_alerts(changes: DataFrame, label: str) -> None:
+        for part, suffix in zip(_calm_and_flapping(changes), ("", "-flapping")):
+            alerts = attach_routes(part, index.through(part))
+            log.append(alerts.select("seq", "topology", "ip", "kind", "level"), label + suffix)
+
     def process(batch: DataFrame, label: str) -> None:
         recalled = memory.recall_in_order(batch, label)
         changes = health_changes(flag_readings(recalled, rule)).where("is_new")
         changes = materialize(changes.select("seq", "ip", kind.alias("kind")))
-        alerts = attach_routes(changes, index.through(changes))
         together(
             messages.sparkSession,
-            lambda: log.append(alerts.select("seq", "topology", "ip", "kind", "level"), label),
+            lambda: append_alerts(changes, label),
             lambda: memory.remember(recalled.rows, label),
         )
 
     return RunningJob(for_each_feed_batch(messages, location, process, trigger), log.read)
 
 
+def _calm_and_flapping(changes: DataFrame) -> list[DataFrame]:
+    """Set apart the changes of flapping devices, if there are any."""
+    frequent = changes.groupBy("ip").count().where(F.col("count") >= FLAPPING_ALERTS)
+    flapping, found = measured(frequent.select("ip"), devices=F.count("*"))
+    if not found["devices"]:
+        return [changes]
+    return [materialize(skew_join(changes, flapping, "ip", how)) for how in ("anti", "semi")]
+
+
 def track_route_health(
     messages: DataFrame,
     routes: DataFrame,

@@ -159,6 +159,22 @@ def test_a_batch_without_a_change_reads_no_routes(spark, deliver, written_plans,
     assert written_plans and "route_id" not in "".join(written_plans)
 
 
+def test_a_flapping_device_has_its_alerts_in_files_of_its_own(spark, deliver, crashes):
+    flaps = [payload("f", *signals) for signals in [BAD, BAD, BAD, GOOD] * 70]
+    feed = messages(spark, [*flaps, payload("c", *BAD), payload("unrouted", *BAD)])
+    routes = [f"home|f|c|{n}" for n in range(10)]
+    alerts = deliver(alert_on_routes, feed, routes=routes_of(spark, *routes))
+    kinds = {seq: "raised" for seq in [0, *range(6, 280, 4)]}
+    kinds |= dict.fromkeys(range(3, 280, 4), "cleared")
+    assert tuples(alerts) == [
+        *[(seq, route, "f", kinds[seq], 2) for seq in sorted(kinds) for route in routes],
+        *[(280, route, "c", "raised", 3) for route in routes],
+        (281, None, "unrouted", "raised", None),
+    ]
+    files = tuples(alerts.select(F.input_file_name(), F.col("ip") == "f").distinct())
+    assert len(dict(files)) == len(files)
+
+
 def test_a_backlog_of_two_topics_is_taken_in_order_through_crashes(spark, deliver, crashes):
     def logged(*sent):
         rows = [(topic, 0, offset, seq, text) for seq, topic, offset, text in sent]
