@@ -30,13 +30,19 @@ class OrderedRows:
     """Rows in ascending ``order``, nulls first, within ``keys`` or else all together.
 
     Making one materializes the rows, so select the needed columns first. ``rows`` reads them
-    back. The order must leave no ties between rows that differ in a windowed value.
+    back. Rows that come straight from a table which does not change are ``stored`` and need no
+    copy. The order must leave no ties between rows that differ in a windowed value.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], stored: bool = False
+    ):
         self._keys, self._order = list(keys) or ["_everything"], list(order)
         keyed = rows if keys else rows.withColumn("_everything", F.lit(True))
-        self._keyed, size = measured(keyed, rows=F.count("*"))
+        if stored:
+            self._keyed, size = keyed, {"rows": keyed.count()}
+        else:
+            self._keyed, size = measured(keyed, rows=F.count("*"))
         self.row_count: int = size["rows"]
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted_marks, self._spacing = plan_marks(partitions)
@@ -106,6 +112,37 @@ class OrderedRows:
         }
         return rows.withColumns(totals).drop(*_HELPERS, *carried.values())
 
+    def every(self, step: int) -> DataFrame:
+        """Return the keys and order of each row that follows a whole number of ``step`` rows.
+
+        ``is_tied`` tells whether the row before it has the same order. Only the blocks that hold
+        such a row are shuffled and sorted, and no other columns are read.
+        """
+        if self._marks is None:
+            groups, rows = self._keys, self._keyed.withColumn("_before", F.lit(0).cast("long"))
+        else:
+            groups, blocks = [*self._keys, "_block"], self._in_blocks(self._spacing)
+            before = F.sum("_rows").over(_so_far(self._keys, ["_block"], exclusive=True))
+            sizes = (
+                blocks.where("_marks is not null")
+                .groupBy(*groups)
+                .agg(F.count("*").alias("_rows"))
+                .withColumn("_before", before)
+            )
+            rows = (
+                blocks.join(F.broadcast(sizes), groups, "left")
+                .withColumn("_before", F.zeroifnull("_before"))
+                .where(f"_rows is null or pmod(-_before, {step:d}) < _rows")
+            )
+        window = Window.partitionBy(*groups).orderBy(*self._order)
+        number = F.row_number().over(window)
+        place, is_tied = F.col("_before") + number - 1, F.rank().over(window) < number
+        return (
+            rows.select(*self._keys, *self._order, place.alias("_place"), is_tied.alias("is_tied"))
+            .where(f"_place > 0 and _place % {step:d} = 0")
+            .drop("_place", *_HELPERS)
+        )
+
     def _mark_large_keys(self, row_count: int, wanted: int) -> tuple[DataFrame | None, int]:
         """Return the ``_marks`` of each key that fills two blocks, and the most that one has."""
         if row_count < 2 * MARKS_PER_BLOCK * MIN_ROWS_PER_MARK:

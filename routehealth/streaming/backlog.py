@@ -6,6 +6,7 @@ cut by ``seq``. Progress is recorded after every cut, so a restart does not begi
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from routehealth.sinks.tables import Table
 from routehealth.streaming.runner import Trigger, for_each_batch
 
 _LIMIT = "batchLimit"
+# Up to so many batches each filter the backlog as it lies. For more, it pays to sort it.
+_MOST_UNSORTED_BATCHES = 8
 
 
 def limited(trigger: Trigger, batch_limit: int) -> Trigger:
@@ -62,6 +65,13 @@ def _cut(backlog: DataFrame, limit: int) -> list[DataFrame]:
     batches = -(-ordered.row_count // limit)
     if batches < 2:
         return [ordered.rows] * batches
+    if batches <= _MOST_UNSORTED_BATCHES:
+        firsts = ordered.every(limit).collect()
+        if not any(first.is_tied for first in firsts):
+            seq, cuts = F.col("seq"), sorted(first.seq for first in firsts)
+            between = [(seq >= low) & (seq < high) for low, high in pairwise(cuts)]
+            ranges = [seq.isNull() | (seq < cuts[0]), *between, seq >= cuts[-1]]
+            return [ordered.rows.where(within) for within in ranges]
     placed = materialize(ordered.running(sums={"_place": F.lit(1)}, exclusive=True))
     return [
         placed.where(F.col("_place").between(start, start + limit - 1)).drop("_place")
