@@ -8,10 +8,13 @@ block starts at every ``MARKS_PER_BLOCK``-th mark, or sooner on a very large clu
 only decides where the work is done; it never changes a result.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from routehealth.scratch import measured
 
@@ -22,6 +25,8 @@ BLOCKS_PER_PARTITION = 4
 # for all partitions, blocks get fewer marks each and so vary more in size.
 MAX_MARKS = 2**19
 FEWEST_MARKS_PER_BLOCK = 4
+# Up to so many blocks are picked by a filter, which lets the scan skip the others.
+MAX_FILTERED_BLOCKS = 32
 
 _HELPERS = ("_everything", "_marks", "_position", "_block", "_window")
 
@@ -31,16 +36,22 @@ class OrderedRows:
 
     Making one materializes the rows, so select the needed columns first. ``rows`` reads them
     back. Rows that come straight from a table which does not change are ``stored`` and need no
-    copy. The order must leave no ties between rows that differ in a windowed value.
+    copy, nor a count if their ``row_count`` is given. The order must leave no ties between rows
+    that differ in a windowed value.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], stored: bool = False
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        stored: bool = False,
+        row_count: int | None = None,
     ):
         self._keys, self._order = list(keys) or ["_everything"], list(order)
         keyed = rows if keys else rows.withColumn("_everything", F.lit(True))
         if stored:
-            self._keyed, size = keyed, {"rows": keyed.count()}
+            self._keyed, size = keyed, {"rows": keyed.count() if row_count is None else row_count}
         else:
             self._keyed, size = measured(keyed, rows=F.count("*"))
         self.row_count: int = size["rows"]
@@ -123,17 +134,15 @@ class OrderedRows:
         else:
             groups, blocks = [*self._keys, "_block"], self._in_blocks(self._spacing)
             before = F.sum("_rows").over(_so_far(self._keys, ["_block"], exclusive=True))
+            span = F.min(self._order[0]).alias("_low"), F.max(self._order[0]).alias("_high")
             sizes = (
                 blocks.where("_marks is not null")
                 .groupBy(*groups)
-                .agg(F.count("*").alias("_rows"))
-                .withColumn("_before", before)
-            )
-            rows = (
-                blocks.join(F.broadcast(sizes), groups, "left")
-                .withColumn("_before", F.zeroifnull("_before"))
-                .where(f"_rows is null or pmod(-_before, {step:d}) < _rows")
+                .agg(F.count("*").alias("_rows"), *span)
+                .withColumn("_before", F.zeroifnull(before))
             )
+            is_wanted = F.expr(f"if(_before = 0, {step:d}, pmod(-_before, {step:d})) < _rows")
+            rows = self._pick_blocks(blocks, sizes.where(is_wanted))
         window = Window.partitionBy(*groups).orderBy(*self._order)
         number = F.row_number().over(window)
         place, is_tied = F.col("_before") + number - 1, F.rank().over(window) < number
@@ -143,6 +152,23 @@ class OrderedRows:
             .drop("_place", *_HELPERS)
         )
 
+    def _pick_blocks(self, blocks: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Keep the small keys and the ``wanted`` blocks, with the count of rows ``_before``."""
+        first = self._order[0]
+        is_exact = isinstance(blocks.schema[first].dataType, IntegralType | DecimalType)
+        if is_exact and self._keys == ["_everything"]:
+            # One row for each block at most, so fewer than there are marks.
+            collected = wanted.toArrow()
+            wanted = blocks.sparkSession.createDataFrame(collected, wanted.schema)
+            if collected.num_rows <= MAX_FILTERED_BLOCKS:
+                spans = [F.col(first).between(b["_low"], b["_high"]) for b in collected.to_pylist()]
+                blocks = blocks.where(reduce(operator.or_, spans, F.isnull(first)))
+        return (
+            blocks.join(F.broadcast(wanted), [*self._keys, "_block"], "left")
+            .where("_marks is null or _before is not null")
+            .withColumn("_before", F.zeroifnull("_before"))
+        )
+
     def _mark_large_keys(self, row_count: int, wanted: int) -> tuple[DataFrame | None, int]:
         """Return the ``_marks`` of each key that fills two blocks, and the most that one has."""
         if row_count < 2 * MARKS_PER_BLOCK * MIN_ROWS_PER_MARK:

@@ -8,18 +8,21 @@ cut by ``seq``. Progress is recorded after every cut, so a restart does not begi
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routehealth.operators.ordered import OrderedRows
-from routehealth.scratch import materialize, released_afterwards
+from routehealth.scratch import materialize, released_afterwards, scratch_folder
 from routehealth.sinks.tables import Table
 from routehealth.streaming.runner import Trigger, for_each_batch
 
 _LIMIT = "batchLimit"
 # Up to so many batches each filter the backlog as it lies. For more, it pays to sort it.
 _MOST_UNSORTED_BATCHES = 8
+# A filter on seq skips whole Parquet pages, but few that span two of the source's files or
+# partitions. With the default of 20,000 rows, most pages of a backlog of small files would.
+_PAGE_ROWS = 2**10
 
 
 def limited(trigger: Trigger, batch_limit: int) -> Trigger:
@@ -60,8 +63,18 @@ def for_each_feed_batch(
     return for_each_batch(messages, location, work_off, timing)
 
 
+def _copy(backlog: DataFrame) -> OrderedRows:
+    """Store and count the messages in one pass, so that a range of ``seq`` can be read alone."""
+    spark, size = backlog.sparkSession, Observation()
+    folder = scratch_folder(spark, "waiting")
+    counted = backlog.observe(size, F.count("*").alias("rows"))
+    counted.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(folder, "append")
+    copied = spark.read.schema(backlog.schema).parquet(folder)
+    return OrderedRows(copied, [], ["seq"], stored=True, row_count=size.get["rows"])
+
+
 def _cut(backlog: DataFrame, limit: int) -> list[DataFrame]:
-    ordered = OrderedRows(backlog, [], ["seq"])
+    ordered = _copy(backlog)
     batches = -(-ordered.row_count // limit)
     if batches < 2:
         return [ordered.rows] * batches

@@ -116,7 +116,8 @@ def catch_up(
             lambda: memory.remember(recalled.rows, label),
         )
 
-    return RunningJob(for_each_feed_batch(messages, location, process, trigger), log.read)
+    needed = messages.select(*identity, "payload")
+    return RunningJob(for_each_feed_batch(needed, location, process, trigger), log.read)
 
 
 def preview_stream(

@@ -75,6 +75,19 @@ def published_files(spark, location) -> list[list[str]]:
     return [file.read_text().splitlines() for file in files if file.stat().st_size]
 
 
+@contextmanager
+def rows_read(spark):
+    """Yield a list that afterwards holds the rows read from files by each stage of the block."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first_job = context.dagScheduler().numTotalJobs()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first_job, context.dagScheduler().numTotalJobs())
+    jobs = filter(None, map(spark.sparkContext.statusTracker().getJobInfo, numbers))
+    for stage in sorted({stage for job in jobs for stage in job.stageIds}):
+        counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
+
+
 def executed_plan(result) -> str:
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     result.collect()

@@ -3,7 +3,7 @@
 import pytest
 
 from routehealth.streaming.backlog import _cut
-from tests.helpers import frame, tuples
+from tests.helpers import frame, rows_read, tuples
 
 
 @pytest.mark.parametrize("seq", ["id * id", f"{10**30} + id"])
@@ -21,3 +21,26 @@ def test_missing_and_repeated_numbers_and_many_batches_keep_the_limit(spark, seq
     sent = [(seq,) for seq in seqs]
     batches = _cut(frame(spark, sent[::-1], "seq long"), 2)
     assert list(map(tuples, batches)) == [sent[n : n + 2] for n in range(0, len(sent), 2)]
+
+
+@pytest.mark.parametrize("seq", ["if(id < 50, null, id)", "if(id < 150, null, id)", "id div 3"])
+def test_missing_and_repeated_numbers_are_cut_alike_in_blocks(spark, tiny_blocks, seq):
+    backlog = spark.range(250, numPartitions=2).selectExpr(f"{seq} as seq")
+    batches, sent = _cut(backlog, 100), tuples(backlog)
+    assert list(map(tuples, batches)) == [sent[:100], sent[100:200], sent[200:]]
+
+
+def test_an_empty_backlog_gives_no_batch(spark):
+    assert _cut(frame(spark, [], "seq long"), 2) == []
+
+
+def test_cuts_and_batches_skip_the_rest_of_a_backlog(spark):
+    # Eight partitions of a log, one after the other, whose messages arrived in turn.
+    size = 120_000
+    backlog = spark.range(size, numPartitions=1).selectExpr("id % 15000 * 8 + id div 15000 as seq")
+    with rows_read(spark) as to_cut:
+        batches = _cut(backlog, size // 3)
+    with rows_read(spark) as to_take:
+        assert [batch.count() for batch in batches] == [size // 3] * 3
+    assert sum(to_cut) < 3.5 * size
+    assert size <= sum(to_take) < 1.5 * size
