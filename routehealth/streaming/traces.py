slow_hop_signal_stream: pick the readings near slow hops once

Symptom: Matching 2 million messages read 19.0 million rows and shuffled 431 MB.
Evidence: The pairing join evaluates its readings side twice and shuffles it twice. That side was all new readings plus a lookup in the event log, so the lookup ran again for each use.
Fix: Store the slow hops and the readings near them once per batch, and pair only those. Logged events outside the batch's time range are filtered at the scan. Matches are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1163 -> 984 s, shuffle 4.57 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.31 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 1141 -> 1141 MB; at 6 GB of input CPU 4446 -> 3432 s, shuffle 27.55 -> 17.68 GB, spill 2.61 -> 2.62 GB, read 21.92 -> 20.53 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1170 -> 1006 s, shuffle 4.57 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.34 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -24,7 +24,7 @@ from routehealth.operators.traces import (
     trace_payloads,
 )
 from routehealth.schemas import HOP_FIELDS, SIGNAL_FIELDS
-from routehealth.scratch import materialize
+from routehealth.scratch import materialize, measured
 from routehealth.sinks.buckets import BucketLog
 from routehealth.sinks.tables import AppendLog, KeyedTable
 from routehealth.sinks.text import deliver_delimited
@@ -157,7 +157,8 @@ def match_slow_hops(
 
     Either side may be late without limit, so both are kept in a Parquet log and not in the
     state store, which could never drop a row. The log is laid out by time, and a batch
-    reads back only the periods that it touches.
+    reads back only the periods that it touches. Pairing takes several passes, so it is given
+    only the readings that lie near a slow hop, which are picked out once.
     """
     spark = captures.sparkSession
     hops = trace_hops(captures).where(F.col("rtt_ms") > slow_ms)
@@ -172,24 +173,48 @@ def match_slow_hops(
 
     def process(batch: DataFrame, label: str) -> None:
         new = materialize(batch.dropna(subset="slot"), spark)
-        before, own, after = new.select(*[F.collect_set(_bucket(n)) for n in (-1, 0, 1)]).first()
-        history.append(new, own, label)
-        near = new.selectExpr("ip", "explode(sequence(slot - 1, slot + 1)) as slot").distinct()
-        periods = history.read({*before, *own, *after}, without=label)
-        earlier = skew_join(periods, near, ["ip", "slot"], "left_semi")
-        known = new.selectExpr("*", "true as is_new").union(earlier.selectExpr("*", "false"))
+        times = new.agg(*_times()).first()
+        history.append(new, times["own"], label)
+        periods = history.read({*times["before"], *times["own"], *times["after"]}, without=label)
+
+        def known(slots: list[int | None]) -> DataFrame:
+            earlier = periods.where(F.col("slot").between(*slots))
+            return new.selectExpr("*", "true as is_new").union(earlier.selectExpr("*", "false"))
+
+        slow = known(times["near_readings"]).where("trace_id is not null")
+        slow = materialize(slow.select(*hops.columns, "slot", "is_new"))
         # An earlier hop has met the earlier readings already.
         partners = "explode(if(is_new, array(false, true), array(true))) as is_new"
-        matches = readings_near_hops(
-            known.where("trace_id is not null").selectExpr(*hops.columns, partners),
-            known.where("seq is not null").select(*readings.columns, "is_new"),
-            within_seconds,
-            on=["ip", "is_new"],
+        asking = slow.selectExpr(*hops.columns, "slot", partners)
+        near = asking.selectExpr("ip", "is_new", "explode(sequence(slot - 1, slot + 1)) as slot")
+        reported = known(times["near_hops"]).where("seq is not null")
+        reported = reported.select(*readings.columns, "slot", "is_new")
+        nearby, found = measured(
+            skew_join(reported, near.distinct(), near.columns, "left_semi"),
+            slots=_slots_near("sent_at"),
         )
+        asking = asking.where(F.col("slot").between(*found["slots"]))
+        matches = readings_near_hops(asking, nearby, within_seconds, on=["ip", "is_new"])
         log.append(matches.select(*_MATCH_FIELDS), label)
 
     return RunningJob(for_each_batch(events, location, process, trigger), log.read)
 
 
+def _times() -> list[Column]:
+    """Return aggregates that tell which buckets and slots a batch of events can match in."""
+    shifts = {"before": -1, "own": 0, "after": 1}
+    return [
+        *[F.collect_set(_bucket(shift)).alias(name) for name, shift in shifts.items()],
+        _slots_near("started_at").alias("near_hops"),
+        _slots_near("sent_at").alias("near_readings"),
+    ]
+
+
+def _slots_near(time: str) -> Column:
+    """Return the first and last slot within reach of the events that have ``time``, or nulls."""
+    slot = F.when(F.isnotnull(time), F.col("slot"))
+    return F.array(F.min(slot) - 1, F.max(slot) + 1)
+
+
 def _bucket(slots_later: int = 0) -> Column:
     return F.pmod(F.floor((F.col("slot") + slots_later) / SLOTS_PER_BUCKET), F.lit(_BUCKETS))

@@ -32,7 +32,17 @@ from routehealth.streaming.routes import (
 from routehealth.streaming.runner import UNTIL_CAUGHT_UP
 from routehealth.streaming.signals import track_signal_windows
 from tests.compare import assert_same_rows, sql_result
-from tests.helpers import NOON, frame, messages, modem_rows, payload, routes_of, tuples, write_files
+from tests.helpers import (
+    NOON,
+    frame,
+    messages,
+    modem_rows,
+    payload,
+    routes_of,
+    rows_read,
+    tuples,
+    write_files,
+)
 
 GOOD, BAD = (80, 10), (10, 90)
 
@@ -266,6 +276,34 @@ def test_a_very_late_reading_reads_only_its_own_period(spark, deliver, monkeypat
     assert max(files) == 1
 
 
+def test_new_and_logged_readings_are_searched_for_slow_hops_once(spark, deliver):
+    def feed(first_seq):
+        sent = [payload(ip, *BAD) for ip in ["b", *["other"] * (size - 1)]]
+        return messages(spark, sent, first_seq).withColumn("sent_at", noon)
+
+    size, noon = 2000, F.expr(f"timestamp_ntz '{NOON}'")
+    deliver(traces.match_slow_hops, capture(spark, 0), feed(0))
+    with rows_read(spark) as read:
+        matches = deliver(traces.match_slow_hops, capture(spark, 1), feed(size))
+    assert tuples(matches, "trace_id", "seq") == [(0, 0), (0, size), (1, 0), (1, size)]
+    # New readings are parsed, dated, logged and searched. The log is read once for either side.
+    assert 4 * size <= sum(read) < 6.5 * size
+
+
+def test_slow_hops_match_through_empty_batches_and_odd_readings(spark, deliver):
+    def sent(*rows):
+        return frame(spark, [(seq, "health", None, *rest) for seq, *rest in rows], MESSAGE_SCHEMA)
+
+    text, edge = payload("b", *BAD), NOON - timedelta(seconds=60)
+    unusable = [(None, NOON, text), (1, None, text), (2, NOON, None)]
+    assert not deliver(traces.match_slow_hops, capture(spark), sent(*unusable[1:])).count()
+    repeated = [(3, edge, text), (3, edge, text), (4, edge - timedelta(microseconds=1), text)]
+    assert not deliver(traces.match_slow_hops, capture(spark), sent(*unusable, *repeated)).count()
+    nameless = capture(spark, 5).withColumn("trace_id", F.lit(None).cast("long"))
+    matches = deliver(traces.match_slow_hops, capture(spark, 0, 0).union(nameless), sent())
+    assert tuples(matches, "trace_id", "seq") == [(0, 3), (0, 3)]
+
+
 def test_discovered_routes_are_those_of_the_delivered_files(spark, deliver, crashes, tmp_path):
     fields = [F.lit("x|\ny").alias(field) for field in LOCATION_FIELDS]
     static = {
