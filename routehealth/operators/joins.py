@@ -32,20 +32,31 @@ def skew_join(
     return joined.drop(*keys.values())
 
 
+def frequent_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Return the keys whose rows fill more than one shard, with their number of ``_shards``."""
+    return (
+        rows.groupBy(*on)
+        .agg(F.ceil(F.count("*") / SHARD_ROWS).alias("_shards"))
+        .where("_shards > 1")
+    )
+
+
 def many_to_many_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], keep_unmatched: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    keep_unmatched: bool = False,
+    frequent: DataFrame | None = None,
 ) -> DataFrame:
     """Join sides in which the same key may be frequent, so that its matches dwarf its rows.
 
     Adaptive execution goes by the size of the input and would leave all those matches to one
     task. So a frequent key's right rows are dealt into shards, and its left rows are sent to
-    each shard. A task's output is then a bounded multiple of its input. ``right`` is read twice.
+    each shard. A task's output is then a bounded multiple of its input. ``right`` is read twice,
+    unless its :func:`frequent_keys` are given. It must then hold each of them that ``left`` holds.
     """
-    frequent = (
-        right.groupBy(*on)
-        .agg(F.ceil(F.count("*") / SHARD_ROWS).alias("_shards"))
-        .where("_shards > 1")
-    )
+    if frequent is None:
+        frequent = frequent_keys(right, on)
     shards = F.coalesce("_shards", F.lit(1))
     dealt = skew_join(right, frequent, on, "left").select(
         *right.columns,

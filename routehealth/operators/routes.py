@@ -83,14 +83,17 @@ def access_routes(routes: DataFrame) -> DataFrame:
     return routes.where("size(hops) >= 3").withColumn("access_ip", F.get("hops", 1))
 
 
-def attach_routes(events: DataFrame, members: DataFrame) -> DataFrame:
+def attach_routes(
+    events: DataFrame, members: DataFrame, hubs: DataFrame | None = None
+) -> DataFrame:
     """Repeat each event for every route that has its ``ip`` as a member; others stay once.
 
     Only the routes of addresses that have an event are shuffled, so ``events`` is read twice.
+    So are the ``members``, unless ``hubs`` gives their ``frequent_keys`` by address.
     """
     addresses = events.select("ip").distinct()
     routes = skew_join(members.select("ip", "topology", "level"), addresses, "ip", "left_semi")
-    return many_to_many_join(events, routes, ["ip"], keep_unmatched=True)
+    return many_to_many_join(events, routes, ["ip"], keep_unmatched=True, frequent=hubs)
 
 
 def route_dependence(routes: DataFrame) -> DataFrame:

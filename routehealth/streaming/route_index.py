@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routehealth.operators.joins import skew_join
+from routehealth.operators.joins import frequent_keys, skew_join
 from routehealth.operators.routes import route_members
 from routehealth.sinks.tables import Table
 from routehealth.sinks.together import together
@@ -22,6 +22,7 @@ class RouteIndex:
         spark = routes.sparkSession
         self._members = Table(spark, f"{location}/members")
         self._routes = Table(spark, f"{location}/routes")
+        self._hubs = Table(spark, f"{location}/hubs", "ip string, _shards long")
         members = route_members(routes, from_level).select("ip", "route_id", "level")
         by_address = members.hint("rebalance", "ip").sortWithinPartitions("ip")
         together(
@@ -37,6 +38,12 @@ class RouteIndex:
         """
         return skew_join(self._members_among(devices), self._routes.read(), "route_id")
 
+    def hubs(self) -> DataFrame:
+        """Return the ``frequent_keys`` among the addresses, which are counted at the first call."""
+        if not self._hubs.exists():
+            self._hubs.create(frequent_keys(self._members.read(), ["ip"]))
+        return self._hubs.read()
+
     def touched_by(self, devices: DataFrame) -> DataFrame:
         """Return the ``topology`` of each route through any of ``devices``, once."""
         touched = self._members_among(devices).select("route_id").distinct()

@@ -71,7 +71,7 @@ def alert_on_routes(
 
     def append_alerts(changes: DataFrame, label: str) -> None:
         for part, suffix in zip(_calm_and_flapping(changes), ("", "-flapping")):
-            alerts = attach_routes(part, index.through(part))
+            alerts = attach_routes(part, index.through(part), index.hubs())
             log.append(alerts.select("seq", "topology", "ip", "kind", "level"), label + suffix)
 
     def process(batch: DataFrame, label: str) -> None:

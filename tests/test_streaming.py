@@ -185,6 +185,22 @@ def test_a_flapping_device_has_its_alerts_in_files_of_its_own(spark, deliver, cr
     assert len(dict(files)) == len(files)
 
 
+def test_a_batch_of_alerts_reads_the_route_index_once(spark, deliver):
+    size = 1000
+    routes = routes_of(spark, None, "|", *[f"home|hub|{n}|hub" for n in range(size)])
+    deliver(alert_on_routes, messages(spark, [payload("7", *BAD)]), routes=routes)
+    later = messages(spark, [payload("hub", *BAD), None, payload("home", *BAD)], 1)
+    with rows_read(spark) as read:
+        alerts = deliver(alert_on_routes, later.union(later), routes=routes)
+    assert tuples(alerts) == [
+        (0, "home|hub|7|hub", "7", "raised", 3),
+        *sorted((1, f"home|hub|{n}|hub", "hub", "raised", 2) for n in range(size)),
+        (3, None, "home", "raised", None),
+    ]
+    # The index holds each route and its two members.
+    assert 2 * size <= sum(read) < 3.5 * size
+
+
 def test_a_backlog_of_two_topics_is_taken_in_order_through_crashes(spark, deliver, crashes):
     def logged(*sent):
         rows = [(topic, 0, offset, seq, text) for seq, topic, offset, text in sent]
